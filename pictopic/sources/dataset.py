@@ -1,0 +1,61 @@
+"""A read-only folder of input tables, each stored as ``<name>.parquet``."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pictopic.learning.scoring import TopicModel
+from pictopic.operators.feed import normalize_submissions
+from pictopic.operators.terms import Analyzer
+from pictopic.sources import filesystem
+from pictopic.taxonomy import Taxonomy
+
+_MIN_BYTES_PER_TASK = 256 << 10
+_MAX_BYTES_PER_TASK = 128 << 20
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """The tables in one folder, and the settings that its small tables hold."""
+
+    spark: SparkSession
+    folder: str
+
+    def path(self, name: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{name}.parquet"
+
+    def table(self, name: str) -> DataFrame:
+        """A table as it is stored."""
+        return self.spark.read.parquet(self.path(name))
+
+    def spread_table(self, name: str) -> DataFrame:
+        """A table for work that is heavy per row, dealt out if its few files would leave cores idle.
+
+        A table with a file or a full partition for every core is never shuffled.
+        """
+        table, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        n_files = len(table.inputFiles())
+        if n_files >= cores:
+            return table
+        n_bytes = filesystem.total_bytes(self.spark, self.path(name))
+        n_tasks = min(cores, n_bytes // _MIN_BYTES_PER_TASK)
+        return table.repartition(n_tasks) if n_files < n_tasks and n_bytes < cores * _MAX_BYTES_PER_TASK else table
+
+    def deliveries(self) -> DataFrame:
+        """The raw feed, flattened."""
+        return normalize_submissions(self.table("submissions"))
+
+    def taxonomy(self) -> Taxonomy:
+        """The followed communities."""
+        return Taxonomy.from_table(self.table("communities"))
+
+    def analyzer(self) -> Analyzer:
+        """The reports' text analysis, with this dataset's stop words."""
+        return Analyzer.from_table(self.table("stop_words"))
+
+    def model(self) -> TopicModel:
+        """The saved classifier."""
+        return TopicModel.from_table(self.table("model_weights"))
