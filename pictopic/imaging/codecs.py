@@ -5,7 +5,8 @@ from __future__ import annotations
 import io
 import struct
 import zlib
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -14,20 +15,27 @@ _CHANNELS_BY_COLOUR_TYPE = {0: 1, 2: 3, 6: 4}
 _SUB, _UP = 1, 2
 
 
-class Picture(NamedTuple):
-    """Height x width x 3 bytes as models take them, and the number of channels in the file."""
+@dataclass
+class Picture:
+    """Height x width x channels bytes, in grey, RGB or RGBA."""
 
-    rgb: np.ndarray
-    n_channels: int
+    pixels: np.ndarray
+
+    @property
+    def n_channels(self) -> int:
+        """1, 3 or 4."""
+        return self.pixels.shape[2]
+
+    @cached_property
+    def rgb(self) -> np.ndarray:
+        """The pixels as models take them: grey is repeated, and alpha dropped without blending."""
+        return self.pixels.repeat(3, axis=2) if self.n_channels == 1 else np.ascontiguousarray(self.pixels[:, :, :3])
 
 
 def decode_picture(content: bytes) -> Picture:
-    """Decode a complete picture or raise. Grey is repeated, and alpha dropped without blending."""
+    """Decode a complete picture, or raise."""
     pixels = _decode_plain_png(content) if content.startswith(_PNG_SIGNATURE) else None
-    if pixels is None:
-        pixels = _decode_with_pillow(content)
-    n_channels = pixels.shape[2]
-    return Picture(pixels.repeat(3, axis=2) if n_channels == 1 else np.array(pixels[:, :, :3]), n_channels)
+    return Picture(_decode_with_pillow(content) if pixels is None else pixels)
 
 
 def encode_jpeg(rgb: np.ndarray, quality: int) -> bytes:

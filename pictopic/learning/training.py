@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression, OneVsRest
 from pyspark.ml.feature import IDF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from pictopic import schemas
 from pictopic.learning.features import TOKEN_COUNTS, preparation
 from pictopic.operators.relational import cached, collect_settings
+from pictopic.session import side_by_side
 from pictopic.taxonomy import CATEGORIES
 
 log = logging.getLogger(__name__)
@@ -37,13 +37,6 @@ def topic_classifier(l2_strength: float = 0.0) -> OneVsRest:
     return OneVsRest(classifier=binary_classifier(l2_strength), parallelism=len(CATEGORIES))
 
 
-def side_by_side(spark: SparkSession, function: Callable, items: Sequence) -> list:
-    """Apply a function that runs Spark jobs to each item at once, filling the gaps between iterations."""
-    with ThreadPoolExecutor(len(items)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
-        return [task.result() for task in running]
-
-
 def fit_pipelines(
     training: DataFrame, classifiers: Sequence[Estimator], fields: Sequence[str] = schemas.TEXT_FIELDS
 ) -> list[PipelineModel]:
@@ -52,7 +45,7 @@ def fit_pipelines(
     with cached(prepare.transform(training).select("label", TOKEN_COUNTS)) as counts:
         scaling = IDF(inputCol=TOKEN_COUNTS, outputCol="features").fit(counts)
         features = scaling.transform(counts)
-        models = side_by_side(training.sparkSession, lambda classifier: classifier.fit(features), classifiers)
+        models = side_by_side(training.sparkSession, *(partial(each.fit, features) for each in classifiers))
     return [PipelineModel([*prepare.stages, scaling, model]) for model in models]
 
 

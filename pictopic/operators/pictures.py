@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.image import ImageSchema
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +33,7 @@ OCR_OPTIONS = {"languages": ("en",), "paragraph": True}
 CAPTION_OPTIONS = {"max_length": 32, "num_beams": 4, "no_repeat_ngram_size": 3, "early_stopping": True}
 
 _DECODED = schemas.struct(picture_error=schemas.STRING, width=schemas.INT, height=schemas.INT, n_channels=schemas.INT)
+_IMAGE_CHANNEL_ORDER = {1: [0], 3: [2, 1, 0], 4: [2, 1, 0, 3]}
 _FRAGMENTS = T.ArrayType(schemas.STRING)
 _NEW_SIZE = schemas.struct(new_width=schemas.INT, new_height=schemas.INT)
 # Pixels can be far larger than their files, so results are handed back in portions of this size.
@@ -78,7 +80,7 @@ def caption(captioner: ModelLoader, options: Mapping = CAPTION_OPTIONS) -> Pictu
     )
 
 
-def keep_pixels() -> PictureStep:
+def keep_rgb() -> PictureStep:
     """Adds ``rgb``: three bytes per pixel, row by row from the top left."""
     return PictureStep(schemas.struct(rgb=schemas.BINARY), lambda: lambda picture: (picture.rgb.tobytes(),))
 
@@ -167,7 +169,7 @@ def _read_picture(content: bytes | None, decoder: Decoder, work: Sequence[tuple[
 
     picture = attempt(decoder, content) if content is not None else None
     if picture is not None:
-        result.update(height=picture.rgb.shape[0], width=picture.rgb.shape[1], n_channels=picture.n_channels)
+        result["height"], result["width"], result["n_channels"] = picture.pixels.shape
         for names, function in work:
             result.update(zip(names, attempt(function, picture) or ()))
     return result
@@ -204,6 +206,20 @@ def decoded_images(files: DataFrame, *steps: PictureStep, decoder: Decoder = dec
     return decoded.withColumn("pixel_mode", (F.col("n_channels") - 1) * 8)
 
 
+def to_image_schema(files: DataFrame) -> DataFrame:
+    """``file_name`` and an ``image`` in Spark's image schema, for each file that decodes.
+
+    Unlike Spark's image source, which accepts some cut-off files, this takes complete ones only.
+    """
+
+    def blue_first(picture: Picture) -> tuple:
+        return (picture.pixels[:, :, _IMAGE_CHANNEL_ORDER[picture.n_channels]].tobytes(),)
+
+    decoded = decoded_images(files, PictureStep(schemas.struct(data=schemas.BINARY), lambda: blue_first))
+    parts = decoded.withColumnsRenamed({"file_name": "origin", "n_channels": "nChannels", "pixel_mode": "mode"})
+    return parts.select(F.col("origin").alias("file_name"), F.struct(*ImageSchema.imageFields).alias("image"))
+
+
 def extract_ocr_text(files: DataFrame, recogniser: ModelLoader) -> DataFrame:
     """The text in each recognised file; '' for those that turn out not to decode."""
     return read_pictures(recognised_images(files), recognise_text(recogniser))

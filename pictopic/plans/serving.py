@@ -14,7 +14,7 @@ from pictopic.sources.tables import Table
 
 def quarantine_writes(writes: DataFrame, quarantine: Table, key: str | None = None) -> None:
     """Keep each rejected write, once, with its reason."""
-    quarantine.append(quarantine.unseen(rejected_writes(writes), ["write_seq"]), key)
+    quarantine.append_unseen(rejected_writes(writes), ["write_seq"], key)
 
 
 def apply_writes(writes: DataFrame, serving: ServingTable, quarantine: Table) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -14,18 +14,12 @@ from pictopic import schemas
 from pictopic.learning.evaluation import accuracy
 from pictopic.learning.features import train_test_split
 from pictopic.learning.scoring import TopicModel, predict
-from pictopic.learning.training import (
-    binary_classifier,
-    check_labels,
-    fit_pipelines,
-    fit_topics,
-    side_by_side,
-    topic_classifier,
-)
+from pictopic.learning.training import binary_classifier, check_labels, fit_pipelines, fit_topics, topic_classifier
 from pictopic.operators.archive import complete_posts, with_weak_labels
 from pictopic.operators.assets import attach_captions
 from pictopic.operators.pictures import ModelLoader
 from pictopic.operators.relational import collect_settings
+from pictopic.session import side_by_side
 from pictopic.sources.archive import Archive, number_rows, read_csv
 from pictopic.sources.filesystem import scratch_tables
 from pictopic.sources.models import ModelStore
@@ -62,12 +56,15 @@ class TrainingReport:
 
 
 def train_and_evaluate(labelled: DataFrame, models: ModelStore, report: TrainingReport, *shown: str) -> None:
-    """Fit the topic classifier on the training split, measure it on the rest, and only then save it."""
+    """Fit the topic classifier on the training split, save it, and measure it on the rest."""
     training, held_out = train_test_split(labelled)
     pipeline = fit_topics(training)
-    predictions = predict(pipeline, held_out).select("row_no", "id", *shown, "label", "prediction")
-    report.record(predictions, n_rows_read=labelled.count())
-    models.save_pipeline(pipeline)
+
+    def evaluate() -> None:
+        predictions = predict(pipeline, held_out).select("row_no", "id", *shown, "label", "prediction")
+        report.record(predictions, n_rows_read=labelled.count())
+
+    side_by_side(models.spark, evaluate, partial(models.save_pipeline, pipeline))
 
 
 def train_classifier(
@@ -106,12 +103,10 @@ def fit_topic_filter(labelled: DataFrame, category: str, models: ModelStore, rep
     training, held_out = train_test_split(labelled.withColumn("label", in_topic))
     (pipeline,) = fit_pipelines(training, [binary_classifier()])
     belief = vector_to_array("probability")[1]
-    report.record(
-        pipeline.transform(held_out).select(
-            "row_no", "label", belief.alias("probability"), (belief > 0.5).cast("int").alias("prediction")
-        )
+    predictions = pipeline.transform(held_out).select(
+        "row_no", "label", belief.alias("probability"), (belief > 0.5).cast("int").alias("prediction")
     )
-    models.save_pipeline(pipeline)
+    side_by_side(models.spark, partial(report.record, predictions), partial(models.save_pipeline, pipeline))
 
 
 def tune_classifier(
@@ -147,7 +142,8 @@ def compare_text_sources(
         (pipeline,) = fit_pipelines(training, [topic_classifier()], sources[source])
         return predict(pipeline, held_out).select(F.lit(source).alias("text_source"), "row_no", "label", "prediction")
 
-    report.record(reduce(DataFrame.union, side_by_side(labelled.sparkSession, trial, list(sources))), "text_source")
+    trials = side_by_side(labelled.sparkSession, *(partial(trial, source) for source in sources))
+    report.record(reduce(DataFrame.union, trials), "text_source")
 
 
 def hold_out_communities(labelled: DataFrame, communities: Sequence[str], report: TrainingReport) -> None:

@@ -14,7 +14,7 @@ from pictopic.plans import archive as plans
 from pictopic.queries import common_sql as sql
 from pictopic.sources.archive import Archive, export_csv, read_csv
 from pictopic.sources.dataset import Dataset
-from pictopic.sources.files import read_files, write_files
+from pictopic.sources.files import read_files, session_for_small_files, write_files
 from pictopic.sources.filesystem import new_workspace
 from pictopic.sources.models import ModelStore
 from pictopic.sources.tables import Table
@@ -33,7 +33,7 @@ def read_archive_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table that results from importing the collectors' files from a folder."""
     workspace = new_workspace(spark, "import")
     write_files(Dataset(spark, data_dir).spread_table("archive_files"), f"{workspace}/files")
-    files = read_files(spark, f"{workspace}/files")
+    files = read_files(session_for_small_files(spark), f"{workspace}/files")
     return plans.import_csv_files(files, Table(spark, f"{workspace}/records"), Table(spark, f"{workspace}/quarantine"))
 
 

@@ -10,10 +10,10 @@ from pictopic.imaging import stand_ins
 from pictopic.operators import assets, pictures
 from pictopic.queries import common_sql as sql
 from pictopic.sources.dataset import Dataset
-from pictopic.sources.files import stream_images, write_files
-from pictopic.sources.filesystem import new_workspace
+from pictopic.sources.files import write_files
+from pictopic.sources.filesystem import make_folder, new_workspace
 from pictopic.sources.tables import Table
-from pictopic.streaming.pictures import join_posts_with_pictures
+from pictopic.streaming.pictures import join_posts_with_pictures, watch_image_folder
 from pictopic.streaming.replay import Inbox, slices_in_order
 from pictopic.streaming.runner import start_appending
 
@@ -107,16 +107,16 @@ def compress_to_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_image_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pictures that a stream decodes while the stored files arrive in a folder, across restarts."""
     workspace = new_workspace(spark, "image-folder")
-    folder, decoded = f"{workspace}/files", f"{workspace}/decoded"
+    folder, decoded = make_folder(spark, f"{workspace}/files"), f"{workspace}/decoded"
+    sizes = watch_image_folder(spark, folder).select(
+        "file_name",
+        "image.width",
+        "image.height",
+        F.col("image.nChannels").alias("n_channels"),
+        F.length("image.data").cast("long").alias("n_pixel_bytes"),
+    )
     for arrivals in slices_in_order(Dataset(spark, data_dir).spread_table("image_files"), "modified_at"):
         write_files(arrivals, folder)
-        sizes = stream_images(spark, folder).select(
-            "file_name",
-            "image.width",
-            "image.height",
-            F.col("image.nChannels").alias("n_channels"),
-            F.length("image.data").cast("long").alias("n_pixel_bytes"),
-        )
         start_appending(sizes, decoded, f"{workspace}/checkpoint").awaitTermination()
     return spark.read.schema(sizes.schema).parquet(decoded)
 

@@ -152,3 +152,9 @@ SERVING = struct(
 
 # An unchecked write to the serving table, whose creation time is still text.
 SERVING_WRITE = struct(struct(write_seq=LONG, written_at=TIMESTAMP), SERVING, created_timestamp=STRING)
+
+NUMBERED_ARCHIVE = struct(struct(row_no=LONG), ARCHIVE)
+IMAGE_FILE = struct(file_name=STRING, modified_at=TIMESTAMP, content=BINARY)
+RECORDED_RESPONSE = struct(url=STRING, http_status=INT, content=BINARY)
+COMMUNITY = struct(subreddit=STRING, list_pos=INT, label=INT, category=STRING)
+MODEL_WEIGHT = struct(bucket_no=LONG, idf=DOUBLE, w_sport=DOUBLE, w_ent=DOUBLE, w_pol=DOUBLE, w_oth=DOUBLE)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 import pictopic
@@ -15,6 +16,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One micro-batch compiles more classes than the default cache holds, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -23,6 +28,27 @@ def build_session(name: str = "pictopic", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A sibling session that differs in some SQL settings, leaving the caller's session as it is."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    changed = {name: value for name, value in spark.conf.getAll.items() if inherited.get(name) != value}
+    for name, value in {**changed, **settings}.items():
+        if sibling.conf.isModifiable(name) or not name.startswith("spark."):
+            sibling.conf.set(name, value)
+    return sibling
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, so that none waits in the gaps between another's stages.
+
+    All have ended before their results are returned or the first failure is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that must outlive any executor: ``spark.checkpoint.dir``.
 

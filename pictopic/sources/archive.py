@@ -27,7 +27,7 @@ def number_rows(posts: DataFrame, first: int = 0) -> DataFrame:
 class Archive(Table):
     """Posts in the 14 archive columns, with a rising ``row_no`` and the ``source_file`` of imports."""
 
-    SCHEMA = schemas.struct(schemas.struct(row_no=schemas.LONG), schemas.ARCHIVE, source_file=schemas.STRING)
+    SCHEMA = schemas.struct(schemas.NUMBERED_ARCHIVE, source_file=schemas.STRING)
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, self.SCHEMA)

@@ -6,12 +6,28 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pictopic import schemas
 from pictopic.learning.scoring import TopicModel
 from pictopic.operators.feed import normalize_submissions
 from pictopic.operators.terms import Analyzer
 from pictopic.sources import filesystem
 from pictopic.taxonomy import Taxonomy
 
+TABLES = {
+    "submissions": schemas.SUBMISSION,
+    "remote_assets": schemas.RECORDED_RESPONSE,
+    "image_files": schemas.IMAGE_FILE,
+    "archive_posts": schemas.NUMBERED_ARCHIVE,
+    "archive_files": schemas.struct(file_name=schemas.STRING, content=schemas.STRING),
+    "post_messages": schemas.MESSAGE_FRAME,
+    "inline_messages": schemas.MESSAGE_FRAME,
+    "served_posts": schemas.SERVING,
+    "serving_writes": schemas.SERVING_WRITE,
+    "communities": schemas.COMMUNITY,
+    "stop_words": schemas.struct(word=schemas.STRING),
+    "model_weights": schemas.MODEL_WEIGHT,
+}
+
 _MIN_BYTES_PER_TASK = 256 << 10
 _MAX_BYTES_PER_TASK = 128 << 20
 
@@ -28,8 +44,8 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        """A table as it is stored."""
-        return self.spark.read.parquet(self.path(name))
+        """A table in its declared columns."""
+        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
     def spread_table(self, name: str) -> DataFrame:
         """A table for work that is heavy per row, dealt out if its few files would leave cores idle.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pictopic import schemas
 from pictopic.functions.files import path_basename, percent_decode
+from pictopic.session import session_with
 from pictopic.sources import filesystem
 
 _BINARY_FILE = schemas.struct(
@@ -25,6 +26,18 @@ _UNSAFE_NAME = rf"\A(?:[._]|{_ESCAPED}|\z)|[/:\\\x00-\x1F]|\._COPYING_\z"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+def session_for_small_files(spark: SparkSession) -> SparkSession:
+    """A session for folders of many small files.
+
+    By default a stream spends one task on looking up each new file, and reads 32 files per task.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 64 << 10,
+    }
+    return session_with(spark, settings)
+
+
 def _stored_name(name: Column) -> Column:
     return F.when(name.rlike(_UNSAFE_NAME), F.concat(F.lit(_ESCAPED), F.url_encode(name), F.lit("@"))).otherwise(name)
 

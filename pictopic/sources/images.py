@@ -30,9 +30,7 @@ class ImageStore(Table):
     they are. Pictures added here remember the ``source_url`` they were fetched from.
     """
 
-    SCHEMA = schemas.struct(
-        file_name=schemas.STRING, modified_at=schemas.TIMESTAMP, source_url=schemas.STRING, content=schemas.BINARY
-    )
+    SCHEMA = schemas.struct(schemas.IMAGE_FILE, source_url=schemas.STRING)
 
     def __init__(self, spark: SparkSession, path: str, inherited: DataFrame | None = None):
         super().__init__(spark, path, self.SCHEMA)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
+from pictopic import schemas
 from pictopic.learning.scoring import TopicModel
 from pictopic.sources import filesystem
 from pictopic.sources.tables import Table
@@ -33,4 +34,4 @@ class ModelStore(Table):
         segment = self.require()[-1]
         if filesystem.exists(self.spark, f"{segment.folder}/stages"):
             return TopicModel.from_pipeline(PipelineModel.load(segment.folder)), segment.number
-        return TopicModel.from_table(self.read_segments([segment])), segment.number
+        return TopicModel.from_table(self.read_segments([segment], schemas.MODEL_WEIGHT)), segment.number

@@ -138,10 +138,15 @@ class Table(Segments):
 
     def unseen(self, batch: DataFrame, identity: Sequence[str]) -> DataFrame:
         """One copy of each row of the batch that the table does not hold yet."""
-        if current := self.current():
-            held = rows_matching(self.read_segments(current).select(*identity), batch, identity)
-            return batch.dropDuplicates(list(identity)).join(held, list(identity), "left_anti")
-        return batch.dropDuplicates(list(identity))
+        distinct, current = batch.dropDuplicates(list(identity)), self.current()
+        if not current:
+            return distinct
+        held = self.read_segments(current, batch.select(*identity).schema)
+        return distinct.join(rows_matching(held, batch, identity), list(identity), "left_anti")
+
+    def append_unseen(self, batch: DataFrame, identity: Sequence[str], key: str | None = None) -> DataFrame:
+        """Append the ``unseen`` rows of the batch."""
+        return self.append(self.unseen(batch, identity), key)
 
     def highest(self, rising_column: str) -> int | None:
         """The top value of a column that rises from write to write; the last segment usually has it."""

@@ -18,6 +18,7 @@ from pictopic.operators.archive import with_creation_time
 from pictopic.operators.messages import invalid_messages, parse_messages, valid_posts
 from pictopic.operators.pictures import ModelLoader, caption, read_inline_pictures
 from pictopic.operators.relational import cached, latest
+from pictopic.session import side_by_side
 from pictopic.sources.serving import ServingTable
 from pictopic.sources.tables import Table
 from pictopic.streaming.runner import start_batches
@@ -46,8 +47,11 @@ class Consumer(ABC):
     def process(self, frames: DataFrame, key: str) -> None:
         """Handle one batch. A second call with the same key only finishes what the first left undone."""
         with cached(parse_messages(frames, self.FIELDS)) as parsed:
-            self.quarantine.append(self.quarantine.unseen(invalid_messages(parsed), schemas.MESSAGE_POSITION), key)
-            self.consume(valid_posts(parsed), key)
+            side_by_side(
+                frames.sparkSession,
+                lambda: self.quarantine.append_unseen(invalid_messages(parsed), schemas.MESSAGE_POSITION, key),
+                lambda: self.consume(valid_posts(parsed), key),
+            )
 
     @abstractmethod
     def consume(self, posts: DataFrame, key: str) -> None:

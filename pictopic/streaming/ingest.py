@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pictopic.operators.feed import KEEP, image_posts, normalize_submissions, sc
 from pictopic.operators.relational import cached, earliest, rows_absent
 from pictopic.plans.enrichment import ENRICHED, Enricher
 from pictopic.plans.publishing import publish_posts
+from pictopic.session import side_by_side
 from pictopic.sources.archive import Archive
 from pictopic.sources.filesystem import scratch_tables
 from pictopic.sources.tables import Table
@@ -48,10 +50,12 @@ class Ingest:
         """Handle one batch. A second call with the same key only finishes what the first left undone."""
         decided = self.journal.written(key)
         deliveries = self.journal.read_segments([decided]) if decided else self._decide(submissions, key)
-        if self.archive is not None:
-            self.archive.add(deliveries.where("archived"), key)
+        published = deliveries.where(F.col("outcome") == ENRICHED)
         fields = schemas.INLINE_MESSAGE if self.inline else schemas.MESSAGE
-        publish_posts(deliveries.where(F.col("outcome") == ENRICHED), "feed_seq", self.topic, fields, key)
+        writes = [partial(publish_posts, published, "feed_seq", self.topic, fields, key)]
+        if self.archive is not None:
+            writes.append(partial(self.archive.add, deliveries.where("archived"), key))
+        side_by_side(self.journal.spark, *writes)
 
     def _decide(self, submissions: DataFrame, key: str) -> DataFrame:
         with scratch_tables(self.journal.spark) as settle:
@@ -93,7 +97,6 @@ class FirstSightings:
     def process(self, submissions: DataFrame, key: str) -> None:
         """Handle one batch, at most once per key."""
         with cached(earliest(normalize_submissions(submissions), ["id"], ["feed_seq"])) as firsts:
-            seen = self.archive.select("id")
-            if self.sightings.current():
-                seen = seen.union(self.sightings.read().select("id"))
+            archived = self.archive.select("id")
+            seen = archived.union(self.sightings.read_segments(self.sightings.current(), archived.schema))
             self.sightings.append(rows_absent(firsts, seen, ["id"]), key)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +18,7 @@ from pictopic.operators.serving import ACCEPTED, check_writes, topic_posts, winn
 from pictopic.operators.terms import Analyzer, rank_terms, term_doc_counts
 from pictopic.operators.timelines import as_chart, bucket_counts
 from pictopic.plans.serving import quarantine_writes
+from pictopic.session import side_by_side
 from pictopic.sources.serving import ServingTable
 from pictopic.sources.tables import KeyedTable, Table
 from pictopic.streaming.runner import start_batches
@@ -73,8 +75,12 @@ class LiveDashboard:
         return start_batches(writes, self.process, checkpoint, interval)
 
     def process(self, writes: DataFrame, key: str) -> None:
-        """Handle one batch. The table is written last, so a retry still finds the rows to subtract."""
-        quarantine_writes(writes, self._table("quarantine"), key)
+        """Handle one batch. A second call with the same key only finishes what the first left undone."""
+        set_aside = partial(quarantine_writes, writes, self._table("quarantine"), key)
+        side_by_side(self.serving.spark, set_aside, partial(self._apply, writes, key))
+
+    def _apply(self, writes: DataFrame, key: str) -> None:
+        """The table is written last, so a retry still finds the rows that it has to subtract."""
         with cached(winning_writes(writes)) as winners:
             before, after = self.serving.effect_of(winners)
             for panel in self.panels:
@@ -95,7 +101,7 @@ HOURLY_COUNT = schemas.struct(bucket_start=schemas.TIMESTAMP, category=schemas.S
 HOURLY_KEYS = ("bucket_start", "category")
 
 
-def _shifted(instant: str, seconds: int):
+def _shifted(instant: str, seconds: int) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + seconds * 1_000_000)
 
 

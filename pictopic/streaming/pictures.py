@@ -1,19 +1,25 @@
-"""Pairing a stream of posts with the stream of their pictures."""
+"""Streams of pictures: decoding them as they arrive, and pairing them with their posts."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pictopic import schemas
 from pictopic.operators.messages import parse_messages, valid_posts
-from pictopic.operators.pictures import ModelLoader, caption_images
+from pictopic.operators.pictures import ModelLoader, caption_images, to_image_schema
+from pictopic.sources.files import session_for_small_files, stream_files
 
 _PAIRING_FIELDS = schemas.struct(id=schemas.STRING, img_filename=schemas.STRING)
 
 
+def watch_image_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of ``file_name`` and ``image`` for the pictures that arrive; other files are dropped."""
+    return to_image_schema(stream_files(session_for_small_files(spark), folder))
+
+
 def join_posts_with_pictures(
     frames: DataFrame,
     files: DataFrame,
