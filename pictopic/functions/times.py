@@ -18,6 +18,7 @@ SERVING_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSZ"
 
 _WRITTEN_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}(?:Z|[+-]\d{4})\z"
 _WHOLE_NUMBER = r"\A-?\d+\z"
+_EVENT_TIME_SHIFT_MICROS = (DAY - FIRST_SECOND) * 1_000_000
 
 
 def _within_calendar(second: Column) -> Column:
@@ -44,6 +45,19 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(millis.between(FIRST_SECOND * 1000, LAST_SECOND * 1000 + 999), F.timestamp_millis(millis))
 
 
+def to_event_time(instant: Column) -> Column:
+    """The instant moved forward by whole days, so that all of the years 1 to 9999 lie after 1970.
+
+    Spark's watermark starts at 1970 and would drop anything earlier as late.
+    """
+    return F.timestamp_micros(F.unix_micros(instant) + _EVENT_TIME_SHIFT_MICROS)
+
+
+def from_event_time(moment: Column) -> Column:
+    """The inverse of ``to_event_time``."""
+    return F.timestamp_micros(F.unix_micros(moment) - _EVENT_TIME_SHIFT_MICROS)
+
+
 def bucket_start(instant: Column, width_seconds: int) -> Column:
     """The start of the instant's bucket, with buckets counted from the Unix epoch."""
     second = F.unix_seconds(instant)

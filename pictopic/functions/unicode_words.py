@@ -13,25 +13,25 @@ from pyspark.sql import functions as F
 MAX_TERM_CHARS = 255
 
 # The Word_Break classes of UAX #29, table 3, from the character properties that Java knows.
-_EXTEND = r"[\p{M}\p{Cf}ﾞﾟ\x{1F3FB}-\x{1F3FF}&&[^​]]"
-_KATAKANA = r"[\p{IsKatakana}〱-〵゛゜゠ーｰ]"
-_HEBREW = r"[א-ײיִ-ﭏ&&\p{Lo}]"
+_EXTEND = r"[\p{M}\p{Cf}\uFF9E\uFF9F\x{1F3FB}-\x{1F3FF}&&[^\u200B]]"
+_KATAKANA = r"[\p{IsKatakana}\u3031-\u3035\u309B\u309C\u30A0\u30FC\uFF70]"
+_HEBREW = r"[\u05D0-\u05F2\uFB1D-\uFB4F&&\p{Lo}]"
 _IDEOGRAPH = r"[\p{IsHan}\p{IsHiragana}\p{IsIdeographic}]"
 _UNSPACED = (
     r"[\p{IsThai}\p{IsLao}\p{IsMyanmar}\p{IsKhmer}\p{IsTai_Le}\p{IsNew_Tai_Lue}"
     r"\p{IsTai_Tham}\p{IsTai_Viet}\p{IsAhom}&&\p{L}]"
 )
 _LETTER = rf"[a-z[\p{{IsAlphabetic}}&&[^{_IDEOGRAPH}{_KATAKANA}{_UNSPACED}{_EXTEND}]]]"
-_NUMERIC = r"[\p{Nd}٫]"
-_MID_EITHER = r".'‘’․﹒＇．"
-_MID_LETTER = rf"[{_MID_EITHER}:··՟״‧︓﹕：]"
-_MID_NUMBER = rf"[{_MID_EITHER},;;։،؍٬߸⁄﹐﹔，；]"
-_CONNECTOR = r"[\p{Pc} ]"
+_NUMERIC = r"[\p{Nd}\u066B]"
+_MID_EITHER = r".'\u2018\u2019\u2024\uFE52\uFF07\uFF0E"
+_MID_LETTER = rf"[{_MID_EITHER}:\u00B7\u0387\u055F\u05F4\u2027\uFE13\uFE55\uFF1A]"
+_MID_NUMBER = rf"[{_MID_EITHER},;\u037E\u0589\u060C\u060D\u066C\u07F8\u2044\uFE50\uFE54\uFF0C\uFF1B]"
+_CONNECTOR = r"[\p{Pc}\u202F]"
 _REGION = r"[\x{1F1E6}-\x{1F1FF}]"
 _PICTOGRAPH = (
-    r"[©®‼⁉™↔-↙↩↪⌚⌛⌨⏏⏩-⏺"
-    r"▪▫▶◀◻-◾☀-❧➕-➗➡➰➿⤴⤵"
-    r"⬅-⬇⬛⬜⭐⭕〰〽㊗㊙"
+    r"[\u00A9\u00AE\u203C\u2049\u2122\u2194-\u2199\u21A9\u21AA\u231A\u231B\u2328\u23CF\u23E9-\u23FA"
+    r"\u25AA\u25AB\u25B6\u25C0\u25FB-\u25FE\u2600-\u2767\u2795-\u2797\u27A1\u27B0\u27BF\u2934\u2935"
+    r"\u2B05-\u2B07\u2B1B\u2B1C\u2B50\u2B55\u3030\u303D\u3297\u3299"
     r"\x{1F000}-\x{1F1E5}\x{1F201}-\x{1F3FA}\x{1F400}-\x{1FAFF}]"
 )
 
@@ -47,10 +47,10 @@ _CONNECTORS = rf"(?:{_CONNECTOR}{_TAIL})++"
 _WORD = rf"(?:(?<!{_CONNECTOR}){_CONNECTORS})?{_RUN}(?:{_CONNECTORS}{_RUN}?)*+"  # WB13a, WB13b
 _NON_ASCII_TERM = (
     rf"{_IDEOGRAPH}{_TAIL}|(?:{_UNSPACED}{_TAIL})++"
-    rf"|{_PICTOGRAPH}{_TAIL}(?:(?<=‍){_PICTOGRAPH}{_TAIL})*+"  # WB3c
+    rf"|{_PICTOGRAPH}{_TAIL}(?:(?<=\u200D){_PICTOGRAPH}{_TAIL})*+"  # WB3c
     rf"|{_REGION}{_TAIL}{_REGION}{_TAIL}"  # WB15, WB16
 )
-_KEYCAP = r"[#*]️?⃣"
+_KEYCAP = r"[#*]\uFE0F?\u20E3"
 _TERM = rf"{_WORD}|{_KEYCAP}|(?=[^\x00-\x7F])(?:{_NON_ASCII_TERM})"
 
 

@@ -74,18 +74,20 @@ def _decode_plain_png(content: bytes) -> np.ndarray | None:
     raw = zlib.decompressobj().decompress(b"".join(compressed), height * row_bytes + 1)
     rows = np.frombuffer(raw, np.uint8).reshape(height, row_bytes)
     filters, residuals = rows[:, 0], rows[:, 1:].reshape(height, width, n_channels)
-    undo = _undo_filters_by_row if filters.max() <= _UP else _undo_filters_by_diagonal
+    undo = _undo_filters_by_sums if filters.max() <= _UP else _undo_filters_by_diagonal
     return undo(filters, residuals)
 
 
-def _undo_filters_by_row(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+def _undo_filters_by_sums(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    """'Sub' is a running sum along its row, and a run of 'Up' rows a running sum down the columns."""
     pixels = residuals.copy()
-    for y in np.flatnonzero(filters):
-        if filters[y] == _SUB:
-            pixels[y] = pixels[y].cumsum(axis=0, dtype=np.uint8)
-        elif y:
-            pixels[y] += pixels[y - 1]
-    return pixels
+    is_sub, is_up = filters == _SUB, filters == _UP
+    pixels[is_sub] = pixels[is_sub].cumsum(axis=1, dtype=np.uint8)
+    if not is_up.any():
+        return pixels
+    totals = pixels.cumsum(axis=0, dtype=np.uint8)
+    run_starts = np.maximum.accumulate(np.arange(len(pixels)) * ~is_up)
+    return totals - (totals - pixels)[run_starts]
 
 
 def _undo_filters_by_diagonal(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:

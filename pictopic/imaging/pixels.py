@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -25,17 +26,20 @@ def shrink(rgb: np.ndarray, max_side: int = MAX_SIDE) -> np.ndarray:
     new_width, new_height = fitted_size(width, height, max_side)
     if (new_width, new_height) == (width, height):
         return rgb
-    shorter = _average_rows(rgb, new_height)
-    narrower = _average_rows(shorter.swapaxes(0, 1), new_width).swapaxes(0, 1)
-    return np.rint(narrower).astype(np.uint8, order="C")
-
-
-def _average_rows(rows: np.ndarray, count: int) -> np.ndarray:
-    """Sum the whole rows between two edges, then move the part of each row that an edge cuts."""
-    edges, remainders = np.divmod(np.arange(count + 1) * len(rows), count)
-    cut_parts = rows.take(edges, axis=0, mode="clip") * (remainders / count).astype(np.float32)[:, None, None]
-    sums = np.add.reduceat(rows, edges[:-1], axis=0, dtype=np.float32)
-    return (sums + np.diff(cut_parts, axis=0)) * (count / len(rows))
+    return np.rint(_area_means(_area_means(rgb, new_height, axis=0), new_width, axis=1)).astype(np.uint8)
+
+
+def _area_means(pixels: np.ndarray, count: int, axis: int) -> np.ndarray:
+    """Reduce one axis to ``count`` lines. Each step adds to every new line the next old one it overlaps."""
+    span = pixels.shape[axis] / count
+    starts = np.arange(count) * span
+    means = 0
+    for step in range(math.ceil(span) + 1):
+        lines = starts.astype(int) + step
+        overlap = (np.minimum(starts + span, lines + 1) - np.maximum(starts, lines)).clip(0)
+        weights = np.expand_dims((overlap / span).astype(np.float32), (1 - axis, 2))
+        means += pixels.take(lines, axis, mode="clip") * weights
+    return means
 
 
 def best_encoding(rgb: np.ndarray, encoder: Encoder, budget: int = BYTE_BUDGET) -> tuple[int, bytes]:

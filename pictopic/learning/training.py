@@ -40,11 +40,11 @@ def topic_classifier(l2_strength: float = 0.0) -> OneVsRest:
 def fit_pipelines(
     training: DataFrame, classifiers: Sequence[Estimator], fields: Sequence[str] = schemas.TEXT_FIELDS
 ) -> list[PipelineModel]:
-    """Fit classifiers to ``label`` on shared features, so the text is read and hashed only once."""
+    """Fit classifiers to ``label`` side by side, on one cached copy of the features."""
     prepare = preparation(fields)
-    with cached(prepare.transform(training).select("label", TOKEN_COUNTS)) as counts:
-        scaling = IDF(inputCol=TOKEN_COUNTS, outputCol="features").fit(counts)
-        features = scaling.transform(counts)
+    counts = prepare.transform(training)
+    scaling = IDF(inputCol=TOKEN_COUNTS, outputCol="features").fit(counts)
+    with cached(scaling.transform(counts).select("label", "features")) as features:
         models = side_by_side(training.sparkSession, *(partial(each.fit, features) for each in classifiers))
     return [PipelineModel([*prepare.stages, scaling, model]) for model in models]
 

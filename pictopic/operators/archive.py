@@ -9,9 +9,10 @@ from pyspark.sql.types import StructField
 from pictopic import schemas
 from pictopic.functions.numbers import DEFAULT_SEED, finite, seeded_digest
 from pictopic.functions.times import epoch_to_timestamp, format_timestamp, utc_day
-from pictopic.operators.relational import earliest
 from pictopic.taxonomy import Taxonomy, category_name
 
+_SPARE_CANDIDATES = 100
+
 
 def with_weak_labels(posts: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Add the ``label`` and ``category`` that the community implies, and whether it ``is_listed``."""
@@ -39,13 +40,24 @@ def complete_posts(posts: DataFrame) -> DataFrame:
 
 
 def sample_posts(archive: DataFrame, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """``count`` rows drawn without replacement; the same seed always draws the same rows."""
-    return archive.orderBy(seeded_digest(F.col("row_no"), seed), "row_no").limit(count)
+    """``count`` rows drawn without replacement; the same seed always draws the same rows.
+
+    Digests are uniform, so a bound on them leaves about twice the rows needed, and only those are
+    ranked rather than ``count`` rows from every task. Should the bound leave too few, all are ranked.
+    """
+    digest = seeded_digest(F.col("row_no"), seed)
+    share = (2 * count + _SPARE_CANDIDATES) / max(1, archive.count())
+    if share < 1:
+        candidates = archive.where(digest < f"{int(share * 16**16):016x}")
+        if candidates.count() >= count:
+            archive = candidates
+    return archive.orderBy(digest, "row_no").limit(count)
 
 
 def first_copies(archive: DataFrame) -> DataFrame:
     """Each post as it was first archived, with its ``n_copies`` and ``created_day``."""
-    posts = earliest(archive, ["id"], ["row_no"], F.count("*").alias("n_copies"))
+    first = F.min_by(F.struct(*archive.drop("id").columns), "row_no").alias("first")
+    posts = archive.groupBy("id").agg(first, F.count("*").alias("n_copies")).select("id", "first.*", "n_copies")
     return posts.withColumn("created_day", utc_day(epoch_to_timestamp(F.col("created_utc"))))
 
 

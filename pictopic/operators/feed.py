@@ -55,7 +55,8 @@ def mark_archived(screened: DataFrame, archived_ids: DataFrame) -> DataFrame:
 
 def image_posts(screened: DataFrame) -> DataFrame:
     """The kept rows of ``screen``, with the ``img_filename`` under which their picture is stored."""
-    return screened.where(F.col("verdict") == KEEP).withColumn("img_filename", asset_filename(F.col("id"), F.col("url")))
+    kept = screened.where(F.col("verdict") == KEEP).drop("verdict", "is_self", "is_video", "post_hint")
+    return kept.withColumn("img_filename", asset_filename(F.col("id"), F.col("url")))
 
 
 def newest_per_class(deliveries: DataFrame, taxonomy: Taxonomy, quota: int) -> DataFrame:
@@ -66,10 +67,12 @@ def newest_per_class(deliveries: DataFrame, taxonomy: Taxonomy, quota: int) -> D
 
 
 def new_posts(deliveries: DataFrame, archive: DataFrame) -> DataFrame:
-    """The last delivery of each post that the archive lacks, with its ``n_deliveries``."""
-    distinct = deliveries.dropDuplicates(["feed_seq"])
-    posts = latest(distinct, ["id"], ["feed_seq"], F.count("*").alias("n_deliveries"))
-    return posts.join(archive.select("id").distinct(), "id", "left_anti")
+    """The last delivery of each post that the archive lacks, with its ``n_deliveries``.
+
+    All three sides are reduced to one row per id first, and the joins reuse that partitioning.
+    """
+    counts = deliveries.groupBy("id").agg(F.count_distinct("feed_seq").alias("n_deliveries"))
+    return latest_deliveries(deliveries).join(counts.join(archive.select("id").distinct(), "id", "left_anti"), "id")
 
 
 def subscription_lists(communities: DataFrame, deliveries: DataFrame) -> DataFrame:

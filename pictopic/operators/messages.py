@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pictopic import schemas
-from pictopic.operators.relational import null_non_finite, with_column_once
+from pictopic.operators.relational import null_non_finite, one_copy, with_column_once
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
@@ -19,8 +19,8 @@ def to_wire_records(posts: DataFrame) -> DataFrame:
 
 def encode_messages(records: DataFrame, fields: T.StructType = schemas.MESSAGE) -> DataFrame:
     """Add ``msg_key`` and ``msg_value`` as text. Only ``fields`` are sent, with nulls written out."""
-    envelope = F.struct(F.struct(*fields.names).alias("document"))
-    return records.withColumns({"msg_key": F.col("id"), "msg_value": F.to_json(envelope, {"ignoreNullFields": "false"})})
+    value = F.to_json(F.struct(F.struct(*fields.names).alias("document")), {"ignoreNullFields": "false"})
+    return records.withColumns({"msg_key": F.col("id"), "msg_value": value})
 
 
 def parse_messages(frames: DataFrame, fields: T.StructType = schemas.MESSAGE) -> DataFrame:
@@ -30,9 +30,7 @@ def parse_messages(frames: DataFrame, fields: T.StructType = schemas.MESSAGE) ->
     of them: it nulls its own field only. A sound message is parsed once.
     """
     text = F.col("msg_value").cast("string")
-    # Numbers are read as variants, which take any JSON value and remember its type.
-    lenient = {field.name: T.VariantType() for field in fields if field.dataType != schemas.STRING}
-    envelope = schemas.struct(document=schemas.struct(fields, **lenient), end=schemas.LONG)
+    envelope = schemas.struct(document=fields, end=schemas.LONG)
 
     # from_json stops after one value and would overlook trailing rubbish. The message is therefore
     # read as the first of two array elements. The second holds the message's own hash, which the
@@ -57,15 +55,10 @@ def parse_messages(frames: DataFrame, fields: T.StructType = schemas.MESSAGE) ->
         .when(document.isNull(), "no_document")
         .when(document["id"].isNull(), "no_id")
     )
-    values = {field.name: _typed(document[field.name], field.dataType) for field in fields}
-    return with_column_once(frames, "parsed", read_pair(envelope)).withColumns({"reason": reason, **values}).drop("parsed")
-
-
-def _typed(value: Column, kind: T.DataType) -> Column:
-    if kind == schemas.STRING:
-        return value
-    json_type = r"\ABIGINT" if kind == schemas.INT else r"\A(?:BIGINT|DECIMAL|DOUBLE)"
-    return F.when(F.schema_of_variant(value).rlike(json_type), value.try_cast(kind))
+    judged = with_column_once(frames, "parsed", read_pair(envelope)).select(
+        *frames.columns, reason.alias("reason"), document.alias("document")
+    )
+    return judged.select(*frames.columns, "reason", "document.*")
 
 
 def valid_posts(parsed: DataFrame) -> DataFrame:
@@ -83,7 +76,7 @@ def invalid_messages(parsed: DataFrame) -> DataFrame:
 
 def once_per_position(rows: DataFrame) -> DataFrame:
     """Drop redelivered copies. Done last, this shuffles only the columns that are still needed."""
-    return rows.dropDuplicates(list(schemas.MESSAGE_POSITION))
+    return one_copy(rows, schemas.MESSAGE_POSITION)
 
 
 def decode_messages(frames: DataFrame, fields: T.StructType = schemas.MESSAGE) -> DataFrame:

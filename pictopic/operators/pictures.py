@@ -220,6 +220,17 @@ def to_image_schema(files: DataFrame) -> DataFrame:
     return parts.select(F.col("origin").alias("file_name"), F.struct(*ImageSchema.imageFields).alias("image"))
 
 
+def image_sizes(images: DataFrame) -> DataFrame:
+    """The dimensions of each ``image``, and how many bytes its pixels take."""
+    return images.select(
+        "file_name",
+        "image.width",
+        "image.height",
+        F.col("image.nChannels").alias("n_channels"),
+        F.length("image.data").cast("long").alias("n_pixel_bytes"),
+    )
+
+
 def extract_ocr_text(files: DataFrame, recogniser: ModelLoader) -> DataFrame:
     """The text in each recognised file; '' for those that turn out not to decode."""
     return read_pictures(recognised_images(files), recognise_text(recogniser))

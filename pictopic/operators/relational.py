@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -12,8 +13,12 @@ from pictopic.functions.numbers import finite_within
 
 MAX_SETTING_ROWS = 10_000
 MAX_BROADCAST_BYTES = 64 << 20
+ROWS_PER_SALT = 10_000
+MAX_SALTED_KEYS = 1_000
+
 _BYTES_PER_HASHED_ROW = 48
 _SALT = "_salt"
+_PLACE = "_place"
 
 
 def collect_settings(table: DataFrame, max_rows: int = MAX_SETTING_ROWS) -> list[Row]:
@@ -24,6 +29,11 @@ def collect_settings(table: DataFrame, max_rows: int = MAX_SETTING_ROWS) -> list
     return rows
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Over how many tasks a shuffle of these rows is spread."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep repeatable rows for several actions. Lineage stays, so lost blocks are recomputed."""
@@ -47,70 +57,90 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
     return rows.select(*(finite_within(F.col(field.name), field.dataType).alias(field.name) for field in rows.schema))
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
-    """Each key's whole row with the highest ``order``, plus any aggregates in ``totals``.
+def top_k(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank_no") -> DataFrame:
+    """The first ``k`` rows of each group under a total order, numbered from 1 in the column ``rank``.
 
-    Rows that tie must be copies. Each task forwards one row per key, so a hot key is reduced
-    before the shuffle, and columns that nobody selects afterwards are never read.
+    Up to a configured ``k``, Spark cuts each task's share of a group to ``k`` rows before the
+    shuffle. Beyond that a salted first pass does the same, so no task ever sorts a whole group.
     """
-    return _one_per_key(rows, keys, order, F.max_by, totals)
 
+    def first_k(candidates: DataFrame, *within: str | Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+        return candidates.withColumn(rank, place).where(F.col(rank) <= k)
 
-def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
-    """As ``latest``, for the lowest ``order``."""
-    return _one_per_key(rows, keys, order, F.min_by, totals)
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first_k(rows, *groups, _salt(rows.columns, F.lit(_most_salts(rows))))
+    return first_k(rows, *groups)
 
 
-def _one_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    pick: Callable[[str, Column], Column],
-    totals: Sequence[Column],
-) -> DataFrame:
-    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    picked = [pick(name, rank).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picked, *totals)
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's whole row with the highest ``order``; null is lowest, and rows that tie must be copies.
 
+    Each task forwards one row per key, so a hot key is reduced before the shuffle.
+    """
+    return top_k(rows, keys, [F.desc(name) for name in order], 1, _PLACE).drop(_PLACE)
 
-def top_k(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
-    """The first ``k`` rows of each group under a total order, numbered from 1 in ``rank_no``.
 
-    Up to a configured ``k``, Spark cuts each task's share of a group to ``k`` rows before the
-    shuffle. Beyond that a salted first pass does the same, so no task sorts a whole group.
-    """
+def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """As ``latest``, for the lowest ``order``."""
+    return top_k(rows, keys, [F.asc(name) for name in order], 1, _PLACE).drop(_PLACE)
 
-    def first_k(candidates: DataFrame, *within: str | Column) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-        return candidates.withColumn("rank_no", rank).where(F.col("rank_no") <= k)
 
-    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = first_k(rows, *groups, _salt(rows, rows.columns))
-    return first_k(rows, *groups)
+def one_copy(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """``dropDuplicates`` for wide rows: they pass through whole instead of being aggregated by column."""
+    return earliest(rows, identity, identity)
+
+
+def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
+    """How many salts each of the most frequent keys needs, by the key's hash. Null counts as a key.
+
+    A key that misses the list holds under a thousandth of the rows, and is simply joined unsalted.
+    """
+    counts = rows.groupBy(F.xxhash64(key)).count().where(F.col("count") > ROWS_PER_SALT)
+    hottest = collect_settings(counts.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS))
+    most = _most_salts(rows)
+    return {key_hash: min(most, math.ceil(n_rows / ROWS_PER_SALT)) for key_hash, n_rows in hottest}
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, identity: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    identity: Sequence[str],
+    how: str,
+    hot: Mapping[int, int] | None = None,
+) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a large ``lookup`` with one row per key.
 
-    Rows are spread by their ``identity`` columns. A lookup row is copied only to the salts under
-    which its key really occurs, so ordinary keys are not copied at all.
+    The rows of a hot key are spread by their ``identity`` columns, and its lookup row is copied to
+    each part. The ``hot`` keys are measured unless given; they affect the balance, never the result.
     """
-    salted = rows.withColumn(_SALT, _salt(rows, identity))
-    copies = lookup.join(salted.select(key, _SALT).distinct(), key)
+    hot = hot_keys(rows, key) if hot is None else hot
+    if not hot:
+        return rows.join(lookup, key, how)
+    key_hash = F.xxhash64(key)
+    salts_by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
+    n_salts = F.when(key_hash.isin(list(hot)), salts_by_hash[key_hash]).otherwise(1)
+    salted = rows.withColumn(_SALT, _salt(identity, n_salts))
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [key, _SALT], how).drop(_SALT)
 
 
-def _salt(rows: DataFrame, identity: Sequence[str]) -> Column:
+def _most_salts(rows: DataFrame) -> int:
+    return 4 * shuffle_partitions(rows)
+
+
+def _salt(identity: Sequence[str], n_salts: Column) -> Column:
     """A hash rather than a random number, so a retried task sends each row to the same place."""
-    fan_out = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(*identity), F.lit(fan_out))
+    return F.pmod(F.xxhash64(*identity), n_salts).cast("int")
 
 
-def rows_matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose keys occur in ``batch``, which should be cheap to read twice.
+def key_filter(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows of a large table whose keys occur in ``batch``.
 
-    The batch is measured first. Its key range lets the scan skip row groups, and if its keys are
-    small enough they are broadcast, so the table is filtered where it lies. Otherwise both shuffle.
+    The batch, which should be cheap to read twice, is measured first. Its key range lets the scan
+    skip row groups, and if its keys are small enough they are broadcast, so that the table is
+    filtered where it lies. Otherwise both are shuffled.
     """
     wanted = batch.select(*keys)
     extent = wanted.agg(
@@ -118,14 +148,19 @@ def rows_matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
         F.struct(*(F.min(key) for key in keys)).alias("lowest"),
         F.struct(*(F.max(key) for key in keys)).alias("highest"),
     ).first()
-    if extent.n_bytes is None:
-        return table.limit(0)
-    for key, lowest, highest in zip(keys, extent.lowest, extent.highest):
-        table = table.where(F.col(key).between(lowest, highest))
-    wanted = F.broadcast(wanted) if extent.n_bytes <= MAX_BROADCAST_BYTES else wanted.distinct()
-    return table.join(wanted, list(keys), "left_semi")
+
+    def matching(table: DataFrame) -> DataFrame:
+        if extent.n_bytes is None:
+            return table.limit(0)
+        for key, lowest, highest in zip(keys, extent.lowest, extent.highest):
+            table = table.where(F.col(key).between(lowest, highest))
+        sought = F.broadcast(wanted) if extent.n_bytes <= MAX_BROADCAST_BYTES else wanted.distinct()
+        return table.join(sought, list(keys), "left_semi")
+
+    return matching
 
 
-def rows_absent(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch``, one per key, whose keys a large table does not hold."""
-    return batch.join(rows_matching(table.select(*keys).distinct(), batch, keys), list(keys), "left_anti")
+def rows_absent(batch: DataFrame, table: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The batch's ``earliest`` row for each key that a large table does not hold. Keys may be hot in both."""
+    held = key_filter(batch, keys)(table.select(*keys).distinct())
+    return earliest(batch, keys, order).join(held, list(keys), "left_anti")

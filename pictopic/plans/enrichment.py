@@ -2,27 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pictopic.functions.files import image_format
 from pictopic.operators.assets import missing_assets
 from pictopic.operators.feed import KEEP, image_posts, mark_archived
-from pictopic.operators.pictures import PictureStep, read_pictures, recognised_images
-from pictopic.operators.relational import earliest, salted_join
-from pictopic.sources.filesystem import Settle, scratch_tables
+from pictopic.operators.pictures import PictureStep, read_pictures
+from pictopic.operators.relational import cached, earliest, hot_keys, salted_join
+from pictopic.sources.filesystem import scratch_tables
 from pictopic.sources.images import NO_RESPONSE, Fetcher, ImageStore
 from pictopic.sources.tables import Table
 
 ENRICHED = "enriched"
+FETCH_FAILED = "fetch_failed"
+NOT_IMAGE = "not_image"
 
 
-def _origin(kind: str, name: str) -> Column:
-    """One key for both places that bytes can come from: a stored 'file' or a 'link'."""
-    return F.concat(F.lit(f"{kind}:"), name)
+def _judged(files: DataFrame) -> DataFrame:
+    """Add the ``outcome`` that the first bytes decide, and keep ``content`` only where it is a picture."""
+    content = F.col("content")
+    outcome = F.when(content.isNull(), FETCH_FAILED).when(image_format(content).isNull(), NOT_IMAGE).otherwise(ENRICHED)
+    return files.withColumn("outcome", outcome).withColumn("content", F.when(F.col("outcome") == ENRICHED, content))
+
+
+def _fail_unanswered(posts: DataFrame) -> DataFrame:
+    error = F.when(F.col("outcome").isNull(), NO_RESPONSE).otherwise(F.col("error_text"))
+    return posts.withColumn("error_text", error).fillna({"outcome": FETCH_FAILED})
+
+
+def _link_join(posts: DataFrame) -> Callable[..., DataFrame]:
+    """A join on ``url`` for any part of these posts, salted for the links that many of them share."""
+    return partial(salted_join, key="url", identity=["feed_seq"], hot=hot_keys(posts, "url"))
 
 
 @dataclass(frozen=True)
@@ -39,72 +55,58 @@ class Enricher:
     store: ImageStore | None = None
     read_only: bool = False
 
-    def enrich(self, posts: DataFrame, settle: Settle) -> DataFrame:
+    @contextmanager
+    def enrich(self, posts: DataFrame) -> Iterator[DataFrame]:
         """Add the steps' columns, ``error_text`` and an ``outcome``: 'fetch_failed', 'not_image' or 'enriched'.
 
-        ``posts`` have a unique ``feed_seq``, a ``url`` and an ``img_filename``. They are read
-        several times, so they should be settled or cached. The result lasts as long as ``settle``.
+        ``posts`` have a unique ``feed_seq``, a ``url`` and an ``img_filename``, and should be cached,
+        since their keys are read several times. Write the result, once, before the block ends.
         """
         if self.store is None:
-            located = posts.withColumn("origin", _origin("link", "url"))
-            pictures = self.fetcher.fetch(posts).withColumn("origin", _origin("link", "url"))
-        else:
-            stored = self.store.pictures_of(posts)
-            located = settle(self._locate(posts, stored))
-            responses = self.fetcher.fetch(located.where(~F.col("from_store")))
+            responses = _judged(self.fetcher.fetch(posts))
+            yield _fail_unanswered(_link_join(posts)(posts, self._read(responses), how="left"))
+            return
+        posts = posts.withColumn("img_url", self.store.location(F.col("img_filename")))
+        with scratch_tables(posts.sparkSession) as settle:
+            located = settle(self._from_store(posts))
+            missing = located.where(~F.col("from_store")).select(*posts.columns)
+            join = _link_join(missing)
+            responses = _judged(self.fetcher.fetch(missing))
             if not self.read_only:
                 responses = settle(responses)
-                self._store_new(located.where(F.col("name_taken").isNull()), responses)
-            pictures = responses.withColumn("origin", _origin("link", "url")).unionByName(
-                stored.withColumn("origin", _origin("file", "img_filename")), allowMissingColumns=True
-            )
-        joined = salted_join(located, self._read(pictures), "origin", ["feed_seq"], "left")
-        unanswered = F.col("outcome").isNull()
-        return joined.withColumns(
-            {
-                "outcome": F.coalesce("outcome", F.lit("fetch_failed")),
-                "error_text": F.when(unanswered, NO_RESPONSE).otherwise(F.col("error_text")),
-            }
-        ).drop("origin", "from_store", "name_taken")
-
-    def _locate(self, posts: DataFrame, stored: DataFrame) -> DataFrame:
-        """Decide where each post's bytes come from.
-
-        A file that was fetched from another link than the post now has does not answer for it.
-        Otherwise the text of an edited post would depend on where the batches happened to be cut.
+                self._store_new(located.where(F.col("outcome").isNull()), responses, join)
+            fetched = _fail_unanswered(join(missing, self._read(responses), how="left"))
+            yield fetched.unionByName(located.where("from_store").drop("from_store"))
+
+    def _from_store(self, posts: DataFrame) -> DataFrame:
+        """Add the results for the file with each post's name, and whether that file answers for the post.
+
+        One that was fetched from another link than the post now has does not. Otherwise the text
+        of an edited post would depend on where the batches happened to be cut.
         """
-        names = stored.select("img_filename", "source_url", F.lit(True).alias("name_taken"))
+        files = self.store.pictures_of(posts).select("img_filename", "source_url", "content")
+        results = self._read(_judged(files.withColumn("error_text", F.lit(None).cast("string"))))
         same_link = F.col("source_url").isNull() | F.col("source_url").eqNullSafe(F.col("url"))
-        origin = F.when(F.col("from_store"), _origin("file", "img_filename")).otherwise(_origin("link", "url"))
-        return (
-            salted_join(posts, names, "img_filename", ["feed_seq"], "left")
-            .withColumn("from_store", F.col("name_taken").isNotNull() & same_link)
-            .withColumns({"origin": origin, "img_url": self.store.location(F.col("img_filename"))})
-            .drop("source_url")
-        )
+        joined = salted_join(posts, results, "img_filename", ["feed_seq"], "left")
+        return joined.withColumn("from_store", F.col("outcome").isNotNull() & same_link).drop("source_url")
 
-    def _store_new(self, posts: DataFrame, responses: DataFrame) -> None:
+    def _store_new(self, posts: DataFrame, responses: DataFrame, join: Callable[..., DataFrame]) -> None:
         """Store, under each free name, the picture of the first delivery that brought one."""
-        pictures = recognised_images(responses).select("url", "content")
-        claims = posts.groupBy("img_filename", "url").agg(F.min("feed_seq").alias("feed_seq"))
-        files = salted_join(claims, pictures, "url", ["img_filename"], "inner")
-        self.store.add(earliest(files, ["img_filename"], ["feed_seq"]))
+        pictures = responses.where(F.col("outcome") == ENRICHED).select("url", "content")
+        claims = join(posts.select("feed_seq", "img_filename", "url"), pictures.select("url"), how="left_semi")
+        self.store.add(join(earliest(claims, ["img_filename"], ["feed_seq"]), pictures, how="inner"))
 
-    def _read(self, pictures: DataFrame) -> DataFrame:
-        content = F.col("content")
-        outcome = F.when(content.isNull(), "fetch_failed").when(image_format(content).isNull(), "not_image")
-        judged = pictures.select("origin", "error_text", "content", outcome.otherwise(ENRICHED).alias("outcome"))
+    def _read(self, judged: DataFrame) -> DataFrame:
         if not self.steps:
             return judged.drop("content")
-        read = read_pictures(judged.withColumn("content", F.when(F.col("outcome") == ENRICHED, content)), *self.steps)
-        explained = read.withColumn("error_text", F.coalesce("error_text", "picture_error"))
-        return explained.drop("picture_error", "width", "height", "n_channels")
+        read = read_pictures(judged, *self.steps).withColumn("error_text", F.coalesce("error_text", "picture_error"))
+        return read.drop("picture_error", "width", "height", "n_channels")
 
 
 def enrich_posts(screened: DataFrame, enricher: Enricher, target: Table) -> DataFrame:
     """Enrich the kept posts and write them, without pixels, to one folder of ``target`` per outcome."""
-    with scratch_tables(screened.sparkSession) as settle:
-        return target.replace(enricher.enrich(settle(image_posts(screened)), settle), partition_by=["outcome"])
+    with cached(image_posts(screened)) as posts, enricher.enrich(posts) as tried:
+        return target.replace(tried, partition_by=["outcome"])
 
 
 def fetch_assets(screened: DataFrame, fetcher: Fetcher, store: ImageStore, attempts: Table) -> DataFrame:
@@ -112,9 +114,9 @@ def fetch_assets(screened: DataFrame, fetcher: Fetcher, store: ImageStore, attem
 
     Stored files are neither fetched nor overwritten, so another run retries only the failures.
     """
-    with scratch_tables(screened.sparkSession) as settle:
-        missing = settle(missing_assets(image_posts(screened), store.read()).select("id", "url", "img_filename"))
-        answered = settle(salted_join(missing, fetcher.fetch(missing), "url", ["id"], "left"))
+    wanted = missing_assets(image_posts(screened), store.read()).select("id", "url", "img_filename")
+    with cached(wanted), scratch_tables(screened.sparkSession) as settle:
+        answered = settle(salted_join(wanted, fetcher.fetch(wanted), "url", ["id"], "left"))
         content = F.col("content")
         store.add(answered.where(content.isNotNull()))
         return attempts.append(
@@ -129,15 +131,18 @@ def fetch_assets(screened: DataFrame, fetcher: Fetcher, store: ImageStore, attem
         )
 
 
-def ingest_funnel(screened: DataFrame, archive: DataFrame, fetcher: Fetcher, store: ImageStore, target: Table) -> DataFrame:
+def ingest_funnel(
+    screened: DataFrame, archive: DataFrame, fetcher: Fetcher, store: ImageStore, target: Table
+) -> DataFrame:
     """Write, per community, how many posts end at each ``stage`` between the feed and the archive.
 
     File signatures decide the last stages, so no picture is decoded and none is stored.
     """
     marked = mark_archived(screened, archive.select("id").distinct()).fillna({"subreddit": ""})
-    with scratch_tables(screened.sparkSession) as settle:
-        posts = settle(marked.select("id", "feed_seq", "subreddit", "url", "verdict"))
-        tried = Enricher(fetcher, store=store, read_only=True).enrich(image_posts(posts), settle)
+    with (
+        cached(marked.select("id", "feed_seq", "subreddit", "url", "verdict")) as posts,
+        Enricher(fetcher, store=store, read_only=True).enrich(image_posts(posts)) as tried,
+    ):
         passed_over = posts.where(F.col("verdict") != KEEP).select("subreddit", F.col("verdict").alias("stage"))
         ends = passed_over.union(tried.select("subreddit", "outcome"))
         counts = ends.groupBy("subreddit", "stage").agg(F.count("*").alias("n_posts"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pictopic.learning.scoring import TopicModel
+from pictopic.operators.relational import with_column_once
 from pictopic.operators.serving import rejected_writes, winning_writes
 from pictopic.operators.terms import Analyzer, index_terms
 from pictopic.sources.serving import ServingTable
@@ -41,23 +42,20 @@ def merge_actions(serving: ServingTable, before: DataFrame) -> DataFrame:
     return merged.drop("was_served", *serving.VERSION)
 
 
-def rescore_served_posts(serving: ServingTable, model: TopicModel, report: Table) -> DataFrame:
-    """Classify every served post anew, and write back only those whose topic changed.
+def rescore_served_posts(serving: ServingTable, model: TopicModel) -> DataFrame:
+    """Classify every served post anew, and write back only those whose topic ``changed``.
 
-    An amended row keeps its version, so any later message still replaces it. The returned
-    ``report`` has each post's previous and new category.
+    An amended row keeps its version, so any later message still replaces it. Returns each post's
+    previous and new category.
     """
-    posts = serving.read_versioned()
-    texts = posts.select("id", F.col("predicted_category").alias("previous_category"), "all_text")
-    changed = ~F.col("predicted_category").eqNullSafe(F.col("previous_category"))
-    scored = model.score(texts, F.col("all_text"))
-    verdicts = report.replace(scored.select("id", "previous_category", "predicted_category", changed.alias("changed")))
-    corrections = verdicts.where("changed").select("id", "predicted_category")
-    serving.upsert(posts.drop("predicted_category").join(corrections, "id"))
-    return verdicts
+    posts = serving.read_versioned().withColumnRenamed("predicted_category", "previous_category")
+    previous, predicted = F.col("previous_category"), F.col("predicted_category")
+    scored = with_column_once(model.score(posts, F.col("all_text")), "predicted_category", predicted)
+    amended = serving.upsert(scored.where(~predicted.eqNullSafe(previous)))
+    verdicts = posts.select("id", previous).join(amended.select("id", predicted), "id", "left")
+    return verdicts.withColumns({"predicted_category": F.coalesce(predicted, previous), "changed": predicted.isNotNull()})
 
 
 def build_term_index(posts: DataFrame, analyzer: Analyzer, index: Table) -> DataFrame:
-    """Write the term index with a folder per field and each file sorted by term, so lookups skip most of it."""
-    entries = index_terms(posts, analyzer).sortWithinPartitions("text_field", "term")
-    return index.replace(entries, partition_by=["text_field"])
+    """Write the term index with each file sorted by term, so that looking one up skips most pages."""
+    return index.replace(index_terms(posts, analyzer).sortWithinPartitions("term"))

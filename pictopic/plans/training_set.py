@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pictopic.operators.feed import KEEP, image_posts, mark_archived, newest_per_class, screen
-from pictopic.operators.relational import rows_matching
+from pictopic.operators.relational import key_filter, one_copy
 from pictopic.plans.enrichment import ENRICHED, Enricher
 from pictopic.sources.archive import Archive
 from pictopic.sources.filesystem import scratch_tables
@@ -26,12 +26,14 @@ def build_dataset(
     """
     if count < len(CATEGORIES):
         raise ValueError(f"Ask for at least {len(CATEGORIES)} posts, one for each topic, not {count}.")
+    quota = math.ceil(count / len(CATEGORIES))
     with scratch_tables(deliveries.sparkSession) as settle:
         # Ranking needs four narrow columns; the texts are read afterwards, for the chosen rows only.
-        newest = settle(newest_per_class(deliveries, taxonomy, math.ceil(count / len(CATEGORIES))).select("id", "feed_seq"))
-        chosen = screen(rows_matching(deliveries, newest, ["feed_seq"]).dropDuplicates(["feed_seq"]), taxonomy)
-        posts = settle(mark_archived(chosen, rows_matching(archive.read().select("id").distinct(), newest, ["id"])))
-        tried = settle(enricher.enrich(image_posts(posts), settle))
+        newest = settle(newest_per_class(deliveries, taxonomy, quota).select("id", "feed_seq"))
+        chosen = screen(one_copy(key_filter(newest, ["feed_seq"])(deliveries), ["feed_seq"]), taxonomy)
+        posts = settle(mark_archived(chosen, key_filter(newest, ["id"])(archive.read().select("id").distinct())))
+        with enricher.enrich(image_posts(posts)) as results:
+            tried = settle(results)
         passed_over = posts.where(F.col("verdict") != KEEP).select("id", "feed_seq", F.col("verdict").alias("reason"))
         skipped.append(passed_over.union(tried.where(F.col("outcome") != ENRICHED).select("id", "feed_seq", "outcome")))
         return archive.add(tried.where(F.col("outcome") == ENRICHED))

@@ -14,7 +14,6 @@ from pictopic.plans import archive as plans
 from pictopic.queries import common_sql as sql
 from pictopic.sources.archive import Archive, export_csv, read_csv
 from pictopic.sources.dataset import Dataset
-from pictopic.sources.files import read_files, session_for_small_files, write_files
 from pictopic.sources.filesystem import new_workspace
 from pictopic.sources.models import ModelStore
 from pictopic.sources.tables import Table
@@ -26,22 +25,14 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether training could read each collector's CSV file, and how many records it would get."""
-    return parse_files(Dataset(spark, data_dir).spread_table("archive_files")).select("file_name", "status", "n_records")
-
-
-def read_archive_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed table that results from importing the collectors' files from a folder."""
-    workspace = new_workspace(spark, "import")
-    write_files(Dataset(spark, data_dir).spread_table("archive_files"), f"{workspace}/files")
-    files = read_files(session_for_small_files(spark), f"{workspace}/files")
-    return plans.import_csv_files(files, Table(spark, f"{workspace}/records"), Table(spark, f"{workspace}/quarantine"))
+    parsed = parse_files(Dataset(spark, data_dir).spread_table("archive_files"))
+    return parsed.select("file_name", "status", "n_records")
 
 
 def merge_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the archive with the collectors' unseen posts appended, each with the file it came from."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "merge")
-    archive = Archive(spark, f"{workspace}/archive")
-    archive.replace(data.table("archive_posts"))
+    archive = Archive(spark, f"{workspace}/archive", base=data.path("archive_posts"))
     plans.merge_csv_files(data.spread_table("archive_files"), archive, Table(spark, f"{workspace}/unusable"))
     return archive.read().withColumnRenamed("source_file", "file_name").select("file_name", *schemas.ARCHIVE.names)
 

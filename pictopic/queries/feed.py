@@ -22,7 +22,6 @@ from pictopic.plans.enrichment import Enricher
 from pictopic.queries import common_sql as sql
 from pictopic.sources.archive import Archive
 from pictopic.sources.dataset import Dataset
-from pictopic.sources.feed import land_submissions, read_submissions
 from pictopic.sources.filesystem import new_workspace
 from pictopic.sources.images import ImageStore, RecordedFetcher
 from pictopic.sources.serving import ServingTable
@@ -30,7 +29,7 @@ from pictopic.sources.tables import Table
 from pictopic.sources.topics import FolderTopic
 from pictopic.streaming.consumers import Classifier
 from pictopic.streaming.ingest import FirstSightings, Ingest
-from pictopic.streaming.replay import replay, slices_in_order
+from pictopic.streaming.replay import replay
 from pictopic.streaming.system import FeedToDashboard
 
 DATASET_POSTS = 500
@@ -45,17 +44,15 @@ def _screened_posts(data: Dataset) -> DataFrame:
 
 
 def _fetcher(data: Dataset) -> RecordedFetcher:
-    return RecordedFetcher(data.spread_table("remote_assets"))
+    return RecordedFetcher(data.spark, data.path("remote_assets"))
 
 
 def _own_store(data: Dataset, workspace: str) -> ImageStore:
-    return ImageStore(data.spark, f"{workspace}/images", inherited=data.spread_table("image_files"))
+    return ImageStore(data.spark, f"{workspace}/images", base=data.path("image_files"))
 
 
 def _own_archive(data: Dataset, workspace: str) -> Archive:
-    archive = Archive(data.spark, f"{workspace}/archive")
-    archive.replace(data.table("archive_posts"))
-    return archive
+    return Archive(data.spark, f"{workspace}/archive", base=data.path("archive_posts"))
 
 
 def _storing_enricher(data: Dataset, workspace: str, steps: Sequence[PictureStep] = _READ_AND_CAPTION) -> Enricher:
@@ -67,26 +64,15 @@ def _ingest(data: Dataset, workspace: str, enricher: Enricher, **options) -> Ing
     return Ingest(data.taxonomy(), enricher, topic, journal, **options)
 
 
-def _replay_feed(data: Dataset, job: Ingest | FirstSightings | FeedToDashboard, workspace: str) -> None:
-    replay(slices_in_order(data.table("submissions"), "feed_seq"), job.start, workspace)
+def _replay_feed(data: Dataset, job: Ingest | FirstSightings | FeedToDashboard, workspace: str, min_batches: int) -> None:
+    replay(job.start, [data.log("submissions", "feed_seq")], workspace, min_batches)
 
 
 def _published(ingest: Ingest) -> DataFrame:
-    return ingest.journal.read().where(F.col("outcome") == enrichment.ENRICHED)
-
-
-def read_submission_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten post attributes of every delivery, read from the feed as landed in JSON files."""
-    folder = new_workspace(spark, "landed-feed")
-    land_submissions(Dataset(spark, data_dir).spread_table("submissions"), folder)
-    return feed.normalize_submissions(read_submissions(spark, folder)).select("feed_seq", *schemas.POST.names)
-
-
-READ_SUBMISSION_FILES_SQL = f"""
-SELECT feed_seq, id, url, title, selftext, s.subreddit.display_name AS subreddit, score, num_comments,
-       {sql.finite('created_utc')} AS created_utc, s.author.name AS author, {sql.finite('upvote_ratio')} AS upvote_ratio
-FROM submissions s
-"""
+    """The published deliveries, and whether each was the one ``archived`` for its post."""
+    archived = ingest.archive.read().select("feed_seq", F.lit(True).alias("archived"))
+    published = ingest.journal.read().where(F.col("outcome") == enrichment.ENRICHED)
+    return published.join(archived, "feed_seq", "left").fillna({"archived": False})
 
 
 def screen_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,40 +212,40 @@ def build_dataset(spark: SparkSession, data_dir: str, count: int = DATASET_POSTS
     return appended.select(*schemas.ARCHIVE.names)
 
 
-def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_stream(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
     """The deliveries that following the feed publishes, and which of them join a copy of the archive."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "ingest")
     ingest = _ingest(data, workspace, _storing_enricher(data, workspace), archive=_own_archive(data, workspace))
-    _replay_feed(data, ingest, workspace)
+    _replay_feed(data, ingest, workspace, min_batches)
     return _published(ingest).select(
         "feed_seq", "id", "score", F.col("url").alias("img_url"), "img_filename", "ocr_text", "caption_text", "archived"
     )
 
 
-def ingest_inline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_inline_stream(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
     """The deliveries that following the feed publishes with their picture inside the message."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "ingest-inline")
     enricher = _storing_enricher(data, workspace, _READ_AND_PACK)
     ingest = _ingest(data, workspace, enricher, archive=_own_archive(data, workspace), inline=True)
-    _replay_feed(data, ingest, workspace)
+    _replay_feed(data, ingest, workspace, min_batches)
     payload_chars = F.length("image_base64").cast("long").alias("payload_chars")
     return _published(ingest).select("feed_seq", "id", "ocr_text", "new_width", "new_height", payload_chars, "archived")
 
 
-def relay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def relay_stream(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
     """The messages that following the feed publishes when nothing is archived or stored."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "relay")
     ingest = _ingest(data, workspace, Enricher(_fetcher(data), _READ_AND_CAPTION))
-    _replay_feed(data, ingest, workspace)
+    _replay_feed(data, ingest, workspace, min_batches)
     sent = valid_posts(parse_messages(ingest.topic.read()))
     return sent.select(F.col("source_seq").alias("feed_seq"), *schemas.MESSAGE.names)
 
 
-def stream_first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_sightings(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
     """The first delivery of each unarchived post, as picked out of the live feed."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "sightings")
     job = FirstSightings(data.table("archive_posts"), Table(spark, f"{workspace}/sightings"))
-    _replay_feed(data, job, workspace)
+    _replay_feed(data, job, workspace, min_batches)
     return job.sightings.read().select("id", "feed_seq", "fetched_at", "title", "score")
 
 
@@ -269,11 +255,11 @@ WHERE id NOT IN (SELECT id FROM archive_posts) QUALIFY row_number() OVER (PARTIT
 """
 
 
-def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_to_dashboard(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
     """Daily topic counts after the feed has passed through ingest, the topic and the classifier."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "system")
     ingest = _ingest(data, workspace, _storing_enricher(data, workspace))
     serving = ServingTable(spark, f"{workspace}/serving")
     classifier = Classifier(Table(spark, f"{workspace}/quarantine"), data.model(), ingest.taxonomy, serving)
-    _replay_feed(data, FeedToDashboard(ingest, classifier), workspace)
+    _replay_feed(data, FeedToDashboard(ingest, classifier), workspace, min_batches)
     return daily_topic_counts(serving.read())

@@ -24,7 +24,7 @@ from pictopic.sources.serving import ServingTable
 from pictopic.sources.tables import Table
 from pictopic.sources.topics import FolderTopic
 from pictopic.streaming.consumers import Classifier, InlineCaptioner, ScoringLog
-from pictopic.streaming.replay import replay, slices_in_order
+from pictopic.streaming.replay import replay
 
 RETRAINED_AT = datetime(2024, 8, 15, tzinfo=timezone.utc)
 
@@ -101,20 +101,21 @@ def decode_inline_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return read.select(*schemas.MESSAGE_POSITION, "id", "status", "n_bytes", "width", "height", "n_channels").distinct()
 
 
-def caption_inline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def caption_inline_stream(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
     """The posts of the inline topic, captioned by the stand-in model as they arrive."""
     workspace = new_workspace(spark, "inline-captions")
-    job = InlineCaptioner(Table(spark, f"{workspace}/quarantine"), stand_ins.captioner, Table(spark, f"{workspace}/posts"))
-    replay(slices_in_order(Dataset(spark, data_dir).table("inline_messages"), "offset_no"), job.start, workspace)
-    return job.captioned.read().select(*schemas.MESSAGE_POSITION, "id", "title", "ocr_text", "caption_text")
+    captioned = Table(spark, f"{workspace}/posts")
+    job = InlineCaptioner(Table(spark, f"{workspace}/quarantine"), stand_ins.captioner, captioned)
+    replay(job.start, [Dataset(spark, data_dir).log("inline_messages", "offset_no")], workspace, min_batches)
+    return captioned.read().select(*schemas.MESSAGE_POSITION, "id", "title", "ocr_text", "caption_text")
 
 
-def classify_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_stream(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
     """The serving table that classifying the topic as a stream fills."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "classify")
     serving = ServingTable(spark, f"{workspace}/serving")
     job = Classifier(Table(spark, f"{workspace}/quarantine"), data.model(), data.taxonomy(), serving)
-    replay(slices_in_order(data.spread_table("post_messages"), "offset_no"), job.start, workspace)
+    replay(job.start, [data.log("post_messages", "offset_no")], workspace, min_batches)
     return serving.read()
 
 
@@ -131,11 +132,11 @@ FROM texts JOIN scores USING (text) LEFT JOIN communities USING (subreddit)
 """
 
 
-def checkpointed_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def checkpointed_scoring_stream(spark: SparkSession, data_dir: str, min_batches: int = 2) -> DataFrame:
     """The log of every message's topic, written across a stop and a restart."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "scoring-log")
     job = ScoringLog(Table(spark, f"{workspace}/quarantine"), data.model(), 1, Table(spark, f"{workspace}/log"))
-    replay(slices_in_order(data.spread_table("post_messages"), "offset_no"), job.start, workspace)
+    replay(job.start, [data.log("post_messages", "offset_no")], workspace, min_batches)
     return job.log.read().select(*schemas.MESSAGE_POSITION, "id", "created_text", "predicted_category")
 
 
@@ -149,17 +150,18 @@ FROM texts JOIN scores USING (text)
 def swap_model_stream(spark: SparkSession, data_dir: str, retrained_at: datetime = RETRAINED_AT) -> DataFrame:
     """The scoring log when the stream is stopped at a given time and resumed with a retrained model."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "model-swap")
-    frames, taxonomy = data.spread_table("post_messages"), data.taxonomy()
-    models = ModelStore(spark, f"{workspace}/models")
+    taxonomy, models = data.taxonomy(), ModelStore(spark, f"{workspace}/models")
     quarantine, log = Table(spark, f"{workspace}/quarantine"), Table(spark, f"{workspace}/log")
+    arrivals = data.log("post_messages", "broker_ts").arrivals([int(retrained_at.timestamp())], workspace)
 
-    def score(arrivals: DataFrame) -> None:
-        replay([arrivals], ScoringLog(quarantine, *models.load(), log, taxonomy).start, workspace)
+    def score_next_arrivals() -> None:
+        job = ScoringLog(quarantine, *models.load(), log, taxonomy)
+        job.start(next(arrivals), f"{workspace}/checkpoint").awaitTermination()
 
     models.replace(data.table("model_weights"))
-    score(frames.where(F.col("broker_ts") < retrained_at))
+    score_next_arrivals()
     export_model_weights(with_weak_labels(data.table("archive_posts"), taxonomy), models)
-    score(frames.where(F.col("broker_ts") >= retrained_at))
+    score_next_arrivals()
     return log.read().select(
         *schemas.MESSAGE_POSITION, "id", "model_version", "ground_truth_category", "predicted_category"
     )

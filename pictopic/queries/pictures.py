@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pictopic.functions.files import encode_base64
 from pictopic.imaging import stand_ins
 from pictopic.operators import assets, pictures
 from pictopic.queries import common_sql as sql
 from pictopic.sources.dataset import Dataset
-from pictopic.sources.files import write_files
-from pictopic.sources.filesystem import make_folder, new_workspace
+from pictopic.sources.filesystem import new_workspace
 from pictopic.sources.tables import Table
-from pictopic.streaming.pictures import join_posts_with_pictures, watch_image_folder
-from pictopic.streaming.replay import Inbox, slices_in_order
-from pictopic.streaming.runner import start_appending
+from pictopic.streaming.pictures import PAIRED, join_posts_with_pictures
+from pictopic.streaming.replay import replay, session_for_backlog
+from pictopic.streaming.runner import start_batches
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,31 +104,14 @@ def compress_to_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return compressed.select("file_name", "quality", n_bytes, F.md5("encoded").alias("content_md5"), "fits")
 
 
-def stream_image_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pictures that a stream decodes while the stored files arrive in a folder, across restarts."""
-    workspace = new_workspace(spark, "image-folder")
-    folder, decoded = make_folder(spark, f"{workspace}/files"), f"{workspace}/decoded"
-    sizes = watch_image_folder(spark, folder).select(
-        "file_name",
-        "image.width",
-        "image.height",
-        F.col("image.nChannels").alias("n_channels"),
-        F.length("image.data").cast("long").alias("n_pixel_bytes"),
-    )
-    for arrivals in slices_in_order(Dataset(spark, data_dir).spread_table("image_files"), "modified_at"):
-        write_files(arrivals, folder)
-        start_appending(sizes, decoded, f"{workspace}/checkpoint").awaitTermination()
-    return spark.read.schema(sizes.schema).parquet(decoded)
+def stream_join_posts_images(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
+    """Fresh captions for the messages whose picture arrives, on a second stream, within an hour of them."""
+    data, workspace = Dataset(session_for_backlog(spark), data_dir), new_workspace(spark, "pairing")
+    paired = Table(spark, f"{workspace}/paired", PAIRED)
 
+    def start(frames: DataFrame, files: DataFrame, checkpoint: str) -> StreamingQuery:
+        return start_batches(join_posts_with_pictures(frames, files, stand_ins.captioner), paired.append, checkpoint)
 
-def stream_join_posts_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fresh captions for the messages whose picture arrives, on a second stream, within an hour of them."""
-    data, workspace = Dataset(spark, data_dir), new_workspace(spark, "pairing")
-    frames, files = data.spread_table("post_messages"), data.spread_table("image_files")
-    frame_inbox, file_inbox = Inbox(frames, f"{workspace}/messages"), Inbox(files, f"{workspace}/files")
-    paired = join_posts_with_pictures(frame_inbox.stream(), file_inbox.stream(), stand_ins.captioner)
-    for new_frames, new_files in zip(slices_in_order(frames, "broker_ts"), slices_in_order(files, "modified_at")):
-        frame_inbox.deliver(new_frames)
-        file_inbox.deliver(new_files)
-        start_appending(paired, f"{workspace}/paired", f"{workspace}/checkpoint").awaitTermination()
-    return spark.read.schema(paired.schema).parquet(f"{workspace}/paired")
+    logs = [data.log("post_messages", "broker_ts"), data.log("image_files", "modified_at")]
+    replay(start, logs, workspace, min_batches)
+    return paired.read()

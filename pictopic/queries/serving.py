@@ -16,7 +16,7 @@ from pictopic.sources.filesystem import new_workspace
 from pictopic.sources.serving import ServingTable
 from pictopic.sources.tables import KeyedTable, Table
 from pictopic.streaming import live_reports
-from pictopic.streaming.replay import replay, slices_in_order
+from pictopic.streaming.replay import replay, session_for_backlog
 
 _FIELD_VALUES = "UNPIVOT served_posts ON title, selftext, ocr_text, caption_text, all_text INTO NAME text_field VALUE value"
 _SERVED_AFTER_WRITES = f"""{sql.LAST_WRITES},
@@ -27,9 +27,7 @@ served AS (
 
 
 def _own_serving_table(data: Dataset, workspace: str) -> ServingTable:
-    table = ServingTable(data.spark, f"{workspace}/serving")
-    table.replace(data.spread_table("served_posts"))
-    return table
+    return ServingTable(data.spark, f"{workspace}/serving", base=data.path("served_posts"))
 
 
 def parse_serving_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +72,7 @@ FROM served
 def rescore_served_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each served post's topic before and after a copy of the table is rescored with the saved model."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "rescore")
-    table = _own_serving_table(data, workspace)
-    return serving.rescore_served_posts(table, data.model(), Table(spark, f"{workspace}/report"))
+    return serving.rescore_served_posts(_own_serving_table(data, workspace), data.model())
 
 
 RESCORE_SERVED_POSTS_SQL = f"""
@@ -116,16 +113,16 @@ SELECT text_field, value AS keyword, count(*) AS n_posts FROM ({_FIELD_VALUES})
 """
 
 
-def _follow_writes(data: Dataset, panel: live_reports.Panel) -> DataFrame:
+def _follow_writes(data: Dataset, panel: live_reports.Panel, min_batches: int) -> DataFrame:
     workspace = new_workspace(data.spark, f"live-{panel.name}")
     live = live_reports.LiveDashboard(_own_serving_table(data, workspace), [panel], f"{workspace}/dashboard")
-    replay(slices_in_order(data.table("serving_writes"), "write_seq"), live.start, workspace)
+    replay(live.start, [data.log("serving_writes", "write_seq")], workspace, min_batches)
     return live.figures(panel).read()
 
 
-def stream_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_category_shares(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
     """Topic shares after a stream of writes has kept them current."""
-    return _follow_writes(Dataset(spark, data_dir), live_reports.SHARES)
+    return _follow_writes(Dataset(spark, data_dir), live_reports.SHARES, min_batches)
 
 
 STREAM_CATEGORY_SHARES_SQL = f"""
@@ -135,18 +132,18 @@ FROM served WHERE category IS NOT NULL GROUP BY category
 """
 
 
-def stream_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_terms(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
     """The word clouds after a stream of writes has kept them current."""
     data = Dataset(spark, data_dir)
-    return _follow_writes(data, live_reports.word_clouds(data.analyzer()))
+    return _follow_writes(data, live_reports.word_clouds(data.analyzer()), min_batches)
 
 
 STREAM_TOP_TERMS_SQL = f"WITH {_SERVED_AFTER_WRITES}, {sql.CLOUDS} SELECT * FROM clouds"
 
 
-def stream_category_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_category_timeline(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
     """The hourly timeline after a stream of writes has kept it current."""
-    return _follow_writes(Dataset(spark, data_dir), live_reports.TIMELINE)
+    return _follow_writes(Dataset(spark, data_dir), live_reports.TIMELINE, min_batches)
 
 
 STREAM_CATEGORY_TIMELINE_SQL = f"""
@@ -156,10 +153,10 @@ FROM served WHERE created_timestamp IS NOT NULL GROUP BY 1
 """
 
 
-def watermarked_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermarked_timeline(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
     """Hourly post counts from a stream of writes that closes each hour after a day."""
     workspace = new_workspace(spark, "hourly")
     counts = KeyedTable(spark, f"{workspace}/counts", live_reports.HOURLY_COUNT, live_reports.HOURLY_KEYS)
-    writes = slices_in_order(Dataset(spark, data_dir).table("serving_writes"), "write_seq")
-    replay(writes, live_reports.WatermarkedTimeline(counts).start, workspace)
+    writes = Dataset(session_for_backlog(spark), data_dir).log("serving_writes", "write_seq")
+    replay(live_reports.WatermarkedTimeline(counts).start, [writes], workspace, min_batches)
     return counts.read()

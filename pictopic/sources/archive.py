@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pictopic import schemas
 from pictopic.operators.relational import null_non_finite
-from pictopic.sources.tables import Segments, Table
+from pictopic.sources.segments import Segments
+from pictopic.sources.tables import Table
 
 # Quotes are doubled rather than escaped, so a backslash is an ordinary character.
 _CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": ""}
@@ -25,12 +26,15 @@ def number_rows(posts: DataFrame, first: int = 0) -> DataFrame:
 
 
 class Archive(Table):
-    """Posts in the 14 archive columns, with a rising ``row_no`` and the ``source_file`` of imports."""
+    """Posts in the 14 archive columns, with a rising ``row_no``.
 
-    SCHEMA = schemas.struct(schemas.NUMBERED_ARCHIVE, source_file=schemas.STRING)
+    A row also remembers where it came from: the ``feed_seq`` of a delivery or an imported ``source_file``.
+    """
+
+    SCHEMA = schemas.struct(schemas.NUMBERED_ARCHIVE, feed_seq=schemas.LONG, source_file=schemas.STRING)
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, self.SCHEMA)
+    def __init__(self, spark: SparkSession, path: str, base: str | None = None):
+        super().__init__(spark, path, self.SCHEMA, base)
 
     def add(self, posts: DataFrame, key: str | None = None) -> DataFrame:
         """Append posts after all earlier rows, aligning columns by name, and return them as stored."""

@@ -10,7 +10,8 @@ from pictopic import schemas
 from pictopic.learning.scoring import TopicModel
 from pictopic.operators.feed import normalize_submissions
 from pictopic.operators.terms import Analyzer
-from pictopic.sources import filesystem
+from pictopic.sources.filesystem import spread_out
+from pictopic.streaming.replay import StoredLog
 from pictopic.taxonomy import Taxonomy
 
 TABLES = {
@@ -28,9 +29,6 @@ TABLES = {
     "model_weights": schemas.MODEL_WEIGHT,
 }
 
-_MIN_BYTES_PER_TASK = 256 << 10
-_MAX_BYTES_PER_TASK = 128 << 20
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -48,17 +46,13 @@ class Dataset:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
     def spread_table(self, name: str) -> DataFrame:
-        """A table for work that is heavy per row, dealt out if its few files would leave cores idle.
-
-        A table with a file or a full partition for every core is never shuffled.
-        """
-        table, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        n_files = len(table.inputFiles())
-        if n_files >= cores:
-            return table
-        n_bytes = filesystem.total_bytes(self.spark, self.path(name))
-        n_tasks = min(cores, n_bytes // _MIN_BYTES_PER_TASK)
-        return table.repartition(n_tasks) if n_files < n_tasks and n_bytes < cores * _MAX_BYTES_PER_TASK else table
+        """A table for work that is heavy per row, which keeps every core busy even if it is one file."""
+        table = self.table(name)
+        return spread_out(table, table)
+
+    def log(self, name: str, order: str) -> StoredLog:
+        """A table to be replayed as a stream, in the order of one of its columns."""
+        return StoredLog(self.spark, self.path(name), TABLES[name], order)
 
     def deliveries(self) -> DataFrame:
         """The raw feed, flattened."""

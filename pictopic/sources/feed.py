@@ -5,12 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pictopic import schemas
-from pictopic.operators.relational import null_non_finite
-
-
-def land_submissions(submissions: DataFrame, folder: str) -> None:
-    """Add deliveries to a folder as JSON lines, leaving out attributes that are null or not finite."""
-    null_non_finite(submissions).write.mode("append").json(folder, ignoreNullFields=True)
 
 
 def read_submissions(spark: SparkSession, folder: str, file_format: str = "json") -> DataFrame:

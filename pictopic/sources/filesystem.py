@@ -5,11 +5,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pictopic.session import shared_folder
 
+_MIN_BYTES_PER_TASK = 256 << 10
+_MAX_BYTES_PER_TASK = 128 << 20
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -50,16 +54,34 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder another path, which must be free."""
+    filesystem, location = _locate(spark, path)
+    if exists(spark, target) or not filesystem.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"{path} could not be moved to {target}.")
+
+
+def spread_out(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Deal rows out for work that is heavy per row, if the few files of their source would leave cores idle.
+
+    Rows from a source with a file or a full partition for every core are never shuffled.
+    """
+    spark, files = source.sparkSession, source.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return rows
+    n_bytes = sum(total_bytes(spark, unquote(file)) for file in files)
+    n_tasks = min(cores, n_bytes // _MIN_BYTES_PER_TASK)
+    return rows.repartition(n_tasks) if len(files) < n_tasks and n_bytes < cores * _MAX_BYTES_PER_TASK else rows
+
+
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """Create a folder with a fresh name inside the shared folder."""
     return make_folder(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
 
 
-Settle = Callable[[DataFrame], DataFrame]
-
-
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Settle]:
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function that writes rows to shared storage and returns them as read from there.
 
     Settled rows survive the loss of an executor, so downloads and model calls behind them never

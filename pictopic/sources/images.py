@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pictopic import schemas
-from pictopic.operators.relational import rows_matching
+from pictopic.operators.relational import shuffle_partitions
 from pictopic.session import send_code_with_tasks
+from pictopic.sources.filesystem import spread_out
 from pictopic.sources.tables import Table
 
 RESPONSE = schemas.struct(url=schemas.STRING, content=schemas.BINARY, error_text=schemas.STRING)
@@ -26,24 +27,22 @@ NO_RESPONSE = "no response"
 class ImageStore(Table):
     """Picture bytes by unique file name, packed into Parquet to spare the storage billions of files.
 
-    ``inherited`` pictures, such as an older folder of loose files, count as stored but stay where
-    they are. Pictures added here remember the ``source_url`` they were fetched from.
+    Fetched pictures remember their ``source_url``; those taken over from a folder have none.
     """
 
     SCHEMA = schemas.struct(schemas.IMAGE_FILE, source_url=schemas.STRING)
 
-    def __init__(self, spark: SparkSession, path: str, inherited: DataFrame | None = None):
-        super().__init__(spark, path, self.SCHEMA)
-        self.inherited = inherited
-
-    def read(self) -> DataFrame:
-        """All stored pictures, inherited ones included."""
-        own = super().read()
-        return own if self.inherited is None else own.unionByName(schemas.conform(self.inherited, self.SCHEMA))
+    def __init__(self, spark: SparkSession, path: str, base: str | None = None):
+        super().__init__(spark, path, self.SCHEMA, base)
 
     def pictures_of(self, posts: DataFrame) -> DataFrame:
         """The stored pictures that the posts name in ``img_filename``, under that column."""
-        return rows_matching(self.read().withColumnRenamed("file_name", "img_filename"), posts, ["img_filename"])
+        found = self.lookup(posts.select(F.col("img_filename").alias("file_name")), ["file_name"])
+        return spread_out(found, self.read()).withColumnRenamed("file_name", "img_filename")
+
+    def take_over(self, files: DataFrame) -> DataFrame:
+        """Store the files of a folder, as ``read_files`` gives them, whose names are not taken yet."""
+        return self.append(files.join(self.read().select("file_name"), "file_name", "left_anti"))
 
     def add(self, pictures: DataFrame) -> DataFrame:
         """Store ``content`` fetched from ``url`` under an ``img_filename`` that is not taken yet."""
@@ -62,22 +61,22 @@ class Fetcher(Protocol):
         """At most one ``RESPONSE`` for each distinct ``url``: its ``content``, or an ``error_text``."""
 
 
-@dataclass(frozen=True)
 class RecordedFetcher:
     """Answers from a table of recorded responses: a unique ``url``, ``http_status`` and ``content``."""
 
-    responses: DataFrame
+    def __init__(self, spark: SparkSession, path: str):
+        self.responses = Table(spark, path, schemas.RECORDED_RESPONSE)
 
     def fetch(self, links: DataFrame) -> DataFrame:
         """Only status 200 with a body is a success, since error pages have bodies too."""
-        status = F.col("http_status")
+        status, body = F.col("http_status"), F.col("content")
         error = (
             F.when(status.isNull(), "timed out")
             .when(status != 200, F.format_string("HTTP status %d", status))
-            .when(F.col("content").isNull(), "no body")
+            .when(body.isNull(), "no body")
         )
-        answers = rows_matching(self.responses, links, ["url"])
-        return answers.select("url", F.when(error.isNull(), F.col("content")).alias("content"), error.alias("error_text"))
+        answers = spread_out(self.responses.lookup(links, ["url"]), self.responses.read_existing())
+        return answers.select("url", F.when(error.isNull(), body).alias("content"), error.alias("error_text"))
 
 
 @dataclass(frozen=True)
@@ -96,8 +95,7 @@ class UrlFetcher:
         """Request each distinct link once."""
         send_code_with_tasks()
         # Links are tiny but slow, so they are dealt out by number instead of being merged by size.
-        n_tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        urls = links.select("url").dropna().distinct().repartition(n_tasks, F.xxhash64("url"))
+        urls = links.select("url").dropna().distinct().repartition(shuffle_partitions(links), F.xxhash64("url"))
         return urls.mapInArrow(self._download_all, RESPONSE)
 
     def _download_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,8 +16,8 @@ from pictopic.sources.tables import KeyedTable
 class ServingTable(KeyedTable):
     """One current row per post id, in the 15 serving columns."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.SERVING, ["id"])
+    def __init__(self, spark: SparkSession, path: str, base: str | None = None):
+        super().__init__(spark, path, schemas.SERVING, ["id"], base)
 
 
 def search_documents(posts: DataFrame) -> DataFrame:

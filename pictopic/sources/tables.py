@@ -1,119 +1,32 @@
-"""Parquet tables that can be appended to, replaced and upserted without touching existing files.
-
-Every write goes to a new numbered subfolder, a *segment*, which counts once it holds Spark's
-``_SUCCESS`` marker. An ``added`` segment extends the table and a ``whole`` one supersedes all
-before it. A failed write therefore changes nothing, and a retried one is recognised by its key.
-Superseded segments are listed for the storage's own retention rules, and never deleted here.
-A table has one writer at a time; compaction may run beside it.
-"""
+"""Parquet tables that jobs append to, replace and upsert, with each write done once or not at all."""
 
 from __future__ import annotations
 
-import re
-import uuid
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pictopic import schemas
-from pictopic.operators.relational import latest, rows_matching
-from pictopic.sources import filesystem
-
-_SEGMENT_NAME = re.compile(r"(\d{10})-(added|whole)-([\w-]+)")
-_COMPLETE = "_SUCCESS"
-
-
-class Segment(NamedTuple):
-    """One write: its place in the sequence, whether it supersedes earlier ones, its key and folder."""
-
-    number: int
-    whole: bool
-    key: str
-    folder: str
-
-
-class Segments:
-    """The segments under one path, in any file format.
-
-    A path that other software wrote reads as a single whole segment, and is never written to.
-    """
+from pictopic.operators.relational import earliest, key_filter, latest, rows_absent
+from pictopic.sources.segments import Segment, Segments
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = str(path).rstrip("/")
-
-    def current(self) -> list[Segment]:
-        """The complete segments from the last whole one on, oldest first."""
-        listed = self._listed()
-        if listed is None:
-            return [Segment(0, True, "", self.path)]
-        current = []
-        for segment in filter(self._is_complete, reversed(listed)):
-            current.append(segment)
-            if segment.whole:
-                break
-        return current[::-1]
-
-    def require(self) -> list[Segment]:
-        """The current segments, of which there must be at least one."""
-        current = self.current()
-        if not current:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
-        return current
-
-    def written(self, key: str) -> Segment | None:
-        """The complete segment that was written under this key, if any."""
-        keyed = (segment for segment in self._listed() or [] if segment.key == key)
-        return next(filter(self._is_complete, keyed), None)
-
-    def superseded(self) -> list[str]:
-        """Folders that no new reader will open, and that may be expired."""
-        current = self.current()
-        return [segment.folder for segment in self._listed() or [] if current and segment < current[0]]
-
-    def write(self, save: Callable[[Segment], None], whole: bool, key: str | None = None) -> Segment:
-        """Have ``save`` fill the next segment, unless one with this key is complete already."""
-        listed = self._listed()
-        if listed is None:
-            raise ValueError(f"{self.path} holds files from other software; write to a new folder instead.")
-        if key and (earlier := self.written(key)):
-            return earlier
-        return self._fill(save, listed[-1].number + 1 if listed else 1, whole, key)
-
-    def _fill(self, save: Callable[[Segment], None], number: int, whole: bool, key: str | None) -> Segment:
-        key = key or uuid.uuid4().hex
-        name = f"{number:010d}-{'whole' if whole else 'added'}-{key}"
-        if not _SEGMENT_NAME.fullmatch(name):
-            raise ValueError(f"A write key may hold only letters, digits, '_' and '-', not {key!r}.")
-        segment = Segment(number, whole, key, f"{self.path}/{name}")
-        save(segment)
-        filesystem.touch(self.spark, f"{segment.folder}/{_COMPLETE}")
-        return segment
-
-    def _listed(self) -> list[Segment] | None:
-        """Every segment, complete or not; None if the path holds only other things."""
-        names = filesystem.visible_names(self.spark, self.path)
-        found = filter(None, map(_SEGMENT_NAME.fullmatch, names))
-        listed = [Segment(int(name[1]), name[2] == "whole", name[3], f"{self.path}/{name[0]}") for name in found]
-        return None if names and not listed else listed
-
-    def _is_complete(self, segment: Segment) -> bool:
-        return filesystem.exists(self.spark, f"{segment.folder}/{_COMPLETE}")
+MAX_PICKED_FILES = 10_000
+_FILE_NAME = "_metadata.file_name"
 
 
 class Table(Segments):
     """Rows in Parquet segments. With a declared schema, a table not yet written reads as empty."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, base: str | None = None):
+        super().__init__(spark, path, base)
         self.schema = schema
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not show in the returned rows."""
-        return self.read_segments(self.current() if self.schema else self.require())
+        return self._merged(self.current() if self.schema else self.require())
 
     def read_existing(self) -> DataFrame:
         """As ``read``, for jobs to which a table that was never written means a mistaken path."""
@@ -128,25 +41,26 @@ class Table(Segments):
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*(segment.folder for segment in segments))
 
-    def append(self, rows: DataFrame, key: str | None = None) -> DataFrame:
-        """Add rows, at most once per key, and return them as stored."""
-        return self._store(rows, False, key, ())
-
-    def replace(self, rows: DataFrame, key: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table in one step, at most once per key, and return them as stored."""
-        return self._store(rows, True, key, partition_by)
+    def lookup(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows whose keys occur in ``batch``.
 
-    def unseen(self, batch: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """One copy of each row of the batch that the table does not hold yet."""
-        distinct, current = batch.dropDuplicates(list(identity)), self.current()
+        In a table of many files the key columns are searched first. The other columns, which may
+        hold pictures, are then read only from the files with a match.
+        """
+        stored, matching = self.read_segments(self.current()), key_filter(batch, keys)
+        if len(stored.inputFiles()) > self.spark.sparkContext.defaultParallelism:
+            matches = matching(stored.select(*keys, F.col(_FILE_NAME).alias("found_in")))
+            files = [row.found_in for row in matches.select("found_in").distinct().take(MAX_PICKED_FILES + 1)]
+            if len(files) <= MAX_PICKED_FILES:
+                stored = stored.where(F.col(_FILE_NAME).isin(files))
+        return matching(stored)
+
+    def unseen(self, batch: DataFrame, identity: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+        """One row of the batch, the first by ``order``, for each identity that the table does not hold."""
+        current, order = self.current(), order or identity
         if not current:
-            return distinct
-        held = self.read_segments(current, batch.select(*identity).schema)
-        return distinct.join(rows_matching(held, batch, identity), list(identity), "left_anti")
-
-    def append_unseen(self, batch: DataFrame, identity: Sequence[str], key: str | None = None) -> DataFrame:
-        """Append the ``unseen`` rows of the batch."""
-        return self.append(self.unseen(batch, identity), key)
+            return earliest(batch, identity, order)
+        return rows_absent(batch, self.read_segments(current, batch.select(*identity).schema), identity, order)
 
     def highest(self, rising_column: str) -> int | None:
         """The top value of a column that rises from write to write; the last segment usually has it."""
@@ -157,39 +71,78 @@ class Table(Segments):
                 return value
         return None
 
+    def append(self, rows: DataFrame, key: str | None = None) -> DataFrame:
+        """Add rows, at most once per key, and return them as stored."""
+        return self._store(rows, False, key, ())
+
+    def append_unseen(self, batch: DataFrame, identity: Sequence[str], key: str | None = None) -> DataFrame:
+        """Append the ``unseen`` rows of the batch."""
+        return self.append(self.unseen(batch, identity), key)
+
+    def replace(self, rows: DataFrame, key: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole table in one step, at most once per key, and return them as stored."""
+        return self._store(rows, True, key, partition_by)
+
     def compact(self, order: Sequence[str]) -> None:
         """Merge the segments into one, sorted so that lookups by ``order`` skip most files.
 
-        The result takes the number of the last segment it covers, so writes made meanwhile survive.
+        The result takes the number of the last segment it covers, so a stream may go on writing.
         """
         current = self.current()
         if len(current) > 1:
             rows = self._merged(current)
             spread = rows.repartitionByRange(*order, F.xxhash64(*rows.columns)).sortWithinPartitions(*order)
-            self._fill(lambda segment: spread.write.parquet(segment.folder), current[-1].number, True, None)
+            self.write(lambda segment: spread.write.parquet(segment.folder), whole=True, number=current[-1].number)
 
     def _merged(self, segments: Sequence[Segment]) -> DataFrame:
         return self.read_segments(segments)
 
+    def _as_stored(self, rows: DataFrame, segment_number: int) -> DataFrame:
+        return schemas.conform(rows, self.schema) if self.schema else rows
+
     def _store(self, rows: DataFrame, whole: bool, key: str | None, partition_by: Sequence[str]) -> DataFrame:
-        rows = schemas.conform(rows, self.schema) if self.schema else rows
-        segment = self.write(lambda new: rows.write.partitionBy(*partition_by).parquet(new.folder), whole, key)
-        return self.read_segments([segment], rows.schema).selectExpr(*rows.columns)
+        def save(segment: Segment) -> None:
+            self._as_stored(rows, segment.number).write.partitionBy(*partition_by).parquet(segment.folder)
 
+        schema = self.schema or rows.schema
+        return self.read_segments([self.write(save, whole, key)], schema).selectExpr(*schema.names)
 
-class KeyedTable(Table):
-    """A table with one current row per key: the one with the highest version.
 
-    An upsert writes only its own rows, so its cost does not grow with the table. Versions are
-    settled on reading, which makes the order and the repetition of upserts irrelevant.
-    """
+class _MergedOnRead(Table, ABC):
+    """One row per key. A change writes only its own rows, so its cost does not grow with the table."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], base: str | None = None
+    ):
+        super().__init__(spark, path, schema, base)
+        self.keys = list(keys)
+
+    @abstractmethod
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        """What the rows of each key amount to."""
+
+    def _merged(self, segments: Sequence[Segment]) -> DataFrame:
+        """Only keys that changed since the last whole segment are combined; the rest pass through."""
+        settled = self.read_segments([segment for segment in segments if segment.whole])
+        added = [segment for segment in segments if not segment.whole]
+        if not added:
+            return settled
+        changes = self.read_segments(added)
+        changed_keys = changes.select(*self.keys)
+        touched = settled.join(changed_keys, self.keys, "left_semi").unionByName(changes)
+        return settled.join(changed_keys, self.keys, "left_anti").unionByName(self._combined(touched))
+
+
+class KeyedTable(_MergedOnRead):
+    """Each key's row is the one with the highest version, however often and in whatever order it came."""
 
     # A version is a sequence number and a tie-breaker from the writer, then the segment's number.
     VERSION = ("version_seq", "version_tie", "version_segment")
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
-        super().__init__(spark, path, schemas.struct(schema, **dict.fromkeys(self.VERSION, schemas.LONG)))
-        self.keys = list(keys)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], base: str | None = None
+    ):
+        super().__init__(spark, path, schemas.struct(schema, **dict.fromkeys(self.VERSION, schemas.LONG)), keys, base)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -197,34 +150,38 @@ class KeyedTable(Table):
 
     def read_versioned(self) -> DataFrame:
         """The current rows with their versions. Upserting an edited row amends that very version."""
-        return self._merged(self.current())
+        return super().read()
 
     def reset(self) -> None:
         """Drop every row, leaving an empty table with the declared columns."""
         self.replace(schemas.empty(self.spark, self.schema))
 
-    def upsert(self, rows: DataFrame, key: str | None = None) -> None:
-        """Write rows that carry ``version_seq`` and, if needed, ``version_tie``; at most once per key."""
-        self.write(lambda new: self._stamped(rows, new.number).write.parquet(new.folder), False, key)
+    def upsert(self, rows: DataFrame, key: str | None = None) -> DataFrame:
+        """Write one row per key, with its ``version_seq`` and any ``version_tie``, and return the rows."""
+        return self.append(rows, key)
 
     def effect_of(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The current rows of the keys in ``rows``, before and after upserting them."""
-        current = self.current()
-        held = rows_matching(self.read_segments(current), rows, self.keys)
-        incoming = self._stamped(rows, current[-1].number + 1 if current else 1)
-        return latest(held, self.keys, self.VERSION), latest(held.unionByName(incoming), self.keys, self.VERSION)
+        held = self.lookup(rows, self.keys)
+        incoming = self._as_stored(rows, max((segment.number for segment in self.current()), default=0) + 1)
+        return self._combined(held), self._combined(held.unionByName(incoming))
 
-    def _stamped(self, rows: DataFrame, segment_number: int) -> DataFrame:
-        return schemas.conform(rows.withColumn("version_segment", F.lit(segment_number)), self.schema)
+    def _as_stored(self, rows: DataFrame, segment_number: int) -> DataFrame:
+        return super()._as_stored(rows.withColumn("version_segment", F.lit(segment_number)), segment_number)
 
-    def _merged(self, segments: Sequence[Segment]) -> DataFrame:
-        """Only keys that changed since the last whole segment are compared; the rest pass through."""
-        base = self.read_segments([segment for segment in segments if segment.whole])
-        added = [segment for segment in segments if not segment.whole]
-        if not added:
-            return base
-        changes = self.read_segments(added)
-        changed_keys = changes.select(*self.keys)
-        contenders = base.join(changed_keys, self.keys, "left_semi").unionByName(changes)
-        untouched = base.join(changed_keys, self.keys, "left_anti")
-        return untouched.unionByName(latest(contenders, self.keys, self.VERSION))
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self.keys, self.VERSION)
+
+
+class CounterTable(_MergedOnRead):
+    """Counts per key, to which ``append`` adds differences. A key whose counts all reach 0 vanishes."""
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return sum_counts(rows, self.keys)
+
+
+def sum_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up every column but the keys, leaving out the keys for which all sums are 0."""
+    measures = [name for name in counts.columns if name not in keys]
+    sums = counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+    return sums.where(" OR ".join(f"`{name}` != 0" for name in measures))

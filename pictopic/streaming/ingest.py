@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pictopic import schemas
 from pictopic.operators.feed import KEEP, image_posts, normalize_submissions, screen
-from pictopic.operators.relational import cached, earliest, rows_absent
+from pictopic.operators.relational import cached, rows_absent
 from pictopic.plans.enrichment import ENRICHED, Enricher
 from pictopic.plans.publishing import publish_posts
 from pictopic.session import side_by_side
@@ -54,29 +54,20 @@ class Ingest:
         fields = schemas.INLINE_MESSAGE if self.inline else schemas.MESSAGE
         writes = [partial(publish_posts, published, "feed_seq", self.topic, fields, key)]
         if self.archive is not None:
-            writes.append(partial(self.archive.add, deliveries.where("archived"), key))
+            writes.append(lambda: self.archive.add(self.archive.unseen(published, ["id"], ["feed_seq"]), key))
         side_by_side(self.journal.spark, *writes)
 
     def _decide(self, submissions: DataFrame, key: str) -> DataFrame:
-        with scratch_tables(self.journal.spark) as settle:
-            fresh = self.journal.unseen(normalize_submissions(submissions), ["feed_seq"])
-            screened = settle(screen(fresh, self.taxonomy))
-            tried = self.enricher.enrich(image_posts(screened), settle)
-            if self.inline:
-                unpackable = (F.col("outcome") == ENRICHED) & F.col("image_base64").isNull()
-                tried = tried.withColumn("outcome", F.when(unpackable, "bad_image").otherwise(F.col("outcome")))
-            tried = tried.withColumn("archived", F.lit(False)) if self.archive is None else self._mark_new(settle(tried))
+        fresh = self.journal.unseen(normalize_submissions(submissions), ["feed_seq"])
+        with cached(screen(fresh, self.taxonomy)) as screened, self.enricher.enrich(image_posts(screened)) as tried:
             passed_over = screened.where(F.col("verdict") != KEEP).select(
-                "feed_seq", "fetched_at", "id", F.col("verdict").alias("outcome"), F.lit(False).alias("archived")
+                "feed_seq", "fetched_at", "id", F.col("verdict").alias("outcome")
             )
-            entries = tried.drop("verdict", "is_self", "is_video", "post_hint")
-            return self.journal.append(entries.unionByName(passed_over, allowMissingColumns=True), key)
-
-    def _mark_new(self, tried: DataFrame) -> DataFrame:
-        """Add ``archived``, true for the first enriched delivery of each post that the archive lacks."""
-        firsts = tried.where(F.col("outcome") == ENRICHED).groupBy("id").agg(F.min("feed_seq").alias("feed_seq"))
-        new = rows_absent(firsts, self.archive.read(), ["id"]).select("feed_seq", F.lit(True).alias("archived"))
-        return tried.join(new, "feed_seq", "left").fillna({"archived": False})
+            entries = tried.unionByName(passed_over, allowMissingColumns=True)
+            if self.inline:
+                unpackable = (F.col("outcome") == ENRICHED) & F.col("image_base64").isNull()
+                entries = entries.withColumn("outcome", F.when(unpackable, "bad_image").otherwise(F.col("outcome")))
+            return self.journal.append(entries, key)
 
 
 @dataclass(frozen=True)
@@ -96,7 +87,6 @@ class FirstSightings:
 
     def process(self, submissions: DataFrame, key: str) -> None:
         """Handle one batch, at most once per key."""
-        with cached(earliest(normalize_submissions(submissions), ["id"], ["feed_seq"])) as firsts:
-            archived = self.archive.select("id")
-            seen = archived.union(self.sightings.read_segments(self.sightings.current(), archived.schema))
-            self.sightings.append(rows_absent(firsts, seen, ["id"]), key)
+        archived = self.archive.select("id")
+        seen = archived.union(self.sightings.read_segments(self.sightings.current(), archived.schema))
+        self.sightings.append(rows_absent(normalize_submissions(submissions), seen, ["id"], ["feed_seq"]), key)

@@ -6,12 +6,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pictopic import schemas
-from pictopic.functions.times import FIRST_SECOND
+from pictopic.functions.times import from_event_time, to_event_time
 from pictopic.operators.categories import category_counts, with_shares
 from pictopic.operators.relational import cached
 from pictopic.operators.serving import ACCEPTED, check_writes, topic_posts, winning_writes
@@ -20,9 +20,11 @@ from pictopic.operators.timelines import as_chart, bucket_counts
 from pictopic.plans.serving import quarantine_writes
 from pictopic.session import side_by_side
 from pictopic.sources.serving import ServingTable
-from pictopic.sources.tables import KeyedTable, Table
+from pictopic.sources.tables import CounterTable, KeyedTable, Table, sum_counts
 from pictopic.streaming.runner import start_batches
 
+MAX_PENDING_DIFFERENCES = 32
+
 
 @dataclass(frozen=True)
 class Panel:
@@ -33,12 +35,11 @@ class Panel:
     count: Callable[[DataFrame], DataFrame]
     present: Callable[[DataFrame], DataFrame]
 
-    def updated(self, counts: DataFrame, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
-        """The counts once some posts are withdrawn and others added. Emptied keys vanish."""
-        measures = [name for name in counts.columns if name not in self.keys]
-        negated = self.count(withdrawn).withColumns({name: -F.col(name) for name in measures})
-        terms = counts.unionByName(negated).unionByName(self.count(added))
-        return terms.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in measures)).where("n_posts > 0")
+    def difference(self, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
+        """By how much the counts change when some posts are withdrawn and others added."""
+        lost = self.count(withdrawn)
+        negated = lost.withColumns({name: -F.col(name) for name in lost.columns if name not in self.keys})
+        return sum_counts(negated.unionByName(self.count(added)), self.keys)
 
 
 SHARES = Panel("shares", ["category"], category_counts, with_shares)
@@ -55,8 +56,8 @@ class LiveDashboard:
     """Applies writes to the serving table and keeps the panels' figures under ``folder`` current.
 
     The table is counted once. After that each batch subtracts the rows it replaces and adds its
-    own, so only changed posts are analysed and no write is too late. This job must be the
-    table's only writer.
+    own, so only changed posts are analysed, only changed counts are written, and no write is too
+    late. This job must be the table's only writer.
     """
 
     serving: ServingTable
@@ -67,11 +68,17 @@ class LiveDashboard:
         """Where a panel's current figures are."""
         return self._table(f"{panel.name}/figures")
 
+    def counts(self, panel: Panel) -> CounterTable:
+        """The counts behind those figures."""
+        spark = self.serving.spark
+        schema = panel.count(schemas.empty(spark, schemas.SERVING)).schema
+        return CounterTable(spark, f"{self.folder}/{panel.name}/counts", schemas.struct(schema), panel.keys)
+
     def start(self, writes: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of serving writes, first counting the table for any panel that is new."""
         for panel in self.panels:
             if not self.figures(panel).current():
-                self._publish(panel, panel.count(self.serving.read()), None)
+                self.figures(panel).replace(panel.present(self.counts(panel).replace(panel.count(self.serving.read()))))
         return start_batches(writes, self.process, checkpoint, interval)
 
     def process(self, writes: DataFrame, key: str) -> None:
@@ -84,15 +91,13 @@ class LiveDashboard:
         with cached(winning_writes(writes)) as winners:
             before, after = self.serving.effect_of(winners)
             for panel in self.panels:
-                self._publish(panel, panel.updated(self._counts(panel).read(), before, after), key)
+                counts = self.counts(panel)
+                counts.append(panel.difference(before, after), key)
+                if len(counts.current()) > MAX_PENDING_DIFFERENCES:
+                    counts.compact(panel.keys)
+                self.figures(panel).replace(panel.present(counts.read()), key)
             self.serving.upsert(winners, key)
 
-    def _publish(self, panel: Panel, counts: DataFrame, key: str | None) -> None:
-        self.figures(panel).replace(panel.present(self._counts(panel).replace(counts, key)), key)
-
-    def _counts(self, panel: Panel) -> Table:
-        return self._table(f"{panel.name}/counts")
-
     def _table(self, name: str) -> Table:
         return Table(self.serving.spark, f"{self.folder}/{name}")
 
@@ -101,10 +106,6 @@ HOURLY_COUNT = schemas.struct(bucket_start=schemas.TIMESTAMP, category=schemas.S
 HOURLY_KEYS = ("bucket_start", "category")
 
 
-def _shifted(instant: str, seconds: int) -> Column:
-    return F.timestamp_micros(F.unix_micros(instant) + seconds * 1_000_000)
-
-
 @dataclass(frozen=True)
 class WatermarkedTimeline:
     """Counts distinct posts per hour and topic into ``counts``, in memory that stays bounded.
@@ -118,10 +119,10 @@ class WatermarkedTimeline:
 
     def start(self, writes: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of serving writes. Hours that are still open are written too."""
-        used = topic_posts(check_writes(writes)).where((F.col("verdict") == ACCEPTED) & F.col("parsed_timestamp").isNotNull())
-        # Spark's watermark starts at 1970 and takes anything earlier as late, so time is counted from year 1.
-        timed = used.withColumn("moment", _shifted("parsed_timestamp", -FIRST_SECOND)).withWatermark("moment", self.lateness)
+        created = F.col("parsed_timestamp")
+        used = topic_posts(check_writes(writes)).where((F.col("verdict") == ACCEPTED) & created.isNotNull())
+        timed = used.withColumn("moment", to_event_time(created)).withWatermark("moment", self.lateness)
         sightings = timed.select(F.window("moment", "1 hour").alias("hour"), "category", "id").dropDuplicates()
         hourly = sightings.groupBy("hour", "category").agg(F.count("*").alias("n_posts"))
-        changes = hourly.select(_shifted("hour.start", FIRST_SECOND).alias("bucket_start"), "category", "n_posts")
+        changes = hourly.select(from_event_time(F.col("hour.start")).alias("bucket_start"), "category", "n_posts")
         return start_batches(changes, self.counts.upsert, checkpoint, interval, output_mode="update")

@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pictopic import schemas
+from pictopic.functions.times import to_event_time
 from pictopic.operators.messages import parse_messages, valid_posts
 from pictopic.operators.pictures import ModelLoader, caption_images, to_image_schema
 from pictopic.sources.files import session_for_small_files, stream_files
 
 _PAIRING_FIELDS = schemas.struct(id=schemas.STRING, img_filename=schemas.STRING)
+PAIRED = schemas.struct(
+    schemas.struct(partition_no=schemas.INT, offset_no=schemas.LONG), _PAIRING_FIELDS, caption_text=schemas.STRING
+)
 
 
 def watch_image_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,19 +41,17 @@ def join_posts_with_pictures(
     """
     posts = (
         valid_posts(parse_messages(frames, _PAIRING_FIELDS))
-        .select(*schemas.MESSAGE_POSITION, "broker_ts", *_PAIRING_FIELDS.names)
-        .withWatermark("broker_ts", lateness)
-        .dropDuplicates([*schemas.MESSAGE_POSITION, "broker_ts"])
+        .select(*schemas.MESSAGE_POSITION, *_PAIRING_FIELDS.names, to_event_time(F.col("broker_ts")).alias("sent"))
+        .withWatermark("sent", lateness)
+        .dropDuplicates([*schemas.MESSAGE_POSITION, "sent"])
         .withColumn("salt", F.pmod(F.hash(*schemas.MESSAGE_POSITION), F.lit(salts)))
     )
     captions = (
         caption_images(files.select("file_name", "modified_at", "content"), captioner)
-        .select(F.col("file_name").alias("img_filename"), "modified_at", "caption_text")
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        .withWatermark("modified_at", lateness)
-    )
-    same_key = (posts["img_filename"] == captions["img_filename"]) & (posts["salt"] == captions["salt"])
-    close = F.col("modified_at").between(F.col("broker_ts") - within, F.col("broker_ts") + within)
-    return posts.join(captions, same_key & close).select(
-        *schemas.MESSAGE_POSITION, "id", posts["img_filename"], "caption_text"
+        .select("file_name", "caption_text", to_event_time(F.col("modified_at")).alias("stored"))
+        .withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .withWatermark("stored", lateness)
     )
+    same_key = (F.col("img_filename") == F.col("file_name")) & (F.col("salt") == F.col("copy_no"))
+    close = (F.col("stored") >= F.col("sent") - within) & (F.col("stored") <= F.col("sent") + within)
+    return posts.join(captions, same_key & close).select(*PAIRED.names)

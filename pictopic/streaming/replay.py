@@ -1,53 +1,85 @@
-"""Running a stored log through a streaming job, to reprocess history with the live code."""
+"""Running stored logs through a streaming job, to reprocess history with the live code.
+
+A log that the cluster can take in one batch is streamed where it lies. A longer one is cut into
+consecutive slices in a single pass, so that batches, caches and streaming state stay bounded and
+rows reach the job in their original order however the log's files are laid out.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from itertools import pairwise
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from pictopic.session import session_with
 from pictopic.sources import filesystem
 
-DEFAULT_SLICES = 2
+BATCH_BYTES_PER_CORE = 128 << 20
 
 
-def slices_in_order(log: DataFrame, order: str, count: int = DEFAULT_SLICES) -> list[DataFrame]:
-    """Cut a log into consecutive slices of about equal size, by a number or time that is never null."""
-    place = F.col(order).cast("long")
-    cuts = log.agg(F.percentile_approx(place, [step / count for step in range(count)], 100)).first()[0] or [0] * count
-    return [
-        log.where(F.lit(True) if low is None else place > low).where(F.lit(True) if high is None else place <= high)
-        for low, high in pairwise([None, *cuts[1:], None])
-    ]
+def session_for_backlog(spark: SparkSession) -> SparkSession:
+    """A session for stateful jobs that emit at once: old state goes with the next batch, not an empty one."""
+    return session_with(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
 
 
-class Inbox:
-    """A folder into which slices of a log are delivered, each as many files, and its stream."""
+@dataclass(frozen=True)
+class StoredLog:
+    """Parquet rows that once arrived in the ``order`` of a number or time that is never null."""
 
-    def __init__(self, log: DataFrame, folder: str):
-        self.spark = log.sparkSession
-        self.schema: StructType = log.schema
-        self.folder = filesystem.make_folder(self.spark, str(folder))
+    spark: SparkSession
+    path: str
+    schema: StructType
+    order: str
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Let rows arrive, unchanged."""
-        rows.write.mode("append").parquet(self.folder)
+    def read(self) -> DataFrame:
+        """The log as a table."""
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def stream(self) -> DataFrame:
-        """The rows as they arrive."""
-        return self.spark.readStream.schema(self.schema).parquet(self.folder)
+        """The log as a stream whose first batch holds all of it."""
+        # A stream refuses the path of a single file, but takes a pattern that matches only that path.
+        parent, _, name = self.path.rpartition("/")
+        stream = self.spark.readStream.schema(self.schema).parquet(f"{parent}/{{{name}}}")
+        return filesystem.spread_out(stream, self.read())
+
+    def even_cuts(self, n_slices: int) -> list[int]:
+        """Where to cut for slices of about equal size. Times are cut at epoch seconds."""
+        shares = [step / n_slices for step in range(1, n_slices)]
+        return self.read().agg(F.percentile_approx(self._place(), shares, 10 * n_slices)).first()[0] or []
+
+    def arrivals(self, cuts: Sequence[int], folder: str) -> Iterator[DataFrame]:
+        """Let one more slice arrive at each step, and yield the stream. Each cut begins a slice."""
+        n_cuts_passed = F.size(F.filter(F.lit(list(cuts)).cast("array<long>"), lambda cut: cut <= self._place()))
+        sliced = self.read().withColumn("slice", n_cuts_passed).hint("rebalance", "slice")
+        sliced.write.partitionBy("slice").parquet(f"{folder}/waiting")
+        inbox = filesystem.make_folder(self.spark, f"{folder}/inbox")
+        stream = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(inbox)
+        for number in range(len(cuts) + 1):
+            if filesystem.exists(self.spark, waiting := f"{folder}/waiting/slice={number}"):
+                filesystem.move(self.spark, waiting, f"{inbox}/{number}")
+            yield filesystem.spread_out(stream, self.read())
+
+    def _place(self) -> Column:
+        return F.col(self.order).cast("long")
 
 
-def replay(slices: Iterable[DataFrame], start: Callable[[DataFrame, str], StreamingQuery], folder: str) -> None:
-    """Deliver each slice and let ``start(stream, checkpoint)`` work it off, restarting the job in between.
+def replay(start: Callable[..., StreamingQuery], logs: Sequence[StoredLog], folder: str, min_batches: int = 1) -> None:
+    """Work the logs off with ``start(*streams, checkpoint)``, stopping and restarting it between batches.
 
-    Another call with the same ``folder`` continues the same stream.
+    Several logs are cut at the same places, so their ``order`` columns must be comparable.
     """
-    for rows in slices:
-        inbox = Inbox(rows, f"{folder}/inbox")
-        inbox.deliver(rows)
-        start(inbox.stream(), f"{folder}/checkpoint").awaitTermination()
+    spark = logs[0].spark
+    n_bytes = sum(filesystem.total_bytes(spark, log.path) for log in logs)
+    n_batches = max(min_batches, math.ceil(n_bytes / (BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)))
+    if n_batches == 1:
+        steps = [[log.stream() for log in logs]]
+    else:
+        cuts = logs[0].even_cuts(n_batches)
+        steps = zip(*(log.arrivals(cuts, f"{folder}/log-{number}") for number, log in enumerate(logs)))
+    for streams in steps:
+        start(*streams, f"{folder}/checkpoint").awaitTermination()

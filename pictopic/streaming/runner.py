@@ -20,7 +20,7 @@ def _writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStr
 
 def start_batches(
     stream: DataFrame,
-    process: Callable[[DataFrame, str], None],
+    process: Callable[[DataFrame, str], object],
     checkpoint: str,
     interval: str | None = None,
     output_mode: str = "append",
