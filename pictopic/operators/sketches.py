@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, GroupedData, Row, Window
 from pyspark.sql import functions as F
 
 from pictopic import schemas
+from pictopic.operators.relational import collect_settings, shuffle_partitions
 from pictopic.operators.serving import topic_posts
 from pictopic.operators.terms import CLOUD_SIZE, Analyzer, rank_terms, term_doc_counts, weekly_posts
 
@@ -15,13 +16,20 @@ from pictopic.operators.terms import CLOUD_SIZE, Analyzer, rank_terms, term_doc_
 _FREQUENT_ITEMS_ERROR = 3.5
 # 2**15 HyperLogLog registers give a standard error of 0.6%.
 _LOG_REGISTERS = 15
+_MAX_LANES = 1024
 _TERM_COUNTS = schemas.struct(category=schemas.STRING, term=schemas.STRING, n_posts=schemas.LONG)
 
 
-def _term_rows(posts: DataFrame, analyzer: Analyzer, *groups: str) -> DataFrame:
-    """A row per post and term, or one without a term; ``opens_post`` marks one row of each post."""
+def _terms_in_lanes(posts: DataFrame, analyzer: Analyzer, *groups: str) -> GroupedData:
+    """A row per post and term, or one without a term; ``opens_post`` marks one row of each post.
+
+    There are few groups and many tasks, so the tasks' sketches are merged per lane first, and no
+    single task receives a sketch from every other.
+    """
     terms = F.posexplode_outer(analyzer.distinct_terms(F.col("all_text"))).alias("place", "term")
-    return posts.select(*groups, terms).withColumn("opens_post", F.coalesce("place", F.lit(0)) == 0)
+    lane = F.spark_partition_id() % min(_MAX_LANES, shuffle_partitions(posts))
+    rows = posts.select(*groups, terms).withColumns({"opens_post": F.coalesce("place", F.lit(0)) == 0, "lane": lane})
+    return rows.groupBy(*groups, "lane")
 
 
 def approx_top_terms(
@@ -32,21 +40,24 @@ def approx_top_terms(
     Each task sends one sketch of ``counters`` entries per topic, whatever the vocabulary. Where
     a sketch cannot vouch for that tolerance or for ``k`` terms, the topic is counted exactly.
     """
-    sketched = (
-        _term_rows(topic_posts(posts), analyzer, "category")
-        .groupBy("category")
-        .agg(
-            F.count_if("opens_post").alias("n_posts"),
-            F.count("term").alias("n_seen"),
-            F.call_function("approx_top_k", F.col("term"), F.lit(k), F.lit(counters)).alias("top"),
-        )
+    lanes = _terms_in_lanes(topic_posts(posts), analyzer, "category").agg(
+        F.count_if("opens_post").alias("n_posts"),
+        F.count("term").alias("n_seen"),
+        F.expr(f"approx_top_k_accumulate(term, {counters})").alias("sketch"),
+    )
+    # The sketch lists the null of posts without terms like any item, hence one more than needed.
+    listed = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {k + 1})")
+    sketched = lanes.groupBy("category").agg(
+        F.sum("n_posts").alias("n_posts"),
+        F.sum("n_seen").alias("n_seen"),
+        F.filter(listed, lambda entry: entry["item"].isNotNull()).alias("top"),
     )
 
     def reliable(topic: Row) -> bool:
         worst_error = _FREQUENT_ITEMS_ERROR * topic.n_seen / counters
-        return topic.n_seen <= counters or (len(topic.top) == k and worst_error <= math.ceil(tolerance * topic.n_posts))
+        return topic.n_seen <= counters or (len(topic.top) >= k and worst_error <= math.ceil(tolerance * topic.n_posts))
 
-    topics = sketched.collect()  # One row of k terms for each of the four topics.
+    topics = collect_settings(sketched)
     estimates = [(topic.category, term, count) for topic in topics if reliable(topic) for term, count in topic.top]
     doubtful = posts.where(F.col("predicted_category").isin([t.category for t in topics if not reliable(t)]))
     counts = schemas.constant_table(posts.sparkSession, estimates, _TERM_COUNTS)
@@ -56,9 +67,10 @@ def approx_top_terms(
 def approx_vocabulary_growth(posts: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Estimated distinct terms per topic and week, and in all weeks so far, from one scan."""
     weekly = (
-        _term_rows(weekly_posts(posts), analyzer, "category", "week_start")
-        .groupBy("category", "week_start")
+        _terms_in_lanes(weekly_posts(posts), analyzer, "category", "week_start")
         .agg(F.count_if("opens_post").alias("n_posts"), F.hll_sketch_agg("term", _LOG_REGISTERS).alias("sketch"))
+        .groupBy("category", "week_start")
+        .agg(F.sum("n_posts").alias("n_posts"), F.hll_union_agg("sketch").alias("sketch"))
     )
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("category").orderBy("week_start"))
     return weekly.select(
@@ -70,7 +82,7 @@ def approx_vocabulary_growth(posts: DataFrame, analyzer: Analyzer) -> DataFrame:
     )
 
 
-def approx_score_percentiles(posts: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_score_percentiles(posts: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Each topic's median, 90th and 99th percentile score, within ``1 / accuracy`` in rank."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("score", list(quantiles.values()), accuracy)

@@ -97,10 +97,13 @@ class Enricher:
         self.store.add(join(earliest(claims, ["img_filename"], ["feed_seq"]), pictures, how="inner"))
 
     def _read(self, judged: DataFrame) -> DataFrame:
+        """Replace the bytes by the steps' columns, which are null for whatever is no picture."""
         if not self.steps:
             return judged.drop("content")
         read = read_pictures(judged, *self.steps).withColumn("error_text", F.coalesce("error_text", "picture_error"))
-        return read.drop("picture_error", "width", "height", "n_channels")
+        read = read.drop("picture_error", "width", "height", "n_channels")
+        added = [name for name in read.columns if name not in judged.columns]
+        return read.withColumns({name: F.when(F.col("outcome") == ENRICHED, F.col(name)) for name in added})
 
 
 def enrich_posts(screened: DataFrame, enricher: Enricher, target: Table) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-import urllib.request
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 from typing import Protocol
 from urllib.parse import quote, urlsplit
+from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,23 +99,27 @@ class UrlFetcher:
         send_code_with_tasks()
         # Links are tiny but slow, so they are dealt out by number instead of being merged by size.
         urls = links.select("url").dropna().distinct().repartition(shuffle_partitions(links), F.xxhash64("url"))
-        return urls.mapInArrow(self._download_all, RESPONSE)
-
-    def _download_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(self.connections) as pool:
-            for batch in batches:
-                for start in range(0, batch.num_rows, self.connections):
-                    urls = batch.column("url").slice(start, self.connections).to_pylist()
-                    yield pa.RecordBatch.from_pylist(list(pool.map(self._download, urls)), to_arrow_schema(RESPONSE))
-
-    def _download(self, url: str) -> dict:
-        try:
-            if urlsplit(url).scheme not in self.schemes:
-                raise ValueError("this kind of link is not followed")
-            with urllib.request.urlopen(quote(url, safe="%/:=&?~#+!$,;'@()*[]"), timeout=self.timeout_seconds) as reply:
-                content = reply.read(self.max_bytes + 1)
-            if len(content) > self.max_bytes:
-                raise ValueError(f"the body exceeds {self.max_bytes} bytes")
-            return {"url": url, "content": content}
-        except Exception as error:
-            return {"url": url, "error_text": f"{type(error).__name__}: {error}"}
+        download = partial(_download, schemes=self.schemes, timeout=self.timeout_seconds, max_bytes=self.max_bytes)
+        return urls.mapInArrow(partial(_download_all, download, self.connections), RESPONSE)
+
+
+def _download_all(
+    download: Callable[[str], dict], connections: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    with ThreadPoolExecutor(connections) as pool:
+        for batch in batches:
+            for urls in batched(batch.column("url").to_pylist(), connections):
+                yield pa.RecordBatch.from_pylist(list(pool.map(download, urls)), to_arrow_schema(RESPONSE))
+
+
+def _download(url: str, schemes: Sequence[str], timeout: float, max_bytes: int) -> dict:
+    try:
+        if urlsplit(url).scheme not in schemes:
+            raise ValueError("this kind of link is not followed")
+        with urlopen(quote(url, safe=string.punctuation), timeout=timeout) as reply:
+            content = reply.read(max_bytes + 1)
+        if len(content) > max_bytes:
+            raise ValueError(f"the body exceeds {max_bytes} bytes")
+        return {"url": url, "content": content}
+    except Exception as error:
+        return {"url": url, "error_text": f"{type(error).__name__}: {error}"}
