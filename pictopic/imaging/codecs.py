@@ -1,15 +1,19 @@
-"""Bytes to pixels and back. Plain PNG needs only NumPy; other formats use Pillow where installed."""
+"""From bytes to pixels. Plain PNG needs only NumPy; other formats use Pillow where installed."""
 
 from __future__ import annotations
 
 import io
 import struct
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 
+# A few kilobytes from a stranger can unpack to more memory than an executor has.
+MAX_PIXELS = 200_000_000
+
 _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _CHANNELS_BY_COLOUR_TYPE = {0: 1, 2: 3, 6: 4}
 _SUB, _UP = 1, 2
@@ -38,15 +42,6 @@ def decode_picture(content: bytes) -> Picture:
     return Picture(_decode_with_pillow(content) if pixels is None else pixels)
 
 
-def encode_jpeg(rgb: np.ndarray, quality: int) -> bytes:
-    """JPEG bytes at a quality from 1 to 100. Needs Pillow."""
-    from PIL import Image
-
-    buffer = io.BytesIO()
-    Image.fromarray(rgb).save(buffer, format="JPEG", quality=quality)
-    return buffer.getvalue()
-
-
 def _decode_with_pillow(content: bytes) -> np.ndarray:
     try:
         from PIL import Image
@@ -56,22 +51,30 @@ def _decode_with_pillow(content: bytes) -> np.ndarray:
     return np.atleast_3d(np.asarray(image if image.mode in ("L", "RGB", "RGBA") else image.convert("RGB")))
 
 
+def _png_chunks(content: bytes) -> Iterator[tuple[bytes, bytes]]:
+    """The kind and body of each chunk, refusing a file that is cut off or fails a checksum."""
+    start, kind = len(_PNG_SIGNATURE), b""
+    while kind != b"IEND":
+        end = start + 8 + int.from_bytes(content[start : start + 4])
+        if content[end : end + 4] != zlib.crc32(content[start + 4 : end]).to_bytes(4):
+            raise ValueError("the PNG is cut off or damaged")
+        kind = content[start + 4 : start + 8]
+        yield kind, content[start + 8 : end]
+        start = end + 4
+
+
 def _decode_plain_png(content: bytes) -> np.ndarray | None:
     """The pixels of an 8-bit, non-interlaced grey, RGB or RGBA PNG; None for the rarer kinds."""
-    width, height, depth, colour_type, _, _, interlaced = struct.unpack_from(">IIBBBBB", content, 16)
+    (_, header), *chunks = _png_chunks(content)
+    width, height, depth, colour_type, _, _, interlaced = struct.unpack(">IIBBBBB", header)
     n_channels = _CHANNELS_BY_COLOUR_TYPE.get(colour_type)
+    if width * height > MAX_PIXELS:
+        raise ValueError(f"the picture has more than {MAX_PIXELS} pixels")
     if depth != 8 or interlaced or not (n_channels and width and height):
         return None
-    compressed, position, kind = [], len(_PNG_SIGNATURE), b""
-    while kind != b"IEND":
-        if position + 12 > len(content):
-            raise ValueError("the PNG is cut off")
-        length, kind = struct.unpack_from(">I4s", content, position)
-        if kind == b"IDAT":
-            compressed.append(content[position + 8 : position + 8 + length])
-        position += length + 12
     row_bytes = 1 + width * n_channels
-    raw = zlib.decompressobj().decompress(b"".join(compressed), height * row_bytes + 1)
+    compressed = b"".join(body for kind, body in chunks if kind == b"IDAT")
+    raw = zlib.decompressobj().decompress(compressed, height * row_bytes + 1)
     rows = np.frombuffer(raw, np.uint8).reshape(height, row_bytes)
     filters, residuals = rows[:, 0], rows[:, 1:].reshape(height, width, n_channels)
     undo = _undo_filters_by_sums if filters.max() <= _UP else _undo_filters_by_diagonal

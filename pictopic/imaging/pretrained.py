@@ -1,7 +1,8 @@
-"""Loaders for real networks. Their packages and weights must be available on the executors."""
+"""Real networks and the JPEG encoder. Their packages and weights must be available on the executors."""
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -34,3 +35,12 @@ def captioner(checkpoint: str = CAPTION_CHECKPOINT, **options) -> Callable[[np.n
     precision = "float32" if device == "cpu" else "float16"
     describe = pipeline("image-to-text", model=checkpoint, device=device, torch_dtype=precision)
     return lambda rgb: [found["generated_text"] for found in describe(Image.fromarray(rgb), generate_kwargs=options)]
+
+
+def encoder(rgb: np.ndarray, quality: int) -> bytes:
+    """JPEG bytes at a quality from 1 to 100, by the ``pillow`` package."""
+    from PIL import Image
+
+    buffer = io.BytesIO()
+    Image.fromarray(rgb).save(buffer, format="JPEG", quality=quality)
+    return buffer.getvalue()

@@ -46,11 +46,13 @@ def top_model_tokens(posts: DataFrame, model: TopicModel, k: int = TOP_TOKENS) -
     tokens = tokenizer().transform(posts.select(all_text().alias(MODEL_TEXT))).select(F.explode(TOKENS).alias("token"))
     counts = tokens.where(F.col("token") != "").groupBy("token").agg(F.count("*").alias("n_occurrences"))
     hashed = hasher().transform(counts.withColumn(TOKENS, F.array("token")))
-    bucketed = hashed.select("token", "n_occurrences", F.explode(F.unwrap_udt(TOKEN_COUNTS)["indices"]).alias("bucket_no"))
+    bucket_no = F.explode(F.unwrap_udt(TOKEN_COUNTS)["indices"]).alias("bucket_no")
     # A model has at most one row per bucket, whatever it was trained on.
-    weighted = bucketed.join(F.broadcast(model.to_table(posts.sparkSession)), "bucket_no")
+    weights = F.broadcast(model.to_table(posts.sparkSession))
+    weighted = hashed.select("token", "n_occurrences", bucket_no).join(weights, "bucket_no")
+    feature = F.col("n_occurrences") * F.col("idf")
     per_topic = [
-        F.struct(F.lit(name).alias("category"), (F.col("n_occurrences") * F.col("idf") * F.col(weight)).alias("contribution"))
+        F.struct(F.lit(name).alias("category"), (feature * F.col(weight)).alias("contribution"))
         for name, weight in zip(CATEGORIES, WEIGHT_COLUMNS)
     ]
     pushes = weighted.select("token", "bucket_no", "n_occurrences", F.inline(F.array(*per_topic)))

@@ -11,7 +11,7 @@ from pictopic.functions.numbers import DEFAULT_SEED, finite, seeded_digest
 from pictopic.functions.times import epoch_to_timestamp, format_timestamp, utc_day
 from pictopic.taxonomy import Taxonomy, category_name
 
-_SPARE_CANDIDATES = 100
+SPARE_CANDIDATES = 100
 
 
 def with_weak_labels(posts: DataFrame, taxonomy: Taxonomy) -> DataFrame:
@@ -46,7 +46,7 @@ def sample_posts(archive: DataFrame, count: int, seed: int = DEFAULT_SEED) -> Da
     ranked rather than ``count`` rows from every task. Should the bound leave too few, all are ranked.
     """
     digest = seeded_digest(F.col("row_no"), seed)
-    share = (2 * count + _SPARE_CANDIDATES) / max(1, archive.count())
+    share = (2 * count + SPARE_CANDIDATES) / max(1, archive.count())
     if share < 1:
         candidates = archive.where(digest < f"{int(share * 16**16):016x}")
         if candidates.count() >= count:

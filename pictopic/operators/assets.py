@@ -37,6 +37,7 @@ def audit_image_store(archive: DataFrame, files: DataFrame) -> DataFrame:
     )
     return (
         wanted.join(stored, "file_name", "full")
-        .select("file_name", problem.alias("problem"), F.zeroifnull("n_archive_rows").alias("n_archive_rows"), "n_bytes")
+        .select("file_name", problem.alias("problem"), "n_archive_rows", "n_bytes")
         .where(F.col("problem").isNotNull())
+        .fillna({"n_archive_rows": 0})
     )

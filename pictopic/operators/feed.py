@@ -59,10 +59,9 @@ def image_posts(screened: DataFrame) -> DataFrame:
     return kept.withColumn("img_filename", asset_filename(F.col("id"), F.col("url")))
 
 
-def newest_per_class(deliveries: DataFrame, taxonomy: Taxonomy, quota: int) -> DataFrame:
+def newest_per_class(posts: DataFrame, taxonomy: Taxonomy, quota: int) -> DataFrame:
     """The ``quota`` newest posts of each label, with ``rank_no``. Posts without a usable time come last."""
-    posts = filter_communities(latest_deliveries(deliveries), taxonomy)
-    labelled = posts.withColumn("label", taxonomy.label(F.col("subreddit")))
+    labelled = filter_communities(posts, taxonomy).withColumn("label", taxonomy.label(F.col("subreddit")))
     return top_k(labelled, ["label"], [finite(F.col("created_utc")).desc_nulls_last(), F.asc("id")], quota)
 
 
@@ -102,7 +101,7 @@ def reconcile_posts(screened: DataFrame, archive: DataFrame, published: DataFram
     def count(source: str) -> Column:
         return F.count_if(F.col("source") == source).alias(f"n_{source}")
 
-    deliveries = image_posts(screened).select("id", "feed_seq").distinct()
-    sightings = tagged(deliveries, "deliveries").union(tagged(archive, "archived")).union(tagged(published, "published"))
+    kept = image_posts(screened).select("id", "feed_seq").distinct()
+    sightings = tagged(kept, "deliveries").union(tagged(archive, "archived")).union(tagged(published, "published"))
     counts = sightings.groupBy("id").agg(count("deliveries"), count("archived"), count("published"))
     return counts.where((F.col("n_deliveries") > 0) & (F.least("n_archived", "n_published") == 0))

@@ -87,9 +87,11 @@ def keep_rgb() -> PictureStep:
 
 def digest_pixels() -> PictureStep:
     """Adds ``rgb_md5``, which is equal for equal pictures however their files were encoded."""
-    return PictureStep(
-        schemas.struct(rgb_md5=schemas.STRING), lambda: lambda picture: (hashlib.md5(picture.rgb.tobytes()).hexdigest(),)
-    )
+
+    def apply(picture: Picture) -> tuple:
+        return (hashlib.md5(picture.rgb).hexdigest(),)
+
+    return PictureStep(schemas.struct(rgb_md5=schemas.STRING), lambda: apply)
 
 
 def resize(max_side: int = MAX_SIDE) -> PictureStep:

@@ -78,5 +78,5 @@ def rejected_writes(writes: DataFrame) -> DataFrame:
 def winning_writes(writes: DataFrame) -> DataFrame:
     """Each post's last accepted write as a serving row, with its ``write_seq`` as ``version_seq``."""
     accepted = check_writes(writes).where(F.col("verdict") == ACCEPTED)
-    typed = accepted.withColumn("created_timestamp", F.col("parsed_timestamp"))
-    return latest(typed.select(*schemas.SERVING.names, F.col("write_seq").alias("version_seq")), ["id"], ["version_seq"])
+    typed = accepted.withColumns({"created_timestamp": F.col("parsed_timestamp"), "version_seq": F.col("write_seq")})
+    return latest(typed.select(*schemas.SERVING.names, "version_seq"), ["id"], ["version_seq"])

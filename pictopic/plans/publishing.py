@@ -59,5 +59,5 @@ def backfill_inline_posts(
         packed = settle(salted_join(sample, pictures, "img_filename", ["row_no"], "left"))
         sent = F.col("image_base64").isNotNull()
         publish_posts(packed.where(sent), "row_no", topic, schemas.INLINE_MESSAGE)
-        payload_chars = F.length("image_base64").cast("long").alias("payload_chars")
-        return report.append(packed.select("row_no", "id", sent.alias("sent"), "new_width", "new_height", payload_chars))
+        sizes = ["new_width", "new_height", F.length("image_base64").cast("long").alias("payload_chars")]
+        return report.append(packed.select("row_no", "id", sent.alias("sent"), *sizes))

@@ -53,7 +53,8 @@ def rescore_served_posts(serving: ServingTable, model: TopicModel) -> DataFrame:
     scored = with_column_once(model.score(posts, F.col("all_text")), "predicted_category", predicted)
     amended = serving.upsert(scored.where(~predicted.eqNullSafe(previous)))
     verdicts = posts.select("id", previous).join(amended.select("id", predicted), "id", "left")
-    return verdicts.withColumns({"predicted_category": F.coalesce(predicted, previous), "changed": predicted.isNotNull()})
+    category = F.coalesce(predicted, previous).alias("predicted_category")
+    return verdicts.select("id", previous, category, predicted.isNotNull().alias("changed"))
 
 
 def build_term_index(posts: DataFrame, analyzer: Analyzer, index: Table) -> DataFrame:

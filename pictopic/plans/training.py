@@ -120,9 +120,9 @@ def tune_classifier(
     check_labels(fitting)
     pipelines = fit_pipelines(fitting, [topic_classifier(strength) for strength in strengths])
     trials = [
-        predict(pipeline, validation).select(
-            F.lit(number).alias("candidate"), "row_no", F.lit(float(strength)).alias("l2_strength"), "label", "prediction"
-        )
+        predict(pipeline, validation)
+        .withColumns({"candidate": F.lit(number), "l2_strength": F.lit(float(strength))})
+        .select("candidate", "row_no", "l2_strength", "label", "prediction")
         for number, (strength, pipeline) in enumerate(zip(strengths, pipelines), 1)
     ]
     n_correct = {row.candidate: row.n_correct for row in report.record(reduce(DataFrame.union, trials), "candidate")}

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pictopic.operators.feed import KEEP, image_posts, mark_archived, newest_per_class, screen
+from pictopic.operators.feed import KEEP, image_posts, latest_deliveries, mark_archived, newest_per_class, screen
 from pictopic.operators.relational import key_filter, one_copy
 from pictopic.plans.enrichment import ENRICHED, Enricher
 from pictopic.sources.archive import Archive
@@ -15,23 +15,35 @@ from pictopic.sources.filesystem import scratch_tables
 from pictopic.sources.tables import Table
 from pictopic.taxonomy import CATEGORIES, Taxonomy
 
+DATASET_POSTS = 500
+
 
 def build_dataset(
-    deliveries: DataFrame, count: int, taxonomy: Taxonomy, enricher: Enricher, archive: Archive, skipped: Table
+    deliveries: DataFrame,
+    count: int,
+    taxonomy: Taxonomy,
+    enricher: Enricher,
+    archive: Archive,
+    skipped: Table,
+    screen_first: bool = False,
 ) -> DataFrame:
     """Archive the unseen image posts among the ``count`` newest, and return the appended rows.
 
     The count is shared equally among the topics before anything is screened. Posts that then drop
-    out are not replaced; they go to ``skipped`` with their ``reason``.
+    out are not replaced; they go to ``skipped`` with their ``reason``. With ``screen_first`` only
+    unarchived image posts compete, which keeps the topics closer to equal.
     """
     if count < len(CATEGORIES):
         raise ValueError(f"Ask for at least {len(CATEGORIES)} posts, one for each topic, not {count}.")
     quota = math.ceil(count / len(CATEGORIES))
+    candidates, archived_ids = latest_deliveries(deliveries), archive.read().select("id").distinct()
+    if screen_first:
+        candidates = image_posts(mark_archived(screen(candidates, taxonomy), archived_ids))
     with scratch_tables(deliveries.sparkSession) as settle:
         # Ranking needs four narrow columns; the texts are read afterwards, for the chosen rows only.
-        newest = settle(newest_per_class(deliveries, taxonomy, quota).select("id", "feed_seq"))
+        newest = settle(newest_per_class(candidates, taxonomy, quota).select("id", "feed_seq"))
         chosen = screen(one_copy(key_filter(newest, ["feed_seq"])(deliveries), ["feed_seq"]), taxonomy)
-        posts = settle(mark_archived(chosen, key_filter(newest, ["id"])(archive.read().select("id").distinct())))
+        posts = settle(mark_archived(chosen, key_filter(newest, ["id"])(archived_ids)))
         with enricher.enrich(image_posts(posts)) as results:
             tried = settle(results)
         passed_over = posts.where(F.col("verdict") != KEEP).select("id", "feed_seq", F.col("verdict").alias("reason"))

@@ -12,7 +12,7 @@ from pictopic.operators import archive as operators
 from pictopic.operators.csv_files import parse_files
 from pictopic.plans import archive as plans
 from pictopic.queries import common_sql as sql
-from pictopic.sources.archive import Archive, export_csv, read_csv
+from pictopic.sources.archive import Archive, read_csv, write_csv
 from pictopic.sources.dataset import Dataset
 from pictopic.sources.filesystem import new_workspace
 from pictopic.sources.models import ModelStore
@@ -40,7 +40,7 @@ def merge_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_archive_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive as the training job reads it back from a CSV export."""
     folder = new_workspace(spark, "export")
-    export_csv(Dataset(spark, data_dir).spread_table("archive_posts"), folder)
+    write_csv(Dataset(spark, data_dir).spread_table("archive_posts"), folder)
     return read_csv(spark, folder)
 
 

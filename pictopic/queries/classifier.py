@@ -26,7 +26,8 @@ counts AS (
 frequencies AS (
     SELECT bucket_no, count(*) FILTER (trains) AS n_docs,
            ln(((SELECT count(*) FROM texts WHERE trains) + 1) / (count(*) FILTER (trains) + 1)) AS idf
-    FROM (SELECT CAST(range AS INTEGER) AS bucket_no FROM range(65536)) LEFT JOIN counts USING (bucket_no) GROUP BY 1)"""
+    FROM (SELECT CAST(range AS INTEGER) AS bucket_no FROM range(65536))
+    LEFT JOIN counts USING (bucket_no) GROUP BY 1)"""
 
 
 def _labelled(data: Dataset) -> DataFrame:
@@ -127,7 +128,8 @@ pushes AS (
            n_occurrences * idf * unnest([w_sport, w_ent, w_pol, w_oth]) AS contribution
     FROM (SELECT token, count(*) AS n_occurrences FROM texts JOIN tokens USING (text) WHERE token <> '' GROUP BY 1)
     JOIN buckets USING (token) JOIN model_weights USING (bucket_no))
-SELECT category, CAST(row_number() OVER (PARTITION BY category ORDER BY contribution DESC, token) AS INTEGER) AS rank_no,
+SELECT category,
+       CAST(row_number() OVER (PARTITION BY category ORDER BY contribution DESC, token) AS INTEGER) AS rank_no,
        token, bucket_no, n_occurrences, contribution
 FROM pushes WHERE contribution > 0 QUALIFY rank_no <= 25
 """
@@ -164,9 +166,8 @@ def fit_political_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out verdicts of a binary model with which a feed can hide political posts."""
     models, report = _outputs(spark)
     training.fit_topic_filter(_labelled(Dataset(spark, data_dir)), "pol", models, report)
-    return report.predictions.read().select(
-        "row_no", (F.col("label") == 1).alias("is_political"), "probability", (F.col("prediction") == 1).alias("flagged")
-    )
+    is_political, flagged = (F.col("label") == 1).alias("is_political"), (F.col("prediction") == 1).alias("flagged")
+    return report.predictions.read().select("row_no", is_political, "probability", flagged)
 
 
 def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pictopic import schemas
 
 TOPICS = "('sport', 'ent', 'pol', 'oth')"
-ARCHIVE_COLUMNS = ", ".join(schemas.ARCHIVE.names)
 SERVING_COLUMNS = ", ".join(schemas.SERVING.names)
 ALL_TEXT = "concat_ws(' ', title, selftext, ocr_text, caption_text)"
 TRAINING_TEXT = "concat_ws(' ', title, coalesce(selftext, ''), ocr_text, caption_text)"
@@ -107,7 +106,8 @@ _TEXT_MEMBERS = ", ".join(
     f"document ->> '{field.name}' AS {field.name}" for field in schemas.MESSAGE if field.dataType == schemas.STRING
 )
 _NUMBER_MEMBERS = ", ".join(
-    f"CASE WHEN json_type(document, '{name}') IN ({kinds}) THEN TRY_CAST(document ->> '{name}' AS {target}) END AS {name}"
+    f"CASE WHEN json_type(document, '{name}') IN ({kinds}) "
+    f"THEN TRY_CAST(document ->> '{name}' AS {target}) END AS {name}"
     for names, target, kinds in [
         (("score", "num_comments"), "INTEGER", "'BIGINT', 'UBIGINT'"),
         (("created_utc", "upvote_ratio"), "DOUBLE", "'BIGINT', 'UBIGINT', 'DOUBLE'"),
@@ -115,11 +115,14 @@ _NUMBER_MEMBERS = ", ".join(
     for name in names
 )
 
-# Every message once with the reason why it is invalid, and the valid ones decoded.
-MESSAGES = f"""
+# Every message once with the reason why it is invalid, and the valid ones decoded. Unlike JSON itself,
+# DuckDB allows NaN, Infinity and trailing commas, so these are looked for outside the strings first.
+MESSAGES = rf"""
 frames AS (
     SELECT partition_no, offset_no, broker_ts, coalesce(octet_length(msg_value), 0) AS n_bytes,
-           TRY_CAST(TRY(decode(msg_value)) AS JSON) AS message, message -> 'document' AS document,
+           TRY(decode(msg_value)) AS raw, regexp_replace(raw, '"(\\.|[^"\\])*"', '0', 'g') AS bare,
+           CASE WHEN NOT regexp_matches(bare, '(?i)nan|inf|,\s*[\]}}]') THEN TRY_CAST(raw AS JSON) END AS message,
+           message -> 'document' AS document,
            CASE WHEN n_bytes = 0 THEN 'empty' WHEN message IS NULL THEN 'malformed'
                 WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'no_document'
                 WHEN (document ->> 'id') IS NULL THEN 'no_id' END AS reason

@@ -5,10 +5,11 @@ The table ``remote_assets`` answers in place of the network, and the stand-in mo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pictopic import schemas
 from pictopic.functions.numbers import finite
@@ -32,7 +33,6 @@ from pictopic.streaming.ingest import FirstSightings, Ingest
 from pictopic.streaming.replay import replay
 from pictopic.streaming.system import FeedToDashboard
 
-DATASET_POSTS = 500
 CLASS_QUOTA = 125
 
 _READ_AND_CAPTION = (recognise_text(stand_ins.recogniser), caption(stand_ins.captioner))
@@ -64,8 +64,8 @@ def _ingest(data: Dataset, workspace: str, enricher: Enricher, **options) -> Ing
     return Ingest(data.taxonomy(), enricher, topic, journal, **options)
 
 
-def _replay_feed(data: Dataset, job: Ingest | FirstSightings | FeedToDashboard, workspace: str, min_batches: int) -> None:
-    replay(job.start, [data.log("submissions", "feed_seq")], workspace, min_batches)
+def _replay_feed(data: Dataset, start: Callable[..., StreamingQuery], workspace: str, min_batches: int) -> None:
+    replay(start, [data.log("submissions", "feed_seq")], workspace, min_batches)
 
 
 def _published(ingest: Ingest) -> DataFrame:
@@ -87,7 +87,7 @@ SCREEN_SUBMISSIONS_SQL = f"WITH {sql.DELIVERIES} SELECT feed_seq, id, verdict FR
 def newest_per_class(spark: SparkSession, data_dir: str, quota: int = CLASS_QUOTA) -> DataFrame:
     """The newest posts of each topic's communities, from which a training set is collected."""
     data = Dataset(spark, data_dir)
-    newest = feed.newest_per_class(data.deliveries(), data.taxonomy(), quota)
+    newest = feed.newest_per_class(feed.latest_deliveries(data.deliveries()), data.taxonomy(), quota)
     return newest.select("label", "rank_no", "id", "subreddit", finite(F.col("created_utc")).alias("created_utc"))
 
 
@@ -198,7 +198,7 @@ GROUP BY subreddit, stage
 """
 
 
-def build_dataset(spark: SparkSession, data_dir: str, count: int = DATASET_POSTS) -> DataFrame:
+def build_dataset(spark: SparkSession, data_dir: str, count: int = training_set.DATASET_POSTS) -> DataFrame:
     """The rows that collecting ``count`` fresh posts appends to a copy of the archive."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "dataset")
     appended = training_set.build_dataset(
@@ -216,7 +216,7 @@ def ingest_stream(spark: SparkSession, data_dir: str, min_batches: int = 1) -> D
     """The deliveries that following the feed publishes, and which of them join a copy of the archive."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "ingest")
     ingest = _ingest(data, workspace, _storing_enricher(data, workspace), archive=_own_archive(data, workspace))
-    _replay_feed(data, ingest, workspace, min_batches)
+    _replay_feed(data, ingest.start, workspace, min_batches)
     return _published(ingest).select(
         "feed_seq", "id", "score", F.col("url").alias("img_url"), "img_filename", "ocr_text", "caption_text", "archived"
     )
@@ -227,7 +227,7 @@ def ingest_inline_stream(spark: SparkSession, data_dir: str, min_batches: int =
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "ingest-inline")
     enricher = _storing_enricher(data, workspace, _READ_AND_PACK)
     ingest = _ingest(data, workspace, enricher, archive=_own_archive(data, workspace), inline=True)
-    _replay_feed(data, ingest, workspace, min_batches)
+    _replay_feed(data, ingest.start, workspace, min_batches)
     payload_chars = F.length("image_base64").cast("long").alias("payload_chars")
     return _published(ingest).select("feed_seq", "id", "ocr_text", "new_width", "new_height", payload_chars, "archived")
 
@@ -236,7 +236,7 @@ def relay_stream(spark: SparkSession, data_dir: str, min_batches: int = 1) -> Da
     """The messages that following the feed publishes when nothing is archived or stored."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "relay")
     ingest = _ingest(data, workspace, Enricher(_fetcher(data), _READ_AND_CAPTION))
-    _replay_feed(data, ingest, workspace, min_batches)
+    _replay_feed(data, ingest.start, workspace, min_batches)
     sent = valid_posts(parse_messages(ingest.topic.read()))
     return sent.select(F.col("source_seq").alias("feed_seq"), *schemas.MESSAGE.names)
 
@@ -245,7 +245,7 @@ def stream_first_sightings(spark: SparkSession, data_dir: str, min_batches: int
     """The first delivery of each unarchived post, as picked out of the live feed."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "sightings")
     job = FirstSightings(data.table("archive_posts"), Table(spark, f"{workspace}/sightings"))
-    _replay_feed(data, job, workspace, min_batches)
+    _replay_feed(data, job.start, workspace, min_batches)
     return job.sightings.read().select("id", "feed_seq", "fetched_at", "title", "score")
 
 
@@ -261,5 +261,5 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str, min_batches: int = 1)
     ingest = _ingest(data, workspace, _storing_enricher(data, workspace))
     serving = ServingTable(spark, f"{workspace}/serving")
     classifier = Classifier(Table(spark, f"{workspace}/quarantine"), data.model(), ingest.taxonomy, serving)
-    _replay_feed(data, FeedToDashboard(ingest, classifier), workspace, min_batches)
+    _replay_feed(data, FeedToDashboard(ingest, classifier).catch_up, workspace, min_batches)
     return daily_topic_counts(serving.read())

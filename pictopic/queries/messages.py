@@ -36,9 +36,9 @@ def publish_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(spark, new_workspace(spark, "topic"))
     publishing.publish_archive(Archive(spark, Dataset(spark, data_dir).path("archive_posts")), topic)
     adapted = schemas.struct(img_url=schemas.STRING, created_utc=schemas.DOUBLE, upvote_ratio=schemas.DOUBLE)
-    return messages.parse_messages(topic.read(), schemas.struct(_ONLY_ID, adapted)).select(
-        F.col("source_seq").alias("row_no"), F.col("msg_key").cast("string"), F.col("msg_value").cast("string"), *adapted.names
-    )
+    sent = messages.parse_messages(topic.read(), schemas.struct(_ONLY_ID, adapted))
+    texts = [F.col(name).cast("string") for name in ("msg_key", "msg_value")]
+    return sent.select(F.col("source_seq").alias("row_no"), *texts, *adapted.names)
 
 
 def backfill_posts(spark: SparkSession, data_dir: str, count: int = publishing.BACKFILL_POSTS) -> DataFrame:
@@ -89,7 +89,8 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 QUARANTINE_MESSAGES_SQL = f"""
 WITH {sql.MESSAGES}
-SELECT partition_no, offset_no, {sql.utc('broker_ts')} AS broker_ts, reason, n_bytes FROM frames WHERE reason IS NOT NULL
+SELECT partition_no, offset_no, {sql.utc('broker_ts')} AS broker_ts, reason, n_bytes
+FROM frames WHERE reason IS NOT NULL
 """
 
 
@@ -142,7 +143,8 @@ def checkpointed_scoring_stream(spark: SparkSession, data_dir: str, min_batches:
 
 CHECKPOINTED_SCORING_STREAM_SQL = f"""
 WITH {sql.MESSAGES}, texts AS (SELECT *, {sql.ALL_TEXT} AS text FROM decoded), {sql.SCORES}
-SELECT partition_no, offset_no, id, {sql.serving_time(sql.from_epoch('created_utc'))} AS created_text, predicted_category
+SELECT partition_no, offset_no, id, {sql.serving_time(sql.from_epoch('created_utc'))} AS created_text,
+       predicted_category
 FROM texts JOIN scores USING (text)
 """
 

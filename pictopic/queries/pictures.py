@@ -55,10 +55,9 @@ WHERE problem IS NOT NULL
 
 def encode_images_base64(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored file as text that fits inside a JSON message."""
-    files = Dataset(spark, data_dir).table("image_files")
-    return files.select(
-        "file_name", F.length("content").cast("long").alias("n_bytes"), encode_base64(F.col("content")).alias("image_base64")
-    )
+    files, content = Dataset(spark, data_dir).table("image_files"), F.col("content")
+    n_bytes = F.length(content).cast("long").alias("n_bytes")
+    return files.select("file_name", n_bytes, encode_base64(content).alias("image_base64"))
 
 
 ENCODE_IMAGES_BASE64_SQL = """

@@ -169,7 +169,8 @@ slots AS (
         CAST(floor(low / width_seconds) AS BIGINT), CAST(floor(high / width_seconds) AS BIGINT))) AS slot
     FROM span)
 SELECT make_timestamp(slot * width_seconds * 1000000) AS bucket_start, {sql.SERIES_COUNTS}, width_seconds
-FROM slots LEFT JOIN (SELECT *, floor(moment / (SELECT width_seconds FROM span)) AS at_slot FROM dated) ON slot = at_slot
+FROM slots LEFT JOIN (SELECT *, floor(moment / (SELECT width_seconds FROM span)) AS at_slot FROM dated)
+    ON slot = at_slot
 GROUP BY slot, width_seconds
 """
 

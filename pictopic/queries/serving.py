@@ -18,7 +18,8 @@ from pictopic.sources.tables import KeyedTable, Table
 from pictopic.streaming import live_reports
 from pictopic.streaming.replay import replay, session_for_backlog
 
-_FIELD_VALUES = "UNPIVOT served_posts ON title, selftext, ocr_text, caption_text, all_text INTO NAME text_field VALUE value"
+_FIELD_VALUES = """
+UNPIVOT served_posts ON title, selftext, ocr_text, caption_text, all_text INTO NAME text_field VALUE value"""
 _SERVED_AFTER_WRITES = f"""{sql.LAST_WRITES},
 served AS (
     SELECT * FROM last_writes UNION ALL BY NAME

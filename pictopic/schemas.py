@@ -43,7 +43,7 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from joins and unions."""
-    return conform(spark.range(0).limit(0), schema)
+    return conform(spark.range(0).select().limit(0), schema)
 
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType) -> DataFrame:

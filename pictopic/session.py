@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 import pictopic
 
@@ -22,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+BATCH_BYTES_PER_CORE = 128 << 20
+
 
 def build_session(name: str = "pictopic", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Master and sizing are left to ``spark-submit``."""
@@ -39,6 +42,16 @@ def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> Spar
     return sibling
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input one batch of a stream takes at most, so that what it caches fits the cluster."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def bounded_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader for arriving files, which works a backlog off oldest first in batches of that size."""
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that none waits in the gaps between another's stages.
 

@@ -13,6 +13,13 @@ from pictopic.sources.tables import Table
 # Quotes are doubled rather than escaped, so a backslash is an ordinary character.
 _CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": ""}
 _CSV_UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV_READING = {
+    "multiLine": True,
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    # The reader swallows this character, by default NUL, so it is set to one that Unicode keeps out of text.
+    "charToEscapeQuoteEscaping": "\uffff",
+}
 
 # monotonically_increasing_id keeps the row's index within its task in the low 33 bits.
 _ROW_INDEX_MASK = (1 << 33) - 1
@@ -42,7 +49,7 @@ class Archive(Table):
         return self.append(number_rows(posts, 0 if last is None else last + 1), key)
 
 
-def export_csv(archive: DataFrame, path: str) -> str:
+def write_csv(archive: DataFrame, path: str) -> str:
     """Write the archive columns as CSV files that supersede any earlier export; returns their folder."""
     rows = null_non_finite(archive.select(*schemas.ARCHIVE.names))
     writer = rows.write.options(**_CSV_DIALECT, **_CSV_UNTRIMMED)
@@ -56,5 +63,4 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     differently, see ``pictopic.plans.archive``.
     """
     folders = [segment.folder for segment in Segments(spark, path).require()]
-    strict = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
-    return spark.read.schema(schemas.ARCHIVE).options(**_CSV_DIALECT, **_CSV_UNTRIMMED, **strict).csv(folders)
+    return spark.read.schema(schemas.ARCHIVE).options(**_CSV_DIALECT, **_CSV_UNTRIMMED, **_CSV_READING).csv(folders)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pictopic import schemas
+from pictopic.session import bounded_reader
 
 
 def read_submissions(spark: SparkSession, folder: str, file_format: str = "json") -> DataFrame:
@@ -12,9 +13,6 @@ def read_submissions(spark: SparkSession, folder: str, file_format: str = "json"
     return spark.read.schema(schemas.SUBMISSION).format(file_format).load(folder)
 
 
-def stream_submissions(
-    spark: SparkSession, folder: str, file_format: str = "json", batch_bytes: int | None = None
-) -> DataFrame:
-    """The deliveries as they land, oldest file first and at most about ``batch_bytes`` per batch."""
-    limits = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return spark.readStream.schema(schemas.SUBMISSION).format(file_format).options(**limits).load(folder)
+def stream_submissions(spark: SparkSession, folder: str, file_format: str = "json") -> DataFrame:
+    """The deliveries as they land."""
+    return bounded_reader(spark).schema(schemas.SUBMISSION).format(file_format).load(folder)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pictopic import schemas
 from pictopic.functions.files import path_basename, percent_decode
-from pictopic.session import session_with
+from pictopic.session import bounded_reader, session_with
 from pictopic.sources import filesystem
 
 _BINARY_FILE = schemas.struct(
@@ -59,7 +59,7 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_files(spark: SparkSession, folder: str) -> DataFrame:
     """``read_files`` for files as they arrive."""
-    return _as_named_bytes(spark.readStream.format("binaryFile").schema(_BINARY_FILE).load(folder))
+    return _as_named_bytes(bounded_reader(spark).format("binaryFile").schema(_BINARY_FILE).load(folder))
 
 
 def _as_named_images(images: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def read_images(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_images(spark: SparkSession, folder: str) -> DataFrame:
     """``read_images`` for files as they arrive."""
-    reader = spark.readStream.format("image").schema(ImageSchema.imageSchema).option("dropInvalid", True)
+    reader = bounded_reader(spark).format("image").schema(ImageSchema.imageSchema).option("dropInvalid", True)
     return _as_named_images(reader.load(folder))
 
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pictopic import schemas
+from pictopic.session import bounded_reader
 from pictopic.sources import filesystem
 from pictopic.sources.tables import Table
 
@@ -57,7 +58,7 @@ class FolderTopic(Table):
     def stream(self) -> DataFrame:
         """Files left by an interrupted publication repeat their retry's positions, as copies do."""
         folder = filesystem.make_folder(self.spark, self.path)
-        return self.spark.readStream.schema(schemas.MESSAGE_FRAME).option("recursiveFileLookup", True).parquet(folder)
+        return bounded_reader(self.spark).schema(schemas.MESSAGE_FRAME).parquet(folder, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -95,8 +96,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or in a folder."""
+    """The topic at ``kafka://host:port[,host:port]/name[?option=value]``, or in a folder."""
     parts = urlsplit(address)
     if parts.scheme == "kafka":
-        return KafkaTopic(spark, parts.netloc, parts.path.strip("/"))
+        return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
     return FolderTopic(spark, address)

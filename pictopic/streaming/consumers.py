@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -60,17 +61,23 @@ class Consumer(ABC):
 
 @dataclass(frozen=True)
 class Classifier(Consumer):
-    """Keeps one classified row per post in the serving table. No message is ever too late."""
+    """Keeps one classified row per post in the serving table. No message is ever too late.
+
+    A ``mirror``, such as a search index, is handed each batch's rows once they are stored.
+    """
 
     model: TopicModel
     taxonomy: Taxonomy
     serving: ServingTable
+    mirror: Callable[[DataFrame], None] | None = None
 
     def consume(self, posts: DataFrame, key: str) -> None:
         """Only each post's last message is scored, since it replaces the others whole."""
         versioned = posts.withColumnsRenamed({"offset_no": "version_seq", "partition_no": "version_tie"})
         newest = latest(versioned, ["id"], ["version_seq", "version_tie"])
-        self.serving.upsert(classify_posts(newest, self.model, self.taxonomy), key)
+        stored = self.serving.upsert(classify_posts(newest, self.model, self.taxonomy), key)
+        if self.mirror:
+            self.mirror(stored)
 
 
 @dataclass(frozen=True)

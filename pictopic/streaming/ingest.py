@@ -16,7 +16,6 @@ from pictopic.plans.enrichment import ENRICHED, Enricher
 from pictopic.plans.publishing import publish_posts
 from pictopic.session import side_by_side
 from pictopic.sources.archive import Archive
-from pictopic.sources.filesystem import scratch_tables
 from pictopic.sources.tables import Table
 from pictopic.sources.topics import Topic
 from pictopic.streaming.runner import start_batches

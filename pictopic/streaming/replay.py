@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from pictopic.session import session_with
+from pictopic.session import batch_bytes, session_with
 from pictopic.sources import filesystem
 
-BATCH_BYTES_PER_CORE = 128 << 20
-
 
 def session_for_backlog(spark: SparkSession) -> SparkSession:
     """A session for stateful jobs that emit at once: old state goes with the next batch, not an empty one."""
@@ -75,7 +73,7 @@ def replay(start: Callable[..., StreamingQuery], logs: Sequence[StoredLog], fold
     """
     spark = logs[0].spark
     n_bytes = sum(filesystem.total_bytes(spark, log.path) for log in logs)
-    n_batches = max(min_batches, math.ceil(n_bytes / (BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)))
+    n_batches = max(min_batches, math.ceil(n_bytes / batch_bytes(spark)))
     if n_batches == 1:
         steps = [[log.stream() for log in logs]]
     else:

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pictopic.streaming.consumers import Classifier
 from pictopic.streaming.ingest import Ingest
 
+_WATCH_SECONDS = 1
+
 
 @dataclass(frozen=True)
 class FeedToDashboard:
@@ -18,15 +20,29 @@ class FeedToDashboard:
     ingest: Ingest
     classifier: Classifier
 
-    def start(self, submissions: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-        """Start both streams and return the classifier's.
+    def catch_up(self, submissions: DataFrame, checkpoint: str) -> StreamingQuery:
+        """Work off the feed and start on its messages; the serving table is complete when that stream ends."""
+        self._start_ingest(submissions, checkpoint, None).awaitTermination()
+        return self._start_classifier(checkpoint, None)
 
-        With an interval they run side by side. Without one the feed is worked off first, so the
-        serving table is complete when the returned stream ends.
-        """
+    def run(self, submissions: DataFrame, checkpoint: str, interval: str | None = None) -> None:
+        """Catch up, or with an interval run both streams side by side until either ends or fails."""
+        if interval is None:
+            self.catch_up(submissions, checkpoint).awaitTermination()
+            return
+        streams = [self._start_ingest(submissions, checkpoint, interval)]
+        try:
+            streams.append(self._start_classifier(checkpoint, interval))
+            while not any(stream.awaitTermination(_WATCH_SECONDS) for stream in streams):
+                pass
+        finally:
+            for stream in streams:
+                stream.stop()
+
+    def _start_ingest(self, submissions: DataFrame, checkpoint: str, interval: str | None) -> StreamingQuery:
+        return self.ingest.start(submissions, f"{checkpoint}/ingest", interval)
+
+    def _start_classifier(self, checkpoint: str, interval: str | None) -> StreamingQuery:
         if not self.classifier.serving.current():
             self.classifier.serving.reset()
-        ingesting = self.ingest.start(submissions, f"{checkpoint}/ingest", interval)
-        if interval is None:
-            ingesting.awaitTermination()
         return self.classifier.start(self.ingest.topic.stream(), f"{checkpoint}/classify", interval)

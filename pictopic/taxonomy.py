@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,6 +16,14 @@ CATEGORIES = ("sport", "ent", "pol", "oth")
 OTHER_CATEGORY = CATEGORIES[-1]
 OTHER_LABEL = CATEGORIES.index(OTHER_CATEGORY)
 
+# The communities that are followed unless a table names others, by the topic that they imply.
+DEFAULT_COMMUNITIES = {
+    "sport": ("GymMemes", "soccermemes", "footballmemes", "Nbamemes"),
+    "ent": ("Animemes", "moviememes", "tvmemes", "musicmemes", "gamingmemes"),
+    "pol": ("PoliticalCompassMemes", "TheRightCantMeme", "PoliticalHumour", "PoliticalMemes"),
+    "oth": ("RelationshipMemes", "PhilosophyMemes", "CollegeMemes", "HistoryMemes", "AnimalMemes", "ScienceHumour"),
+}
+
 
 def category_name(label: Column) -> Column:
     """The topic that a label stands for."""
@@ -45,6 +54,15 @@ class Taxonomy:
         listed = [Community(*row) for row in collect_settings(communities.select(*Community._fields))]
         return cls(tuple(sorted(listed, key=lambda community: (community.list_pos, community.subreddit))))
 
+    @classmethod
+    def from_names(cls, names_by_category: Mapping[str, Sequence[str]]) -> Taxonomy:
+        """List each topic's communities in the given order."""
+        listed: list[Community] = []
+        for category, names in names_by_category.items():
+            for name in names:
+                listed.append(Community(name, len(listed) + 1, CATEGORIES.index(category), category))
+        return cls(tuple(listed))
+
     def only(self, category: str) -> Taxonomy:
         """The communities of one topic."""
         return Taxonomy(tuple(community for community in self.communities if community.category == category))
@@ -75,3 +93,6 @@ class Taxonomy:
             names_by_value.setdefault(getattr(community, attribute), []).append(community.subreddit)
         matches = [F.when(subreddit.isin(names), value) for value, names in names_by_value.items()]
         return F.coalesce(*matches, F.lit(default))
+
+
+DEFAULT_TAXONOMY = Taxonomy.from_names(DEFAULT_COMMUNITIES)
