@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 import struct
 import zlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timezone
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructType
 
 from pictopic import schemas
 from pictopic.taxonomy import Community, Taxonomy
@@ -30,7 +32,7 @@ TAXONOMY = Taxonomy(
 )
 
 
-def data_dir(name: str) -> str:
+def sample_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -41,7 +43,9 @@ def stored_rows(folder: str, table: str) -> list[dict]:
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in os.listdir(folder):
-            connection.read_parquet(f"{folder}/{name}").create_view(name.removesuffix(".parquet"))
+            files = f"{folder}/{name}/*.parquet" if os.path.isdir(f"{folder}/{name}") else f"{folder}/{name}"
+            if name.endswith(".parquet"):
+                connection.read_parquet(files).create_view(name.removesuffix(".parquet"))
         return pa.table(connection.sql(statement))
 
 
@@ -52,6 +56,10 @@ def frame(spark: SparkSession, schema: StructType, *rows: dict) -> DataFrame:
     return schemas.constant_table(spark, [[row.get(name) for name in schema.names] for row in rows], schema)
 
 
+def submission(feed_seq: int, post_id: str, url: str | None, subreddit: str = "goals", **values) -> dict:
+    return {"feed_seq": feed_seq, "id": post_id, "url": url, "subreddit": {"display_name": subreddit}, **values}
+
+
 def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=timezone.utc)
 
@@ -73,7 +81,29 @@ def tuples(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows in a fixed order, with instants in UTC and NaN made comparable."""
     if isinstance(table, DataFrame):
         table = (table.select(*columns) if columns else table).toArrow()
-    return _ordered(zip(*(column.to_pylist() for column in table.columns)))
+    in_utc = (c.cast(pa.timestamp("us")) if pa.types.is_timestamp(c.type) else c for c in table.columns)
+    return _ordered(zip(*(column.to_pylist() for column in in_utc)))
+
+
+def records(table: DataFrame) -> list[dict]:
+    return [dict(zip(table.columns, row)) for row in tuples(table)]
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], kind: DataType, values: Sequence) -> list:
+    """What a column function gives for each value."""
+    rows = schemas.constant_table(spark, enumerate(values), schemas.struct(place=schemas.INT, value=kind))
+    results = dict(tuples(rows.select("place", function(rows["value"]))))
+    return [results[place] for place in range(len(values))]
+
+
+def assert_gives(spark: SparkSession, function: Callable[[Column], Column], kind: DataType, cases: dict) -> None:
+    assert dict(zip(cases, evaluate(spark, function, kind, list(cases)))) == cases
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return plan.getvalue()
 
 
 def assert_rows(actual: DataFrame | list[tuple], expected: Iterable[Sequence]) -> None:
@@ -89,6 +119,13 @@ def assert_rows(actual: DataFrame | list[tuple], expected: Iterable[Sequence]) -
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
+def assert_records(actual: DataFrame, expected: Iterable[dict]) -> None:
+    """As ``assert_rows``, for at least one expected row, given with the result's columns by name."""
+    wanted = [[row[name] for name in actual.columns] for row in expected]
+    assert wanted, "an empty result would prove nothing"
+    assert_rows(actual, wanted)
+
+
 def png(pixels, filters: Sequence[int] = (0,)) -> bytes:
     """Encode height x width x channels values as a PNG, cycling through the given row filters."""
     pixels = np.atleast_3d(np.asarray(pixels, np.uint8))
