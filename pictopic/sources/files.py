@@ -20,9 +20,9 @@ _BINARY_FILE = schemas.struct(
     path=schemas.STRING, modificationTime=schemas.TIMESTAMP, length=schemas.LONG, content=schemas.BINARY
 )
 
-# Names that Spark would hide or misread as a path are stored percent-encoded behind this mark.
+# Names that Spark would hide, or misread as a path or pattern, are stored percent-encoded behind this mark.
 _ESCAPED = "escaped@"
-_UNSAFE_NAME = rf"\A(?:[._]|{_ESCAPED}|\z)|[/:\\\x00-\x1F]|\._COPYING_\z"
+_UNSAFE_NAME = rf"\A(?:[._]|{_ESCAPED}|\z)|[/:\\*?\[\]{{}}\x00-\x1F]|\._COPYING_\z"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
@@ -58,7 +58,11 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_files`` for files as they arrive."""
+    """``read_files`` for files as they arrive.
+
+    Spark repeats a whole batch for each name that looks like a glob, so writers must escape such
+    names as ``write_files`` does.
+    """
     return _as_named_bytes(bounded_reader(spark).format("binaryFile").schema(_BINARY_FILE).load(folder))
 
 

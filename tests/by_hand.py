@@ -117,7 +117,8 @@ def stored_files(folder: str) -> dict[str, bytes]:
 
 
 def downloads(folder: str) -> dict[str, bytes | None]:
-    return {asset["url"]: asset["content"] for asset in stored_rows(folder, "remote_assets") if asset["http_status"] == 200}
+    assets = stored_rows(folder, "remote_assets")
+    return {asset["url"]: asset["content"] for asset in assets if asset["http_status"] == 200}
 
 
 def labels(folder: str) -> dict[str, int]:

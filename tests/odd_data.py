@@ -32,8 +32,8 @@ TOPIC_WORDS = {
     "Votes": ["vote", "VOTE!", "voters", "U.S."],
     "cats": ["cat", "can’t", "e-mail"],
 }
-FILLERS = ["the", "The", "of", "null", "NA", "other", '"hi",', "a\\b", "猫", "\U0001f600", "1,000", "é", ""]
-GAPS = [" "] * 8 + ["  ", "\t", "\n", "\r\n", " "]
+FILLERS = ["the", "The", "of", "null", "NA", "other", '"hi",', "a\\b", "猫", "\U0001f600", "1,000", "e\u0301", ""]
+GAPS = [" "] * 8 + ["  ", "\t", "\n", "\r\n", "\u00a0"]
 COMMUNITIES = [*TOPIC_WORDS] * 4 + ["votes", "goals ", "", None]
 NON_NUMBERS = [None, math.nan, math.inf, -math.inf]
 CATEGORIES = ["sport", "ent", "pol", "oth"] * 5 + ["Pol", "misc", "", "zz", None]
@@ -143,14 +143,16 @@ class _Tables:
         return self.with_copies(rows)
 
     def remote_assets(self) -> list[dict]:
-        statuses, bodies = [200] * 12 + [404, 204, None], [*self.pictures, None]
-        return [{"url": url, "http_status": self.pick(statuses), "content": self.pick(bodies)} for url in self.links[5:]]
+        statuses, bodies, urls = [200] * 12 + [404, 204, None], [*self.pictures, None], self.links[5:]
+        return [{"url": url, "http_status": self.pick(statuses), "content": self.pick(bodies)} for url in urls]
 
     def image_files(self) -> list[dict]:
         named = {by_hand.asset_filename(post_id, url) for post_id, url in list(self.link_of.items())[:60] if url}
         times = [START + timedelta(hours=hours) for hours in range(0, 400, 50)] + [utc(1969, 12, 31)]
         names = [*sorted(named), "orphan one.png", ".dotted", "100%.png", "escaped@x@", "[a]{b}*?.png"]
-        return [{"file_name": name, "modified_at": self.pick(times), "content": self.pick(self.pictures)} for name in names]
+        return [
+            {"file_name": name, "modified_at": self.pick(times), "content": self.pick(self.pictures)} for name in names
+        ]
 
     def archive_posts(self) -> list[dict]:
         rows = [self.post() | {"row_no": number * 7 - 20} for number in range(240)]
@@ -163,11 +165,11 @@ class _Tables:
         contents = ["", "\n", ",".join(names)]
         for _ in range(60):
             header, out = self.pick(headers), io.StringIO()
-            dialect = {"lineterminator": self.pick(["\n", "\r\n"]), "quoting": self.pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])}
+            line_end, quoting = self.pick(["\n", "\r\n"]), self.pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
             posts = [by_hand.without_non_finite(self.post()) for _ in range(self.random.randrange(5))]
             flaw = self.pick([{}] * 9 + [{"score": "4.0"}, {"score": 2**31}, {"upvote_ratio": "NaN"}, {"score": " 1"}])
             records = [[(post | flaw).get(name) for name in header] for post in posts]
-            csv.writer(out, **dialect).writerows([header, *records])
+            csv.writer(out, lineterminator=line_end, quoting=quoting).writerows([header, *records])
             contents.append(out.getvalue() + self.pick([""] * 9 + ["\n\r\n", "a,b\n", "," * 13 + '"cut off']))
         return [{"file_name": f"part {number}.csv", "content": content} for number, content in enumerate(contents)]
 

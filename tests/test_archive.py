@@ -29,7 +29,7 @@ def csv_files(spark, **contents):
 
 
 def test_any_text_survives_the_export_in_every_reader(spark, tmp_path):
-    pieces = ['"', "\\", ",", "\n", "\r", " ", "\t", "#", "a", "\0", "﻿", " "]
+    pieces = ['"', "\\", ",", "\n", "\r", " ", "\t", "#", "a", "\0", "\ufeff", " "]
     texts = ["".join(parts) for n in (1, 2, 3) for parts in itertools.product(pieces, repeat=n)] + ["NA", HEADER]
     rows = [{"id": text, "title": text, "caption_text": text, "created_utc": 1726662896.123456} for text in texts]
     posts = frame(spark, schemas.ARCHIVE, *rows, {})

@@ -77,8 +77,8 @@ def test_separate_jobs_and_the_whole_chain_serve_the_same_posts(spark, site, run
     assert_rows(ServingTable(spark, site / "chain-serving").read(), tuples(served))
     run("rescore")
     run("refresh_dashboard", "--start=2024-08-01T00:00Z", "--unicode-rules")
-    figures = Table(spark, site / "figures").read()
-    assert {("terms", "pol", "vote"), ("terms", "sport", "\U0001f600")} < set(tuples(figures, "panel", "category", "item"))
+    figures = tuples(Table(spark, site / "figures").read(), "panel", "category", "item")
+    assert {("terms", "pol", "vote"), ("terms", "sport", "\U0001f600")} < set(figures)
 
 
 def test_republishing(spark, site, run, archive, post_ids):

@@ -57,7 +57,8 @@ def test_a_second_fetch_retries_only_the_failures(spark, host, tmp_path):
     assert tuples(first, "id", "fetched") == [("a", True), ("late", False), ("repost", True)]
     (host / "late.png").write_bytes(b"now")
     (host / "goal.png").write_bytes(b"changed")
-    assert tuples(fetch_assets(screen(posts, TAXONOMY), LOCAL_FILES, store, attempts), "id", "fetched") == [("late", True)]
+    second = fetch_assets(screen(posts, TAXONOMY), LOCAL_FILES, store, attempts)
+    assert tuples(second, "id", "fetched") == [("late", True)]
     stored = dict(tuples(store.read(), "file_name", "content"))
     assert stored == {"a.png": lettered_png("goal"), "repost.png": lettered_png("goal"), "late.png": b"now"}
 

@@ -123,7 +123,7 @@ def test_simple_words(spark):
 
 
 def test_unicode_words(spark):
-    family, flag = "\U0001f468‍\U0001f469‍\U0001f467", "\U0001f1ee\U0001f1f9"
+    family, flag = "\U0001f468\u200d\U0001f469\u200d\U0001f467", "\U0001f1ee\U0001f1f9"
     cases = {
         "The U.S. can't stop e-mail_spam": ["the", "u.s", "can't", "stop", "e", "mail_spam"],
         "1,000.5 a.1 b:c 2:3 x2 ___ _y": ["1,000.5", "a", "1", "b:c", "2", "3", "x2", "_y"],
@@ -131,7 +131,7 @@ def test_unicode_words(spark):
         "東京のタワー 한국": ["東", "京", "の", "タワー", "한국"],
         "ภาษาไทยok": ["ภาษาไทย", "ok"],
         f"lol\U0001f602\U0001f602{family}{flag}{flag}": ["lol", "\U0001f602", "\U0001f602", family, flag, flag],
-        "\U0001f44d\U0001f3fd ❤️ #": ["\U0001f44d\U0001f3fd", "❤️"],
+        "\U0001f44d\U0001f3fd ❤\ufe0f #": ["\U0001f44d\U0001f3fd", "❤\ufe0f"],
         "x" * 60_000: ["x" * 255] * 235 + ["x" * 75],
         "": [],
         None: None,
@@ -158,7 +158,8 @@ def test_communities_match_exactly_and_default_to_other(spark):
 
 
 def test_unknown_labels_are_named_other(spark):
-    assert_gives(spark, category_name, INT, {0: "sport", 1: "ent", 2: "pol", 3: "oth", 9: "oth", -1: "oth", None: "oth"})
+    cases = {0: "sport", 1: "ent", 2: "pol", 3: "oth", 9: "oth", -1: "oth", None: "oth"}
+    assert_gives(spark, category_name, INT, cases)
 
 
 @pytest.mark.parametrize("name, expected", [("aces", "aces"), ("zebras", "hoops")])

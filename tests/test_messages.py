@@ -90,4 +90,5 @@ def test_search_index_gets_documents_keyed_by_id(spark, tmp_path):
     with patch.object(DataFrameWriter, "options", autospec=True, side_effect=DataFrameWriter.options) as options:
         export_to_search_index(frame(spark, schemas.SERVING, post), str(tmp_path), connector="json")
     assert options.call_args_list[0].kwargs == {"es.mapping.id": "id"}
-    assert tuples(spark.read.text(str(tmp_path))) == [('{"id":"a","created_timestamp":"2024-09-18T12:34:56.000+0000"}',)]
+    documents = tuples(spark.read.text(str(tmp_path)))
+    assert documents == [('{"id":"a","created_timestamp":"2024-09-18T12:34:56.000+0000"}',)]

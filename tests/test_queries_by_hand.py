@@ -153,7 +153,7 @@ def test_feed_to_dashboard(spark, data_dir, n_batches):
 
 def test_check_archive_files(spark, data_dir):
     parsed = {file["file_name"]: by_hand.parse_csv(file["content"]) for file in stored_rows(data_dir, "archive_files")}
-    expected = [(name, *((rows, None) if isinstance(rows, str) else ("ok", len(rows)))) for name, rows in parsed.items()]
+    expected = [(name, got, None) if isinstance(got, str) else (name, "ok", len(got)) for name, got in parsed.items()]
     assert {status for _, status, _ in expected} == {"ok", "bad_header", "malformed"}
     assert_rows(archive.check_archive_files(spark, data_dir), expected)
 

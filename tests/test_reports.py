@@ -22,7 +22,8 @@ ENGLISH = terms.Analyzer()
 
 
 def served(spark, *rows):
-    return frame(spark, schemas.SERVING, *({"id": str(n), "predicted_category": "pol"} | row for n, row in enumerate(rows)))
+    posts = [{"id": str(number), "predicted_category": "pol"} | row for number, row in enumerate(rows)]
+    return frame(spark, schemas.SERVING, *posts)
 
 
 def test_the_other_bucket_is_not_a_difference_of_counts(spark):
@@ -67,7 +68,7 @@ def test_sketched_clouds_keep_their_tolerance_when_the_vocabulary_overflows(spar
     number = F.col("id")
     words = [F.when(number % step == 0, F.lit(f"every{step}")) for step in range(2, 40)]
     text = F.when(number % 41 > 10, F.concat_ws(" ", *words, F.concat(F.lit("rare"), number)))
-    posts = spark.range(40_000, numPartitions=20).select(F.lit("pol").alias("predicted_category"), text.alias("all_text"))
+    posts = spark.range(40_000, numPartitions=20).withColumns({"predicted_category": F.lit("pol"), "all_text": text})
     exact = dict(tuples(terms.term_doc_counts(posts, ENGLISH), "term", "n_posts"))
     cloud = dict(tuples(sketches.approx_top_terms(posts, ENGLISH, counters=counters), "term", "n_posts"))
     assert len(cloud) == 25 and all(abs(n_posts - exact[term]) <= 400 for term, n_posts in cloud.items())

@@ -72,10 +72,12 @@ def ingest_job(spark, folder, saving=True, inline=False):
     bodies = {"h/first.png": lettered_png("first"), "h/edited.png": lettered_png("edited"), "h/page.png": b"<html>"}
     responses = [{"url": url, "http_status": 200, "content": body} for url, body in bodies.items()]
     frame(spark, schemas.RECORDED_RESPONSE, *responses).write.parquet(str(folder / "responses"))
-    steps = [recognise_text(stand_ins.recogniser), pack_inline(stand_ins.encoder) if inline else caption(stand_ins.captioner)]
-    store, archive = (ImageStore(spark, folder / "store"), Archive(spark, folder / "archive")) if saving else (None, None)
+    second_step = pack_inline(stand_ins.encoder) if inline else caption(stand_ins.captioner)
+    steps = [recognise_text(stand_ins.recogniser), second_step]
+    store = ImageStore(spark, folder / "store") if saving else None
     enricher = Enricher(RecordedFetcher(spark, folder / "responses"), steps, store)
-    return Ingest(TAXONOMY, enricher, FolderTopic(spark, folder / "topic"), Table(spark, folder / "journal"), archive, inline)
+    topic, journal = FolderTopic(spark, folder / "topic"), Table(spark, folder / "journal")
+    return Ingest(TAXONOMY, enricher, topic, journal, Archive(spark, folder / "archive") if saving else None, inline)
 
 
 def message(offset: int, post_id: str, **values) -> dict:
@@ -84,7 +86,8 @@ def message(offset: int, post_id: str, **values) -> dict:
 
 
 def write(write_seq: int, post_id: str | None, category: str, hour: int = 0) -> dict:
-    return {"write_seq": write_seq, "id": post_id, "predicted_category": category, "created_timestamp": str(hour * 3_600_000)}
+    created = str(hour * 3_600_000)
+    return {"write_seq": write_seq, "id": post_id, "predicted_category": category, "created_timestamp": created}
 
 
 @pytest.mark.parametrize("failing_table", ["store", "journal", "archive", "topic"])
@@ -95,7 +98,8 @@ def test_ingest_recovers(spark, tmp_path, failing_table):
     sent = tuples(parse_messages(job.topic.read()), "source_seq", "msg_key", "ocr_text")
     assert sent == [(1, b"a", "first"), (4, b"a", "edited"), (5, b"b", "first")]
     assert tuples(job.archive.read(), "id", "ocr_text") == [("a", "first"), ("b", "first")]
-    assert tuples(job.enricher.store.read(), "file_name", "source_url") == [("a.png", "h/first.png"), ("b.png", "h/first.png")]
+    stored = tuples(job.enricher.store.read(), "file_name", "source_url")
+    assert stored == [("a.png", "h/first.png"), ("b.png", "h/first.png")]
     skipped = job.journal.read().where("outcome != 'enriched'")
     assert tuples(skipped, "id", "outcome") == [("page", "not_image"), ("text", "self")]
 
@@ -191,10 +195,10 @@ def test_a_long_log_is_replayed_whole_in_ordered_batches(spark, tmp_path, monkey
     monkeypatch.setattr(replay, "batch_bytes", lambda _: replay.filesystem.total_bytes(spark, log.path) / 2.5)
     batches = []
 
-    def start(stream, checkpoint):
-        return start_batches(stream, lambda rows, _: batches.append(sorted(row.id for row in rows.collect())), checkpoint)
+    def note(rows, _key):
+        batches.append(sorted(row.id for row in rows.collect()))
 
-    replay.replay(start, [log], tmp_path / "replay")
+    replay.replay(lambda stream, checkpoint: start_batches(stream, note, checkpoint), [log], tmp_path / "replay")
     assert sum(batches, []) == list(range(9000)) and [round(len(batch), -3) for batch in batches] == [3000] * 3
 
 

@@ -151,8 +151,8 @@ def test_topics_carry_over_to_unseen_communities(spark, folder):
     listed = sorted(stored_rows(folder, "communities"), key=lambda community: community["list_pos"])
     unseen = {community["label"]: community["subreddit"] for community in listed}.values()
     rows = records(classifier.unseen_community_test(spark, folder))
-    assert row_numbers(rows) == row_numbers([p for p in stored_rows(folder, "archive_posts") if p["subreddit"] in unseen])
-    assert lead(rows) >= 0.1
+    expected = [post for post in stored_rows(folder, "archive_posts") if post["subreddit"] in unseen]
+    assert row_numbers(rows) == row_numbers(expected) and lead(rows) >= 0.1
 
 
 def test_swapping_the_model_scores_each_message_once(spark, folder):
