@@ -51,7 +51,10 @@ _NON_ASCII_TERM = (
     rf"|{_REGION}{_TAIL}{_REGION}{_TAIL}"  # WB15, WB16
 )
 _KEYCAP = r"[#*]\uFE0F?\u20E3"
-_TERM = rf"{_WORD}|{_KEYCAP}|(?=[^\x00-\x7F])(?:{_NON_ASCII_TERM})"
+# Shortcuts that spare ordinary text the slow classes above: what begins no term, and plain words.
+_NO_START = r"[\x00-\x22\x24-\x29\x2B-\x2F\x3A-\x40]"
+_PLAIN_WORD = r"[a-z0-9]++(?=[.,!?:;]?(?:\s|\z))"
+_TERM = rf"(?!{_NO_START})(?:{_PLAIN_WORD}|{_WORD}|{_KEYCAP}|(?=[^\x00-\x7F])(?:{_NON_ASCII_TERM}))"
 
 
 def unicode_words(text: Column, max_chars: int = MAX_TERM_CHARS) -> Column:

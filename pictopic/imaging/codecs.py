@@ -8,6 +8,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from importlib.util import find_spec
 
 import numpy as np
 
@@ -16,7 +17,9 @@ MAX_PIXELS = 200_000_000
 
 _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _CHANNELS_BY_COLOUR_TYPE = {0: 1, 2: 3, 6: 4}
-_SUB, _UP = 1, 2
+_SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
+# The last two filters are undone byte by byte, so larger pictures that use them go to Pillow if it is there.
+_MAX_BYTEWISE_BYTES = 64 << 10
 
 
 @dataclass
@@ -64,7 +67,7 @@ def _png_chunks(content: bytes) -> Iterator[tuple[bytes, bytes]]:
 
 
 def _decode_plain_png(content: bytes) -> np.ndarray | None:
-    """The pixels of an 8-bit, non-interlaced grey, RGB or RGBA PNG; None for the rarer kinds."""
+    """The pixels of an 8-bit, non-interlaced grey, RGB or RGBA PNG; None to leave a PNG to Pillow."""
     (_, header), *chunks = _png_chunks(content)
     width, height, depth, colour_type, _, _, interlaced = struct.unpack(">IIBBBBB", header)
     n_channels = _CHANNELS_BY_COLOUR_TYPE.get(colour_type)
@@ -76,32 +79,30 @@ def _decode_plain_png(content: bytes) -> np.ndarray | None:
     compressed = b"".join(body for kind, body in chunks if kind == b"IDAT")
     raw = zlib.decompressobj().decompress(compressed, height * row_bytes + 1)
     rows = np.frombuffer(raw, np.uint8).reshape(height, row_bytes)
-    filters, residuals = rows[:, 0], rows[:, 1:].reshape(height, width, n_channels)
-    undo = _undo_filters_by_sums if filters.max() <= _UP else _undo_filters_by_diagonal
-    return undo(filters, residuals)
-
-
-def _undo_filters_by_sums(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-    """'Sub' is a running sum along its row, and a run of 'Up' rows a running sum down the columns."""
-    pixels = residuals.copy()
-    is_sub, is_up = filters == _SUB, filters == _UP
-    pixels[is_sub] = pixels[is_sub].cumsum(axis=1, dtype=np.uint8)
-    if not is_up.any():
-        return pixels
-    totals = pixels.cumsum(axis=0, dtype=np.uint8)
-    run_starts = np.maximum.accumulate(np.arange(len(pixels)) * ~is_up)
-    return totals - (totals - pixels)[run_starts]
-
-
-def _undo_filters_by_diagonal(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-    """A pixel depends on its left, upper and upper-left neighbours, so a diagonal is one array step."""
-    height, width, n_channels = residuals.shape
-    padded = np.zeros((height + 1, width + 1, n_channels), np.int16)
-    for diagonal in range(height + width - 1):
-        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
-        x = diagonal - y
-        left, up, corner = neighbours = np.stack([padded[y + 1, x], padded[y, x + 1], padded[y, x]])
-        nearest = np.abs(left + up - corner - neighbours).argmin(axis=0).choose(neighbours)
-        predicted = filters[y, None].choose([0, left, up, (left + up) // 2, nearest])
-        padded[y + 1, x + 1] = (residuals[y, x] + predicted) & 0xFF
-    return padded[1:, 1:].astype(np.uint8)
+    filters, pixels = rows[:, 0], rows[:, 1:].reshape(height, width, n_channels).copy()
+    if rows.size > _MAX_BYTEWISE_BYTES and filters.max() >= _AVERAGE and find_spec("PIL"):
+        return None
+    for y in np.flatnonzero(filters):
+        pixels[y] = _unfiltered(int(filters[y]), pixels[y], pixels[y - 1] if y else np.zeros_like(pixels[0]))
+    return pixels
+
+
+def _unfiltered(kind: int, row: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """A row is stored as the differences from a guess, which is made from each byte's neighbours."""
+    if kind == _SUB:
+        return row.cumsum(axis=0, dtype=np.uint8)
+    if kind == _UP:
+        return row + above
+    if kind not in (_AVERAGE, _PAETH):
+        raise ValueError("the PNG has an unknown row filter")
+    step = row.shape[1]
+    values, ups = bytearray(step), above.tobytes()
+    for difference, up, corner in zip(row.tobytes(), ups, bytes(step) + ups):
+        left = values[-step]
+        if kind == _AVERAGE:
+            guess = (left + up) // 2
+        else:
+            to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+            guess = left if to_left <= to_up and to_left <= to_corner else up if to_up <= to_corner else corner
+        values.append((difference + guess) % 256)
+    return np.frombuffer(values, np.uint8, offset=step).reshape(row.shape)

@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 10
 TOLERANCE = 1e-6
+# A gradient is half a megabyte per partition; three levels keep every merge small with a million of them.
+AGGREGATION_DEPTH = 3
 
 _LOSS_CURVE = schemas.struct(
     label=schemas.INT, iteration=schemas.INT, n_train=schemas.LONG, n_positive=schemas.LONG, loss=schemas.DOUBLE
@@ -29,7 +31,9 @@ _LOSS_CURVE = schemas.struct(
 
 def binary_classifier(l2_strength: float = 0.0) -> LogisticRegression:
     """Logistic regression with an intercept, on standardised features."""
-    return LogisticRegression(maxIter=MAX_ITERATIONS, tol=TOLERANCE, regParam=l2_strength)
+    return LogisticRegression(
+        maxIter=MAX_ITERATIONS, tol=TOLERANCE, regParam=l2_strength, aggregationDepth=AGGREGATION_DEPTH
+    )
 
 
 def topic_classifier(l2_strength: float = 0.0) -> OneVsRest:

@@ -36,9 +36,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep repeatable rows for several actions. Lineage stays, so lost blocks are recomputed."""
+    """Keep repeatable rows for several actions. Lineage stays, so lost blocks are recomputed.
+
+    The cache is filled at once; actions that run side by side would otherwise each compute it.
+    """
     rows.persist()
     try:
+        rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pictopic.functions.text import keyword_value, run_lengths, simple_words
@@ -40,18 +41,31 @@ class Analyzer:
         """The analyzer of one field. Titles keep their stop words."""
         return replace(self, stop_words=()) if text_field == "title" else self
 
+    def is_term(self, word: Column) -> Column:
+        """Whether a word counts, that is, whether it is no stop word."""
+        return ~word.isin(*self.stop_words)
+
     def terms(self, text: Column) -> Column:
         """The text's terms in order, repeats included."""
-        return F.filter(self.words(text), lambda word: ~word.isin(*self.stop_words))
+        return F.filter(self.words(text), self.is_term)
 
     def distinct_terms(self, text: Column) -> Column:
         """Each of the text's terms once."""
-        return F.array_except(self.words(text), F.lit(list(self.stop_words)))
+        return F.array_distinct(self.terms(text))
+
+    def contains_any(self, text: Column, terms: Sequence[str]) -> Column:
+        """Whether the text has one of these terms, which this analyzer found in other texts.
+
+        Most texts show a common term between two spaces early on, and are then not split at all.
+        """
+        between_spaces = F.lower(text).rlike(f" (?:{'|'.join(map(re.escape, terms))}) ")
+        return between_spaces | F.arrays_overlap(self.words(text), F.split(F.lit(" ".join(terms)), " "))
 
 
 def _count_posts_per_term(posts: DataFrame, analyzer: Analyzer, groups: Sequence[str]) -> DataFrame:
-    terms = posts.select(*groups, F.explode(analyzer.distinct_terms(F.col("all_text"))).alias("term"))
-    return terms.groupBy(*groups, "term").agg(F.count("*").alias("n_posts"))
+    # Stop words are dropped as rows, since filtering the array would take the scan out of generated code.
+    words = posts.select(*groups, F.explode(F.array_distinct(analyzer.words(F.col("all_text")))).alias("term"))
+    return words.where(analyzer.is_term(F.col("term"))).groupBy(*groups, "term").agg(F.count("*").alias("n_posts"))
 
 
 def _one_row_per_field(fields: Sequence[str], name: str, value_of: Callable[[str], Column]) -> Column:
@@ -67,7 +81,7 @@ def term_doc_counts(posts: DataFrame, analyzer: Analyzer) -> DataFrame:
 def rank_terms(counts: DataFrame, groups: Sequence[str] = ("category",), k: int = CLOUD_SIZE) -> DataFrame:
     """Each group's ``k`` terms with the most posts; ties go by term."""
     ranked = top_k(counts, groups, [F.desc("n_posts"), F.asc("term")], k)
-    return ranked.select(*groups, "rank_no", "term", "n_posts")
+    return ranked.select(*groups, "rank_no", *counts.drop(*groups).columns)
 
 
 def top_terms(posts: DataFrame, analyzer: Analyzer, k: int = CLOUD_SIZE) -> DataFrame:
@@ -84,8 +98,9 @@ def other_terms_bucket(posts: DataFrame, clouds: DataFrame, analyzer: Analyzer)
     cloud_of: dict[str, list[str]] = {}
     for category, term in collect_settings(clouds.select("category", "term")):
         cloud_of.setdefault(category, []).append(term)
-    choices = [F.when(F.col("category") == category, F.lit(terms)) for category, terms in cloud_of.items()]
-    covered = F.arrays_overlap(analyzer.words(F.col("all_text")), F.coalesce(*choices, F.array()))
+    text, category = F.col("all_text"), F.col("category")
+    per_topic = [F.when(category == name, analyzer.contains_any(text, terms)) for name, terms in cloud_of.items()]
+    covered = F.coalesce(*per_topic, F.lit(False))
     n_posts = F.count("*")
     return (
         topic_posts(posts)
@@ -111,14 +126,11 @@ def weekly_posts(posts: DataFrame) -> DataFrame:
 
 
 def weekly_top_terms(posts: DataFrame, analyzer: Analyzer, k: int = CLOUD_SIZE) -> DataFrame:
-    """Each week's word clouds, with every term's count in the week before."""
+    """Each week's word clouds, with every term's count in the week before, from one scan."""
     counts = _count_posts_per_term(weekly_posts(posts), analyzer, ["week_start", "category"])
-    week_before = counts.select(
-        F.date_add("week_start", 7).alias("week_start"), "category", "term", F.col("n_posts").alias("n_posts_before")
-    )
-    clouds = rank_terms(counts, ["week_start", "category"], k)
-    joined = clouds.join(week_before, ["week_start", "category", "term"], "left")
-    return joined.select(*clouds.columns, F.coalesce("n_posts_before", F.lit(0)).alias("n_posts_before"))
+    week_before = Window.partitionBy("category", "term").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    compared = counts.withColumn("n_posts_before", F.coalesce(F.sum("n_posts").over(week_before), F.lit(0)))
+    return rank_terms(compared, ["week_start", "category"], k)
 
 
 def term_drilldown(posts: DataFrame, analyzer: Analyzer, term: str) -> DataFrame:
@@ -126,7 +138,7 @@ def term_drilldown(posts: DataFrame, analyzer: Analyzer, term: str) -> DataFrame
     dated = topic_posts(posts).where(F.col("created_timestamp").isNotNull())
     text = F.col("all_text")
     # The plain substring test spares most posts the word splitter.
-    matches = F.lower(text).contains(term) & F.array_contains(analyzer.distinct_terms(text), term)
+    matches = F.lower(text).contains(term) & F.array_contains(analyzer.terms(text), term)
     return (
         dated.groupBy(utc_day(F.col("created_timestamp")).alias("created_day"), "category")
         .agg(F.count_if(matches).alias("n_matching"), F.count("*").alias("n_posts"))

@@ -51,13 +51,14 @@ def backfill_inline_posts(
 ) -> DataFrame:
     """Publish that sample with its stored pictures inside, and log in ``report`` which rows were ``sent``.
 
-    Rows whose picture is missing or broken are neither sent nor replaced.
+    The messages keep their archived caption. Rows whose picture is missing or broken are neither
+    sent nor replaced.
     """
     with scratch_tables(archive.spark) as settle:
         sample = settle(sample_posts(archive.read_existing(), count, seed))
         pictures = read_pictures(store.pictures_of(sample).select("img_filename", "content"), pack_inline(encoder))
         packed = settle(salted_join(sample, pictures, "img_filename", ["row_no"], "left"))
         sent = F.col("image_base64").isNotNull()
-        publish_posts(packed.where(sent), "row_no", topic, schemas.INLINE_MESSAGE)
+        publish_posts(packed.where(sent), "row_no", topic, schemas.struct(schemas.MESSAGE, schemas.INLINE_MESSAGE))
         sizes = ["new_width", "new_height", F.length("image_base64").cast("long").alias("payload_chars")]
         return report.append(packed.select("row_no", "id", sent.alias("sent"), *sizes))

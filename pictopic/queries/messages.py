@@ -154,16 +154,14 @@ def swap_model_stream(spark: SparkSession, data_dir: str, retrained_at: datetime
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "model-swap")
     taxonomy, models = data.taxonomy(), ModelStore(spark, f"{workspace}/models")
     quarantine, log = Table(spark, f"{workspace}/quarantine"), Table(spark, f"{workspace}/log")
-    arrivals = data.log("post_messages", "broker_ts").arrivals([int(retrained_at.timestamp())], workspace)
-
-    def score_next_arrivals() -> None:
-        job = ScoringLog(quarantine, *models.load(), log, taxonomy)
-        job.start(next(arrivals), f"{workspace}/checkpoint").awaitTermination()
-
+    history, swap = data.log("post_messages", "broker_ts"), int(retrained_at.timestamp())
+    cuts = sorted({swap, *history.even_cuts(history.n_batches())})
     models.replace(data.table("model_weights"))
-    score_next_arrivals()
-    export_model_weights(with_weak_labels(data.table("archive_posts"), taxonomy), models)
-    score_next_arrivals()
+    for first_second, frames in zip([None, *cuts], history.arrivals(cuts, workspace)):
+        if first_second == swap:
+            export_model_weights(with_weak_labels(data.table("archive_posts"), taxonomy), models)
+        job = ScoringLog(quarantine, *models.load(), log, taxonomy)
+        job.start(frames, f"{workspace}/checkpoint").awaitTermination()
     return log.read().select(
         *schemas.MESSAGE_POSITION, "id", "model_version", "ground_truth_category", "predicted_category"
     )

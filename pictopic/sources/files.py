@@ -85,10 +85,10 @@ def stream_images(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_files(files: DataFrame, folder: str) -> int:
-    """Have the executors write each row as a file of that name, and return how many they wrote.
+    """Have the executors write each row as a file of that name, and return the number of rows.
 
-    A file takes its name only once it is complete, so a stream on the folder never sees a part of
-    one, and a retried task writes the same bytes again.
+    A file that is already there stays as it is. A new one takes its name only once it is complete,
+    so a stream on the folder never sees a part of one, and a retried task only fills the gaps.
     """
     scheme, _, rest = filesystem.make_folder(files.sparkSession, folder).partition(":")
     location = rest if scheme == "file" else f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
@@ -97,10 +97,12 @@ def write_files(files: DataFrame, folder: str) -> int:
         storage, root = pyarrow.fs.FileSystem.from_uri(location)
         unfinished = f"{root}/.{uuid.uuid4().hex}"
         for batch in batches:
-            for name, content in zip(*batch.columns):
-                with storage.open_output_stream(unfinished, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                storage.move(unfinished, f"{root}/{name.as_py()}")
+            targets = storage.get_file_info([f"{root}/{name}" for name in batch.column("name").to_pylist()])
+            for target, content in zip(targets, batch.column("content")):
+                if target.type == pyarrow.fs.FileType.NotFound:
+                    with storage.open_output_stream(unfinished, compression=None) as stream:
+                        stream.write(content.as_buffer())
+                    storage.move(unfinished, target.path)
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
     named = files.select(_stored_name(F.col("file_name")).alias("name"), F.col("content").cast("binary"))

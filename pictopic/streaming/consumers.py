@@ -47,7 +47,8 @@ class Consumer(ABC):
 
     def process(self, frames: DataFrame, key: str) -> None:
         """Handle one batch. A second call with the same key only finishes what the first left undone."""
-        with cached(parse_messages(frames, self.FIELDS)) as parsed:
+        rejected_bytes = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
+        with cached(parse_messages(frames, self.FIELDS).withColumn("msg_value", rejected_bytes)) as parsed:
             side_by_side(
                 frames.sparkSession,
                 lambda: self.quarantine.append_unseen(invalid_messages(parsed), schemas.MESSAGE_POSITION, key),

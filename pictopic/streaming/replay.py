@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from pictopic.session import batch_bytes, session_with
 from pictopic.sources import filesystem
 
+_MAX_FILES_PER_TASK = 4
+
 
 def session_for_backlog(spark: SparkSession) -> SparkSession:
     """A session for stateful jobs that emit at once: old state goes with the next batch, not an empty one."""
@@ -45,15 +47,26 @@ class StoredLog:
         stream = self.spark.readStream.schema(self.schema).parquet(f"{parent}/{{{name}}}")
         return filesystem.spread_out(stream, self.read())
 
+    def n_batches(self) -> int:
+        """How many batches the cluster needs for the log."""
+        return max(1, math.ceil(filesystem.total_bytes(self.spark, self.path) / batch_bytes(self.spark)))
+
     def even_cuts(self, n_slices: int) -> list[int]:
         """Where to cut for slices of about equal size. Times are cut at epoch seconds."""
+        if n_slices == 1:
+            return []
         shares = [step / n_slices for step in range(1, n_slices)]
         return self.read().agg(F.percentile_approx(self._place(), shares, 10 * n_slices)).first()[0] or []
 
     def arrivals(self, cuts: Sequence[int], folder: str) -> Iterator[DataFrame]:
         """Let one more slice arrive at each step, and yield the stream. Each cut begins a slice."""
         n_cuts_passed = F.size(F.filter(F.lit(list(cuts)).cast("array<long>"), lambda cut: cut <= self._place()))
-        sliced = self.read().withColumn("slice", n_cuts_passed).hint("rebalance", "slice")
+        sliced = self.read().withColumn("slice", n_cuts_passed)
+        if len(cuts) >= _MAX_FILES_PER_TASK:
+            # Gather each slice into a file per core, instead of a sliver from every task that reads the log.
+            cores = self.spark.sparkContext.defaultParallelism
+            lanes = sliced.withColumn("lane", F.pmod(F.xxhash64(*self.schema.names), F.lit(cores)))
+            sliced = lanes.repartition((len(cuts) + 1) * cores, "slice", "lane").drop("lane")
         sliced.write.partitionBy("slice").parquet(f"{folder}/waiting")
         inbox = filesystem.make_folder(self.spark, f"{folder}/inbox")
         stream = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(inbox)
@@ -71,9 +84,7 @@ def replay(start: Callable[..., StreamingQuery], logs: Sequence[StoredLog], fold
 
     Several logs are cut at the same places, so their ``order`` columns must be comparable.
     """
-    spark = logs[0].spark
-    n_bytes = sum(filesystem.total_bytes(spark, log.path) for log in logs)
-    n_batches = max(min_batches, math.ceil(n_bytes / batch_bytes(spark)))
+    n_batches = max(min_batches, *(log.n_batches() for log in logs))
     if n_batches == 1:
         steps = [[log.stream() for log in logs]]
     else:

@@ -86,6 +86,8 @@ def test_republishing(spark, site, run, archive, post_ids):
     run("backfill", "--count=5", topic="again")
     assert Table(spark, site / "again").read().count() == len(post_ids) + 5
     run("backfill_inline", "--count=9", topic="inline", report="inline-report")
+    value = Table(spark, site / "inline").read().first().msg_value
+    assert b'"caption_text":"a ' in value and b'"image_base64":' in value
     run("caption_inline", topic="inline", state="captioning")
     sent = tuples(Table(spark, site / "inline-report").read().where("sent"), "id")
     assert sent and sent == tuples(Table(spark, site / "captioned").read(), "id")

@@ -123,6 +123,7 @@ def test_any_file_name_survives_a_folder_and_stays_inside_it(spark, tmp_path):
     names = ["a b+c.png", "50%25.", "_x", ".y", "../up", "a:b", "escaped@z@", "é.gz", "[a]{b}*?#", "", "x._COPYING_"]
     stored = named_files(spark, {name: b"<" + name.encode() for name in names})
     assert files.write_files(stored, str(tmp_path / "files")) == len(names)
+    files.write_files(named_files(spark, {"_x": b"must not replace the first"}), str(tmp_path / "files"))
     assert tuples(files.read_files(spark, str(tmp_path / "files")), "file_name", "content") == tuples(stored)
     assert [entry.name for entry in tmp_path.iterdir()] == ["files"]
 

@@ -13,6 +13,7 @@ from pictopic.operators.messages import parse_messages
 from pictopic.operators.pictures import caption, pack_inline, recognise_text
 from pictopic.plans.enrichment import Enricher
 from pictopic.sources.archive import Archive
+from pictopic.sources.filesystem import total_bytes
 from pictopic.sources.images import ImageStore, RecordedFetcher
 from pictopic.sources.segments import Segments
 from pictopic.sources.serving import ServingTable
@@ -189,17 +190,20 @@ def test_the_whole_chain_stops_when_one_of_its_streams_fails(spark, tmp_path, mo
     assert tuples(serving.read(), "id", "ocr_text") == [("a", "first")] and not spark.streams.active
 
 
-def test_a_long_log_is_replayed_whole_in_ordered_batches(spark, tmp_path, monkeypatch):
-    spark.range(9000).repartition(4).write.parquet(str(tmp_path / "log"))
+@pytest.mark.parametrize("n_batches", [3, 6])
+def test_a_long_log_is_replayed_whole_in_ordered_batches(spark, tmp_path, monkeypatch, n_batches):
+    spark.range(1000 * n_batches).repartition(4).write.parquet(str(tmp_path / "log"))
     log = replay.StoredLog(spark, str(tmp_path / "log"), schemas.struct(id=schemas.LONG), "id")
-    monkeypatch.setattr(replay, "batch_bytes", lambda _: replay.filesystem.total_bytes(spark, log.path) / 2.5)
+    monkeypatch.setattr(replay, "batch_bytes", lambda _: total_bytes(spark, log.path) // n_batches + 1)
     batches = []
 
     def note(rows, _key):
         batches.append(sorted(row.id for row in rows.collect()))
 
     replay.replay(lambda stream, checkpoint: start_batches(stream, note, checkpoint), [log], tmp_path / "replay")
-    assert sum(batches, []) == list(range(9000)) and [round(len(batch), -3) for batch in batches] == [3000] * 3
+    assert sum(batches, []) == list(range(1000 * n_batches))
+    assert [round(len(batch), -3) for batch in batches] == [1000] * n_batches
+    assert len(list(tmp_path.glob("replay/log-0/inbox/1/*.parquet"))) > 1, "a slice must not pass through one task"
 
 
 def test_preview_reads_the_stream(spark, tmp_path):
