@@ -17,6 +17,7 @@ from pictopic import schemas
 from pictopic.functions.numbers import DEFAULT_SEED
 from pictopic.functions.unicode_words import unicode_words
 from pictopic.operators.feed import normalize_submissions
+from pictopic.operators.messages import parse_messages, valid_posts
 from pictopic.operators.pictures import PictureStep, caption, pack_inline, read_pictures, recognise_text
 from pictopic.operators.serving import TimeRange
 from pictopic.operators.terms import Analyzer
@@ -36,6 +37,7 @@ from pictopic.sources.topics import open_topic
 from pictopic.streaming.consumers import Classifier, InlineCaptioner
 from pictopic.streaming.ingest import Ingest
 from pictopic.streaming.live_reports import SHARES, TIMELINE, LiveDashboard, word_clouds
+from pictopic.streaming.runner import start_preview
 from pictopic.streaming.system import FeedToDashboard
 from pictopic.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 
@@ -214,6 +216,12 @@ def caption_inline(
     job.start(open_topic(spark, topic).stream(), f"{state}/checkpoint", interval).awaitTermination()
 
 
+def preview(spark: SparkSession, topic: str, state: str, interval: str | None = None) -> None:
+    """Print the first posts of each batch of a topic."""
+    posts = valid_posts(parse_messages(open_topic(spark, topic).stream()))
+    start_preview(posts, f"{state}/checkpoint", interval).awaitTermination()
+
+
 def feed_to_dashboard(
     spark: SparkSession,
     feed: str,
@@ -300,7 +308,7 @@ def import_images(spark: SparkSession, folder: str, images: str) -> None:
 
 def export_images(spark: SparkSession, images: str, folder: str) -> None:
     """Write each stored picture as a file of its own."""
-    log.info("Wrote %d files", write_files(ImageStore(spark, images).read_existing(), folder))
+    log.info("The folder has all %d files", write_files(ImageStore(spark, images).read_existing(), folder))
 
 
 def describe_images(spark: SparkSession, images: str, target: str, vision: str = PRETRAINED) -> None:
@@ -342,6 +350,7 @@ JOBS = (
     train,
     classify,
     caption_inline,
+    preview,
     feed_to_dashboard,
     reset_serving,
     load_writes,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from pictopic.learning.scoring import TopicModel
 from pictopic.operators.relational import with_column_once
 from pictopic.operators.serving import rejected_writes, winning_writes
 from pictopic.operators.terms import Analyzer, index_terms
+from pictopic.session import side_by_side
+from pictopic.sources.filesystem import spread_out
 from pictopic.sources.serving import ServingTable
 from pictopic.sources.tables import Table
 
@@ -18,28 +22,29 @@ def quarantine_writes(writes: DataFrame, quarantine: Table, key: str | None = No
     quarantine.append_unseen(rejected_writes(writes), ["write_seq"], key)
 
 
-def apply_writes(writes: DataFrame, serving: ServingTable, quarantine: Table) -> None:
-    """Upsert a log of writes by id. Applying it again, or in parts in any order, gives the same table."""
-    quarantine_writes(writes, quarantine)
-    serving.upsert(winning_writes(writes))
-
+def apply_writes(writes: DataFrame, serving: ServingTable, quarantine: Table) -> DataFrame:
+    """Upsert a log of writes by id. Applying it again, or in parts in any order, gives the same table.
 
-def rebuild_serving_table(writes: DataFrame, serving: ServingTable, quarantine: Table) -> None:
-    """Drop whatever the table held, and load the log into the empty table."""
+    Returns the table with each post's ``merge_action``: 'inserted', 'replaced' or, if the log has
+    no accepted write for it, 'kept'.
+    """
+    known = serving.read().select("id")
+    _, written = side_by_side(
+        serving.spark, partial(quarantine_writes, writes, quarantine), partial(serving.upsert, winning_writes(writes))
+    )
+    inserted = written.select("id").join(known, "id", "left_anti").withColumn("is_new", F.lit(True))
+    touched = written.select("id").withColumn("is_written", F.lit(True))
+    action = F.when(F.col("is_new"), "inserted").when(F.col("is_written"), "replaced").otherwise("kept")
+    merged = serving.read().join(touched, "id", "left").join(inserted, "id", "left")
+    return merged.withColumn("merge_action", action).drop("is_new", "is_written")
+
+
+def rebuild_serving_table(writes: DataFrame, serving: ServingTable, quarantine: Table) -> DataFrame:
+    """Drop whatever the table held, load the log into the empty table, and return that."""
     quarantine_writes(writes, quarantine)
     serving.reset()
     serving.replace(winning_writes(writes))
-
-
-def merge_actions(serving: ServingTable, before: DataFrame) -> DataFrame:
-    """The table's rows with a ``merge_action`` relative to the unversioned rows it started from.
-
-    The action is 'kept', 'replaced' or 'inserted'.
-    """
-    earlier = before.select("id", F.lit(True).alias("was_served"))
-    action = F.when(F.col("version_seq").isNull(), "kept").when(F.col("was_served"), "replaced").otherwise("inserted")
-    merged = serving.read_versioned().join(earlier, "id", "left").withColumn("merge_action", action)
-    return merged.drop("was_served", *serving.VERSION)
+    return serving.read()
 
 
 def rescore_served_posts(serving: ServingTable, model: TopicModel) -> DataFrame:
@@ -50,7 +55,7 @@ def rescore_served_posts(serving: ServingTable, model: TopicModel) -> DataFrame:
     """
     posts = serving.read_versioned().withColumnRenamed("predicted_category", "previous_category")
     previous, predicted = F.col("previous_category"), F.col("predicted_category")
-    scored = with_column_once(model.score(posts, F.col("all_text")), "predicted_category", predicted)
+    scored = with_column_once(model.score(spread_out(posts), F.col("all_text")), "predicted_category", predicted)
     amended = serving.upsert(scored.where(~predicted.eqNullSafe(previous)))
     verdicts = posts.select("id", previous).join(amended.select("id", predicted), "id", "left")
     category = F.coalesce(predicted, previous).alias("predicted_category")

@@ -100,11 +100,12 @@ def export_model_weights(labelled: DataFrame, models: ModelStore) -> DataFrame:
 def fit_topic_filter(labelled: DataFrame, category: str, models: ModelStore, report: TrainingReport) -> None:
     """Train and save a binary model for one topic. Its ``label`` and ``prediction`` are 1 for that topic."""
     in_topic = (F.col("label") == CATEGORIES.index(category)).cast("int")
-    training, held_out = train_test_split(labelled.withColumn("label", in_topic))
-    (pipeline,) = fit_pipelines(training, [binary_classifier()])
+    training, held_out = train_test_split(labelled)
+    check_labels(training)
+    (pipeline,) = fit_pipelines(training.withColumn("label", in_topic), [binary_classifier()])
     belief = vector_to_array("probability")[1]
     predictions = pipeline.transform(held_out).select(
-        "row_no", "label", belief.alias("probability"), (belief > 0.5).cast("int").alias("prediction")
+        "row_no", in_topic.alias("label"), belief.alias("probability"), (belief > 0.5).cast("int").alias("prediction")
     )
     side_by_side(models.spark, partial(report.record, predictions), partial(models.save_pipeline, pipeline))
 

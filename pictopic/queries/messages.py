@@ -23,7 +23,7 @@ from pictopic.sources.models import ModelStore
 from pictopic.sources.serving import ServingTable
 from pictopic.sources.tables import Table
 from pictopic.sources.topics import FolderTopic
-from pictopic.streaming.consumers import Classifier, InlineCaptioner, ScoringLog
+from pictopic.streaming.consumers import LOGGED_SCORE, Classifier, InlineCaptioner, ScoringLog
 from pictopic.streaming.replay import replay
 
 RETRAINED_AT = datetime(2024, 8, 15, tzinfo=timezone.utc)
@@ -136,9 +136,10 @@ FROM texts JOIN scores USING (text) LEFT JOIN communities USING (subreddit)
 def checkpointed_scoring_stream(spark: SparkSession, data_dir: str, min_batches: int = 2) -> DataFrame:
     """The log of every message's topic, written across a stop and a restart."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "scoring-log")
-    job = ScoringLog(Table(spark, f"{workspace}/quarantine"), data.model(), 1, Table(spark, f"{workspace}/log"))
+    quarantine, log = Table(spark, f"{workspace}/quarantine"), Table(spark, f"{workspace}/log", LOGGED_SCORE)
+    job = ScoringLog(quarantine, data.model(), model_version=1, log=log)
     replay(job.start, [data.log("post_messages", "offset_no")], workspace, min_batches)
-    return job.log.read().select(*schemas.MESSAGE_POSITION, "id", "created_text", "predicted_category")
+    return log.read().select(*schemas.MESSAGE_POSITION, "id", "created_text", "predicted_category")
 
 
 CHECKPOINTED_SCORING_STREAM_SQL = f"""
@@ -153,7 +154,7 @@ def swap_model_stream(spark: SparkSession, data_dir: str, retrained_at: datetime
     """The scoring log when the stream is stopped at a given time and resumed with a retrained model."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "model-swap")
     taxonomy, models = data.taxonomy(), ModelStore(spark, f"{workspace}/models")
-    quarantine, log = Table(spark, f"{workspace}/quarantine"), Table(spark, f"{workspace}/log")
+    quarantine, log = Table(spark, f"{workspace}/quarantine"), Table(spark, f"{workspace}/log", LOGGED_SCORE)
     history, swap = data.log("post_messages", "broker_ts"), int(retrained_at.timestamp())
     cuts = sorted({swap, *history.even_cuts(history.n_batches())})
     models.replace(data.table("model_weights"))

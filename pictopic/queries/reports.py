@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pictopic.functions.unicode_words import unicode_words
 from pictopic.operators import categories, sketches, terms, timelines
 from pictopic.operators.serving import TimeRange, filter_category, filter_time_range
 from pictopic.plans import dashboard
@@ -196,6 +198,12 @@ def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_TERMS_SQL = f"WITH {sql.SERVED}, {sql.CLOUDS} SELECT * FROM clouds"
 
 
+def top_unicode_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word clouds under the full Unicode word rules, in which emoji and East Asian terms compete too."""
+    data = Dataset(spark, data_dir)
+    return terms.top_terms(data.spread_table("served_posts"), replace(data.analyzer(), words=unicode_words))
+
+
 def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word clouds from fixed-size sketches, with counts within 1% of the topic's posts."""
     data = Dataset(spark, data_dir)

@@ -13,7 +13,7 @@ from pictopic.plans import serving
 from pictopic.queries import common_sql as sql
 from pictopic.sources.dataset import Dataset
 from pictopic.sources.filesystem import new_workspace
-from pictopic.sources.serving import ServingTable
+from pictopic.sources.serving import ServingTable, export_to_search_index, search_documents
 from pictopic.sources.tables import KeyedTable, Table
 from pictopic.streaming import live_reports
 from pictopic.streaming.replay import replay, session_for_backlog
@@ -47,8 +47,7 @@ def rebuild_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark, "rebuild")
     table = ServingTable(spark, f"{workspace}/serving")
     writes = Dataset(spark, data_dir).table("serving_writes")
-    serving.rebuild_serving_table(writes, table, Table(spark, f"{workspace}/quarantine"))
-    return table.read()
+    return serving.rebuild_serving_table(writes, table, Table(spark, f"{workspace}/quarantine"))
 
 
 REBUILD_SERVING_TABLE_SQL = f"WITH {sql.LAST_WRITES} SELECT * FROM last_writes"
@@ -58,8 +57,7 @@ def upsert_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the serving table after the log of writes is merged in, with what happened to each post."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "upsert")
     table = _own_serving_table(data, workspace)
-    serving.apply_writes(data.table("serving_writes"), table, Table(spark, f"{workspace}/quarantine"))
-    return serving.merge_actions(table, data.table("served_posts"))
+    return serving.apply_writes(data.table("serving_writes"), table, Table(spark, f"{workspace}/quarantine"))
 
 
 UPSERT_SERVING_TABLE_SQL = f"""
@@ -84,6 +82,21 @@ FROM texts JOIN scores USING (text)
 """
 
 
+def export_search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served posts as a search index receives them, written as JSON files and read back."""
+    posts, folder = Dataset(spark, data_dir).spread_table("served_posts"), new_workspace(spark, "search-documents")
+    export_to_search_index(posts, folder, connector="json")
+    return spark.read.schema(search_documents(posts).schema).json(folder)
+
+
+EXPORT_SEARCH_DOCUMENTS_SQL = f"""
+WITH {sql.SERVED}
+SELECT * REPLACE (strftime(created_timestamp, '%Y-%m-%dT%H:%M:%S.%g+0000') AS created_timestamp,
+                  {sql.finite('upvote_ratio')} AS upvote_ratio)
+FROM served
+"""
+
+
 def index_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written term index of the served posts' five text fields."""
     data = Dataset(spark, data_dir)

@@ -47,8 +47,7 @@ class Dataset:
 
     def spread_table(self, name: str) -> DataFrame:
         """A table for work that is heavy per row, which keeps every core busy even if it is one file."""
-        table = self.table(name)
-        return spread_out(table, table)
+        return spread_out(self.table(name))
 
     def log(self, name: str, order: str) -> StoredLog:
         """A table to be replayed as a stream, in the order of one of its columns."""

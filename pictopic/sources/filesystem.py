@@ -61,12 +61,13 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"{path} could not be moved to {target}.")
 
 
-def spread_out(rows: DataFrame, source: DataFrame) -> DataFrame:
+def spread_out(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Deal rows out for work that is heavy per row, if the few files of their source would leave cores idle.
 
-    Rows from a source with a file or a full partition for every core are never shuffled.
+    The source is what the rows are read from, unless it is given. One with a file or a full
+    partition for every core is never shuffled.
     """
-    spark, files = source.sparkSession, source.inputFiles()
+    spark, files = rows.sparkSession, (rows if source is None else source).inputFiles()
     cores = spark.sparkContext.defaultParallelism
     if len(files) >= cores:
         return rows

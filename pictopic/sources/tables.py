@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -118,19 +118,13 @@ class _MergedOnRead(Table, ABC):
         self.keys = list(keys)
 
     @abstractmethod
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        """What the rows of each key amount to."""
+    def _changed(self, settled: DataFrame, changes: DataFrame) -> DataFrame:
+        """The last whole segment after the changes since. While those are few, it is not shuffled."""
 
     def _merged(self, segments: Sequence[Segment]) -> DataFrame:
-        """Only keys that changed since the last whole segment are combined; the rest pass through."""
         settled = self.read_segments([segment for segment in segments if segment.whole])
         added = [segment for segment in segments if not segment.whole]
-        if not added:
-            return settled
-        changes = self.read_segments(added)
-        changed_keys = changes.select(*self.keys)
-        touched = settled.join(changed_keys, self.keys, "left_semi").unionByName(changes)
-        return settled.join(changed_keys, self.keys, "left_anti").unionByName(self._combined(touched))
+        return self._changed(settled, self.read_segments(added)) if added else settled
 
 
 class KeyedTable(_MergedOnRead):
@@ -161,23 +155,39 @@ class KeyedTable(_MergedOnRead):
         return self.append(rows, key)
 
     def effect_of(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The current rows of the keys in ``rows``, before and after upserting them."""
-        held = self.lookup(rows, self.keys)
-        incoming = self._as_stored(rows, max((segment.number for segment in self.current()), default=0) + 1)
-        return self._combined(held), self._combined(held.unionByName(incoming))
+        """The rows that upserting these would withdraw, and those it would add. Stale ones do neither."""
+        number = max((segment.number for segment in self.current()), default=0) + 1
+        held = latest(self.lookup(rows, self.keys), self.keys, self.VERSION)
+        # Each key has at most two rows here: the held one and the incoming one.
+        winner = F.max_by("version_segment", F.struct(*self.VERSION)).over(Window.partitionBy(*self.keys))
+        contests = held.unionByName(self._as_stored(rows, number)).withColumn("winner", winner)
+        won = contests.where(F.col("winner") == number).drop("winner")
+        incoming = F.col("version_segment").eqNullSafe(number)
+        return won.where(~incoming), won.where(incoming)
 
     def _as_stored(self, rows: DataFrame, segment_number: int) -> DataFrame:
         return super()._as_stored(rows.withColumn("version_segment", F.lit(segment_number)), segment_number)
 
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        return latest(rows, self.keys, self.VERSION)
+    def _changed(self, settled: DataFrame, changes: DataFrame) -> DataFrame:
+        rivals = settled.join(changes.select(*self.keys), self.keys, "left_semi")
+        newest = latest(changes, self.keys, self.VERSION)
+        return self._unbeaten(settled, changes).unionByName(self._unbeaten(newest, rivals))
+
+    def _unbeaten(self, rows: DataFrame, rivals: DataFrame) -> DataFrame:
+        """The rows without a rival of a higher version. Only the rivals' keys and versions are read."""
+        rival_keys = [F.col(key).alias(f"rival_{key}") for key in self.keys]
+        versions = rivals.select(*rival_keys, F.struct(*self.VERSION).alias("rival_version"))
+        same_key = [F.col(key) == F.col(f"rival_{key}") for key in self.keys]
+        return rows.join(versions, [*same_key, F.col("rival_version") > F.struct(*self.VERSION)], "left_anti")
 
 
 class CounterTable(_MergedOnRead):
     """Counts per key, to which ``append`` adds differences. A key whose counts all reach 0 vanishes."""
 
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        return sum_counts(rows, self.keys)
+    def _changed(self, settled: DataFrame, changes: DataFrame) -> DataFrame:
+        changed_keys = changes.select(*self.keys)
+        touched = settled.join(changed_keys, self.keys, "left_semi").unionByName(changes)
+        return settled.join(changed_keys, self.keys, "left_anti").unionByName(sum_counts(touched, self.keys))
 
 
 def sum_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

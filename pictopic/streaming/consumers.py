@@ -25,6 +25,16 @@ from pictopic.sources.tables import Table
 from pictopic.streaming.runner import start_batches
 from pictopic.taxonomy import Taxonomy
 
+LOGGED_SCORE = schemas.struct(
+    partition_no=schemas.INT,
+    offset_no=schemas.LONG,
+    id=schemas.STRING,
+    created_text=schemas.STRING,
+    model_version=schemas.INT,
+    ground_truth_category=schemas.STRING,
+    predicted_category=schemas.STRING,
+)
+
 
 def classify_posts(posts: DataFrame, model: TopicModel, taxonomy: Taxonomy | None) -> DataFrame:
     """Add ``all_text``, the creation time, the predicted topic and, given a taxonomy, the implied one."""
@@ -93,15 +103,7 @@ class ScoringLog(Consumer):
     def consume(self, posts: DataFrame, key: str) -> None:
         """Score the messages whose position the log does not hold yet."""
         scored = classify_posts(self.log.unseen(posts, schemas.MESSAGE_POSITION), self.model, self.taxonomy)
-        entries = scored.select(
-            *schemas.MESSAGE_POSITION,
-            "id",
-            "created_text",
-            F.lit(self.model_version).alias("model_version"),
-            "ground_truth_category",
-            "predicted_category",
-        )
-        self.log.append(entries, key)
+        self.log.append(scored.withColumn("model_version", F.lit(self.model_version)).select(*LOGGED_SCORE.names), key)
 
 
 @dataclass(frozen=True)

@@ -89,10 +89,10 @@ class LiveDashboard:
     def _apply(self, writes: DataFrame, key: str) -> None:
         """The table is written last, so a retry still finds the rows that it has to subtract."""
         with cached(winning_writes(writes)) as winners:
-            before, after = self.serving.effect_of(winners)
+            withdrawn, added = self.serving.effect_of(winners)
             for panel in self.panels:
                 counts = self.counts(panel)
-                counts.append(panel.difference(before, after), key)
+                counts.append(panel.difference(withdrawn, added), key)
                 if len(counts.current()) > MAX_PENDING_DIFFERENCES:
                     counts.compact(panel.keys)
                 self.figures(panel).replace(panel.present(counts.read()), key)

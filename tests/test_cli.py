@@ -85,6 +85,7 @@ def test_republishing(spark, site, run, archive, post_ids):
     run("publish", topic="again")
     run("backfill", "--count=5", topic="again")
     assert Table(spark, site / "again").read().count() == len(post_ids) + 5
+    run("preview", topic="again", state="previewing")
     run("backfill_inline", "--count=9", topic="inline", report="inline-report")
     value = Table(spark, site / "inline").read().first().msg_value
     assert b'"caption_text":"a ' in value and b'"image_base64":' in value

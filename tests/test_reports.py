@@ -1,5 +1,6 @@
 """The serving table's upkeep, and the reports on it at their edges."""
 
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pytest
@@ -12,10 +13,12 @@ from pictopic.operators import sketches, terms, timelines
 from pictopic.operators.serving import TimeRange, check_writes
 from pictopic.plans import serving as plans
 from pictopic.plans.dashboard import dashboard_figures
+from pictopic.queries.reports import top_unicode_terms
 from pictopic.queries.serving import segment_unicode_words
 from pictopic.sources.dataset import Dataset
 from pictopic.sources.serving import ServingTable
 from pictopic.sources.tables import Table
+from pictopic.taxonomy import CATEGORIES
 from tests.helpers import assert_rows, frame, stored_rows, tuples, utc
 
 ENGLISH = terms.Analyzer()
@@ -76,15 +79,19 @@ def test_sketched_clouds_keep_their_tolerance_when_the_vocabulary_overflows(spar
 
 
 def test_unicode_terms_equal_those_of_another_implementation_of_the_rules(spark, odd_dir):
-    stop_words, expected = {row["word"] for row in stored_rows(odd_dir, "stop_words")}, []
+    stop_words, index, clouds = {row["word"] for row in stored_rows(odd_dir, "stop_words")}, [], defaultdict(Counter)
     for post in stored_rows(odd_dir, "served_posts"):
         for field in terms.INDEXED_FIELDS:
             segments = regex.split(r"(?V1w)\b", (post[field] or "").lower())
             words = [word for word in segments if regex.search(r"[\p{L}\p{N}\p{Extended_Pictographic}]", word)]
             found = [word[at : at + 255] for word in words for at in range(0, len(word), 255)]
             kept = set(found) if field == "title" else set(found) - stop_words
-            expected += [(post["id"], field, term, found.count(term)) for term in kept]
-    assert_rows(segment_unicode_words(spark, odd_dir), expected)
+            index += [(post["id"], field, term, found.count(term)) for term in kept]
+            clouds[post["predicted_category"]].update(kept if field == "all_text" else ())
+    assert_rows(segment_unicode_words(spark, odd_dir), index)
+    ranked = {name: sorted(clouds[name].items(), key=lambda count: (-count[1], count[0])) for name in CATEGORIES}
+    expected = [(name, rank, *count) for name in CATEGORIES for rank, count in enumerate(ranked[name][:25], 1)]
+    assert_rows(top_unicode_terms(spark, odd_dir), expected)
 
 
 def test_writes_of_the_wrong_type_are_refused(spark):

@@ -1,9 +1,13 @@
 """Streams that fail part-way through a batch neither lose nor repeat rows when they are restarted."""
 
+import os
+from dataclasses import replace
 from datetime import timedelta
+from types import SimpleNamespace
 from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from pictopic import schemas
@@ -105,6 +109,27 @@ def test_ingest_recovers(spark, tmp_path, failing_table):
     assert tuples(skipped, "id", "outcome") == [("page", "not_image"), ("text", "self")]
 
 
+def test_ingest_survives_dying_workers_and_lost_cached_blocks(spark, tmp_path):
+    def dying_recogniser(**options):
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return stand_ins.recogniser(**options)
+
+    def fetch_after_losing_blocks(links):
+        for rows in spark.sparkContext._jsc.getPersistentRDDs().values():
+            spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(rows.id(), True)
+        return sound.enricher.fetcher.fetch(links)
+
+    sound = ingest_job(spark, tmp_path)
+    fetcher, steps = SimpleNamespace(fetch=fetch_after_losing_blocks), sound.enricher.steps
+    job = replace(sound, enricher=Enricher(fetcher, [recognise_text(dying_recogniser), steps[1]], sound.enricher.store))
+    Inbox(spark, tmp_path, schemas.SUBMISSION).run(job, *FEED, *LATER_FEED)
+    sent = tuples(parse_messages(job.topic.read()), "source_seq", "ocr_text")
+    assert sent == [(1, "first"), (4, "edited"), (5, "first")]
+    assert tuples(job.archive.read(), "id", "ocr_text") == [("a", "first"), ("b", "first")]
+    assert job.journal.read().count() == 5
+
+
 def test_relaying_leaves_no_archive_and_no_pictures(spark, tmp_path):
     job = ingest_job(spark, tmp_path, saving=False)
     Inbox(spark, tmp_path, schemas.SUBMISSION).run(job, *FEED)

@@ -69,11 +69,12 @@ def test_highest_version_wins_in_any_order_and_survives_compaction(spark, tmp_pa
     table.upsert(pairs(spark, ("a", None, 5), ("b", 1, 1)))
     table.upsert(pairs(spark, ("a", 1, 2), ("b", 2, 3)))
     table.compact(["id"])
-    stale_and_new = pairs(spark, ("a", 7, 4), ("c", 3, 0))
-    before, after = table.effect_of(stale_and_new)
-    assert (tuples(before, "id", "n"), tuples(after, "id", "n")) == ([("a", None)], [("a", None), ("c", 3)])
-    table.upsert(stale_and_new)
-    assert tuples(table.read()) == [("a", None), ("b", 2), ("c", 3)]
+    assert tuples(table.read()) == [("a", None), ("b", 2)]
+    stale_amended_and_new = pairs(spark, ("a", 7, 4), ("b", 8, 3), ("c", 3, 0))
+    withdrawn, added = table.effect_of(stale_amended_and_new)
+    assert (tuples(withdrawn, "id", "n"), tuples(added, "id", "n")) == ([("b", 2)], [("b", 8), ("c", 3)])
+    table.upsert(stale_amended_and_new)
+    assert tuples(table.read()) == [("a", None), ("b", 8), ("c", 3)]
     assert len(table.current()) == 2
 
 
