@@ -39,7 +39,8 @@ def session_for_small_files(spark: SparkSession) -> SparkSession:
 
 
 def _stored_name(name: Column) -> Column:
-    return F.when(name.rlike(_UNSAFE_NAME), F.concat(F.lit(_ESCAPED), F.url_encode(name), F.lit("@"))).otherwise(name)
+    encoded = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
+    return F.when(name.rlike(_UNSAFE_NAME), F.concat(F.lit(_ESCAPED), encoded, F.lit("@"))).otherwise(name)
 
 
 def _given_name(stored: Column) -> Column:
