@@ -11,11 +11,11 @@ from pictopic.imaging import stand_ins
 from pictopic.operators import assets, pictures
 from pictopic.queries import common_sql as sql
 from pictopic.sources.dataset import Dataset
-from pictopic.sources.filesystem import new_workspace
+from pictopic.sources.filesystem import make_folder, new_workspace
 from pictopic.sources.tables import Table
 from pictopic.streaming.pictures import PAIRED, join_posts_with_pictures
 from pictopic.streaming.replay import replay, session_for_backlog
-from pictopic.streaming.runner import start_batches
+from pictopic.streaming.runner import start_appending
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,11 +106,11 @@ def compress_to_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_join_posts_images(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
     """Fresh captions for the messages whose picture arrives, on a second stream, within an hour of them."""
     data, workspace = Dataset(session_for_backlog(spark), data_dir), new_workspace(spark, "pairing")
-    paired = Table(spark, f"{workspace}/paired", PAIRED)
+    paired = make_folder(spark, f"{workspace}/paired")
 
     def start(frames: DataFrame, files: DataFrame, checkpoint: str) -> StreamingQuery:
-        return start_batches(join_posts_with_pictures(frames, files, stand_ins.captioner), paired.append, checkpoint)
+        return start_appending(join_posts_with_pictures(frames, files, stand_ins.captioner), paired, checkpoint)
 
     logs = [data.log("post_messages", "broker_ts"), data.log("image_files", "modified_at")]
     replay(start, logs, workspace, min_batches)
-    return paired.read()
+    return spark.read.schema(PAIRED).parquet(paired)

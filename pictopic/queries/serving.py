@@ -14,7 +14,7 @@ from pictopic.queries import common_sql as sql
 from pictopic.sources.dataset import Dataset
 from pictopic.sources.filesystem import new_workspace
 from pictopic.sources.serving import ServingTable, export_to_search_index, search_documents
-from pictopic.sources.tables import KeyedTable, Table
+from pictopic.sources.tables import CounterTable, Table
 from pictopic.streaming import live_reports
 from pictopic.streaming.replay import replay, session_for_backlog
 
@@ -170,7 +170,7 @@ FROM served WHERE created_timestamp IS NOT NULL GROUP BY 1
 def watermarked_timeline(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
     """Hourly post counts from a stream of writes that closes each hour after a day."""
     workspace = new_workspace(spark, "hourly")
-    counts = KeyedTable(spark, f"{workspace}/counts", live_reports.HOURLY_COUNT, live_reports.HOURLY_KEYS)
+    counts = CounterTable(spark, f"{workspace}/counts", live_reports.HOURLY_COUNT, live_reports.HOURLY_KEYS)
     writes = Dataset(session_for_backlog(spark), data_dir).log("serving_writes", "write_seq")
     replay(live_reports.WatermarkedTimeline(counts).start, [writes], workspace, min_batches)
     return counts.read()

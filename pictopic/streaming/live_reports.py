@@ -20,7 +20,7 @@ from pictopic.operators.timelines import as_chart, bucket_counts
 from pictopic.plans.serving import quarantine_writes
 from pictopic.session import side_by_side
 from pictopic.sources.serving import ServingTable
-from pictopic.sources.tables import CounterTable, KeyedTable, Table, sum_counts
+from pictopic.sources.tables import CounterTable, Table, sum_counts
 from pictopic.streaming.runner import start_batches
 
 MAX_PENDING_DIFFERENCES = 32
@@ -114,15 +114,26 @@ class WatermarkedTimeline:
     Rewrites withdraw nothing. ``LiveDashboard`` is exact in both respects, at the price of a table.
     """
 
-    counts: KeyedTable
+    counts: CounterTable
     lateness: str = "24 hours"
 
     def start(self, writes: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of serving writes. Hours that are still open are written too."""
         created = F.col("parsed_timestamp")
         used = topic_posts(check_writes(writes)).where((F.col("verdict") == ACCEPTED) & created.isNotNull())
-        timed = used.withColumn("moment", to_event_time(created)).withWatermark("moment", self.lateness)
-        sightings = timed.select(F.window("moment", "1 hour").alias("hour"), "category", "id").dropDuplicates()
-        hourly = sightings.groupBy("hour", "category").agg(F.count("*").alias("n_posts"))
-        changes = hourly.select(from_event_time(F.col("hour.start")).alias("bucket_start"), "category", "n_posts")
-        return start_batches(changes, self.counts.upsert, checkpoint, interval, output_mode="update")
+        timed = used.withColumns({"moment": to_event_time(created), "batch_time": F.current_timestamp()})
+        # Unlike a stream's dropDuplicates, an aggregation reduces a hot post before the shuffle. It emits
+        # the posts of each batch, and those that were seen in no other batch are new.
+        new = (
+            timed.withWatermark("moment", self.lateness)
+            .groupBy(F.window("moment", "1 hour").alias("hour"), "category", "id")
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
+        )
+        return start_batches(new, self._count, checkpoint, interval, output_mode="update")
+
+    def _count(self, new: DataFrame, key: str) -> None:
+        """Caching runs the batch even if a retry finds it written already; Spark needs that to commit its state."""
+        hours = new.groupBy(from_event_time(F.col("hour.start")).alias("bucket_start"), "category")
+        with cached(hours.agg(F.count("*").alias("n_posts"))) as gains:
+            self.counts.append(gains, key)

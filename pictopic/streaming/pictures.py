@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,16 @@ def watch_image_folder(spark: SparkSession, folder: str) -> DataFrame:
     return to_image_schema(stream_files(session_for_small_files(spark), folder))
 
 
+def _with_fewer_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, since a stream's ``dropDuplicates`` shuffles every one."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def join_posts_with_pictures(
     frames: DataFrame,
     files: DataFrame,
@@ -42,6 +54,7 @@ def join_posts_with_pictures(
     posts = (
         valid_posts(parse_messages(frames, _PAIRING_FIELDS))
         .select(*schemas.MESSAGE_POSITION, *_PAIRING_FIELDS.names, to_event_time(F.col("broker_ts")).alias("sent"))
+        .transform(_with_fewer_copies)
         .withWatermark("sent", lateness)
         .dropDuplicates([*schemas.MESSAGE_POSITION, "sent"])
         .withColumn("salt", F.pmod(F.hash(*schemas.MESSAGE_POSITION), F.lit(salts)))

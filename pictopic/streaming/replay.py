@@ -65,7 +65,7 @@ class StoredLog:
         if len(cuts) >= _MAX_FILES_PER_TASK:
             # Gather each slice into a file per core, instead of a sliver from every task that reads the log.
             cores = self.spark.sparkContext.defaultParallelism
-            lanes = sliced.withColumn("lane", F.pmod(F.xxhash64(*self.schema.names), F.lit(cores)))
+            lanes = sliced.withColumn("lane", F.pmod(F.xxhash64(self.order, F.spark_partition_id()), F.lit(cores)))
             sliced = lanes.repartition((len(cuts) + 1) * cores, "slice", "lane").drop("lane")
         sliced.write.partitionBy("slice").parquet(f"{folder}/waiting")
         inbox = filesystem.make_folder(self.spark, f"{folder}/inbox")

@@ -37,6 +37,12 @@ def test_damaged_messages_are_judged_as_a_strict_json_parser_judges_them(spark):
         assert (row["reason"] or {name: row.get(name) for name in expected}) == expected, row["msg_value"]
 
 
+def test_a_very_long_text_is_decoded_whole(spark):
+    value = F.concat(F.lit('{"document":{"id":"a","title":"'), F.repeat(F.lit("x"), F.col("id")), F.lit('"}}'))
+    frames = spark.range(21_000_000, 21_000_001).select(value.cast("binary").alias("msg_value"))
+    assert tuples(parse_messages(frames).select("reason", F.length("title"))) == [(None, 21_000_000)]
+
+
 def test_rejects_keep_their_bytes(spark):
     frames = frame(spark, schemas.MESSAGE_FRAME, {"msg_key": b"\xfe", "msg_value": b"\xff{"}, {"msg_value": SOUND})
     assert tuples(invalid_messages(parse_messages(frames)), "msg_key", "msg_value") == [(b"\xfe", b"\xff{")]

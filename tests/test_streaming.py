@@ -21,7 +21,7 @@ from pictopic.sources.filesystem import total_bytes
 from pictopic.sources.images import ImageStore, RecordedFetcher
 from pictopic.sources.segments import Segments
 from pictopic.sources.serving import ServingTable
-from pictopic.sources.tables import KeyedTable, Table
+from pictopic.sources.tables import CounterTable, Table
 from pictopic.sources.topics import FolderTopic
 from pictopic.streaming import live_reports, replay
 from pictopic.streaming.consumers import Classifier, ScoringLog
@@ -54,14 +54,16 @@ class Inbox:
         query.awaitTermination()
         return query
 
-    def run_with_crash(self, job, failing_table, *rows):
+    def run_with_crash(self, job, failing_table, *rows, after_writing=False):
         """Fail the batch at its write to one table, then restart it."""
         write = Segments.write
 
         def failing(table, *arguments, **options):
-            if table.path.endswith(failing_table):
-                raise OSError("storage is down")
-            return write(table, *arguments, **options)
+            if not table.path.endswith(failing_table):
+                return write(table, *arguments, **options)
+            if after_writing:
+                write(table, *arguments, **options)
+            raise OSError("storage is down")
 
         with patch.object(Segments, "write", failing), pytest.raises(StreamingQueryException, match="storage is down"):
             self.run(job, *rows)
@@ -180,13 +182,15 @@ def test_live_dashboard_counts_nothing_twice(spark, tmp_path, monkeypatch, faili
     assert len(job.counts(shares).current()) <= 2
 
 
-def test_watermarked_timeline_forgets_closed_hours(spark, tmp_path):
-    counts = KeyedTable(spark, tmp_path / "counts", live_reports.HOURLY_COUNT, live_reports.HOURLY_KEYS)
+@pytest.mark.parametrize("crash", ["before writing", "after writing"])
+def test_watermarked_timeline_recovers_and_forgets_closed_hours(spark, tmp_path, crash):
+    counts = CounterTable(spark, tmp_path / "counts", live_reports.HOURLY_COUNT, live_reports.HOURLY_KEYS)
     job, inbox = live_reports.WatermarkedTimeline(counts), Inbox(spark, tmp_path, schemas.SERVING_WRITE)
-    inbox.run(job, write(1, "a", "pol", 0), write(2, "b", "pol", 76), write(3, "c", "pol", 100))
+    first = write(1, "a", "pol", 0), write(2, "b", "pol", 76), write(3, "c", "pol", 100)
+    inbox.run_with_crash(job, "counts", *first, after_writing=crash == "after writing")
     query = inbox.run(job, write(4, "late", "pol", 0), write(5, "b", "pol", 76), write(6, "just in time", "pol", 76))
     assert [n_posts for _, _, n_posts in tuples(counts.read())] == [1, 2, 1]
-    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [2, 3]
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [3]
 
 
 def test_either_side_of_the_pairing_may_arrive_first_and_old_state_is_dropped(spark, tmp_path):
