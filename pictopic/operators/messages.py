@@ -9,7 +9,13 @@ from pyspark.sql import types as T
 from pictopic import schemas
 from pictopic.operators.relational import null_non_finite, one_copy, with_column_once
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+    # By default a text of over 20 million characters would count as damage.
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def to_wire_records(posts: DataFrame) -> DataFrame:

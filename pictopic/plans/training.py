@@ -21,7 +21,7 @@ from pictopic.operators.pictures import ModelLoader
 from pictopic.operators.relational import collect_settings
 from pictopic.session import side_by_side
 from pictopic.sources.archive import Archive, number_rows, read_csv
-from pictopic.sources.filesystem import scratch_tables
+from pictopic.sources.filesystem import scratch_tables, spread_out
 from pictopic.sources.models import ModelStore
 from pictopic.sources.tables import Table
 from pictopic.taxonomy import CATEGORIES, Taxonomy
@@ -78,7 +78,7 @@ def train_classifier(
             posts = settle(number_rows(read_csv(spark, archive_path)))
         else:
             posts = Archive(spark, archive_path).read_existing()
-        train_and_evaluate(with_weak_labels(posts, taxonomy), models, report)
+        train_and_evaluate(with_weak_labels(spread_out(posts), taxonomy), models, report)
 
 
 def train_on_fresh_captions(

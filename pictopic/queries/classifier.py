@@ -31,7 +31,7 @@ frequencies AS (
 
 
 def _labelled(data: Dataset) -> DataFrame:
-    return with_weak_labels(data.table("archive_posts"), data.taxonomy())
+    return with_weak_labels(data.spread_table("archive_posts"), data.taxonomy())
 
 
 def _outputs(spark: SparkSession) -> tuple[ModelStore, TrainingReport]:

@@ -160,7 +160,7 @@ def swap_model_stream(spark: SparkSession, data_dir: str, retrained_at: datetime
     models.replace(data.table("model_weights"))
     for first_second, frames in zip([None, *cuts], history.arrivals(cuts, workspace)):
         if first_second == swap:
-            export_model_weights(with_weak_labels(data.table("archive_posts"), taxonomy), models)
+            export_model_weights(with_weak_labels(data.spread_table("archive_posts"), taxonomy), models)
         job = ScoringLog(quarantine, *models.load(), log, taxonomy)
         job.start(frames, f"{workspace}/checkpoint").awaitTermination()
     return log.read().select(

@@ -66,7 +66,8 @@ class Ingest:
             if self.inline:
                 unpackable = (F.col("outcome") == ENRICHED) & F.col("image_base64").isNull()
                 entries = entries.withColumn("outcome", F.when(unpackable, "bad_image").otherwise(F.col("outcome")))
-            return self.journal.append(entries, key)
+            # Stored, fetched and skipped deliveries come from tasks of very different sizes; even the files out.
+            return self.journal.append(entries.hint("rebalance", "feed_seq"), key)
 
 
 @dataclass(frozen=True)
