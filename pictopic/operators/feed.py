@@ -37,7 +37,8 @@ def screen(deliveries: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     A post without a hint is kept, since only its file can tell whether it is a picture.
     """
     verdict = (
-        F.when(~taxonomy.is_listed(F.col("subreddit")), "unlisted")
+        F.when(F.col("id").isNull() | F.col("feed_seq").isNull(), "unidentified")
+        .when(~taxonomy.is_listed(F.col("subreddit")), "unlisted")
         .when(F.col("is_self"), "self")
         .when(F.col("is_video"), "video")
         .when(F.col("post_hint") != "image", "other_hint")

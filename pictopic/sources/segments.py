@@ -42,6 +42,7 @@ class Segments:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.base = base
+        self._known_complete: set[Segment] = set()
 
     def current(self) -> list[Segment]:
         """The complete segments from the last whole one on, oldest first."""
@@ -99,4 +100,7 @@ class Segments:
         return None if names and not listed else listed
 
     def _is_complete(self, segment: Segment) -> bool:
-        return filesystem.exists(self.spark, f"{segment.folder}/{_COMPLETE}")
+        """A complete segment stays so, which spares a long-running stream from asking about each again."""
+        if segment not in self._known_complete and filesystem.exists(self.spark, f"{segment.folder}/{_COMPLETE}"):
+            self._known_complete.add(segment)
+        return segment in self._known_complete

@@ -156,7 +156,7 @@ class _Tables:
 
     def archive_posts(self) -> list[dict]:
         rows = [self.post() | {"row_no": number * 7 - 20} for number in range(240)]
-        rows[0]["selftext"] = "a.b" * 12_000
+        rows[0]["selftext"] = "a.b " * 9_000 + "x" * 1_001
         return rows
 
     def archive_files(self) -> list[dict]:

@@ -139,6 +139,14 @@ def test_relaying_leaves_no_archive_and_no_pictures(spark, tmp_path):
     assert {entry.name for entry in tmp_path.iterdir()} == {"responses", "inbox", "checkpoint", "journal", "topic"}
 
 
+def test_deliveries_without_an_id_or_a_place_in_the_feed_are_skipped(spark, tmp_path):
+    job = ingest_job(spark, tmp_path)
+    damaged = [submission(1, None, "h/first.png"), submission(None, "a", "h/first.png")]
+    Inbox(spark, tmp_path, schemas.SUBMISSION).run(job, *damaged)
+    assert tuples(job.journal.read(), "outcome") == [("unidentified",)] * 2
+    assert job.topic.read().isEmpty() and job.archive.read().isEmpty()
+
+
 def test_inline_messages_carry_the_picture_in_place_of_a_caption(spark, tmp_path):
     job = ingest_job(spark, tmp_path, inline=True)
     Inbox(spark, tmp_path, schemas.SUBMISSION).run(job, *FEED)

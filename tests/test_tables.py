@@ -1,6 +1,7 @@
 """Written tables: repeated and failed writes, upserts, lookups and the shared folder."""
 
 import os
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -44,8 +45,9 @@ def test_a_key_is_written_once_and_replace_supersedes(spark, tmp_path):
 def test_an_unfinished_write_changes_nothing_and_can_be_retried(spark, tmp_path):
     table = Table(spark, tmp_path, PAIR)
     table.append(pairs(spark, ("a", 1)))
-    table.replace(pairs(spark, ("half", 0)), "batch")
-    Path(table.written("batch").folder, "_SUCCESS").unlink()
+    crashed = Table(spark, tmp_path, PAIR)
+    crashed.replace(pairs(spark, ("half", 0)), "batch")
+    Path(crashed.written("batch").folder, "_SUCCESS").unlink()
     assert tuples(table.read()) == [("a", 1)]
     table.replace(pairs(spark, ("b", 2)), "batch")
     assert tuples(table.read()) == [("b", 2)]
@@ -104,6 +106,19 @@ def test_lookup_reads_only_the_files_with_a_match(spark, tmp_path):
     assert table.lookup(pairs(spark, ("none", 0)), ["id"]).isEmpty()
 
 
+def test_a_small_batch_never_shuffles_the_large_table(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, PAIR, ["id"])
+    table.replace(spark.range(10_000).selectExpr("CAST(id AS STRING)", "id AS n"))
+    batch = pairs(spark, ("7", 0, 1), ("new", 0, 1))
+    unseen = table.unseen(batch, ["id"])
+    assert tuples(unseen, "id") == [("new",)]
+    assert re.search(r"BroadcastHashJoin LeftSemi[^\n]*\n[^\n]*Filter[^\n]*\n[^\n]*Scan parquet", physical_plan(unseen))
+    table.upsert(batch)
+    plan = physical_plan(table.read())
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+    assert len(re.findall(r"-whole-.*\n(?:PushedFilters.*\n)?ReadSchema.*\bn:bigint", plan)) == 1
+
+
 def test_scratch_tables_live_in_the_shared_folder_until_the_block_ends(spark):
     with filesystem.scratch_tables(spark) as settle:
         file = Path(urlsplit(settle(spark.range(3)).inputFiles()[0]).path)
