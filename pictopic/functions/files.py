@@ -13,7 +13,7 @@ IMAGE_SIGNATURES = {
     "bmp": "424D",
     "webp": "52494646.{8}57454250",
 }
-_SIGNATURE_BYTES = 12
+SIGNATURE_BYTES = 12
 
 # The path of a URL by RFC 3986, appendix B. Spark's parse_url refuses links that contain spaces.
 _URL_PATH = r"\A(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)"
@@ -38,7 +38,7 @@ def asset_filename(post_id: Column, url: Column) -> Column:
 
 def image_format(content: Column) -> Column:
     """The picture format that the first bytes announce, or null."""
-    head = F.hex(F.substring(content, 1, _SIGNATURE_BYTES))
+    head = F.hex(F.substring(content, 1, SIGNATURE_BYTES))
     return F.coalesce(*(F.when(head.rlike(rf"\A(?:{start})"), name) for name, start in IMAGE_SIGNATURES.items()))
 
 

@@ -10,10 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pictopic.functions.files import image_format
+from pictopic.functions.files import SIGNATURE_BYTES, image_format
 from pictopic.operators.assets import missing_assets
 from pictopic.operators.feed import KEEP, image_posts, mark_archived
-from pictopic.operators.pictures import PictureStep, read_pictures
+from pictopic.operators.pictures import PictureStep, read_pictures, validate_images
 from pictopic.operators.relational import cached, earliest, hot_keys, salted_join
 from pictopic.sources.filesystem import scratch_tables
 from pictopic.sources.images import NO_RESPONSE, Fetcher, ImageStore
@@ -46,8 +46,9 @@ class Enricher:
     """Finds each post's picture in the ``store`` or else through the ``fetcher``, and runs ``steps`` on it.
 
     A file or link is read once however many posts share it, and the posts are joined with the
-    results rather than with the bytes. Fetched pictures are added to the store, if there is one,
-    unless ``read_only`` is set.
+    results rather than with the bytes. Bytes are shuffled on their way to the models only if the
+    batch is too large to broadcast, since that costs far less than reading pictures nobody wants.
+    Fetched pictures are added to the store, if there is one, unless ``read_only`` is set.
     """
 
     fetcher: Fetcher
@@ -63,7 +64,7 @@ class Enricher:
         since their keys are read several times. Write the result, once, before the block ends.
         """
         if self.store is None:
-            responses = _judged(self.fetcher.fetch(posts))
+            responses = _judged(self.fetcher.fetch(posts, self._head))
             yield _fail_unanswered(_link_join(posts)(posts, self._read(responses), how="left"))
             return
         posts = posts.withColumn("img_url", self.store.location(F.col("img_filename")))
@@ -71,20 +72,26 @@ class Enricher:
             located = settle(self._from_store(posts))
             missing = located.where(~F.col("from_store")).select(*posts.columns)
             join = _link_join(missing)
-            responses = _judged(self.fetcher.fetch(missing))
+            responses = _judged(self.fetcher.fetch(missing, self._head))
             if not self.read_only:
                 responses = settle(responses)
                 self._store_new(located.where(F.col("outcome").isNull()), responses, join)
             fetched = _fail_unanswered(join(missing, self._read(responses), how="left"))
             yield fetched.unionByName(located.where("from_store").drop("from_store"))
 
+    @property
+    def _head(self) -> int | None:
+        """Of a picture that is neither read nor stored, only the signature is needed."""
+        stores = self.store is not None and not self.read_only
+        return None if self.steps or stores else SIGNATURE_BYTES
+
     def _from_store(self, posts: DataFrame) -> DataFrame:
         """Add the results for the file with each post's name, and whether that file answers for the post.
 
         One that was fetched from another link than the post now has does not. Otherwise the text
         of an edited post would depend on where the batches happened to be cut.
         """
-        files = self.store.pictures_of(posts).select("img_filename", "source_url", "content")
+        files = self.store.pictures_of(posts, self._head).select("img_filename", "source_url", "content")
         results = self._read(_judged(files.withColumn("error_text", F.lit(None).cast("string"))))
         same_link = F.col("source_url").isNull() | F.col("source_url").eqNullSafe(F.col("url"))
         joined = salted_join(posts, results, "img_filename", ["feed_seq"], "left")
@@ -134,12 +141,18 @@ def fetch_assets(screened: DataFrame, fetcher: Fetcher, store: ImageStore, attem
         )
 
 
+def quarantine_non_images(files: DataFrame, target: Table) -> DataFrame:
+    """Write each file's verdict in one pass; those not ``recognised`` go to their own folder, bytes and all."""
+    verdicts = validate_images(files).withColumn("content", F.when(~F.col("recognised"), F.col("content")))
+    return target.replace(verdicts, partition_by=["recognised"])
+
+
 def ingest_funnel(
     screened: DataFrame, archive: DataFrame, fetcher: Fetcher, store: ImageStore, target: Table
 ) -> DataFrame:
     """Write, per community, how many posts end at each ``stage`` between the feed and the archive.
 
-    File signatures decide the last stages, so no picture is decoded and none is stored.
+    File signatures decide the last stages, so no picture is downloaded whole, decoded or stored.
     """
     marked = mark_archived(screened, archive.select("id").distinct()).fillna({"subreddit": ""})
     with (

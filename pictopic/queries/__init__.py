@@ -3,4 +3,7 @@
 The input folder is only read. A job that writes gets a fresh workspace, and the function returns
 what the job wrote there. Where SQL can state the result of ``name``, the constant ``NAME_SQL``
 beside it does so in DuckDB's dialect, and the test suite holds the two against each other.
+
+A streaming job gets its table replayed as a stream. With ``min_batches`` it is stopped and
+restarted between at least that many batches, even if one would do.
 """

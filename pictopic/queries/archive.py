@@ -12,8 +12,8 @@ from pictopic.operators import archive as operators
 from pictopic.operators.csv_files import parse_files
 from pictopic.plans import archive as plans
 from pictopic.queries import common_sql as sql
+from pictopic.queries.dataset import Dataset
 from pictopic.sources.archive import Archive, read_csv, write_csv
-from pictopic.sources.dataset import Dataset
 from pictopic.sources.filesystem import new_workspace
 from pictopic.sources.models import ModelStore
 from pictopic.sources.tables import Table

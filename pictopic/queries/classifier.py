@@ -13,7 +13,7 @@ from pictopic.operators.archive import with_weak_labels
 from pictopic.plans import training
 from pictopic.plans.training import TrainingReport
 from pictopic.queries import common_sql as sql
-from pictopic.sources.dataset import Dataset
+from pictopic.queries.dataset import Dataset
 from pictopic.sources.filesystem import new_workspace
 from pictopic.sources.models import ModelStore
 

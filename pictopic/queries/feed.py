@@ -21,8 +21,8 @@ from pictopic.operators.pictures import PictureStep, caption, pack_inline, recog
 from pictopic.plans import enrichment, training_set
 from pictopic.plans.enrichment import Enricher
 from pictopic.queries import common_sql as sql
+from pictopic.queries.dataset import Dataset
 from pictopic.sources.archive import Archive
-from pictopic.sources.dataset import Dataset
 from pictopic.sources.filesystem import new_workspace
 from pictopic.sources.images import ImageStore, RecordedFetcher
 from pictopic.sources.serving import ServingTable

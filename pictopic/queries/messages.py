@@ -15,8 +15,8 @@ from pictopic.operators.pictures import read_inline_pictures
 from pictopic.plans import publishing
 from pictopic.plans.training import export_model_weights
 from pictopic.queries import common_sql as sql
+from pictopic.queries.dataset import Dataset
 from pictopic.sources.archive import Archive
-from pictopic.sources.dataset import Dataset
 from pictopic.sources.filesystem import new_workspace
 from pictopic.sources.images import ImageStore
 from pictopic.sources.models import ModelStore

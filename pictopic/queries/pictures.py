@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pictopic.functions.files import encode_base64
 from pictopic.imaging import stand_ins
 from pictopic.operators import assets, pictures
+from pictopic.plans.enrichment import quarantine_non_images
 from pictopic.queries import common_sql as sql
-from pictopic.sources.dataset import Dataset
+from pictopic.queries.dataset import Dataset
 from pictopic.sources.filesystem import make_folder, new_workspace
 from pictopic.sources.tables import Table
 from pictopic.streaming.pictures import PAIRED, join_posts_with_pictures
@@ -24,8 +25,8 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each stored file's first bytes say it is. Files that are no pictures are quarantined."""
-    checked = pictures.validate_images(Dataset(spark, data_dir).table("image_files"))
-    Table(spark, new_workspace(spark, "quarantine")).replace(checked.where(~F.col("recognised")))
+    files = Dataset(spark, data_dir).table("image_files")
+    checked = quarantine_non_images(files, Table(spark, new_workspace(spark, "validation")))
     return checked.select("file_name", "image_format", "recognised", "n_bytes")
 
 

@@ -12,7 +12,7 @@ from pictopic.operators import categories, sketches, terms, timelines
 from pictopic.operators.serving import TimeRange, filter_category, filter_time_range
 from pictopic.plans import dashboard
 from pictopic.queries import common_sql as sql
-from pictopic.sources.dataset import Dataset
+from pictopic.queries.dataset import Dataset
 from pictopic.sources.filesystem import new_workspace
 from pictopic.sources.tables import Table
 

@@ -11,7 +11,7 @@ from pictopic.operators import terms
 from pictopic.operators.serving import check_writes
 from pictopic.plans import serving
 from pictopic.queries import common_sql as sql
-from pictopic.sources.dataset import Dataset
+from pictopic.queries.dataset import Dataset
 from pictopic.sources.filesystem import new_workspace
 from pictopic.sources.serving import ServingTable, export_to_search_index, search_documents
 from pictopic.sources.tables import CounterTable, Table

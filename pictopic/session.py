@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A row may hold a picture of a megabyte, so the default of 4,096 rows at a time would exhaust a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # One micro-batch compiles more classes than the default cache holds, and the next needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A small batch is then cached, and written, in a few parts rather than one per shuffle partition.

@@ -27,6 +27,10 @@ RESPONSE = schemas.struct(url=schemas.STRING, content=schemas.BINARY, error_text
 NO_RESPONSE = "no response"
 
 
+def _content(head: int | None) -> Column:
+    return F.col("content") if head is None else F.substring("content", 1, head)
+
+
 class ImageStore(Table):
     """Picture bytes by unique file name, packed into Parquet to spare the storage billions of files.
 
@@ -38,9 +42,10 @@ class ImageStore(Table):
     def __init__(self, spark: SparkSession, path: str, base: str | None = None):
         super().__init__(spark, path, self.SCHEMA, base)
 
-    def pictures_of(self, posts: DataFrame) -> DataFrame:
-        """The stored pictures that the posts name in ``img_filename``, under that column."""
-        found = self.lookup(posts.select(F.col("img_filename").alias("file_name")), ["file_name"])
+    def pictures_of(self, posts: DataFrame, head: int | None = None) -> DataFrame:
+        """The stored pictures, or their first ``head`` bytes, that the posts name in ``img_filename``."""
+        names = posts.select(F.col("img_filename").alias("file_name"))
+        found = self.lookup(names, ["file_name"], content=_content(head))
         return spread_out(found, self.read()).withColumnRenamed("file_name", "img_filename")
 
     def take_over(self, files: DataFrame) -> DataFrame:
@@ -60,8 +65,11 @@ class ImageStore(Table):
 class Fetcher(Protocol):
     """A source of picture bytes."""
 
-    def fetch(self, links: DataFrame) -> DataFrame:
-        """At most one ``RESPONSE`` for each distinct ``url``: its ``content``, or an ``error_text``."""
+    def fetch(self, links: DataFrame, head: int | None = None) -> DataFrame:
+        """At most one ``RESPONSE`` for each distinct ``url``: its ``content``, or an ``error_text``.
+
+        With ``head``, only that many bytes of each body are wanted.
+        """
 
 
 class RecordedFetcher:
@@ -70,7 +78,7 @@ class RecordedFetcher:
     def __init__(self, spark: SparkSession, path: str):
         self.responses = Table(spark, path, schemas.RECORDED_RESPONSE)
 
-    def fetch(self, links: DataFrame) -> DataFrame:
+    def fetch(self, links: DataFrame, head: int | None = None) -> DataFrame:
         """Only status 200 with a body is a success, since error pages have bodies too."""
         status, body = F.col("http_status"), F.col("content")
         error = (
@@ -78,7 +86,8 @@ class RecordedFetcher:
             .when(status != 200, F.format_string("HTTP status %d", status))
             .when(body.isNull(), "no body")
         )
-        answers = spread_out(self.responses.lookup(links, ["url"]), self.responses.read_existing())
+        found = self.responses.lookup(links, ["url"], content=_content(head))
+        answers = spread_out(found, self.responses.read_existing())
         return answers.select("url", F.when(error.isNull(), body).alias("content"), error.alias("error_text"))
 
 
@@ -94,12 +103,12 @@ class UrlFetcher:
     max_bytes: int = 64 << 20
     schemes: tuple[str, ...] = ("http", "https")
 
-    def fetch(self, links: DataFrame) -> DataFrame:
+    def fetch(self, links: DataFrame, head: int | None = None) -> DataFrame:
         """Request each distinct link once."""
         send_code_with_tasks()
         # Links are tiny but slow, so they are dealt out by number instead of being merged by size.
         urls = links.select("url").dropna().distinct().repartition(shuffle_partitions(links), F.xxhash64("url"))
-        download = partial(_download, schemes=self.schemes, timeout=self.timeout_seconds, max_bytes=self.max_bytes)
+        download = partial(_download, self.schemes, self.timeout_seconds, self.max_bytes, head)
         return urls.mapInArrow(partial(_download_all, download, self.connections), RESPONSE)
 
 
@@ -112,12 +121,12 @@ def _download_all(
                 yield pa.RecordBatch.from_pylist(list(pool.map(download, urls)), to_arrow_schema(RESPONSE))
 
 
-def _download(url: str, schemes: Sequence[str], timeout: float, max_bytes: int) -> dict:
+def _download(schemes: Sequence[str], timeout: float, max_bytes: int, head: int | None, url: str) -> dict:
     try:
         if urlsplit(url).scheme not in schemes:
             raise ValueError("this kind of link is not followed")
         with urlopen(quote(url, safe=string.punctuation), timeout=timeout) as reply:
-            content = reply.read(max_bytes + 1)
+            content = reply.read(head or max_bytes + 1)
         if len(content) > max_bytes:
             raise ValueError(f"the body exceeds {max_bytes} bytes")
         return {"url": url, "content": content}

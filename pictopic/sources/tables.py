@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,11 +41,12 @@ class Table(Segments):
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*(segment.folder for segment in segments))
 
-    def lookup(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def lookup(self, batch: DataFrame, keys: Sequence[str], **trimmed: Column) -> DataFrame:
         """The stored rows whose keys occur in ``batch``.
 
         In a table of many files the key columns are searched first. The other columns, which may
-        hold pictures, are then read only from the files with a match.
+        hold pictures, are then read only from the files with a match. Columns that are ``trimmed``
+        are replaced before any shuffle.
         """
         stored, matching = self.read_segments(self.current()), key_filter(batch, keys)
         if len(stored.inputFiles()) > self.spark.sparkContext.defaultParallelism:
@@ -53,7 +54,7 @@ class Table(Segments):
             files = [row.found_in for row in matches.select("found_in").distinct().take(MAX_PICKED_FILES + 1)]
             if len(files) <= MAX_PICKED_FILES:
                 stored = stored.where(F.col(_FILE_NAME).isin(files))
-        return matching(stored)
+        return matching(stored.withColumns(trimmed))
 
     def unseen(self, batch: DataFrame, identity: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
         """One row of the batch, the first by ``order``, for each identity that the table does not hold."""

@@ -2,6 +2,7 @@
 
 import pytest
 
+from pictopic.operators import relational
 from pictopic.session import build_session
 from tests import odd_data
 from tests.helpers import sample_dir
@@ -32,6 +33,11 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(scope="session", params=["sample", "odd"])
-def data_dir(request):
-    return sample_dir("sf0.001") if request.param == "sample" else request.getfixturevalue("odd_dir")
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request, monkeypatch):
+    """The odd data is also treated as if it were huge: its hot keys are salted, and no batch is small."""
+    if request.param == "sample":
+        return sample_dir("sf0.001")
+    monkeypatch.setattr(relational, "ROWS_PER_SALT", 5)
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 0)
+    return request.getfixturevalue("odd_dir")

@@ -20,7 +20,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pictopic import schemas
-from pictopic.sources.dataset import TABLES
+from pictopic.queries.dataset import TABLES
 from tests import by_hand
 from tests.helpers import TAXONOMY, lettered_png, png, utc
 

@@ -9,8 +9,8 @@ from pictopic import schemas
 from pictopic.operators.csv_files import parse_files, typed_records
 from pictopic.plans import archive as plans
 from pictopic.plans.publishing import backfill_posts
+from pictopic.queries.dataset import TABLES
 from pictopic.sources.archive import Archive, read_csv, write_csv
-from pictopic.sources.dataset import TABLES
 from pictopic.sources.files import read_files
 from pictopic.sources.tables import Table
 from pictopic.sources.topics import FolderTopic

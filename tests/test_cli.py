@@ -6,8 +6,8 @@ import pytest
 
 from pictopic import cli, jobs, schemas
 from pictopic.operators.relational import null_non_finite
+from pictopic.queries.dataset import Dataset
 from pictopic.sources.archive import Archive
-from pictopic.sources.dataset import Dataset
 from pictopic.sources.images import ImageStore
 from pictopic.sources.segments import Segments
 from pictopic.sources.serving import ServingTable

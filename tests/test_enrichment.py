@@ -6,10 +6,11 @@ from pictopic import schemas
 from pictopic.imaging import stand_ins
 from pictopic.operators.feed import normalize_submissions, screen
 from pictopic.operators.pictures import recognise_text
-from pictopic.plans.enrichment import Enricher, enrich_posts, fetch_assets
+from pictopic.plans.enrichment import Enricher, enrich_posts, fetch_assets, quarantine_non_images
 from pictopic.plans.training_set import build_dataset
 from pictopic.sources.archive import Archive
 from pictopic.sources.feed import read_submissions
+from pictopic.sources.files import read_files
 from pictopic.sources.images import ImageStore, UrlFetcher
 from pictopic.sources.tables import Table
 from tests.helpers import TAXONOMY, frame, lettered_png, submission, tuples
@@ -46,6 +47,7 @@ def test_url_fetcher_records_failures_and_distrusts_links(spark, host):
     answers = {row.url: row for row in UrlFetcher(schemes=("file",), max_bytes=10).fetch(links).collect()}
     assert len(answers) == 4 and answers[urls[0]].content == b"ok"
     assert "exceeds 10 bytes" in answers[urls[2]].error_text and "URLError" in answers[urls[3]].error_text
+    assert tuples(LOCAL_FILES.fetch(links, head=4).dropna(subset="content"), "content") == [(b"\x89PNG",), (b"ok",)]
     assert "not followed" in UrlFetcher().fetch(links.limit(1)).first().error_text
 
 
@@ -73,6 +75,12 @@ def test_enriched_and_rejected_posts_are_written_apart_without_pixels(spark, hos
     assert tuples(store.read(), "file_name") == [("goal.png",)]
 
 
+def test_unrecognised_files_are_quarantined_with_their_bytes(spark, host, tmp_path):
+    quarantine_non_images(read_files(spark, str(host)), Table(spark, tmp_path / "checked"))
+    quarantined = spark.read.parquet(f"{tmp_path}/checked/*/recognised=false")
+    assert tuples(quarantined, "file_name", "content") == [("page.png", b"<html>")]
+
+
 def collect(spark, host, folder, count, **options):
     """Build a dataset from four sport posts, of which only the oldest has a picture."""
     feed = deliveries(

@@ -13,9 +13,9 @@ from pictopic.operators import sketches, terms, timelines
 from pictopic.operators.serving import TimeRange, check_writes
 from pictopic.plans import serving as plans
 from pictopic.plans.dashboard import dashboard_figures
+from pictopic.queries.dataset import Dataset
 from pictopic.queries.reports import top_unicode_terms
 from pictopic.queries.serving import segment_unicode_words
-from pictopic.sources.dataset import Dataset
 from pictopic.sources.serving import ServingTable
 from pictopic.sources.tables import Table
 from pictopic.taxonomy import CATEGORIES

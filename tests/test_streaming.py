@@ -117,10 +117,10 @@ def test_ingest_survives_dying_workers_and_lost_cached_blocks(spark, tmp_path):
             os._exit(1)
         return stand_ins.recogniser(**options)
 
-    def fetch_after_losing_blocks(links):
+    def fetch_after_losing_blocks(links, head):
         for rows in spark.sparkContext._jsc.getPersistentRDDs().values():
             spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(rows.id(), True)
-        return sound.enricher.fetcher.fetch(links)
+        return sound.enricher.fetcher.fetch(links, head)
 
     sound = ingest_job(spark, tmp_path)
     fetcher, steps = SimpleNamespace(fetch=fetch_after_losing_blocks), sound.enricher.steps

@@ -19,15 +19,15 @@ from pictopic.learning.training import fit_topics, loss_curves
 from pictopic.operators.archive import with_weak_labels
 from pictopic.plans import training
 from pictopic.queries import archive, classifier, messages
-from pictopic.sources.dataset import Dataset
+from pictopic.queries.dataset import Dataset
 from pictopic.sources.models import ModelStore
 from tests import by_hand
 from tests.helpers import TAXONOMY, assert_rows, frame, records, run_sql, sample_dir, stored_rows, tuples
 
 
-@pytest.fixture(scope="module")
-def folder():
-    return sample_dir("sf0.01")
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def folder(request, odd_dir):
+    return sample_dir("sf0.01") if request.param == "sample" else odd_dir
 
 
 @pytest.fixture(scope="module")
@@ -166,11 +166,6 @@ def test_swapping_the_model_scores_each_message_once(spark, folder):
     assert lead(retrained, "ground_truth_category", "predicted_category") >= 0.15
 
 
-@pytest.mark.parametrize("query", [classifier.train_classifier, classifier.fit_political_filter])
-def test_odd_rows_are_all_predicted(spark, odd_dir, query):
-    assert row_numbers(records(query(spark, odd_dir))) == rows_drawn(odd_dir, 80, 99)
-
-
 @pytest.mark.parametrize("labels", [(0, 2), (3,), (0,)])
 def test_topics_without_training_rows_are_never_predicted(spark, labels):
     schema = schemas.struct(schemas.ARCHIVE, label=schemas.INT)
