@@ -61,7 +61,9 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
     command = add_command(query)
-    command.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "queries:\n" + "\n".join(f"  {name:30}{run.__doc__}" for name, run in sorted(QUERIES.items()))
+    command.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of the queries below")
     command.add_argument("data_dir", help="folder that holds each table as <name>.parquet")
     command.add_argument("--output", help="new folder for the whole result")
     return parser

@@ -1,7 +1,7 @@
 """Scoring text with a fitted one-against-the-rest model, in tables and in streams.
 
-MLlib's own one-against-the-rest model sends every row through Python once per class. Here the
-weights, a fixed 2.5 MB, travel with the tasks, and scoring is a JVM projection with no shuffle.
+MLlib's own one-against-the-rest model can be neither made from a table of weights nor applied to a
+stream. Here the weights, a fixed 2 MB, travel with the tasks, and scoring is a projection in the JVM.
 """
 
 from __future__ import annotations
@@ -90,8 +90,3 @@ class TopicModel:
             .withColumn("predicted_category", category_name(F.col("prediction")))
             .drop(MODEL_TEXT, TOKENS, TOKEN_COUNTS)
         )
-
-
-def predict(pipeline: PipelineModel, posts: DataFrame) -> DataFrame:
-    """What ``pipeline.transform`` predicts, text preparation included, computed in the JVM."""
-    return TopicModel.from_pipeline(pipeline).score(pipeline.stages[0].transform(posts), F.col(MODEL_TEXT))

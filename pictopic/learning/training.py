@@ -10,6 +10,7 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression, OneVsRest
 from pyspark.ml.feature import IDF
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pictopic import schemas
 from pictopic.learning.features import TOKEN_COUNTS, preparation
@@ -71,6 +72,11 @@ def fit_topics(training: DataFrame) -> PipelineModel:
     return fit_pipelines(training, [topic_classifier()])[0]
 
 
+def predict(pipeline: PipelineModel, posts: DataFrame) -> DataFrame:
+    """Add the label that a fitted pipeline gives each post, as the integer ``prediction``."""
+    return pipeline.transform(posts).withColumn("prediction", F.col("prediction").cast("int"))
+
+
 def loss_curves(training: DataFrame) -> DataFrame:
     """Each binary model's mean training loss per iteration; after an early stop the last repeats."""
     rows_per_label = check_labels(training)

@@ -55,7 +55,7 @@ def parse_files(files: DataFrame, any_layout: bool = False) -> DataFrame:
     """Add ``header``, ``records``, ``n_records`` and a ``status``: 'bad_header', 'malformed' or 'ok'.
 
     The header must be the archive's own, or with ``any_layout`` have ``id`` and any other archive
-    columns in any order. Only files that are 'ok' have records.
+    columns in any order. Only files that are 'ok' have records, and only the others keep their content.
     """
     content, header = F.col("content").cast("string"), F.col("header")
     lines = F.array_remove(F.regexp_extract_all(content, F.lit(_RECORD)), "")
@@ -69,9 +69,12 @@ def parse_files(files: DataFrame, any_layout: bool = False) -> DataFrame:
         good_header = header == names
     well_formed = content.rlike(_SOUND_FILE) & F.forall("records", _fits_header)
     status = F.when(good_header, F.when(well_formed, OK).otherwise("malformed")).otherwise("bad_header")
-    records = F.when(F.col("status") == OK, F.col("records"))
-    checked = with_column_once(split.drop("rows"), "status", status)
-    return checked.withColumns({"records": records, "n_records": F.array_size(records).cast("long")})
+    accepted = F.col("status") == OK
+    return (
+        with_column_once(split.drop("rows"), "status", status)
+        .withColumns({"records": F.when(accepted, F.col("records")), "content": F.when(~accepted, F.col("content"))})
+        .withColumn("n_records", F.array_size("records").cast("long"))
+    )
 
 
 def typed_records(parsed: DataFrame) -> DataFrame:

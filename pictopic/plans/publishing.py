@@ -49,7 +49,7 @@ def backfill_inline_posts(
     count: int = BACKFILL_POSTS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Publish that sample with its stored pictures inside, and log in ``report`` which rows were ``sent``.
+    """Publish such a sample with its stored pictures inside, and log in ``report`` which rows were ``sent``.
 
     The messages keep their archived caption. Rows whose picture is missing or broken are neither
     sent nor replaced.

@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 from pictopic import schemas
 from pictopic.learning.evaluation import accuracy
 from pictopic.learning.features import train_test_split
-from pictopic.learning.scoring import TopicModel, predict
-from pictopic.learning.training import binary_classifier, check_labels, fit_pipelines, fit_topics, topic_classifier
+from pictopic.learning.scoring import TopicModel
+from pictopic.learning.training import (
+    binary_classifier,
+    check_labels,
+    fit_pipelines,
+    fit_topics,
+    predict,
+    topic_classifier,
+)
 from pictopic.operators.archive import complete_posts, with_weak_labels
 from pictopic.operators.assets import attach_captions
 from pictopic.operators.pictures import ModelLoader

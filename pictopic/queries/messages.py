@@ -59,7 +59,7 @@ FROM archive_posts ORDER BY md5('42:' || row_no), row_no LIMIT {publishing.BACKF
 
 
 def backfill_inline_posts(spark: SparkSession, data_dir: str, count: int = publishing.BACKFILL_POSTS) -> DataFrame:
-    """Which rows of that sample could be republished with their stored picture inside, and at what size."""
+    """Which rows of a random sample could be republished with their stored picture inside, and at what size."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "backfill-inline")
     return publishing.backfill_inline_posts(
         Archive(spark, data.path("archive_posts")),

@@ -12,27 +12,33 @@ from pyspark.sql.streaming import DataStreamReader
 
 import pictopic
 
-SESSION_DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # One micro-batch compiles more classes than the default cache holds, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column expression costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A row may hold a picture of a megabyte, so the default of 4,096 rows at a time would exhaust a task's memory.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
-    # One micro-batch compiles more classes than the default cache holds, and the next needs them again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # A small batch is then cached, and written, in a few parts rather than one per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Recording the Python line of every column expression triples the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-
 BATCH_BYTES_PER_CORE = 128 << 20
 
 
 def build_session(name: str = "pictopic", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults. Master and sizing are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    """A session for the jobs. Master and sizing are left to ``spark-submit``, which may overrule the SQL defaults."""
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for setting, value in SQL_DEFAULTS.items():
+        if not given.contains(setting):
+            spark.conf.set(setting, value)
+    return spark
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
@@ -52,8 +58,11 @@ def batch_bytes(spark: SparkSession) -> int:
 
 
 def bounded_reader(spark: SparkSession) -> DataStreamReader:
-    """A reader for arriving files, which works a backlog off oldest first in batches of that size."""
-    return spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))
+    """A reader for arriving files, which works a backlog off oldest first in batches of that size.
+
+    By default Spark would ignore a file that is moved in with a modification time over a week old.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes(spark), maxFileAge="36500d")
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -101,9 +101,9 @@ class ScoringLog(Consumer):
     taxonomy: Taxonomy | None = None
 
     def consume(self, posts: DataFrame, key: str) -> None:
-        """Score the messages whose position the log does not hold yet."""
-        scored = classify_posts(self.log.unseen(posts, schemas.MESSAGE_POSITION), self.model, self.taxonomy)
-        self.log.append(scored.withColumn("model_version", F.lit(self.model_version)).select(*LOGGED_SCORE.names), key)
+        """Messages are scored where they are read, so that dropping the copies shuffles no text."""
+        scored = classify_posts(posts, self.model, self.taxonomy).withColumn("model_version", F.lit(self.model_version))
+        self.log.append_unseen(scored.select(*LOGGED_SCORE.names), schemas.MESSAGE_POSITION, key)
 
 
 @dataclass(frozen=True)

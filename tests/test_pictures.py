@@ -1,5 +1,6 @@
 """Decoding, shrinking, running models, and folders of pictures. Broken files are made up for the tests."""
 
+import os
 import sys
 from types import SimpleNamespace
 from unittest.mock import MagicMock
@@ -138,9 +139,11 @@ def test_image_schema_equals_that_of_sparks_image_source(spark, tmp_path):
 
 
 @pytest.mark.parametrize("watch", [watch_image_folder, files.stream_images])
-def test_a_restarted_folder_stream_takes_only_new_files(spark, tmp_path, watch):
+def test_a_restarted_folder_stream_takes_exactly_the_unseen_files(spark, tmp_path, watch):
     folder, output = str(tmp_path / "files"), str(tmp_path / "sizes")
-    for arrivals in ({"a b.png": png(np.zeros((2, 3, 4))), "[junk]*?.png": b"junk"}, {"c": png(np.zeros((1, 5)))}):
+    for arrivals in ({"a b.png": png(np.zeros((2, 3, 4))), "[junk]*?.png": b"junk"}, {"old": png(np.zeros((1, 5)))}):
         files.write_files(named_files(spark, arrivals), folder)
+        if "old" in arrivals:
+            os.utime(f"{folder}/old", (1e9, 1e9))
         start_appending(pictures.image_sizes(watch(spark, folder)), output, tmp_path / "checkpoint").awaitTermination()
-    assert tuples(spark.read.parquet(output)) == [("a b.png", 3, 2, 4, 24), ("c", 5, 1, 1, 5)]
+    assert tuples(spark.read.parquet(output)) == [("a b.png", 3, 2, 4, 24), ("old", 5, 1, 1, 5)]

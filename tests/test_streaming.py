@@ -24,7 +24,7 @@ from pictopic.sources.serving import ServingTable
 from pictopic.sources.tables import CounterTable, Table
 from pictopic.sources.topics import FolderTopic
 from pictopic.streaming import live_reports, replay
-from pictopic.streaming.consumers import Classifier, ScoringLog
+from pictopic.streaming.consumers import Classifier, ScoringLog, classify_posts
 from pictopic.streaming.ingest import Ingest
 from pictopic.streaming.pictures import join_posts_with_pictures
 from pictopic.streaming.runner import start_appending, start_batches, start_preview
@@ -243,6 +243,15 @@ def test_a_long_log_is_replayed_whole_in_ordered_batches(spark, tmp_path, monkey
     assert len(list(tmp_path.glob("replay/log-0/inbox/1/*.parquet"))) > 1, "a slice must not pass through one task"
 
 
+def test_scoring_works_directly_on_a_stream_into_the_file_sink(spark, tmp_path, model):
+    inbox = Inbox(spark, tmp_path, schemas.MESSAGE_FRAME)
+    for offset in (1, 2):
+        scored = classify_posts(parse_messages(inbox.deliver(message(offset, "a"))), model, TAXONOMY)
+        start_appending(scored, tmp_path / "log", tmp_path / "checkpoint").awaitTermination()
+    logged = spark.read.parquet(str(tmp_path / "log"))
+    assert tuples(logged, "offset_no", "predicted_category") == [(1, "sport"), (2, "sport")]
+
+
 def test_preview_reads_the_stream(spark, tmp_path):
     query = start_preview(Inbox(spark, tmp_path, schemas.SUBMISSION).deliver(*FEED), tmp_path / "checkpoint")
     query.awaitTermination()

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pictopic import schemas
 from pictopic.functions.text import all_text
 from pictopic.learning.features import train_test_split
-from pictopic.learning.scoring import TopicModel, predict
-from pictopic.learning.training import fit_topics, loss_curves
+from pictopic.learning.scoring import TopicModel
+from pictopic.learning.training import fit_topics, loss_curves, predict
 from pictopic.operators.archive import with_weak_labels
 from pictopic.plans import training
 from pictopic.queries import archive, classifier, messages
@@ -171,8 +171,10 @@ def test_topics_without_training_rows_are_never_predicted(spark, labels):
     schema = schemas.struct(schemas.ARCHIVE, label=schemas.INT)
     posts = frame(spark, schema, *({"title": f"word{label} {n}", "label": label} for label in labels for n in range(3)))
     pipeline = fit_topics(posts)
-    assert all(label == guess for label, guess in tuples(predict(pipeline, posts), "label", "prediction"))
-    assert np.isfinite(tuples(TopicModel.from_pipeline(pipeline).to_table(spark))).all()
+    model = TopicModel.from_pipeline(pipeline)
+    for scored in (predict(pipeline, posts), model.score(posts, all_text())):
+        assert all(label == guess for label, guess in tuples(scored, "label", "prediction"))
+    assert np.isfinite(tuples(model.to_table(spark))).all()
     assert loss_curves(posts).count() == (22 if len(labels) == 2 else 0)
 
 
