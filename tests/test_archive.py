@@ -1,6 +1,8 @@
 """The archive and its exchange as CSV. The damaged files are made up for the tests."""
 
 import itertools
+import random
+import re
 from pathlib import Path
 
 import pytest
@@ -40,6 +42,20 @@ def test_any_text_survives_the_export_in_every_reader(spark, tmp_path):
     assert_records(posts, [post for content in files for post in by_hand.parse_csv(content)])
 
 
+def test_damaged_files_are_refused_exactly_when_a_strict_csv_reader_refuses_them(spark):
+    draw, sound = random.Random(3), HEADER + 'a,"x,""y""\nz",goals,1,-2,1.5e9,,.5,f,"",u,s,i,c\r\n' + record("b")
+    contents = {}
+    for number in range(3000):
+        at = draw.randrange(len(HEADER) - 3, len(sound) + 1)
+        splinter = draw.choice(["", '"', '""', ",", "\n", "\r\n", " ", "\\", ".", "e", "-", "9" * 10])
+        contents[str(number)] = re.sub("\r(?!\n)", "", sound[:at] + splinter + sound[at + draw.choice([0, 1, 200]) :])
+    parsed = parse_files(csv_files(spark, **contents))
+    expected = {name: by_hand.parse_csv(content) for name, content in contents.items()}
+    accepted = {name: posts for name, posts in expected.items() if isinstance(posts, list)}
+    assert dict(tuples(parsed, "file_name", "status")) == expected | dict.fromkeys(accepted, "ok")
+    assert_records(typed_records(parsed), [post | {"file_name": name} for name in accepted for post in accepted[name]])
+
+
 def test_a_new_export_supersedes_the_last(spark, tmp_path):
     for post_id in ("old", "new"):
         write_csv(frame(spark, schemas.ARCHIVE, {"id": post_id}), str(tmp_path))

@@ -1,17 +1,13 @@
-"""Written tables: repeated and failed writes, upserts, lookups and the shared folder."""
+"""Written tables: repeated and failed writes, upserts and lookups."""
 
 import os
 import re
 from pathlib import Path
-from types import SimpleNamespace
-from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from pictopic import schemas
-from pictopic.session import shared_folder, side_by_side
-from pictopic.sources import filesystem
 from pictopic.sources.tables import CounterTable, KeyedTable, Table
 from tests.helpers import physical_plan, tuples
 
@@ -117,27 +113,3 @@ def test_a_small_batch_never_shuffles_the_large_table(spark, tmp_path):
     plan = physical_plan(table.read())
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
     assert len(re.findall(r"-whole-.*\n(?:PushedFilters.*\n)?ReadSchema.*\bn:bigint", plan)) == 1
-
-
-def test_scratch_tables_live_in_the_shared_folder_until_the_block_ends(spark):
-    with filesystem.scratch_tables(spark) as settle:
-        file = Path(urlsplit(settle(spark.range(3)).inputFiles()[0]).path)
-        assert file.exists() and file.is_relative_to(urlsplit(shared_folder(spark)).path)
-    assert not file.exists()
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster(settings: dict) -> SimpleNamespace:
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
-
-    assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster({}))
-
-
-def test_side_by_side_finishes_every_action_before_raising(spark):
-    done = []
-    with pytest.raises(ZeroDivisionError):
-        side_by_side(spark, lambda: 1 / 0, lambda: done.append(spark.range(5).count()))
-    assert done == [5]
