@@ -26,8 +26,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def chain(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
     """One hash for each sequence of 64-bit values, which depends on their order."""
     for values in others:
-        first = scramble(first * GOLDEN + values)
-    return first
+        first = first * GOLDEN + values
+    return scramble(first)
 
 
 def slots(hashes: np.ndarray, bits: int) -> np.ndarray:

@@ -10,12 +10,32 @@ from pyspark.sql import functions as F
 
 from pictopic.llm import licenses, mixing, sharding
 from pictopic.llm.corpus import Corpus
+from pictopic.llm.embedding_duplicates import find_embedding_duplicates
 from pictopic.llm.frames import durable
 from pictopic.llm.license_templates import BASE_PHRASES, TEMPLATES
+from pictopic.llm.minhash import MinHash
+from pictopic.llm.near_duplicates import find_near_duplicates
+from pictopic.llm.neighbours import OneBitIndex
 
 N_SHARDS = 16
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link if their sets of 4-word shingles overlap by 80% or more."""
+    return find_near_duplicates(Corpus(spark, data_dir).documents(), MinHash(shingle_words=4, threshold=0.8))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product, for every embedding whose id is divisible by 20."""
+    embeddings = Corpus(spark, data_dir).embeddings()
+    return OneBitIndex.build(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group, where those with equal labels link at a cosine of 0.93 or more."""
+    return find_embedding_duplicates(Corpus(spark, data_dir).embeddings(), threshold=0.93, within="label")
+
+
 def production_mix(measured: DataFrame) -> DataFrame:
     """The plan in which sources weigh 5, 2 and 1 in turn and share 150% of all words, with two epochs at most."""
     return mixing.plan_mix(measured, mixing.cycled_weights(measured, (5, 2, 1)), share=1.5, max_epochs=2)
