@@ -115,6 +115,7 @@ class Memo:
 
     def get(self, keys: np.ndarray, compute: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The value of each key. ``compute`` is given one place in ``keys`` for each key that is not remembered."""
+        keys = keys.view(np.uint64)
         places = slots(keys, self._bits)
         values = self._values.take(places, axis=0)
         missing = np.flatnonzero(self._keys[places] != keys)

@@ -8,14 +8,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pictopic.llm import licenses, mixing, sharding
-from pictopic.llm.corpus import Corpus
+from pictopic.llm import licenses, mixing, quality, sharding, toxicity
+from pictopic.llm.corpus import Corpus, held_out_of_labels, in_fold
 from pictopic.llm.embedding_duplicates import find_embedding_duplicates
 from pictopic.llm.frames import durable
+from pictopic.llm.language_model import LanguageModel
 from pictopic.llm.license_templates import BASE_PHRASES, TEMPLATES
 from pictopic.llm.minhash import MinHash
 from pictopic.llm.near_duplicates import find_near_duplicates
 from pictopic.llm.neighbours import OneBitIndex
+from pictopic.llm.piece_model import load_tokenizer
 
 N_SHARDS = 16
 
@@ -25,6 +27,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(Corpus(spark, data_dir).documents(), MinHash(shingle_words=4, threshold=0.8))
 
 
+def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    return load_tokenizer().tokenize(Corpus(spark, data_dir).documents().select("doc_id", "text")).drop("text")
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 embeddings with the largest inner product, for every embedding whose id is divisible by 20."""
     embeddings = Corpus(spark, data_dir).embeddings()
@@ -63,6 +70,32 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", checksum, law, "shard", "slot", grown)
 
 
+def _verdicts(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out_of_labels().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, learnt from the labels that are not held out."""
+    corpus = Corpus(spark, data_dir)
+    model = quality.QualityModel.fit(corpus.table("documents"), corpus.training_labels("quality"))
+    return _verdicts(corpus.documents(), model.score("text"), quality.THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document's worst passage is, learnt from the labels that are not held out."""
+    corpus = Corpus(spark, data_dir)
+    model = toxicity.ToxicityModel.fit(corpus.table("documents"), corpus.training_labels("toxic"))
+    return _verdicts(corpus.documents(), model.score("text"), toxicity.THRESHOLD)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a unigram and a maximum-entropy model of six sevenths of the corpus."""
+    docs, held_out = Corpus(spark, data_dir).documents(), in_fold(7, 2)
+    scored = LanguageModel.fit(docs.where(~held_out)).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the three base phrases stand in each document, and the labels and best score of all that was found."""
 
