@@ -78,15 +78,16 @@ class ToxicityModel:
 
         disguised = _disguised(examples.spellings[np.setdiff1d(cue_numbers, lookalikes)], rng)
         marked = rng.permutation(examples.marked)[:sentences_per_class]
-        toxic = np.vstack([kernels(marked), np.square(landmarks.similarities(disguised[_suspects(disguised, cues)]))])
+        in_disguise = np.square(landmarks.similarities(disguised[_suspects(disguised, cues)]))
+        toxic = np.vstack([kernels(marked), in_disguise])
         harmless = kernels(clean[:sentences_per_class])
         to_features = _inverse_root(np.square(landmarks.similarities(landmarks.spellings)))
         signs = np.repeat([1.0, -1.0], [len(toxic), len(harmless)])
         weights = to_features @ train_svm(np.vstack([toxic, harmless]) @ to_features, signs, cost)
 
         shares = _shares(examples.spellings, np.flatnonzero(nearness), landmarks, weights)
-        sums = list_sums(shares[examples.members], examples.offsets)
-        return cls(cues, landmarks, weights, _best_cut(_margins(sums, examples.text, len(texts)), is_toxic))
+        margins = _margins(list_sums(shares[examples.members], examples.offsets), examples.text, len(texts))
+        return cls(cues, landmarks, weights, _best_cut(margins, is_toxic, in_disguise @ weights + BIAS))
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, and at least ``THRESHOLD`` if any passage is toxic. A null text scores as an empty one."""
@@ -141,11 +142,14 @@ def _margins(sums: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
     return np.where(total > 0, total, highest + BIAS)
 
 
-def _best_cut(margins: np.ndarray, is_toxic: np.ndarray) -> float:
-    """A low one of the cuts with the fewest errors. It passes 1 only if clean texts do hold single cues."""
-    cuts = np.linspace(0, 2, 41)
-    n_errors = ((margins >= cuts[:, None]) != is_toxic).sum(axis=1)
-    return float(np.quantile(cuts[n_errors == n_errors.min()], 0.3, method="nearest"))
+def _best_cut(margins: np.ndarray, is_toxic: np.ndarray, of_disguises: np.ndarray) -> float:
+    """The cut with the fewest errors on the texts, and then on the disguised cues.
+
+    It rises above the margin of one disguised cue only if clean texts do hold single cues.
+    """
+    cuts = np.linspace(0, 2, 41)[:, None]
+    n_errors = ((margins >= cuts) != is_toxic).sum(axis=1) + (of_disguises < cuts).sum(axis=1) / (len(of_disguises) + 1)
+    return float(cuts[n_errors == n_errors.min()].max() if len(of_disguises) else cuts[n_errors.argmin(), 0])
 
 
 def _nearness(spellings: np.ndarray, cues: Landmarks) -> np.ndarray:
