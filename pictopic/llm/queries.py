@@ -5,6 +5,8 @@ Each runs over a whole table of a ``Corpus``. Where SQL can state a result, a Du
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +23,45 @@ from pictopic.llm.piece_model import load_tokenizer
 
 N_SHARDS = 16
 
+_USABLE_VECTORS_SQL = """
+usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding]) AND list_bool_or([x != 0 FOR x IN embedding])
+)"""
+_SMALLEST_REACHABLE_SQL = """
+reached(node, other) AS (SELECT a, a FROM links UNION SELECT node, b FROM reached JOIN links ON other = a),
+roots AS (SELECT node, min(other) AS root FROM reached GROUP BY node)"""
+
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where documents link if their sets of 4-word shingles overlap by 80% or more."""
     return find_near_duplicates(Corpus(spark, data_dir).documents(), MinHash(shingle_words=4, threshold=0.8))
 
 
+NEAR_DUPLICATES_SQL = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+    FROM split WHERE len(words) > 0
+),
+sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
+common AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
+),
+links AS (
+    SELECT a, b FROM common o JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * o.n >= 80 * (x.n + y.n - o.n)
+),{_SMALLEST_REACHABLE_SQL}
+SELECT doc_id, coalesce(n, 0) AS n_shingles, coalesce(root, doc_id) AS component_id, doc_id = component_id AS kept
+FROM documents LEFT JOIN sizes USING (doc_id) LEFT JOIN roots ON node = doc_id
+"""
+
+
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     return load_tokenizer().tokenize(Corpus(spark, data_dir).documents().select("doc_id", "text")).drop("text")
@@ -38,11 +73,32 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return OneBitIndex.build(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
 
 
+EXACT_NEIGHBOURS_SQL = f"""
+WITH {_USABLE_VECTORS_SQL}
+SELECT q.vec_id AS query_id,
+       row_number() OVER (PARTITION BY q.vec_id ORDER BY list_inner_product(q.v, c.v) DESC, c.vec_id)::INT AS rank,
+       c.vec_id, list_inner_product(q.v, c.v) AS score
+FROM usable q JOIN usable c ON q.vec_id != c.vec_id WHERE q.vec_id % 20 = 0 QUALIFY rank <= 20
+"""
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links and group, where those with equal labels link at a cosine of 0.93 or more."""
     return find_embedding_duplicates(Corpus(spark, data_dir).embeddings(), threshold=0.93, within="label")
 
 
+EMBEDDING_DUPLICATES_SQL = f"""
+WITH RECURSIVE {_USABLE_VECTORS_SQL},
+links AS (
+    SELECT x.vec_id AS a, y.vec_id AS b FROM usable x JOIN usable y USING (label)
+    WHERE a != b AND list_cosine_similarity(x.v, y.v) >= 0.93
+),{_SMALLEST_REACHABLE_SQL}
+SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links, coalesce(root, vec_id) AS component_id,
+       vec_id = component_id AS kept
+FROM embeddings LEFT JOIN roots ON node = vec_id
+"""
+
+
 def production_mix(measured: DataFrame) -> DataFrame:
     """The plan in which sources weigh 5, 2 and 1 in turn and share 150% of all words, with two epochs at most."""
     return mixing.plan_mix(measured, mixing.cycled_weights(measured, (5, 2, 1)), share=1.5, max_epochs=2)
