@@ -74,7 +74,8 @@ class Trainer:
     """
 
     def __init__(self, tree: ClassTree, weights: np.ndarray, seed: int) -> None:
-        self.weights = weights.copy()
+        # An unpickled array has a dtype object of its own, with which ``np.add.at`` is twenty times slower.
+        self.weights = weights.copy().view(np.float32)
         self._tree = tree
         self._n_seen = np.zeros(len(weights), np.int64)
         self._rng = np.random.default_rng(seed)
