@@ -14,6 +14,8 @@ IMAGE_SIGNATURES = {
     "webp": "52494646.{8}57454250",
 }
 SIGNATURE_BYTES = 12
+# How a complete PNG, JPEG or GIF file ends, by how it begins.
+_TRAILERS = {"89504E47": "49454E44AE426082", "FFD8FF": "FFD9", "47494638": "003B"}
 
 # The path of a URL by RFC 3986, appendix B. Spark's parse_url refuses links that contain spaces.
 _URL_PATH = r"\A(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)"
@@ -42,6 +44,13 @@ def image_format(content: Column) -> Column:
     return F.coalesce(*(F.when(head.rlike(rf"\A(?:{start})"), name) for name, start in IMAGE_SIGNATURES.items()))
 
 
+def is_cut_off(content: Column) -> Column:
+    """Whether a file begins as a PNG, JPEG or GIF but does not end as one."""
+    head, tail = F.hex(F.substring(content, 1, SIGNATURE_BYTES)), F.hex(F.substring(content, -8, 8))
+    ends_well = (F.when(head.startswith(start), tail.endswith(end)) for start, end in _TRAILERS.items())
+    return ~F.coalesce(*ends_well, F.lit(True))
+
+
 def _on_one_line(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\r")), F.lit("\n"))
 

@@ -1,25 +1,21 @@
-"""From bytes to pixels. Plain PNG needs only NumPy; other formats use Pillow where installed."""
+"""From bytes to pixels: by Pillow where it is installed, and else by a small fallback for plain PNG."""
 
 from __future__ import annotations
 
 import io
 import struct
 import zlib
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from importlib.util import find_spec
 
 import numpy as np
 
-# A few kilobytes from a stranger can unpack to more memory than an executor has.
-MAX_PIXELS = 200_000_000
-
 _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _CHANNELS_BY_COLOUR_TYPE = {0: 1, 2: 3, 6: 4}
 _SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
-# The last two filters are undone byte by byte, so larger pictures that use them go to Pillow if it is there.
-_MAX_BYTEWISE_BYTES = 64 << 10
 
 
 @dataclass
@@ -39,19 +35,20 @@ class Picture:
         return self.pixels.repeat(3, axis=2) if self.n_channels == 1 else np.ascontiguousarray(self.pixels[:, :, :3])
 
 
-def decode_picture(content: bytes) -> Picture:
-    """Decode a complete picture, or raise."""
-    pixels = _decode_plain_png(content) if content.startswith(_PNG_SIGNATURE) else None
-    return Picture(_decode_with_pillow(content) if pixels is None else pixels)
+def available_decoder() -> Callable[[bytes], Picture]:
+    """The decoder for every picture on this machine, whatever its size. It takes complete pictures, or raises."""
+    return _decode_with_pillow if find_spec("PIL") else decode_plain_png
+
 
+def _decode_with_pillow(content: bytes) -> Picture:
+    from PIL import Image
 
-def _decode_with_pillow(content: bytes) -> np.ndarray:
-    try:
-        from PIL import Image
-    except ImportError:
-        raise ValueError("not a plain PNG, and Pillow is not installed") from None
+    Image.MAX_IMAGE_PIXELS = None
+    if content.startswith(_PNG_SIGNATURE):
+        # Pillow overlooks damage behind the pixels, which the fallback refuses.
+        deque(_png_chunks(content), maxlen=0)
     image = Image.open(io.BytesIO(content))
-    return np.atleast_3d(np.asarray(image if image.mode in ("L", "RGB", "RGBA") else image.convert("RGB")))
+    return Picture(np.atleast_3d(np.asarray(image if image.mode in ("L", "RGB", "RGBA") else image.convert("RGB"))))
 
 
 def _png_chunks(content: bytes) -> Iterator[tuple[bytes, bytes]]:
@@ -66,25 +63,23 @@ def _png_chunks(content: bytes) -> Iterator[tuple[bytes, bytes]]:
         start = end + 4
 
 
-def _decode_plain_png(content: bytes) -> np.ndarray | None:
-    """The pixels of an 8-bit, non-interlaced grey, RGB or RGBA PNG; None to leave a PNG to Pillow."""
+def decode_plain_png(content: bytes) -> Picture:
+    """Decode a complete 8-bit, non-interlaced grey, RGB or RGBA PNG, or raise."""
+    if not content.startswith(_PNG_SIGNATURE):
+        raise ValueError("not a PNG, and Pillow is not installed")
     (_, header), *chunks = _png_chunks(content)
     width, height, depth, colour_type, _, _, interlaced = struct.unpack(">IIBBBBB", header)
     n_channels = _CHANNELS_BY_COLOUR_TYPE.get(colour_type)
-    if width * height > MAX_PIXELS:
-        raise ValueError(f"the picture has more than {MAX_PIXELS} pixels")
     if depth != 8 or interlaced or not (n_channels and width and height):
-        return None
+        raise ValueError("not a plain PNG, and Pillow is not installed")
     row_bytes = 1 + width * n_channels
     compressed = b"".join(body for kind, body in chunks if kind == b"IDAT")
     raw = zlib.decompressobj().decompress(compressed, height * row_bytes + 1)
     rows = np.frombuffer(raw, np.uint8).reshape(height, row_bytes)
     filters, pixels = rows[:, 0], rows[:, 1:].reshape(height, width, n_channels).copy()
-    if rows.size > _MAX_BYTEWISE_BYTES and filters.max() >= _AVERAGE and find_spec("PIL"):
-        return None
     for y in np.flatnonzero(filters):
         pixels[y] = _unfiltered(int(filters[y]), pixels[y], pixels[y - 1] if y else np.zeros_like(pixels[0]))
-    return pixels
+    return Picture(pixels)
 
 
 def _unfiltered(kind: int, row: np.ndarray, above: np.ndarray) -> np.ndarray:

@@ -10,6 +10,8 @@ from pyspark import TaskContext
 
 CAPTION_CHECKPOINT = "Salesforce/blip-image-captioning-base"
 
+_Model = Callable[[Sequence[np.ndarray]], list[list[str]]]
+
 
 def _device() -> str:
     """The GPU that Spark reserved for this task, if there is one."""
@@ -18,15 +20,15 @@ def _device() -> str:
     return f"cuda:{gpu.addresses[0]}" if gpu else "cpu"
 
 
-def recogniser(languages: Sequence[str], **options) -> Callable[[np.ndarray], list[str]]:
+def recogniser(languages: Sequence[str], **options) -> _Model:
     """Text recognition by the ``easyocr`` package."""
     import easyocr
 
     reader = easyocr.Reader(list(languages), gpu=_device())
-    return lambda rgb: reader.readtext(rgb, detail=0, **options)
+    return lambda pictures: [reader.readtext(rgb, detail=0, **options) for rgb in pictures]
 
 
-def captioner(checkpoint: str = CAPTION_CHECKPOINT, **options) -> Callable[[np.ndarray], list[str]]:
+def captioner(checkpoint: str = CAPTION_CHECKPOINT, **options) -> _Model:
     """Captioning by any image-to-text checkpoint of the ``transformers`` package."""
     from PIL import Image
     from transformers import pipeline
@@ -34,7 +36,12 @@ def captioner(checkpoint: str = CAPTION_CHECKPOINT, **options) -> Callable[[np.n
     device = _device()
     precision = "float32" if device == "cpu" else "float16"
     describe = pipeline("image-to-text", model=checkpoint, device=device, torch_dtype=precision)
-    return lambda rgb: [found["generated_text"] for found in describe(Image.fromarray(rgb), generate_kwargs=options)]
+
+    def captions(pictures: Sequence[np.ndarray]) -> list[list[str]]:
+        answers = describe(list(map(Image.fromarray, pictures)), batch_size=len(pictures), generate_kwargs=options)
+        return [[found["generated_text"] for found in answer] for answer in answers]
+
+    return captions
 
 
 def encoder(rgb: np.ndarray, quality: int) -> bytes:

@@ -7,23 +7,23 @@ They do not understand pictures; ``pictopic.imaging.pretrained`` has models that
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
 _PRINTABLE_START = re.compile(rb"[ -~]*")
 
 
-def recogniser(**_options) -> Callable[[np.ndarray], list[str]]:
+def recogniser(**_options) -> Callable[[Sequence[np.ndarray]], list[list[str]]]:
     """Reads the red values of the top and of the bottom row as ASCII, one paragraph each."""
 
     def read(rgb: np.ndarray) -> list[str]:
         return [_PRINTABLE_START.match(rgb[row, :, 0].tobytes())[0].decode("ascii") for row in (0, -1)]
 
-    return read
+    return lambda pictures: [read(rgb) for rgb in pictures]
 
 
-def captioner(**_options) -> Callable[[np.ndarray], list[str]]:
+def captioner(**_options) -> Callable[[Sequence[np.ndarray]], list[list[str]]]:
     """Names the picture's shape and strongest colour, as in 'a wide blue picture'."""
 
     def describe(rgb: np.ndarray) -> list[str]:
@@ -32,7 +32,7 @@ def captioner(**_options) -> Callable[[np.ndarray], list[str]]:
         colour = ("red", "green", "blue")[rgb.sum(axis=0, dtype=np.int64).sum(axis=0).argmax()]
         return ["a", shape, colour, "picture"]
 
-    return describe
+    return lambda pictures: [describe(rgb) for rgb in pictures]
 
 
 def encoder(rgb: np.ndarray, quality: int) -> bytes:

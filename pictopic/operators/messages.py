@@ -13,8 +13,8 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
-    # By default a text of over 20 million characters would count as damage.
-    "maxStringLen": str(2**31 - 1),
+    # By default a very long text or number, or deep nesting, would count as damage.
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
 }
 
 

@@ -1,19 +1,21 @@
 """Running decoders, models and encoders over tables and streams of picture bytes.
 
 Pictures are processed in the task that reads them, and only the results move on. Each is decoded
-once however many steps use it, each model is loaded once per task, and a failure stays in its row.
+once however many steps use it, and each model is loaded once per task and called on several
+pictures at a time. A bad picture fails only its own row, but a model that is down fails the task.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.image import ImageSchema
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,45 +23,59 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pictopic import schemas
 from pictopic.functions.files import decode_base64, encode_base64, image_format
 from pictopic.functions.text import join_fragments
-from pictopic.imaging.codecs import Picture, decode_picture
+from pictopic.imaging.codecs import Picture, available_decoder
 from pictopic.imaging.pixels import BYTE_BUDGET, MAX_SIDE, Encoder, best_encoding, shrink
 from pictopic.session import send_code_with_tasks
 
-# A loader takes the model's options and returns a function from RGB pixels to pieces of text.
-ModelLoader = Callable[..., Callable[[np.ndarray], Iterable[str]]]
+# A loader takes the model's options and returns a function from pictures' RGB pixels to each one's pieces of text.
+ModelLoader = Callable[..., Callable[[Sequence[np.ndarray]], Iterable[Iterable[str]]]]
 Decoder = Callable[[bytes], Picture]
 
 OCR_OPTIONS = {"languages": ("en",), "paragraph": True}
 CAPTION_OPTIONS = {"max_length": 32, "num_beams": 4, "no_repeat_ngram_size": 3, "early_stopping": True}
+PICTURES_PER_CALL = 16
 
 _DECODED = schemas.struct(picture_error=schemas.STRING, width=schemas.INT, height=schemas.INT, n_channels=schemas.INT)
 _IMAGE_CHANNEL_ORDER = {1: [0], 3: [2, 1, 0], 4: [2, 1, 0, 3]}
 _FRAGMENTS = T.ArrayType(schemas.STRING)
 _NEW_SIZE = schemas.struct(new_width=schemas.INT, new_height=schemas.INT)
-# Pixels can be far larger than their files, so results are handed back in portions of this size.
+# Pixels can be far larger than their files, so they are gathered and handed back in portions of this size.
 _PORTION_BYTES = 16 << 20
+_DEVICE_FAULT = re.compile(r"out of memory|\bcuda\b|cudnn|cublas", re.IGNORECASE)
+
+_Work = Callable[[Sequence[Picture]], Sequence[tuple]]
 
 
 class PictureStep(NamedTuple):
     """Work on a decoded picture.
 
-    ``start`` runs once per task and returns the function that gives a picture's values for
+    ``start`` runs once per task and returns the function that gives each picture's values for
     ``fields``. ``finish`` then derives the step's final columns from those fields in the JVM.
     """
 
     fields: T.StructType
-    start: Callable[[], Callable[[Picture], tuple]]
+    start: Callable[[], _Work]
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
-def _text_model(loader: ModelLoader, options: Mapping) -> Callable[[], Callable[[Picture], tuple]]:
-    def start() -> Callable[[Picture], tuple]:
+def _text_model(loader: ModelLoader, options: Mapping) -> Callable[[], _Work]:
+    def start() -> _Work:
         model = loader(**options)
-        return lambda picture: ([str(fragment) for fragment in model(picture.rgb) if fragment],)
+
+        def texts(pictures: Sequence[Picture]) -> list[tuple]:
+            answers = model([picture.rgb for picture in pictures])
+            return [([str(fragment) for fragment in answer if fragment],) for answer in answers]
+
+        return texts
 
     return start
 
 
+def for_each_picture(function: Callable[[Picture], tuple]) -> Callable[[], _Work]:
+    """The ``start`` of a step that needs no preparation and takes one picture at a time."""
+    return lambda: lambda pictures: [function(picture) for picture in pictures]
+
+
 def recognise_text(recogniser: ModelLoader, options: Mapping = OCR_OPTIONS) -> PictureStep:
     """Adds ``ocr_text`` and ``n_paragraphs``; '' and 0 where nothing could be read."""
 
@@ -80,18 +96,13 @@ def caption(captioner: ModelLoader, options: Mapping = CAPTION_OPTIONS) -> Pictu
     )
 
 
-def keep_rgb() -> PictureStep:
-    """Adds ``rgb``: three bytes per pixel, row by row from the top left."""
-    return PictureStep(schemas.struct(rgb=schemas.BINARY), lambda: lambda picture: (picture.rgb.tobytes(),))
-
-
 def digest_pixels() -> PictureStep:
     """Adds ``rgb_md5``, which is equal for equal pictures however their files were encoded."""
 
     def apply(picture: Picture) -> tuple:
         return (hashlib.md5(picture.rgb).hexdigest(),)
 
-    return PictureStep(schemas.struct(rgb_md5=schemas.STRING), lambda: apply)
+    return PictureStep(schemas.struct(rgb_md5=schemas.STRING), for_each_picture(apply))
 
 
 def resize(max_side: int = MAX_SIDE) -> PictureStep:
@@ -102,14 +113,14 @@ def resize(max_side: int = MAX_SIDE) -> PictureStep:
         return small.shape[1], small.shape[0], int(small[0, 0, 0]), float(small[:, :, 0].mean()), small.tobytes()
 
     fields = schemas.struct(_NEW_SIZE, corner_red=schemas.INT, mean_red=schemas.DOUBLE, rgb=schemas.BINARY)
-    return PictureStep(fields, lambda: apply)
+    return PictureStep(fields, for_each_picture(apply))
 
 
 def compress(encoder: Encoder, budget: int = BYTE_BUDGET) -> PictureStep:
     """Adds the best ``quality`` for the budget, the ``encoded`` bytes and whether it ``fits``."""
     return PictureStep(
         schemas.struct(quality=schemas.INT, encoded=schemas.BINARY),
-        lambda: lambda picture: best_encoding(picture.rgb, encoder, budget),
+        for_each_picture(lambda picture: best_encoding(picture.rgb, encoder, budget)),
         lambda rows: rows.withColumn("fits", F.octet_length("encoded") <= budget),
     )
 
@@ -123,16 +134,17 @@ def pack_inline(encoder: Encoder, max_side: int = MAX_SIDE, budget: int = BYTE_B
 
     return PictureStep(
         schemas.struct(_NEW_SIZE, payload=schemas.BINARY),
-        lambda: apply,
+        for_each_picture(apply),
         lambda rows: rows.withColumn("image_base64", encode_base64(F.col("payload"))).drop("payload"),
     )
 
 
-def read_pictures(rows: DataFrame, *steps: PictureStep, decoder: Decoder = decode_picture) -> DataFrame:
+def read_pictures(rows: DataFrame, *steps: PictureStep, decoder: Decoder | None = None) -> DataFrame:
     """Replace ``content`` by ``width``, ``height``, ``n_channels`` and the steps' columns.
 
     Every row stays. What a failure kept from being computed is null, and ``picture_error`` says
-    why. A model or codec that cannot be loaded is no fault of a picture, and fails the job.
+    why. What is no fault of a picture fails the task, so that Spark retries it: a model or codec that
+    cannot be loaded, lack of memory, a device error, and a step that fails on a blank picture too.
     """
     send_code_with_tasks()
     added = schemas.struct(_DECODED, *(step.fields for step in steps))
@@ -141,12 +153,12 @@ def read_pictures(rows: DataFrame, *steps: PictureStep, decoder: Decoder = decod
     plan = [(step.fields.names, step.start) for step in steps]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        work = None
+        work, decode = None, decoder or available_decoder()
         for batch in batches:
             work = work or [(names, start()) for names, start in plan]
-            results = (_read_picture(content.as_py(), decoder, work) for content in batch.column("content"))
+            results = _results((content.as_py() for content in batch.column("content")), decode, work)
             done = 0
-            for portion in _portions(results):
+            for portion in _portions(results, _bytes_in):
                 passed_on = batch.slice(done, len(portion)).select(kept.names).columns
                 yield pa.record_batch([*passed_on, *pa.array(portion, result_type).flatten()], kept.names + added.names)
                 done += len(portion)
@@ -157,32 +169,60 @@ def read_pictures(rows: DataFrame, *steps: PictureStep, decoder: Decoder = decod
     return read
 
 
-def _read_picture(content: bytes | None, decoder: Decoder, work: Sequence[tuple[list[str], Callable]]) -> dict:
-    result: dict = {}
+def _results(contents: Iterable[bytes | None], decoder: Decoder, work: Sequence[tuple[list, _Work]]) -> Iterator[dict]:
+    decoded = (_decoded(content, decoder) for content in contents)
+    for group in _portions(decoded, lambda row: row[1].pixels.nbytes if row[1] else 0, PICTURES_PER_CALL):
+        if readable := [(result, picture) for result, picture in group if picture]:
+            for names, function in work:
+                _run_step(names, function, readable)
+        yield from (result for result, _ in group)
+
+
+def _decoded(content: bytes | None, decoder: Decoder) -> tuple[dict, Picture | None]:
+    if content is None:
+        return {}, None
+    try:
+        picture = decoder(content)
+    except Exception as error:
+        return {"picture_error": _fault_of_picture(error)}, None
+    return dict(zip(("height", "width", "n_channels"), picture.pixels.shape)), picture
+
+
+def _run_step(names: list[str], function: _Work, rows: Sequence[tuple[dict, Picture]]) -> None:
+    """Add a step's values to each result. A call that fails is repeated picture by picture to find the cause."""
+    try:
+        answers = function([picture for _, picture in rows])
+    except Exception as error:
+        fault = _fault_of_picture(error)
+        if len(rows) > 1:
+            for row in rows:
+                _run_step(names, function, [row])
+        else:
+            # This raises if the step fails whatever it is shown.
+            function([Picture(np.zeros((64, 64, 3), np.uint8))])
+            rows[0][0].setdefault("picture_error", fault)
+        return
+    for (result, _), values in zip(rows, answers, strict=True):
+        result.update(zip(names, values))
+
+
+def _fault_of_picture(error: Exception) -> str:
+    """The error as text, unless it is the machine's: then it is raised again."""
+    if isinstance(error, (ImportError, MemoryError, ConnectionError, TimeoutError)) or _DEVICE_FAULT.search(str(error)):
+        raise error
+    return f"{type(error).__name__}: {error}"
 
-    def attempt(function: Callable, argument):
-        try:
-            return function(argument)
-        except ImportError:
-            raise
-        except Exception as error:
-            result.setdefault("picture_error", f"{type(error).__name__}: {error}")
-            return None
 
-    picture = attempt(decoder, content) if content is not None else None
-    if picture is not None:
-        result["height"], result["width"], result["n_channels"] = picture.pixels.shape
-        for names, function in work:
-            result.update(zip(names, attempt(function, picture) or ()))
-    return result
+def _bytes_in(result: dict) -> int:
+    return sum(len(value) for value in result.values() if isinstance(value, bytes))
 
 
-def _portions(results: Iterable[dict]) -> Iterator[list[dict]]:
+def _portions(items: Iterable, size_of: Callable[..., int], max_items: int | None = None) -> Iterator[list]:
     portion, n_bytes = [], 0
-    for result in results:
-        portion.append(result)
-        n_bytes += sum(len(value) for value in result.values() if isinstance(value, bytes))
-        if n_bytes >= _PORTION_BYTES:
+    for item in items:
+        portion.append(item)
+        n_bytes += size_of(item)
+        if n_bytes >= _PORTION_BYTES or len(portion) == max_items:
             yield portion
             portion, n_bytes = [], 0
     if portion:
@@ -202,7 +242,7 @@ def recognised_images(files: DataFrame) -> DataFrame:
     return files.where(image_format(F.col("content")).isNotNull())
 
 
-def decoded_images(files: DataFrame, *steps: PictureStep, decoder: Decoder = decode_picture) -> DataFrame:
+def decoded_images(files: DataFrame, *steps: PictureStep, decoder: Decoder | None = None) -> DataFrame:
     """``read_pictures`` for the files that decode, with the ``pixel_mode`` of Spark's image schema."""
     decoded = read_pictures(files, *steps, decoder=decoder).where(F.col("width").isNotNull())
     return decoded.withColumn("pixel_mode", (F.col("n_channels") - 1) * 8)
@@ -217,12 +257,12 @@ def to_image_schema(files: DataFrame) -> DataFrame:
     def blue_first(picture: Picture) -> tuple:
         return (picture.pixels[:, :, _IMAGE_CHANNEL_ORDER[picture.n_channels]].tobytes(),)
 
-    decoded = decoded_images(files, PictureStep(schemas.struct(data=schemas.BINARY), lambda: blue_first))
+    decoded = decoded_images(files, PictureStep(schemas.struct(data=schemas.BINARY), for_each_picture(blue_first)))
     parts = decoded.withColumnsRenamed({"file_name": "origin", "n_channels": "nChannels", "pixel_mode": "mode"})
     return parts.select(F.col("origin").alias("file_name"), F.struct(*ImageSchema.imageFields).alias("image"))
 
 
-def image_sizes(images: DataFrame) -> DataFrame:
+def image_sizes(images: DataFrame, *more: Column) -> DataFrame:
     """The dimensions of each ``image``, and how many bytes its pixels take."""
     return images.select(
         "file_name",
@@ -230,6 +270,7 @@ def image_sizes(images: DataFrame) -> DataFrame:
         "image.height",
         F.col("image.nChannels").alias("n_channels"),
         F.length("image.data").cast("long").alias("n_pixel_bytes"),
+        *more,
     )
 
 

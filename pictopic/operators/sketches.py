@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, GroupedData, Row, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from pictopic import schemas
-from pictopic.operators.relational import collect_settings, shuffle_partitions
+from pictopic.operators.relational import shuffle_partitions
 from pictopic.operators.serving import topic_posts
-from pictopic.operators.terms import CLOUD_SIZE, Analyzer, rank_terms, term_doc_counts, weekly_posts
+from pictopic.operators.terms import CLOUD_SIZE, Analyzer, rank_terms, weekly_posts
 
-# A frequent-items sketch with m counters is off by at most this factor times (items seen / m).
-_FREQUENT_ITEMS_ERROR = 3.5
+# A topic's terms are dealt by their hash to this many frequent-items sketches.
+_N_SHELVES = 64
 # 2**15 HyperLogLog registers give a standard error of 0.6%.
 _LOG_REGISTERS = 15
 _MAX_LANES = 1024
-_TERM_COUNTS = schemas.struct(category=schemas.STRING, term=schemas.STRING, n_posts=schemas.LONG)
 
 
-def _terms_in_lanes(posts: DataFrame, analyzer: Analyzer, *groups: str) -> GroupedData:
+def _terms_in_lanes(posts: DataFrame, analyzer: Analyzer, *groups: str, **of_term: Column) -> GroupedData:
     """A row per post and term, or one without a term; ``opens_post`` marks one row of each post.
 
     There are few groups and many tasks, so the tasks' sketches are merged per lane first, and no
@@ -29,39 +25,28 @@ def _terms_in_lanes(posts: DataFrame, analyzer: Analyzer, *groups: str) -> Group
     terms = F.posexplode_outer(analyzer.distinct_terms(F.col("all_text"))).alias("place", "term")
     lane = F.spark_partition_id() % min(_MAX_LANES, shuffle_partitions(posts))
     rows = posts.select(*groups, terms).withColumns({"opens_post": F.coalesce("place", F.lit(0)) == 0, "lane": lane})
-    return rows.groupBy(*groups, "lane")
+    return rows.withColumns(of_term).groupBy(*groups, *of_term, "lane")
 
 
-def approx_top_terms(
-    posts: DataFrame, analyzer: Analyzer, k: int = CLOUD_SIZE, tolerance: float = 0.01, counters: int = 49_152
-) -> DataFrame:
-    """Word clouds whose counts are off by at most ``tolerance`` of the topic's posts.
+def approx_top_terms(posts: DataFrame, analyzer: Analyzer, k: int = CLOUD_SIZE, counters: int = 196_608) -> DataFrame:
+    """Word clouds in bounded memory: sketches name the candidates, and a second scan counts only those.
 
-    Each task sends one sketch of ``counters`` entries per topic, whatever the vocabulary. Where
-    a sketch cannot vouch for that tolerance or for ``k`` terms, the topic is counted exactly.
+    The counts are exact. A topic has ``counters`` entries per task whatever its vocabulary, and can
+    overlook only terms that are in fewer posts than 7 / ``counters`` times all its terms.
     """
-    lanes = _terms_in_lanes(topic_posts(posts), analyzer, "category").agg(
-        F.count_if("opens_post").alias("n_posts"),
-        F.count("term").alias("n_seen"),
-        F.expr(f"approx_top_k_accumulate(term, {counters})").alias("sketch"),
+    in_topics, size = topic_posts(posts), max(k + 1, counters // _N_SHELVES)
+    lanes = _terms_in_lanes(in_topics, analyzer, "category", shelf=F.pmod(F.xxhash64("term"), F.lit(_N_SHELVES))).agg(
+        F.expr(f"approx_top_k_accumulate(term, {size})").alias("sketch"), F.max("term").alias("any_term")
     )
     # The sketch lists the null of posts without terms like any item, hence one more than needed.
-    listed = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {k + 1})")
-    sketched = lanes.groupBy("category").agg(
-        F.sum("n_posts").alias("n_posts"),
-        F.sum("n_seen").alias("n_seen"),
-        F.filter(listed, lambda entry: entry["item"].isNotNull()).alias("top"),
-    )
-
-    def reliable(topic: Row) -> bool:
-        worst_error = _FREQUENT_ITEMS_ERROR * topic.n_seen / counters
-        return topic.n_seen <= counters or (len(topic.top) >= k and worst_error <= math.ceil(tolerance * topic.n_posts))
-
-    topics = collect_settings(sketched)
-    estimates = [(topic.category, term, count) for topic in topics if reliable(topic) for term, count in topic.top]
-    doubtful = posts.where(F.col("predicted_category").isin([t.category for t in topics if not reliable(t)]))
-    counts = schemas.constant_table(posts.sparkSession, estimates, _TERM_COUNTS)
-    return rank_terms(counts.unionByName(term_doc_counts(doubtful, analyzer)), k=k)
+    listed = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {size}), {k + 1})")["item"]
+    # A sketch of equally rare terms may list none, so each also names an arbitrary one.
+    shelves = lanes.groupBy("category", "shelf").agg(F.array_append(listed, F.max("any_term")).alias("terms"))
+    # At most k + 2 rows for each topic and shelf.
+    candidates = F.broadcast(shelves.select("category", F.explode("terms").alias("term")))
+    terms = in_topics.select("category", F.explode(analyzer.distinct_terms(F.col("all_text"))).alias("term"))
+    counted = terms.join(candidates, ["category", "term"], "left_semi").groupBy("category", "term")
+    return rank_terms(counted.agg(F.count("*").alias("n_posts")), k=k)
 
 
 def approx_vocabulary_growth(posts: DataFrame, analyzer: Analyzer) -> DataFrame:

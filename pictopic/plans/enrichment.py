@@ -10,11 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pictopic.functions.files import SIGNATURE_BYTES, image_format
+from pictopic.functions.files import SIGNATURE_BYTES, image_format, is_cut_off
 from pictopic.operators.assets import missing_assets
 from pictopic.operators.feed import KEEP, image_posts, mark_archived
-from pictopic.operators.pictures import PictureStep, read_pictures, validate_images
+from pictopic.operators.pictures import PictureStep, image_sizes, read_pictures, validate_images
 from pictopic.operators.relational import cached, earliest, hot_keys, salted_join
+from pictopic.sources.files import read_files, read_images, session_for_small_files
 from pictopic.sources.filesystem import scratch_tables
 from pictopic.sources.images import NO_RESPONSE, Fetcher, ImageStore
 from pictopic.sources.tables import Table
@@ -46,8 +47,7 @@ class Enricher:
     """Finds each post's picture in the ``store`` or else through the ``fetcher``, and runs ``steps`` on it.
 
     A file or link is read once however many posts share it, and the posts are joined with the
-    results rather than with the bytes. Bytes are shuffled on their way to the models only if the
-    batch is too large to broadcast, since that costs far less than reading pictures nobody wants.
+    results rather than with the bytes. Stored pictures that no post asks for are never shuffled.
     Fetched pictures are added to the store, if there is one, unless ``read_only`` is set.
     """
 
@@ -141,6 +141,25 @@ def fetch_assets(screened: DataFrame, fetcher: Fetcher, store: ImageStore, attem
         )
 
 
+def describe_pictures(files: DataFrame, steps: Sequence[PictureStep], target: Table, rejects: Table) -> None:
+    """Run the steps on every file once. Those that fail go to ``rejects`` with their ``picture_error``."""
+    with scratch_tables(files.sparkSession) as settle:
+        read = settle(read_pictures(files.select("file_name", "content"), *steps))
+        rejects.replace(read.select("file_name", "picture_error").where(F.isnotnull("picture_error")))
+        target.replace(read.where(F.isnull("picture_error")).drop("picture_error"))
+
+
+def catalogue_folder(folder: str, target: Table) -> DataFrame:
+    """Write the dimensions and a digest of the pixels of each picture in a folder, decoding in the JVM.
+
+    Other files are dropped, and so are cut-off ones, of which Spark's image source would accept some.
+    """
+    spark = session_for_small_files(target.spark)
+    described = image_sizes(read_images(spark, folder), F.md5("image.data").alias("pixel_md5"))
+    cut_off = read_files(spark, folder).where(is_cut_off(F.col("content")))
+    return target.replace(described.join(cut_off.select("file_name"), "file_name", "left_anti"))
+
+
 def quarantine_non_images(files: DataFrame, target: Table) -> DataFrame:
     """Write each file's verdict in one pass; those not ``recognised`` go to their own folder, bytes and all."""
     verdicts = validate_images(files).withColumn("content", F.when(~F.col("recognised"), F.col("content")))

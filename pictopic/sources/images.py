@@ -95,12 +95,13 @@ class RecordedFetcher:
 class UrlFetcher:
     """Downloads on the executors, ``connections`` at a time in each task.
 
-    Links come from strangers, so only the listed ``schemes`` are followed and bodies are bounded.
+    Links come from strangers, so only the listed ``schemes`` are followed. Bodies may have any size,
+    unless ``max_bytes`` is set: a larger one then fails the job.
     """
 
     timeout_seconds: float = 30
     connections: int = 16
-    max_bytes: int = 64 << 20
+    max_bytes: int | None = None
     schemes: tuple[str, ...] = ("http", "https")
 
     def fetch(self, links: DataFrame, head: int | None = None) -> DataFrame:
@@ -121,14 +122,16 @@ def _download_all(
                 yield pa.RecordBatch.from_pylist(list(pool.map(download, urls)), to_arrow_schema(RESPONSE))
 
 
-def _download(schemes: Sequence[str], timeout: float, max_bytes: int, head: int | None, url: str) -> dict:
+def _download(schemes: Sequence[str], timeout: float, max_bytes: int | None, head: int | None, url: str) -> dict:
     try:
         if urlsplit(url).scheme not in schemes:
             raise ValueError("this kind of link is not followed")
         with urlopen(quote(url, safe=string.punctuation), timeout=timeout) as reply:
-            content = reply.read(head or max_bytes + 1)
-        if len(content) > max_bytes:
-            raise ValueError(f"the body exceeds {max_bytes} bytes")
-        return {"url": url, "content": content}
+            content = reply.read(head or (max_bytes and max_bytes + 1))
+    except MemoryError:
+        raise
     except Exception as error:
         return {"url": url, "error_text": f"{type(error).__name__}: {error}"}
+    if max_bytes and len(content) > max_bytes:
+        raise ValueError(f"The body of {url} exceeds {max_bytes} bytes.")
+    return {"url": url, "content": content}

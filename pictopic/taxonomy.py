@@ -63,10 +63,6 @@ class Taxonomy:
                 listed.append(Community(name, len(listed) + 1, CATEGORIES.index(category), category))
         return cls(tuple(listed))
 
-    def only(self, category: str) -> Taxonomy:
-        """The communities of one topic."""
-        return Taxonomy(tuple(community for community in self.communities if community.category == category))
-
     def last_listed(self) -> list[str]:
         """For each label, the community furthest down the list; ties go to the first name."""
         last: dict[int, str] = {}

@@ -44,13 +44,22 @@ def test_url_fetcher_records_failures_and_distrusts_links(spark, host):
     (host / "two words.png").write_bytes(b"ok")
     urls = [f"file://{host}/{name}.png" for name in ("two words", "two words", "goal", "gone")]
     links = frame(spark, schemas.POST, *({"url": url} for url in [*urls, "http://[", None]))
-    answers = {row.url: row for row in UrlFetcher(schemes=("file",), max_bytes=10).fetch(links).collect()}
+    answers = {row.url: row for row in LOCAL_FILES.fetch(links).collect()}
     assert len(answers) == 4 and answers[urls[0]].content == b"ok"
-    assert "exceeds 10 bytes" in answers[urls[2]].error_text and "URLError" in answers[urls[3]].error_text
+    assert "URLError" in answers[urls[3]].error_text
+    with pytest.raises(Exception, match="exceeds 10 bytes"):
+        UrlFetcher(schemes=("file",), max_bytes=10).fetch(links).collect()
     assert tuples(LOCAL_FILES.fetch(links, head=4).dropna(subset="content"), "content") == [(b"\x89PNG",), (b"ok",)]
     assert "not followed" in UrlFetcher().fetch(links.limit(1)).first().error_text
 
 
+def test_a_body_of_any_size_is_stored(spark, host, tmp_path):
+    (host / "huge.png").write_bytes(bytes(65 << 20))
+    posts, store = deliveries(spark, submission(0, "a", f"file://{host}/huge.png")), ImageStore(spark, tmp_path / "store")
+    fetch_assets(screen(posts, TAXONOMY), LOCAL_FILES, store, Table(spark, tmp_path / "attempts"))
+    assert tuples(store.read().selectExpr("length(content)")) == [(65 << 20,)]
+
+
 def test_a_second_fetch_retries_only_the_failures(spark, host, tmp_path):
     links = {"a": "goal", "repost": "goal", "late": "late"}
     posts = deliveries(spark, *(submission(0, name, f"file://{host}/{file}.png") for name, file in links.items()))

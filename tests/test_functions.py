@@ -152,7 +152,7 @@ def test_run_lengths(spark):
 def test_communities_match_exactly_and_default_to_other(spark):
     cases = {"Nbamemes": 0, "tvmemes": 1, "PoliticalMemes": 2, "nbamemes": 3, "Nbamemes ": 3, None: 3}
     assert_gives(spark, DEFAULT_TAXONOMY.label, STRING, cases)
-    assert_gives(spark, TAXONOMY.only("sport").is_listed, STRING, {"hoops": True, "films": False, None: False})
+    assert_gives(spark, TAXONOMY.is_listed, STRING, {"hoops": True, "Hoops": False, None: False})
     assert_gives(spark, Taxonomy(()).category, STRING, {"goals": "oth", None: "oth"})
     assert len(DEFAULT_TAXONOMY.communities) == 19
 

@@ -1,7 +1,10 @@
 """Decoding, shrinking, running models, and folders of pictures. Broken files are made up for the tests."""
 
 import os
+import struct
 import sys
+import zlib
+from collections import Counter
 from types import SimpleNamespace
 from unittest.mock import MagicMock
 
@@ -13,10 +16,12 @@ from hypothesis.extra.numpy import arrays
 from pyspark.errors import PythonException
 
 from pictopic import schemas
-from pictopic.imaging import pixels, pretrained, stand_ins
-from pictopic.imaging.codecs import decode_picture
+from pictopic.imaging import codecs, pixels, pretrained, stand_ins
+from pictopic.imaging.codecs import available_decoder, decode_plain_png
 from pictopic.operators import pictures
+from pictopic.plans.enrichment import describe_pictures
 from pictopic.sources import files
+from pictopic.sources.tables import Table
 from pictopic.streaming.pictures import watch_image_folder
 from pictopic.streaming.runner import start_appending
 from tests import by_hand
@@ -35,7 +40,7 @@ def named_files(spark, contents: dict[str, bytes]):
 @given(arrays(np.uint8, st.tuples(SIDES, SIDES, st.sampled_from([1, 3, 4]))), st.lists(st.integers(0, 4), min_size=1))
 def test_png_round_trips_under_any_row_filters(values, filters):
     for used in (filters, [kind % 3 for kind in filters]):
-        assert np.array_equal(decode_picture(png(values, used)).pixels, values)
+        assert np.array_equal(decode_plain_png(png(values, used)).pixels, values)
 
 
 def test_no_cut_off_or_altered_png_decodes():
@@ -43,7 +48,7 @@ def test_no_cut_off_or_altered_png_decodes():
     for at in range(len(whole)):
         for damaged in (whole[:at], whole[:at] + bytes([whole[at] ^ 1]) + whole[at + 1 :]):
             with pytest.raises((ValueError, OSError)):
-                decode_picture(damaged)
+                decode_plain_png(damaged)
 
 
 @pytest.mark.parametrize(
@@ -70,15 +75,59 @@ def test_compression_takes_the_first_quality_that_fits_or_else_the_lowest(spark)
     assert_rows(compressed.select("width", "quality", "fits"), expected)
 
 
+def test_a_picture_of_over_200_million_pixels_decodes():
+    def chunk(name: bytes, body: bytes) -> bytes:
+        return struct.pack(">I", len(body)) + name + body + struct.pack(">I", zlib.crc32(name + body))
+
+    side = 14_200
+    header, rows = struct.pack(">IIBBBBB", side, side, 8, 0, 0, 0, 0), zlib.compress(bytes(side * (side + 1)), 1)
+    content = b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", rows) + chunk(b"IEND", b"")
+    assert available_decoder()(content).pixels.shape == (side, side, 1)
+
+
+def test_an_installed_pillow_gets_even_the_smallest_picture_and_no_size_limit(monkeypatch):
+    pillow = MagicMock()
+    pillow.Image.open().convert.return_value = np.full((1, 1, 3), 7, np.uint8)
+    monkeypatch.setitem(sys.modules, "PIL", pillow)
+    monkeypatch.setattr(codecs, "find_spec", bool)
+    assert available_decoder()(png([[0]])).pixels.max() == 7 and pillow.Image.MAX_IMAGE_PIXELS is None
+
+
+def test_a_bad_picture_is_rejected_while_its_batch_goes_on(spark, tmp_path):
+    def loader(**_options):
+        def model(batch):
+            if any(rgb.shape[1] == 4 for rgb in batch):
+                raise RuntimeError("too narrow")
+            return [[f"one of {len(batch)}"] for _ in batch]
+
+        return model
+
+    stored = named_files(spark, {f"{n:02}": lettered_png("x" if n == 17 else "xx") for n in range(19)}).coalesce(1)
+    target, rejects = Table(spark, tmp_path / "target"), Table(spark, tmp_path / "rejects")
+    describe_pictures(stored, [pictures.caption(loader)], target, rejects)
+    assert Counter(tuples(target.read(), "caption_text")) == {("one of 16",): 16, ("one of 1",): 2}
+    assert tuples(rejects.read()) == [("17", "RuntimeError: too narrow")]
+
+
+@pytest.mark.parametrize("error", [MemoryError("none left"), RuntimeError("the weights are gone")])
+def test_a_model_that_is_down_fails_the_job(spark, error):
+    def model(_batch):
+        raise error
+
+    with pytest.raises(PythonException, match=str(error)):
+        pictures.caption_images(named_files(spark, {"a": lettered_png("x")}), lambda **_: model).collect()
+
+
 def test_models_get_their_options_load_once_per_task_and_may_fail_on_a_picture(spark):
+    loads = []
+
     def loader(**options):
-        calls = []
+        loads.append(options)
 
-        def model(rgb):
-            calls.append(rgb)
-            if rgb.shape[1] == 4:
+        def model(batch):
+            if any(rgb.shape[1] == 4 for rgb in batch):
                 raise RuntimeError("too narrow")
-            return [f"call {len(calls)}", *(f"{name}={value}" for name, value in options.items())]
+            return [[f"{len(loads)} loads", *(f"{name}={value}" for name, value in options.items())] for _ in batch]
 
         return model
 
@@ -86,8 +135,8 @@ def test_models_get_their_options_load_once_per_task_and_may_fail_on_a_picture(s
     read = pictures.read_pictures(stored, pictures.recognise_text(loader), pictures.caption(loader)).collect()
     assert (read[0].ocr_text, read[0].caption_text, read[0].picture_error) == ("", None, "RuntimeError: too narrow")
     assert read[1].width is None and read[1].picture_error
-    assert read[2].ocr_text == "call 2 languages=('en',) paragraph=True"
-    assert read[2].caption_text == "call 2 max_length=32 num_beams=4 no_repeat_ngram_size=3 early_stopping=True"
+    assert read[2].ocr_text == "2 loads languages=('en',) paragraph=True"
+    assert read[2].caption_text == "2 loads max_length=32 num_beams=4 no_repeat_ngram_size=3 early_stopping=True"
 
 
 def test_a_model_that_cannot_be_loaded_fails_the_job(spark):
@@ -103,7 +152,9 @@ def test_large_results_come_back_in_portions_with_their_own_rows(spark):
         return SimpleNamespace(pixels=np.empty((1, 1, 3)), rgb=np.full(6 << 20, content[0], np.uint8))
 
     stored = named_files(spark, {letter: letter.encode() for letter in "abcdefg"}).coalesce(1)
-    read = pictures.read_pictures(stored, pictures.keep_rgb(), decoder=swollen)
+    keep_rgb = pictures.for_each_picture(lambda picture: (picture.rgb.tobytes(),))
+    step = pictures.PictureStep(schemas.struct(rgb=schemas.BINARY), keep_rgb)
+    read = pictures.read_pictures(stored, step, decoder=swollen)
     assert tuples(read.selectExpr("file_name", "substring(rgb, -1)")) == [(c, c.encode()) for c in "abcdefg"]
 
 
@@ -112,12 +163,12 @@ def test_pretrained_loaders_pass_the_options_to_their_packages(monkeypatch):
     for name, package in packages.items():
         monkeypatch.setitem(sys.modules, name, package)
     describe = packages["transformers"].pipeline.return_value
-    describe.return_value = [{"generated_text": "a cat"}]
-    pretrained.recogniser(**pictures.OCR_OPTIONS)("pixels")
+    describe.return_value = [[{"generated_text": "a cat"}]]
+    pretrained.recogniser(**pictures.OCR_OPTIONS)(["pixels"])
     packages["easyocr"].Reader.assert_called_once_with(["en"], gpu="cpu")
     packages["easyocr"].Reader().readtext.assert_called_once_with("pixels", detail=0, paragraph=True)
-    assert pretrained.captioner(**pictures.CAPTION_OPTIONS)("pixels") == ["a cat"]
-    assert describe.call_args.kwargs == {"generate_kwargs": pictures.CAPTION_OPTIONS}
+    assert pretrained.captioner(**pictures.CAPTION_OPTIONS)(["pixels"]) == [["a cat"]]
+    assert describe.call_args.kwargs == {"batch_size": 1, "generate_kwargs": pictures.CAPTION_OPTIONS}
 
 
 def test_any_file_name_survives_a_folder_and_stays_inside_it(spark, tmp_path):
