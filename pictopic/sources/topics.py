@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pictopic import schemas
+from pictopic.operators.relational import latest
 from pictopic.session import bounded_reader
 from pictopic.sources import filesystem
 from pictopic.sources.tables import Table
 
+MESSAGES_PER_CORE = 100_000
+
 _KAFKA_COLUMNS = {
     "partition": "partition_no",
     "offset": "offset_no",
@@ -28,7 +31,7 @@ class Topic(Protocol):
     """A log in which messages with one key share a partition and have rising offsets."""
 
     def publish(self, messages: DataFrame, key: str | None = None) -> None:
-        """Send ``msg_key`` and ``msg_value`` in the order of the unique ``source_seq``."""
+        """Send ``msg_key`` and ``msg_value``. Of each key's, the highest in the unique ``source_seq`` is last."""
 
     def stream(self) -> DataFrame:
         """The messages from the beginning on, in the ``MESSAGE_FRAME`` columns."""
@@ -72,11 +75,13 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame, key: str | None = None) -> None:
         """Delivery is at least once: a retry sends its messages again, which upserts absorb."""
-        to_kafka_records(messages).write.format("kafka").options(**self.connector_options(topic=self.name)).save()
+        for records in to_kafka_waves(messages):
+            records.write.format("kafka").options(**self.connector_options(topic=self.name)).save()
 
     def stream(self) -> DataFrame:
-        """Subscribe from the earliest retained message."""
-        options = self.connector_options(subscribe=self.name, startingOffsets="earliest")
+        """Subscribe from the earliest retained message. A backlog is worked off in batches that fit the cluster."""
+        most = str(MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism)
+        options = self.connector_options(subscribe=self.name, startingOffsets="earliest", maxOffsetsPerTrigger=most)
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def connector_options(self, **defaults: str) -> dict[str, str]:
@@ -84,10 +89,15 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Kafka assigns offsets on arrival, so one producer must send all of a key's messages in order."""
-    ordered = messages.repartition("msg_key").sortWithinPartitions("source_seq")
-    return ordered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+def to_kafka_waves(messages: DataFrame) -> list[DataFrame]:
+    """The records to send in two writes: each key's last message follows all its others.
+
+    Kafka assigns offsets on arrival, and the highest wins the upsert. Keeping all of a key's
+    messages in order would take a single producer for a key that may hold a third of them.
+    """
+    last = latest(messages, ["msg_key"], ["source_seq"])
+    earlier = messages.join(last.select("source_seq"), "source_seq", "left_anti")
+    return [wave.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value")) for wave in (earlier, last)]
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

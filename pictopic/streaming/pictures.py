@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,35 +25,26 @@ def watch_image_folder(spark: SparkSession, folder: str) -> DataFrame:
     return to_image_schema(stream_files(session_for_small_files(spark), folder))
 
 
-def _with_fewer_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch, since a stream's ``dropDuplicates`` shuffles every one."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
-
-
 def join_posts_with_pictures(
     frames: DataFrame,
     files: DataFrame,
     captioner: ModelLoader,
     within: timedelta = timedelta(hours=1),
     lateness: str = "1 hour",
-    salts: int = 8,
+    salts: int | None = None,
 ) -> DataFrame:
     """Caption each message whose file was modified ``within`` this time of it, whichever comes first.
 
     Either stream may run up to ``lateness`` out of order, and state is dropped once it cannot
     match any more. Pictures are captioned before the join, so the state holds no pixels. The
     messages of one file are spread over ``salts`` keys, each with a copy of the caption, because
-    adaptive execution cannot split a hot key in streaming state.
+    adaptive execution cannot split a hot key in streaming state. By default there is one for every
+    three cores, enough for a file with a third of the messages. A checkpoint must keep its number.
     """
+    salts = salts or math.ceil(frames.sparkSession.sparkContext.defaultParallelism / 3)
     posts = (
         valid_posts(parse_messages(frames, _PAIRING_FIELDS))
         .select(*schemas.MESSAGE_POSITION, *_PAIRING_FIELDS.names, to_event_time(F.col("broker_ts")).alias("sent"))
-        .transform(_with_fewer_copies)
         .withWatermark("sent", lateness)
         .dropDuplicates([*schemas.MESSAGE_POSITION, "sent"])
         .withColumn("salt", F.pmod(F.hash(*schemas.MESSAGE_POSITION), F.lit(salts)))

@@ -1,9 +1,9 @@
 """The wire format and the topics. The damaged messages are made up for the tests."""
 
 import random
-from unittest.mock import patch
+from unittest.mock import MagicMock, call, patch
 
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from pictopic import schemas
@@ -64,23 +64,44 @@ def test_folder_topic_keeps_each_key_in_one_partition_with_rising_offsets(spark,
     assert {(message.msg_key, message.partition_no) for message in sent} == {(b"a", sent[0].partition_no)}
 
 
-def test_kafka_address_gives_the_connector_options(spark):
-    topic = topics.open_topic(spark, "kafka://one:9092,two:9092/posts?startingOffsets=latest")
-    assert topic.connector_options(subscribe=topic.name, startingOffsets="earliest") == {
+def test_a_kafka_stream_is_bounded_and_takes_options_from_its_address(spark):
+    topic = topics.open_topic(spark, "kafka://one:9092,two:9092/posts?failOnDataLoss=false")
+    with patch.object(SparkSession, "readStream") as reader:
+        reader.format.return_value.options.return_value.load.return_value = spark.sql("SELECT 7L AS offset")
+        assert tuples(topic.stream(), "offset_no") == [(7,)]
+    reader.format.assert_called_once_with("kafka")
+    assert reader.format().options.call_args.kwargs == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "posts",
-        "startingOffsets": "latest",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(100_000 * spark.sparkContext.defaultParallelism),
+        "failOnDataLoss": "false",
     }
 
 
-def test_kafka_records_of_a_key_leave_one_task_in_order(spark):
+def test_many_tasks_send_a_hot_key_to_kafka_and_its_last_message_follows_them(spark):
     messages = spark.range(300, numPartitions=7).select(
         (F.col("id") % 3).alias("msg_key"), (-F.col("id")).alias("msg_value"), (-F.col("id")).alias("source_seq")
     )
-    sent = topics.to_kafka_records(messages).withColumn("task", F.spark_partition_id()).collect()
-    for key in range(3):
-        own = [record for record in sent if record.key == key]
-        assert len({record.task for record in own}) == 1 and own == sorted(own) and len(own) == 100
+    waves, writer = [], MagicMock()
+
+    def record(rows):
+        waves.append(tuples(rows.withColumn("task", F.spark_partition_id())))
+        return writer
+
+    with patch.object(type(messages), "write", property(record)):
+        topics.open_topic(spark, "kafka://one:9092/posts").publish(messages)
+    sending = call.format("kafka").options(**{"kafka.bootstrap.servers": "one:9092", "topic": "posts"}).save()
+    assert writer.mock_calls == sending.call_list() * 2
+    assert len(waves[0]) == 297 and len({task for key, _, task in waves[0] if key == 0}) == 7
+    assert [(key, value) for key, value, _ in waves[1]] == [(0, 0), (1, -1), (2, -2)]
+
+
+def test_long_numbers_and_deep_members_are_no_damage(spark):
+    members = [f'"score": {"9" * 1001}', f'"extra": {"[" * 1001}{"]" * 1001}']
+    values = ({"msg_value": f'{{"document": {{{member}, "id": "a", "title": "t"}}}}'.encode()} for member in members)
+    parsed = parse_messages(frame(spark, schemas.MESSAGE_FRAME, *values))
+    assert tuples(parsed, "reason", "id", "title", "score") == [(None, "a", "t", None)] * 2
 
 
 def test_kafka_records_become_message_frames(spark):
