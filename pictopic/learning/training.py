@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.ml import Estimator, PipelineModel
@@ -43,14 +43,18 @@ def topic_classifier(l2_strength: float = 0.0) -> OneVsRest:
 
 
 def fit_pipelines(
-    training: DataFrame, classifiers: Sequence[Estimator], fields: Sequence[str] = schemas.TEXT_FIELDS
+    training: DataFrame,
+    classifiers: Sequence[Estimator],
+    fields: Sequence[str] = schemas.TEXT_FIELDS,
+    check: Callable[[DataFrame], object] = lambda labelled: None,
 ) -> list[PipelineModel]:
-    """Fit classifiers to ``label`` side by side, on one cached copy of the features."""
+    """Fit classifiers to ``label`` side by side. Each text is read and hashed once, and then cached for ``check``."""
     prepare = preparation(fields)
-    counts = prepare.transform(training)
-    scaling = IDF(inputCol=TOKEN_COUNTS, outputCol="features").fit(counts)
-    with cached(scaling.transform(counts).select("label", "features")) as features:
-        models = side_by_side(training.sparkSession, *(partial(each.fit, features) for each in classifiers))
+    with cached(prepare.transform(training).select("label", TOKEN_COUNTS)) as counts:
+        check(counts)
+        scaling = IDF(inputCol=TOKEN_COUNTS, outputCol="features").fit(counts)
+        with cached(scaling.transform(counts).select("label", "features")) as features:
+            models = side_by_side(training.sparkSession, *(partial(each.fit, features) for each in classifiers))
     return [PipelineModel([*prepare.stages, scaling, model]) for model in models]
 
 
@@ -68,8 +72,7 @@ def check_labels(training: DataFrame) -> dict[int, int]:
 
 def fit_topics(training: DataFrame) -> PipelineModel:
     """Fit the four-topic classifier, from text preparation on, to posts with a ``label``."""
-    check_labels(training)
-    return fit_pipelines(training, [topic_classifier()])[0]
+    return fit_pipelines(training, [topic_classifier()], check=check_labels)[0]
 
 
 def predict(pipeline: PipelineModel, posts: DataFrame) -> DataFrame:

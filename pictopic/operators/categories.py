@@ -32,7 +32,11 @@ def with_shares(counts: DataFrame) -> DataFrame:
 
 def category_shares(posts: DataFrame, k: int = SHARE_SLICES) -> DataFrame:
     """The ``k`` commonest predicted values, then one row without a category for any others."""
-    counts = category_counts(posts)
+    return leading_shares(category_counts(posts), k)
+
+
+def leading_shares(counts: DataFrame, k: int = SHARE_SLICES) -> DataFrame:
+    """``category_shares`` from ``category_counts``."""
     order = F.struct((-F.col("n_posts")).alias("most_first"), "category", "n_posts")
     leaders = (
         counts.orderBy(order)

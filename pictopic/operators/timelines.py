@@ -50,10 +50,13 @@ def filled_timeline(posts: DataFrame, period: TimeRange = ALL_TIME, width_second
     return _without_gaps(posts, _span(posts, period), width_seconds)
 
 
-def auto_timeline(posts: DataFrame, period: TimeRange = ALL_TIME) -> DataFrame:
-    """A filled timeline whose ``width_seconds`` suits the period, or the span of the posts."""
+def auto_timeline(posts: DataFrame, period: TimeRange = ALL_TIME, extremes: DataFrame | None = None) -> DataFrame:
+    """A filled timeline whose ``width_seconds`` suits the period, or the span of the posts.
+
+    A small table of ``extremes``, which has the first and last ``created_timestamp`` in the period, saves a scan.
+    """
     posts = filter_time_range(posts, period)
-    span = _span(posts, period)
+    span = _span(posts if extremes is None else extremes, period)
     width = auto_width((span[1] - span[0]) / _MICROS if span else 0)
     return _without_gaps(posts, span, width).withColumn("width_seconds", F.lit(width).cast("long"))
 

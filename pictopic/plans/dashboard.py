@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from pictopic import schemas
 from pictopic.functions.times import format_timestamp
-from pictopic.operators.categories import category_shares
-from pictopic.operators.relational import collect_settings
+from pictopic.operators.categories import leading_shares
+from pictopic.operators.relational import cached, collect_settings
 from pictopic.operators.serving import ALL_TIME, TimeRange, filter_time_range
 from pictopic.operators.terms import Analyzer, other_terms_bucket, top_terms
 from pictopic.operators.timelines import SERIES, auto_timeline
+from pictopic.session import side_by_side
 from pictopic.sources.tables import Table
 
 FIGURE = schemas.struct(
@@ -22,20 +23,36 @@ FIGURE = schemas.struct(
 _BUCKET_LABEL = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 
+def _fixed(few: DataFrame) -> DataFrame:
+    return schemas.constant_table(few.sparkSession, collect_settings(few), few.schema)
+
+
+def _shares_and_extremes(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The topic shares, and the first and last creation time, from one scan."""
+    micros = F.unix_micros("created_timestamp")
+    by_category = posts.groupBy(F.col("predicted_category").alias("category"))
+    summary = by_category.agg(F.count("*").alias("n_posts"), F.min(micros).alias("first"), F.max(micros).alias("last"))
+    with cached(summary):
+        shares = _fixed(leading_shares(summary.where(F.isnotnull("category"))))
+        ends = _fixed(summary.agg(F.array(F.min("first"), F.max("last")).alias("ends")))
+    return shares, ends.select(F.explode(F.transform("ends", F.timestamp_micros)).alias("created_timestamp"))
+
+
 def dashboard_figures(served: DataFrame, analyzer: Analyzer, period: TimeRange = ALL_TIME) -> DataFrame:
     """One row per figure; ``category`` and ``item`` are '' where a panel has no use for them."""
     posts = filter_time_range(served, period)
-    ranked = top_terms(posts, analyzer)
     # Two panels need the clouds, which have a fixed number of terms, so they are counted once.
-    clouds = schemas.constant_table(served.sparkSession, collect_settings(ranked), ranked.schema)
-    timeline = auto_timeline(served, period).select(
+    clouds, (shares, extremes) = side_by_side(
+        served.sparkSession, lambda: _fixed(top_terms(posts, analyzer)), lambda: _shares_and_extremes(posts)
+    )
+    timeline = auto_timeline(served, period, extremes).select(
         format_timestamp(F.col("bucket_start"), _BUCKET_LABEL).alias("item"),
         *(F.col(f"n_{name}").alias(name) for name in SERIES),
     )
     panels = [
         (F.lit("terms"), clouds.withColumnRenamed("term", "item")),
         (F.lit("other_terms"), other_terms_bucket(posts, clouds, analyzer).withColumn("n_posts", F.col("n_other"))),
-        (F.when(F.col("category").isNull(), "other_share").otherwise("share"), category_shares(posts)),
+        (F.when(F.col("category").isNull(), "other_share").otherwise("share"), shares),
         (F.lit("timeline"), timeline.unpivot("item", list(SERIES), "category", "n_posts")),
     ]
     figures = [schemas.conform(rows.withColumn("panel", panel), FIGURE) for panel, rows in panels]
