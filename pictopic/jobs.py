@@ -18,17 +18,18 @@ from pictopic.functions.numbers import DEFAULT_SEED
 from pictopic.functions.unicode_words import unicode_words
 from pictopic.operators.feed import normalize_submissions
 from pictopic.operators.messages import parse_messages, valid_posts
-from pictopic.operators.pictures import PictureStep, caption, pack_inline, read_pictures, recognise_text
+from pictopic.operators.pictures import PictureStep, caption, pack_inline, recognise_text
 from pictopic.operators.serving import TimeRange
 from pictopic.operators.terms import Analyzer
 from pictopic.plans import archive as archive_plans
 from pictopic.plans import dashboard, publishing, training, training_set
 from pictopic.plans import serving as serving_plans
-from pictopic.plans.enrichment import Enricher
+from pictopic.plans.enrichment import Enricher, catalogue_folder, describe_pictures
 from pictopic.session import bounded_reader
 from pictopic.sources.archive import Archive, write_csv
+from pictopic.sources.csv_blocks import read_csv_blocks
 from pictopic.sources.feed import read_submissions, stream_submissions
-from pictopic.sources.files import read_files, session_for_small_files, write_files
+from pictopic.sources.files import read_files, session_for_small_files, skipped_files, write_files
 from pictopic.sources.images import ImageStore, RecordedFetcher, UrlFetcher
 from pictopic.sources.models import ModelStore
 from pictopic.sources.serving import ServingTable, export_to_search_index
@@ -65,7 +66,7 @@ PARAMETERS = {
     "recorded_responses": "Parquet table that answers in place of the network",
     "report": "folder for the job's account of what it did",
     "screen_first": "fill the quota from unarchived image posts only",
-    "search_index": "also upsert each batch into this search index",
+    "search_index": "keep this search index equal to the serving table",
     "seed": "decides which posts are drawn",
     "serving": "folder of the serving table",
     "start": "leave out posts created before this time, such as 2024-08-01T00:00Z",
@@ -96,13 +97,17 @@ def _enricher(
     return Enricher(fetcher, steps, ImageStore(spark, images) if images else None)
 
 
+def _serving_table(spark: SparkSession, serving: str, search_index: str | None) -> ServingTable:
+    mirror = partial(export_to_search_index, index=search_index) if search_index else None
+    return ServingTable(spark, serving, mirror=mirror)
+
+
 def _classifier(
     spark: SparkSession, model: str, serving: str, state: str, taxonomy: Taxonomy, search_index: str | None
 ) -> Classifier:
     current_model, _ = ModelStore(spark, model).load()
-    mirror = partial(export_to_search_index, index=search_index) if search_index else None
     quarantine = Table(spark, f"{state}/quarantine")
-    return Classifier(quarantine, current_model, taxonomy, ServingTable(spark, serving), mirror)
+    return Classifier(quarantine, current_model, taxonomy, _serving_table(spark, serving, search_index))
 
 
 def ingest(
@@ -250,16 +255,23 @@ def reset_serving(spark: SparkSession, serving: str) -> None:
     ServingTable(spark, serving).reset()
 
 
-def load_writes(spark: SparkSession, writes: str, serving: str, quarantine: str, rebuild: bool = False) -> None:
+def load_writes(
+    spark: SparkSession,
+    writes: str,
+    serving: str,
+    quarantine: str,
+    rebuild: bool = False,
+    search_index: str | None = None,
+) -> None:
     """Upsert a log of new and corrected posts into the serving table by id."""
     load = serving_plans.rebuild_serving_table if rebuild else serving_plans.apply_writes
-    load(spark.read.parquet(writes), ServingTable(spark, serving), Table(spark, quarantine))
+    load(spark.read.parquet(writes), _serving_table(spark, serving, search_index), Table(spark, quarantine))
 
 
-def rescore(spark: SparkSession, serving: str, model: str) -> None:
+def rescore(spark: SparkSession, serving: str, model: str, search_index: str | None = None) -> None:
     """Classify the served posts anew, and update those whose topic changes."""
     current_model, _ = ModelStore(spark, model).load()
-    serving_plans.rescore_served_posts(ServingTable(spark, serving), current_model)
+    serving_plans.rescore_served_posts(_serving_table(spark, serving, search_index), current_model)
 
 
 def refresh_dashboard(
@@ -271,39 +283,56 @@ def refresh_dashboard(
     unicode_rules: bool = False,
 ) -> None:
     """Compute the four word clouds, the topic shares and the timeline, replacing the last refresh."""
-    served = ServingTable(spark, serving).read_existing()
+    period = TimeRange(start, end)
+    served = ServingTable(spark, serving).read_period(period)
     analyzer = Analyzer(words=unicode_words) if unicode_rules else Analyzer()
-    dashboard.refresh_dashboard(served, analyzer, Table(spark, figures), TimeRange(start, end))
+    dashboard.refresh_dashboard(served, analyzer, Table(spark, figures), period)
 
 
 def follow_writes(
-    spark: SparkSession, writes: str, serving: str, figures: str, state: str, interval: str | None = None
+    spark: SparkSession,
+    writes: str,
+    serving: str,
+    figures: str,
+    state: str,
+    interval: str | None = None,
+    search_index: str | None = None,
 ) -> None:
     """Apply serving writes as they land, and keep word clouds, shares and timeline current."""
-    job = LiveDashboard(ServingTable(spark, serving), [word_clouds(Analyzer()), SHARES, TIMELINE], figures)
+    panels = [word_clouds(Analyzer()), SHARES, TIMELINE]
+    job = LiveDashboard(_serving_table(spark, serving, search_index), panels, figures)
     stream = bounded_reader(spark).schema(schemas.SERVING_WRITE).parquet(writes)
     job.start(stream, f"{state}/checkpoint", interval).awaitTermination()
 
 
 def import_csv(spark: SparkSession, folder: str, target: str, quarantine: str, strict: bool = False) -> None:
     """Turn the CSV files that are in the archive's exact layout into a typed table."""
-    archive_plans.import_csv_files(read_files(spark, folder), Table(spark, target), Table(spark, quarantine), strict)
+    files = read_csv_blocks(spark, folder)
+    archive_plans.import_csv_files(files, Table(spark, target), Table(spark, quarantine), strict)
 
 
 def merge_csv(spark: SparkSession, folder: str, archive: str, quarantine: str) -> None:
     """Append the unseen posts in other collectors' CSV files to the archive, whatever their column order."""
-    archive_plans.merge_csv_files(read_files(spark, folder), Archive(spark, archive), Table(spark, quarantine))
+    archive_plans.merge_csv_files(read_csv_blocks(spark, folder), Archive(spark, archive), Table(spark, quarantine))
 
 
 def export_csv(spark: SparkSession, archive: str, target: str) -> None:
-    """Write the archive as CSV files, superseding any earlier export."""
-    log.info("The export is in %s", write_csv(Archive(spark, archive).read_existing(), target))
+    """Write the archive as CSV files, in place of any earlier export."""
+    write_csv(Archive(spark, archive).read_existing(), target)
 
 
 def import_images(spark: SparkSession, folder: str, images: str) -> None:
     """Add a folder's files to the image store, leaving stored ones as they are."""
     spark = session_for_small_files(spark)
-    ImageStore(spark, images).take_over(read_files(spark, folder))
+    skipped = skipped_files(spark, folder)
+    if hidden := skipped.where("content IS NULL").first():
+        raise ValueError(f"Spark cannot read files whose name begins with '_' or '.', such as {hidden.file_name}.")
+    ImageStore(spark, images).take_over(read_files(spark, folder).union(skipped))
+
+
+def catalogue_images(spark: SparkSession, folder: str, target: str) -> None:
+    """List the size and a pixel digest of each complete PNG, JPEG, GIF or BMP file in a folder."""
+    catalogue_folder(folder, Table(spark, target))
 
 
 def export_images(spark: SparkSession, images: str, folder: str) -> None:
@@ -311,10 +340,10 @@ def export_images(spark: SparkSession, images: str, folder: str) -> None:
     log.info("The folder has all %d files", write_files(ImageStore(spark, images).read_existing(), folder))
 
 
-def describe_images(spark: SparkSession, images: str, target: str, vision: str = PRETRAINED) -> None:
-    """Read the text in every stored picture and caption it."""
-    files = ImageStore(spark, images).read_existing().select("file_name", "content")
-    Table(spark, target).replace(read_pictures(files, *_steps(vision)))
+def describe_images(spark: SparkSession, images: str, target: str, quarantine: str, vision: str = PRETRAINED) -> None:
+    """Read the text in every stored picture and caption it, setting aside the files for which that fails."""
+    files = ImageStore(spark, images).read_existing()
+    describe_pictures(files, _steps(vision), Table(spark, target), Table(spark, quarantine))
 
 
 def compact(
@@ -361,6 +390,7 @@ JOBS = (
     merge_csv,
     export_csv,
     import_images,
+    catalogue_images,
     export_images,
     describe_images,
     compact,

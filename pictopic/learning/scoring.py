@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import OneVsRestModel
-from pyspark.ml.feature import ElementwiseProduct, IDFModel
+from pyspark.ml.feature import ElementwiseProduct, IDFModel, SQLTransformer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +30,16 @@ _CERTAIN_MARGIN = 1e12
 
 @dataclass(frozen=True, eq=False)
 class TopicModel:
-    """A scale per hash bucket, a weight per topic and bucket, and an intercept per topic."""
+    """A scale per hash bucket, a weight per topic and bucket, and an intercept per topic.
+
+    A model from a pipeline also keeps the ``text_stage`` that assembled its training texts.
+    """
 
     idf: np.ndarray
     weights: np.ndarray
     intercepts: np.ndarray
     used_buckets: np.ndarray
+    text_stage: SQLTransformer | None = None
 
     @classmethod
     def from_table(cls, table: DataFrame) -> TopicModel:
@@ -53,7 +57,7 @@ class TopicModel:
     @classmethod
     def from_pipeline(cls, pipeline: PipelineModel) -> TopicModel:
         """Take the numbers out of a pipeline that ends in IDF and one-against-the-rest stages."""
-        *_, scaling, classifier = pipeline.stages
+        first, (*_, scaling, classifier) = pipeline.stages[0], pipeline.stages
         if not (isinstance(scaling, IDFModel) and isinstance(classifier, OneVsRestModel)):
             raise ValueError("A topic pipeline must end in an IDF and a one-against-the-rest model.")
         weights = np.zeros((len(CATEGORIES), N_BUCKETS))
@@ -61,7 +65,8 @@ class TopicModel:
         for label, binary in enumerate(classifier.models):
             weights[label], intercepts[label] = binary.coefficients.toArray(), binary.intercept
         finite_intercepts = intercepts.clip(-_CERTAIN_MARGIN, _CERTAIN_MARGIN)
-        return cls(scaling.idf.toArray(), weights, finite_intercepts, np.flatnonzero(scaling.docFreq))
+        text_stage = first if isinstance(first, SQLTransformer) and MODEL_TEXT in first.getStatement() else None
+        return cls(scaling.idf.toArray(), weights, finite_intercepts, np.flatnonzero(scaling.docFreq), text_stage)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The form that ``from_table`` loads: the intercepts, then the buckets seen in training."""
@@ -71,6 +76,12 @@ class TopicModel:
             columns[name] = np.r_[intercept, weights[used]]
         return spark.createDataFrame(pa.table(columns))
 
+    def score_posts(self, posts: DataFrame) -> DataFrame:
+        """``score`` the posts' text as it was assembled in training. Bare weights score ``all_text``."""
+        if self.text_stage is None:
+            return self.score(posts, F.col("all_text"))
+        return self.score(self.text_stage.transform(posts), F.col(MODEL_TEXT))
+
     def score(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add each topic's margin, and the winner as ``prediction`` and ``predicted_category``.
 

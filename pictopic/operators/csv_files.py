@@ -1,8 +1,8 @@
 """CSV archives from other collectors, which are accepted or refused file by file.
 
 Spark's CSV reader binds columns by position, fails a whole job for one bad file, and reads a file
-that was cut off inside quotes without complaint. Here each file is a row of ``file_name`` and
-``content`` that is taken apart by built-in expressions, with no shuffle.
+that was cut off inside quotes without complaint. Here a file, or a block of whole records from a
+large one, is a row of ``file_name`` and ``content`` that is taken apart by built-in expressions.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pictopic import schemas
-from pictopic.operators.relational import with_column_once
+from pictopic.operators.relational import salted_join, with_column_once
 
 OK = "ok"
 
@@ -22,12 +22,23 @@ OK = "ok"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
 _SOUND_FILE = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
 _RECORD = rf"\G({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_OPEN_QUOTE = rf'\A(?:{_FIELD}(?:,|\r?\n))*+"(?:[^"]++|"")*+\z'
 _NUMBER_FORMS = {
     schemas.INT: r"\A[+-]?\d++\z",
     schemas.DOUBLE: r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z",
 }
 
 
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether text that begins with a record is sound up to a quoted field that it leaves open."""
+    return text.rlike(_OPEN_QUOTE)
+
+
+def first_record(text: Column) -> Column:
+    """The first line that is not blank, with its line end."""
+    return F.regexp_extract(text, r"\A(?:\r?\n)*+([^\n]*+\n)", 1)
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
@@ -52,12 +63,14 @@ def _fits_header(record: Column) -> Column:
 
 
 def parse_files(files: DataFrame, any_layout: bool = False) -> DataFrame:
-    """Add ``header``, ``records``, ``n_records`` and a ``status``: 'bad_header', 'malformed' or 'ok'.
+    """Add ``header``, ``records``, ``n_records`` and a ``status``: 'unread', 'bad_header', 'malformed' or 'ok'.
 
     The header must be the archive's own, or with ``any_layout`` have ``id`` and any other archive
-    columns in any order. Only files that are 'ok' have records, and only the others keep their content.
+    columns in any order. Only rows that are 'ok' have records.
     """
-    content, header = F.col("content").cast("string"), F.col("header")
+    if "block_no" not in files.columns:
+        files = files.withColumns({"block_no": F.lit(0).cast("long"), "header_line": F.lit("")})
+    content, header = F.concat_ws("", "header_line", F.col("content").cast("string")), F.col("header")
     lines = F.array_remove(F.regexp_extract_all(content, F.lit(_RECORD)), "")
     split = with_column_once(files, "rows", F.transform(lines, _fields)).withColumns(
         {"header": F.get("rows", 0), "records": F.slice("rows", 2, F.size("rows"))}
@@ -68,22 +81,36 @@ def parse_files(files: DataFrame, any_layout: bool = False) -> DataFrame:
     else:
         good_header = header == names
     well_formed = content.rlike(_SOUND_FILE) & F.forall("records", _fits_header)
-    status = F.when(good_header, F.when(well_formed, OK).otherwise("malformed")).otherwise("bad_header")
-    accepted = F.col("status") == OK
+    status = F.when(F.isnull("content"), "unread").when(good_header, F.when(well_formed, OK).otherwise("malformed"))
     return (
-        with_column_once(split.drop("rows"), "status", status)
-        .withColumns({"records": F.when(accepted, F.col("records")), "content": F.when(~accepted, F.col("content"))})
+        with_column_once(split.drop("rows"), "status", status.otherwise("bad_header"))
+        .withColumn("records", F.when(F.col("status") == OK, F.col("records")))
         .withColumn("n_records", F.array_size("records").cast("long"))
     )
 
 
-def typed_records(parsed: DataFrame) -> DataFrame:
-    """The records of the accepted files in the archive columns, each with its ``file_name``."""
-    records = parsed.select("file_name", "header", F.explode("records").alias("record"))
+def judged_whole(parsed: DataFrame) -> DataFrame:
+    """Give every block the status of its file, which is that of the first block that is not 'ok'."""
+    faults = parsed.where(F.col("status") != OK).groupBy("file_name").agg(F.min_by("status", "block_no").alias("fault"))
+    marked = salted_join(parsed, faults, "file_name", ["block_no"], "left")
+    return marked.withColumn("status", F.coalesce("fault", "status")).drop("fault")
+
+
+def all_or_nothing(parsed: DataFrame) -> DataFrame:
+    """The same rows, but reading the records of one that is not 'ok' fails the job."""
+    refusal = F.raise_error(F.format_string("%s is refused as %s.", "file_name", "status"))
+    records = F.when(F.col("status") == OK, F.col("records")).otherwise(refusal)
+    return parsed.withColumns({"records": records, "status": F.lit(OK)})
+
+
+def typed_records(parsed: DataFrame, numbered: bool = False) -> DataFrame:
+    """The accepted records in the archive columns, with ``file_name`` and, if ``numbered``, their place in the file."""
+    accepted = parsed.where(F.col("status") == OK)
+    records = accepted.select("file_name", "block_no", "header", F.posexplode("records").alias("record_no", "record"))
     values = [_value(F.col("record"), field.name).cast(field.dataType).alias(field.name) for field in schemas.ARCHIVE]
-    return records.select("file_name", *values)
+    return records.select("file_name", *values, *(["block_no", "record_no"] if numbered else []))
 
 
 def refused_files(parsed: DataFrame) -> DataFrame:
     """The files that were not accepted, whole, with their status."""
-    return parsed.where(F.col("status") != OK).select("file_name", "status", "content")
+    return parsed.where(F.col("status") != OK).select("file_name", "block_no", "status", "content")

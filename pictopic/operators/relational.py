@@ -139,16 +139,21 @@ def _salt(identity: Sequence[str], n_salts: Column) -> Column:
     return F.pmod(F.xxhash64(*identity), n_salts).cast("int")
 
 
+def hashed_bytes(keys: Sequence[str]) -> Column:
+    """An aggregate of how much memory the rows' keys would take if they were broadcast."""
+    return F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_HASHED_ROW)
+
+
 def key_filter(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows of a large table whose keys occur in ``batch``.
 
     The batch, which should be cheap to read twice, is measured first. Its key range lets the scan
-    skip row groups, and if its keys are small enough they are broadcast, so that the table is
-    filtered where it lies. Otherwise both are shuffled.
+    skip row groups, and if its distinct keys are small enough they are broadcast, so that the table
+    is filtered where it lies. Otherwise both are shuffled.
     """
-    wanted = batch.select(*keys)
+    wanted = batch.select(*keys).distinct()
     extent = wanted.agg(
-        F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_HASHED_ROW).alias("n_bytes"),
+        hashed_bytes(keys).alias("n_bytes"),
         F.struct(*(F.min(key) for key in keys)).alias("lowest"),
         F.struct(*(F.max(key) for key in keys)).alias("highest"),
     ).first()
@@ -158,7 +163,7 @@ def key_filter(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], D
             return table.limit(0)
         for key, lowest, highest in zip(keys, extent.lowest, extent.highest):
             table = table.where(F.col(key).between(lowest, highest))
-        sought = F.broadcast(wanted) if extent.n_bytes <= MAX_BROADCAST_BYTES else wanted.distinct()
+        sought = F.broadcast(wanted) if extent.n_bytes <= MAX_BROADCAST_BYTES else wanted
         return table.join(sought, list(keys), "left_semi")
 
     return matching

@@ -76,7 +76,11 @@ def rejected_writes(writes: DataFrame) -> DataFrame:
 
 
 def winning_writes(writes: DataFrame) -> DataFrame:
-    """Each post's last accepted write as a serving row, with its ``write_seq`` as ``version_seq``."""
+    """Each post's last accepted write as a serving row, with its ``write_seq`` as ``version_seq``.
+
+    Its ``version_log`` ranks it above rows without one, whose offsets in a topic say nothing about ``write_seq``.
+    """
     accepted = check_writes(writes).where(F.col("verdict") == ACCEPTED)
     typed = accepted.withColumns({"created_timestamp": F.col("parsed_timestamp"), "version_seq": F.col("write_seq")})
-    return latest(typed.select(*schemas.SERVING.names, "version_seq"), ["id"], ["version_seq"])
+    last = latest(typed.select(*schemas.SERVING.names, "version_seq"), ["id"], ["version_seq"])
+    return last.withColumn("version_log", F.lit(1))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pictopic.learning.features import with_split
 from pictopic.operators.archive import first_copies
-from pictopic.operators.csv_files import parse_files, refused_files, typed_records
+from pictopic.operators.csv_files import judged_whole, parse_files, refused_files, typed_records
 from pictopic.operators.relational import cached, salted_join
 from pictopic.sources.archive import Archive
 from pictopic.sources.tables import Table
@@ -19,7 +19,8 @@ def import_csv_files(files: DataFrame, target: Table, quarantine: Table, strict:
     Any other file goes to ``quarantine`` whole. In ``strict`` mode it also fails the import,
     and ``target`` stays as it was.
     """
-    with cached(parse_files(files)) as parsed:
+    with cached(parse_files(files)) as blocks:
+        parsed = judged_whole(blocks)
         refused = quarantine.replace(refused_files(parsed))
         if strict and (example := refused.select("file_name", "status").first()):
             raise ValueError(f"{example.file_name} is refused as {example.status}; see {quarantine.path} for all.")
@@ -31,11 +32,12 @@ def merge_csv_files(files: DataFrame, archive: Archive, unusable: Table) -> Data
 
     Returns the appended rows. Files that cannot be read are reported in ``unusable``.
     """
-    with cached(parse_files(files, any_layout=True)) as parsed:
+    with cached(parse_files(files, any_layout=True)) as blocks:
+        parsed = judged_whole(blocks)
         unusable.replace(refused_files(parsed))
-        records = typed_records(parsed).where(F.col("id").isNotNull()).withColumnRenamed("file_name", "source_file")
-        known = archive.read().select("id").distinct()
-        return archive.add(salted_join(records, known, "id", ["source_file"], "left_anti"))
+        records = typed_records(parsed, numbered=True).withColumnRenamed("file_name", "source_file")
+        known, place = archive.read().select("id").distinct(), ["source_file", "block_no", "record_no"]
+        return archive.add(salted_join(records.where(F.isnotnull("id")), known, "id", place, "left_anti"))
 
 
 def compact_archive(archive: DataFrame, target: Table) -> DataFrame:

@@ -26,24 +26,30 @@ def apply_writes(writes: DataFrame, serving: ServingTable, quarantine: Table) ->
     """Upsert a log of writes by id. Applying it again, or in parts in any order, gives the same table.
 
     Returns the table with each post's ``merge_action``: 'inserted', 'replaced' or, if the log has
-    no accepted write for it, 'kept'.
+    no accepted write for it or only a stale one, 'kept'.
     """
-    known = serving.read().select("id")
-    _, written = side_by_side(
+    earlier = serving.current()
+    side_by_side(
         serving.spark, partial(quarantine_writes, writes, quarantine), partial(serving.upsert, winning_writes(writes))
     )
-    inserted = written.select("id").join(known, "id", "left_anti").withColumn("is_new", F.lit(True))
-    touched = written.select("id").withColumn("is_written", F.lit(True))
-    action = F.when(F.col("is_new"), "inserted").when(F.col("is_written"), "replaced").otherwise("kept")
-    merged = serving.read().join(touched, "id", "left").join(inserted, "id", "left")
-    return merged.withColumn("merge_action", action).drop("is_new", "is_written")
+    known = serving.read_segments(earlier).select("id")
+    inserted = winning_writes(writes).select("id").join(known, "id", "left_anti").withColumn("is_new", F.lit(True))
+    just_written = F.col("version_segment") > max((segment.number for segment in earlier), default=0)
+    action = F.when(F.col("is_new"), "inserted").when(just_written, "replaced").otherwise("kept")
+    merged = serving.read_versioned().join(inserted, "id", "left")
+    return merged.withColumn("merge_action", action).drop("is_new", *serving.VERSION)
 
 
 def rebuild_serving_table(writes: DataFrame, serving: ServingTable, quarantine: Table) -> DataFrame:
-    """Drop whatever the table held, load the log into the empty table, and return that."""
+    """Drop whatever the table held, load the log into the empty table, and return that.
+
+    A mirror receives the new rows, but has to be emptied by its own means.
+    """
     quarantine_writes(writes, quarantine)
     serving.reset()
-    serving.replace(winning_writes(writes))
+    stored = serving.replace(winning_writes(writes))
+    if serving.mirror:
+        serving.mirror(stored)
     return serving.read()
 
 
@@ -55,7 +61,7 @@ def rescore_served_posts(serving: ServingTable, model: TopicModel) -> DataFrame:
     """
     posts = serving.read_versioned().withColumnRenamed("predicted_category", "previous_category")
     previous, predicted = F.col("previous_category"), F.col("predicted_category")
-    scored = with_column_once(model.score(spread_out(posts), F.col("all_text")), "predicted_category", predicted)
+    scored = with_column_once(model.score_posts(spread_out(posts)), "predicted_category", predicted)
     amended = serving.upsert(scored.where(~predicted.eqNullSafe(previous)))
     verdicts = posts.select("id", previous).join(amended.select("id", predicted), "id", "left")
     category = F.coalesce(predicted, previous).alias("predicted_category")

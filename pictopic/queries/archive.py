@@ -39,7 +39,7 @@ def merge_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_archive_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive as the training job reads it back from a CSV export."""
-    folder = new_workspace(spark, "export")
+    folder = f"{new_workspace(spark, 'export')}/files"
     write_csv(Dataset(spark, data_dir).spread_table("archive_posts"), folder)
     return read_csv(spark, folder)
 
@@ -108,7 +108,7 @@ FROM archive_posts LEFT JOIN communities c USING (subreddit)
 
 def assemble_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's text for serving, and from a saved and reloaded stage that takes every null as empty."""
-    models = ModelStore(spark, new_workspace(spark, "text-stage"))
+    models = ModelStore(spark, f"{new_workspace(spark, 'text-stage')}/model")
     models.save_pipeline(PipelineModel([text_stage(null_as_empty=schemas.TEXT_FIELDS)]))
     assembled = models.load_pipeline().transform(_archive(spark, data_dir))
     return assembled.select("row_no", all_text().alias("all_text"), MODEL_TEXT)

@@ -30,7 +30,7 @@ from pictopic.sources.tables import Table
 from pictopic.sources.topics import FolderTopic
 from pictopic.streaming.consumers import Classifier
 from pictopic.streaming.ingest import FirstSightings, Ingest
-from pictopic.streaming.replay import replay
+from pictopic.streaming.replay import MIN_BATCHES, replay
 from pictopic.streaming.system import FeedToDashboard
 
 CLASS_QUOTA = 125
@@ -212,7 +212,7 @@ def build_dataset(spark: SparkSession, data_dir: str, count: int = training_set.
     return appended.select(*schemas.ARCHIVE.names)
 
 
-def ingest_stream(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
+def ingest_stream(spark: SparkSession, data_dir: str, min_batches: int = MIN_BATCHES) -> DataFrame:
     """The deliveries that following the feed publishes, and which of them join a copy of the archive."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "ingest")
     ingest = _ingest(data, workspace, _storing_enricher(data, workspace), archive=_own_archive(data, workspace))
@@ -222,17 +222,17 @@ def ingest_stream(spark: SparkSession, data_dir: str, min_batches: int = 1) -> D
     )
 
 
-def ingest_inline_stream(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
+def ingest_inline_stream(spark: SparkSession, data_dir: str, min_batches: int = MIN_BATCHES) -> DataFrame:
     """The deliveries that following the feed publishes with their picture inside the message."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "ingest-inline")
     enricher = _storing_enricher(data, workspace, _READ_AND_PACK)
     ingest = _ingest(data, workspace, enricher, archive=_own_archive(data, workspace), inline=True)
     _replay_feed(data, ingest.start, workspace, min_batches)
-    payload_chars = F.length("image_base64").cast("long").alias("payload_chars")
-    return _published(ingest).select("feed_seq", "id", "ocr_text", "new_width", "new_height", payload_chars, "archived")
+    sizes = "new_width", "new_height", "payload_chars"
+    return _published(ingest).select("feed_seq", "id", "ocr_text", *sizes, "archived")
 
 
-def relay_stream(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
+def relay_stream(spark: SparkSession, data_dir: str, min_batches: int = MIN_BATCHES) -> DataFrame:
     """The messages that following the feed publishes when nothing is archived or stored."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "relay")
     ingest = _ingest(data, workspace, Enricher(_fetcher(data), _READ_AND_CAPTION))
@@ -241,7 +241,7 @@ def relay_stream(spark: SparkSession, data_dir: str, min_batches: int = 1) -> Da
     return sent.select(F.col("source_seq").alias("feed_seq"), *schemas.MESSAGE.names)
 
 
-def stream_first_sightings(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
+def stream_first_sightings(spark: SparkSession, data_dir: str, min_batches: int = MIN_BATCHES) -> DataFrame:
     """The first delivery of each unarchived post, as picked out of the live feed."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "sightings")
     job = FirstSightings(data.table("archive_posts"), Table(spark, f"{workspace}/sightings"))
@@ -255,7 +255,7 @@ WHERE id NOT IN (SELECT id FROM archive_posts) QUALIFY row_number() OVER (PARTIT
 """
 
 
-def feed_to_dashboard(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
+def feed_to_dashboard(spark: SparkSession, data_dir: str, min_batches: int = MIN_BATCHES) -> DataFrame:
     """Daily topic counts after the feed has passed through ingest, the topic and the classifier."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "system")
     ingest = _ingest(data, workspace, _storing_enricher(data, workspace))

@@ -24,7 +24,7 @@ from pictopic.sources.serving import ServingTable
 from pictopic.sources.tables import Table
 from pictopic.sources.topics import FolderTopic
 from pictopic.streaming.consumers import LOGGED_SCORE, Classifier, InlineCaptioner, ScoringLog
-from pictopic.streaming.replay import replay
+from pictopic.streaming.replay import MIN_BATCHES, replay
 
 RETRAINED_AT = datetime(2024, 8, 15, tzinfo=timezone.utc)
 
@@ -102,7 +102,7 @@ def decode_inline_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return read.select(*schemas.MESSAGE_POSITION, "id", "status", "n_bytes", "width", "height", "n_channels").distinct()
 
 
-def caption_inline_stream(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
+def caption_inline_stream(spark: SparkSession, data_dir: str, min_batches: int = MIN_BATCHES) -> DataFrame:
     """The posts of the inline topic, captioned by the stand-in model as they arrive."""
     workspace = new_workspace(spark, "inline-captions")
     captioned = Table(spark, f"{workspace}/posts")
@@ -111,7 +111,7 @@ def caption_inline_stream(spark: SparkSession, data_dir: str, min_batches: int =
     return captioned.read().select(*schemas.MESSAGE_POSITION, "id", "title", "ocr_text", "caption_text")
 
 
-def classify_stream(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
+def classify_stream(spark: SparkSession, data_dir: str, min_batches: int = MIN_BATCHES) -> DataFrame:
     """The serving table that classifying the topic as a stream fills."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "classify")
     serving = ServingTable(spark, f"{workspace}/serving")
@@ -133,7 +133,7 @@ FROM texts JOIN scores USING (text) LEFT JOIN communities USING (subreddit)
 """
 
 
-def checkpointed_scoring_stream(spark: SparkSession, data_dir: str, min_batches: int = 2) -> DataFrame:
+def checkpointed_scoring_stream(spark: SparkSession, data_dir: str, min_batches: int = MIN_BATCHES) -> DataFrame:
     """The log of every message's topic, written across a stop and a restart."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "scoring-log")
     quarantine, log = Table(spark, f"{workspace}/quarantine"), Table(spark, f"{workspace}/log", LOGGED_SCORE)
@@ -156,8 +156,8 @@ def swap_model_stream(spark: SparkSession, data_dir: str, retrained_at: datetime
     taxonomy, models = data.taxonomy(), ModelStore(spark, f"{workspace}/models")
     quarantine, log = Table(spark, f"{workspace}/quarantine"), Table(spark, f"{workspace}/log", LOGGED_SCORE)
     history, swap = data.log("post_messages", "broker_ts"), int(retrained_at.timestamp())
-    cuts = sorted({swap, *history.even_cuts(history.n_batches())})
-    models.replace(data.table("model_weights"))
+    cuts = sorted({swap, *history.even_cuts(1)})
+    models.save_weights(data.model())
     for first_second, frames in zip([None, *cuts], history.arrivals(cuts, workspace)):
         if first_second == swap:
             export_model_weights(with_weak_labels(data.spread_table("archive_posts"), taxonomy), models)

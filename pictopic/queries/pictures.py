@@ -15,7 +15,7 @@ from pictopic.queries.dataset import Dataset
 from pictopic.sources.filesystem import make_folder, new_workspace
 from pictopic.sources.tables import Table
 from pictopic.streaming.pictures import PAIRED, join_posts_with_pictures
-from pictopic.streaming.replay import replay, session_for_backlog
+from pictopic.streaming.replay import MIN_BATCHES, replay, session_for_backlog
 from pictopic.streaming.runner import start_appending
 
 
@@ -104,13 +104,16 @@ def compress_to_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return compressed.select("file_name", "quality", n_bytes, F.md5("encoded").alias("content_md5"), "fits")
 
 
-def stream_join_posts_images(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
+def stream_join_posts_images(
+    spark: SparkSession, data_dir: str, min_batches: int = MIN_BATCHES, salts: int | None = None
+) -> DataFrame:
     """Fresh captions for the messages whose picture arrives, on a second stream, within an hour of them."""
     data, workspace = Dataset(session_for_backlog(spark), data_dir), new_workspace(spark, "pairing")
     paired = make_folder(spark, f"{workspace}/paired")
 
     def start(frames: DataFrame, files: DataFrame, checkpoint: str) -> StreamingQuery:
-        return start_appending(join_posts_with_pictures(frames, files, stand_ins.captioner), paired, checkpoint)
+        joined = join_posts_with_pictures(frames, files, stand_ins.captioner, salts=salts)
+        return start_appending(joined, paired, checkpoint)
 
     logs = [data.log("post_messages", "broker_ts"), data.log("image_files", "modified_at")]
     replay(start, logs, workspace, min_batches)

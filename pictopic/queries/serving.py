@@ -16,7 +16,7 @@ from pictopic.sources.filesystem import new_workspace
 from pictopic.sources.serving import ServingTable, export_to_search_index, search_documents
 from pictopic.sources.tables import CounterTable, Table
 from pictopic.streaming import live_reports
-from pictopic.streaming.replay import replay, session_for_backlog
+from pictopic.streaming.replay import MIN_BATCHES, replay, session_for_backlog
 
 _FIELD_VALUES = """
 UNPIVOT served_posts ON title, selftext, ocr_text, caption_text, all_text INTO NAME text_field VALUE value"""
@@ -134,7 +134,7 @@ def _follow_writes(data: Dataset, panel: live_reports.Panel, min_batches: int) -
     return live.figures(panel).read()
 
 
-def stream_category_shares(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
+def stream_category_shares(spark: SparkSession, data_dir: str, min_batches: int = MIN_BATCHES) -> DataFrame:
     """Topic shares after a stream of writes has kept them current."""
     return _follow_writes(Dataset(spark, data_dir), live_reports.SHARES, min_batches)
 
@@ -146,7 +146,7 @@ FROM served WHERE category IS NOT NULL GROUP BY category
 """
 
 
-def stream_top_terms(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
+def stream_top_terms(spark: SparkSession, data_dir: str, min_batches: int = MIN_BATCHES) -> DataFrame:
     """The word clouds after a stream of writes has kept them current."""
     data = Dataset(spark, data_dir)
     return _follow_writes(data, live_reports.word_clouds(data.analyzer()), min_batches)
@@ -155,7 +155,7 @@ def stream_top_terms(spark: SparkSession, data_dir: str, min_batches: int = 1) -
 STREAM_TOP_TERMS_SQL = f"WITH {_SERVED_AFTER_WRITES}, {sql.CLOUDS} SELECT * FROM clouds"
 
 
-def stream_category_timeline(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
+def stream_category_timeline(spark: SparkSession, data_dir: str, min_batches: int = MIN_BATCHES) -> DataFrame:
     """The hourly timeline after a stream of writes has kept it current."""
     return _follow_writes(Dataset(spark, data_dir), live_reports.TIMELINE, min_batches)
 
@@ -167,7 +167,7 @@ FROM served WHERE created_timestamp IS NOT NULL GROUP BY 1
 """
 
 
-def watermarked_timeline(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
+def watermarked_timeline(spark: SparkSession, data_dir: str, min_batches: int = MIN_BATCHES) -> DataFrame:
     """Hourly post counts from a stream of writes that closes each hour after a day."""
     workspace = new_workspace(spark, "hourly")
     counts = CounterTable(spark, f"{workspace}/counts", live_reports.HOURLY_COUNT, live_reports.HOURLY_KEYS)

@@ -6,20 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pictopic import schemas
+from pictopic.operators.csv_files import all_or_nothing, parse_files, typed_records
 from pictopic.operators.relational import null_non_finite
-from pictopic.sources.segments import Segments
+from pictopic.sources.csv_blocks import read_csv_blocks
+from pictopic.sources.filesystem import replace_folder
 from pictopic.sources.tables import Table
 
 # Quotes are doubled rather than escaped, so a backslash is an ordinary character.
 _CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": ""}
 _CSV_UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_CSV_READING = {
-    "multiLine": True,
-    "mode": "FAILFAST",
-    "enforceSchema": False,
-    # The reader swallows this character, by default NUL, so it is set to one that Unicode keeps out of text.
-    "charToEscapeQuoteEscaping": "\uffff",
-}
 
 # monotonically_increasing_id keeps the row's index within its task in the low 33 bits.
 _ROW_INDEX_MASK = (1 << 33) - 1
@@ -49,18 +44,16 @@ class Archive(Table):
         return self.append(number_rows(posts, 0 if last is None else last + 1), key)
 
 
-def write_csv(archive: DataFrame, path: str) -> str:
-    """Write the archive columns as CSV files that supersede any earlier export; returns their folder."""
+def write_csv(archive: DataFrame, path: str) -> None:
+    """Make the folder hold the archive columns as plain CSV files, in place of any earlier export."""
     rows = null_non_finite(archive.select(*schemas.ARCHIVE.names))
-    writer = rows.write.options(**_CSV_DIALECT, **_CSV_UNTRIMMED)
-    return Segments(archive.sparkSession, path).write(lambda segment: writer.csv(segment.folder), whole=True).folder
+    replace_folder(archive.sparkSession, path, rows.write.options(**_CSV_DIALECT, **_CSV_UNTRIMMED).csv)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an export, or any CSV file or folder in the archive's layout.
 
-    A wrong header or a malformed record fails the job. For files that may be damaged or laid out
+    Whatever ``parse_files`` would refuse fails the job. For files that may be damaged or laid out
     differently, see ``pictopic.plans.archive``.
     """
-    folders = [segment.folder for segment in Segments(spark, path).require()]
-    return spark.read.schema(schemas.ARCHIVE).options(**_CSV_DIALECT, **_CSV_UNTRIMMED, **_CSV_READING).csv(folders)
+    return typed_records(all_or_nothing(parse_files(read_csv_blocks(spark, path)))).drop("file_name")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -23,6 +24,8 @@ _BINARY_FILE = schemas.struct(
 # Names that Spark would hide, or misread as a path or pattern, are stored percent-encoded behind this mark.
 _ESCAPED = "escaped@"
 _UNSAFE_NAME = rf"\A(?:[._]|{_ESCAPED}|\z)|[/:\\*?\[\]{{}}\x00-\x1F]|\._COPYING_\z"
+# What Spark and this library leave beside the data: markers, checksums, and files still being written.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_VERSION_\d+|\..*\.crc|\.[0-9a-f]{32}")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
@@ -54,10 +57,21 @@ def _as_named_bytes(files: DataFrame) -> DataFrame:
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files of a folder: ``file_name``, ``modified_at`` and ``content``."""
+    """The files of a folder: ``file_name``, ``modified_at`` and ``content``. See also ``skipped_files``."""
     return _as_named_bytes(spark.read.format("binaryFile").load(folder))
 
 
+def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that Spark's readers pass over, in the same columns, so that a job can account for them.
+
+    These are the empty ones, and those whose name begins with ``_`` or ``.``, which have a null ``content``.
+    """
+    listed = ((name, size) for name, size in filesystem.file_sizes(spark, folder) if not _BOOKKEEPING.fullmatch(name))
+    rows = [(name, None, None if size else b"") for name, size in listed if not size or name.startswith(("_", "."))]
+    stored = schemas.constant_table(spark, rows, schemas.IMAGE_FILE)
+    return stored.withColumn("file_name", _given_name(F.col("file_name")))
+
+
 def stream_files(spark: SparkSession, folder: str) -> DataFrame:
     """``read_files`` for files as they arrive.
 
@@ -67,8 +81,13 @@ def stream_files(spark: SparkSession, folder: str) -> DataFrame:
     return _as_named_bytes(bounded_reader(spark).format("binaryFile").schema(_BINARY_FILE).load(folder))
 
 
+def name_in_uri(uri: Column) -> Column:
+    """The ``file_name`` of the file at a URI."""
+    return _given_name(percent_decode(path_basename(uri)))
+
+
 def _as_named_images(images: DataFrame) -> DataFrame:
-    return images.select(_given_name(percent_decode(path_basename(F.col("image.origin")))).alias("file_name"), "image")
+    return images.select(name_in_uri(F.col("image.origin")).alias("file_name"), "image")
 
 
 def read_images(spark: SparkSession, folder: str) -> DataFrame:

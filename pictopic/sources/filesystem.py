@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pictopic.session import shared_folder
 
+_VERSION_MARK = "_VERSION_"
 _MIN_BYTES_PER_TASK = 256 << 10
 _MAX_BYTES_PER_TASK = 128 << 20
 
@@ -26,13 +27,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def _names(spark: SparkSession, statuses) -> list[str]:
+    """The names in a listing, fetched from the JVM in one call however many there are."""
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+
+def entry_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted entries of a folder; a file lists itself, and a missing path nothing."""
+    filesystem, location = _locate(spark, path)
+    return sorted(_names(spark, filesystem.listStatus(location))) if filesystem.exists(location) else []
+
+
 def visible_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted entries of a folder that Spark would read; a file lists itself."""
+    """The entries that Spark would read."""
+    return [name for name in entry_names(spark, path) if not name.startswith(("_", "."))]
+
+
+def file_sizes(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The name and size of each file in a folder."""
     filesystem, location = _locate(spark, path)
-    if not filesystem.exists(location):
-        return []
-    names = (status.getPath().getName() for status in filesystem.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    statuses = filesystem.listStatus(location)
+    return ((name, status.getLen()) for name, status in zip(_names(spark, statuses), statuses) if status.isFile())
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
@@ -61,14 +78,37 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"{path} could not be moved to {target}.")
 
 
+def folder_version(spark: SparkSession, path: str) -> int:
+    """How often ``replace_folder`` has filled a folder."""
+    marks = (name for name in entry_names(spark, path) if name.startswith(_VERSION_MARK))
+    return max((int(mark.removeprefix(_VERSION_MARK)) for mark in marks), default=0)
+
+
+def replace_folder(spark: SparkSession, path: str, save: Callable[[str], None]) -> None:
+    """Have ``save`` create a sibling folder, and swap that in, so that any tool finds just the new files at ``path``.
+
+    The earlier version is kept as ``<path>.v<number>``. A folder with other software's files is refused.
+    """
+    path = path.rstrip("/")
+    version, incoming = folder_version(spark, path), f"{path}.incoming-{uuid.uuid4().hex}"
+    if not version and entry_names(spark, path):
+        raise ValueError(f"{path} holds files from other software; write to a new folder instead.")
+    save(incoming)
+    touch(spark, f"{incoming}/{_VERSION_MARK}{version + 1}")
+    if exists(spark, path):
+        move(spark, path, f"{path}.v{version}")
+    move(spark, incoming, path)
+
+
 def spread_out(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Deal rows out for work that is heavy per row, if the few files of their source would leave cores idle.
 
     The source is what the rows are read from, unless it is given. One with a file or a full
     partition for every core is never shuffled.
     """
-    spark, files = rows.sparkSession, (rows if source is None else source).inputFiles()
+    spark, files = rows.sparkSession, (rows if source is None else source)._jdf.inputFiles()
     cores = spark.sparkContext.defaultParallelism
+    # The list stays in the JVM unless it is this short.
     if len(files) >= cores:
         return rows
     n_bytes = sum(total_bytes(spark, unquote(file)) for file in files)

@@ -1,37 +1,48 @@
-"""Saved classifiers. Each save is a new version, so a running job never sees half a model."""
+"""Saved classifiers. A new one is written beside the folder and swapped in, so no job sees half a model."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pictopic import schemas
 from pictopic.learning.scoring import TopicModel
 from pictopic.sources import filesystem
-from pictopic.sources.tables import Table
 
 
-class ModelStore(Table):
-    """A folder whose current model is an MLlib pipeline or a portable table of weights.
+class ModelStore:
+    """A folder that holds a plain MLlib pipeline or a Parquet table of weights, saved here or by other means."""
 
-    The path of a pipeline or weights table that was saved by other means can be loaded as well.
-    """
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
 
     def save_pipeline(self, pipeline: PipelineModel) -> None:
         """Make text preparation and classifier, as one pipeline, the current model."""
-        self.write(lambda segment: pipeline.save(segment.folder), whole=True)
+        self._save(pipeline.save)
 
     def save_weights(self, model: TopicModel) -> DataFrame:
         """Make a table of weights the current model, and return that table."""
-        return self.replace(model.to_table(self.spark))
+        self._save(model.to_table(self.spark).write.parquet)
+        return self._weights()
 
     def load_pipeline(self) -> PipelineModel:
         """The current model, which must have been saved as a pipeline."""
-        return PipelineModel.load(self.require()[-1].folder)
+        return PipelineModel.load(self.path)
 
     def load(self) -> tuple[TopicModel, int]:
         """The current model, ready for scoring, and its version. The first save is version 1."""
-        segment = self.require()[-1]
-        if filesystem.exists(self.spark, f"{segment.folder}/stages"):
-            return TopicModel.from_pipeline(PipelineModel.load(segment.folder)), segment.number
-        return TopicModel.from_table(self.read_segments([segment], schemas.MODEL_WEIGHT)), segment.number
+        if not filesystem.visible_names(self.spark, self.path):
+            raise FileNotFoundError(f"No model has been saved to {self.path}.")
+        version = filesystem.folder_version(self.spark, self.path)
+        if filesystem.exists(self.spark, f"{self.path}/stages"):
+            return TopicModel.from_pipeline(self.load_pipeline()), version
+        return TopicModel.from_table(self._weights()), version
+
+    def _save(self, save: Callable[[str], None]) -> None:
+        filesystem.replace_folder(self.spark, self.path, save)
+
+    def _weights(self) -> DataFrame:
+        return self.spark.read.schema(schemas.MODEL_WEIGHT).parquet(self.path)

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -43,6 +44,7 @@ class Segments:
         self.path = str(path).rstrip("/")
         self.base = base
         self._known_complete: set[Segment] = set()
+        self._names: set[str] | None = None
 
     def current(self) -> list[Segment]:
         """The complete segments from the last whole one on, oldest first."""
@@ -88,13 +90,15 @@ class Segments:
         if not _SEGMENT_NAME.fullmatch(name):
             raise ValueError(f"A write key may hold only letters, digits, '_' and '-', not {key!r}.")
         segment = Segment(number, whole, key, f"{self.path}/{name}")
+        if self._names is not None:
+            self._names = self._names | {name}
         save(segment)
         filesystem.touch(self.spark, f"{segment.folder}/{_COMPLETE}")
         return segment
 
     def _listed(self) -> list[Segment] | None:
         """Every segment, complete or not; None if the path holds only other things."""
-        names = filesystem.visible_names(self.spark, self.path)
+        names = filesystem.visible_names(self.spark, self.path) if self._names is None else sorted(self._names)
         found = filter(None, map(_SEGMENT_NAME.fullmatch, names))
         listed = [Segment(int(name[1]), name[2] == "whole", name[3], f"{self.path}/{name[0]}") for name in found]
         return None if names and not listed else listed
@@ -104,3 +108,16 @@ class Segments:
         if segment not in self._known_complete and filesystem.exists(self.spark, f"{segment.folder}/{_COMPLETE}"):
             self._known_complete.add(segment)
         return segment in self._known_complete
+
+
+@contextmanager
+def listed_once(*outputs: object) -> Iterator[None]:
+    """List each of these that is a folder of segments once. Until the block ends it sees only its own new writes."""
+    folders = [output for output in outputs if isinstance(output, Segments)]
+    try:
+        for folder in folders:
+            folder._names = set(filesystem.visible_names(folder.spark, folder.path))
+        yield
+    finally:
+        for folder in folders:
+            folder._names = None

@@ -2,22 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from pictopic import schemas
-from pictopic.functions.times import format_timestamp
+from pictopic.functions.times import format_timestamp, utc_day
 from pictopic.operators.relational import null_non_finite
+from pictopic.operators.serving import TimeRange, filter_time_range
 from pictopic.sources.tables import KeyedTable
 
+MAX_PENDING_UPSERTS = 32
+_DAY = "created_day"
+
 
 class ServingTable(KeyedTable):
-    """One current row per post id, in the 15 serving columns."""
+    """One current row per post id, in the 15 serving columns. It compacts itself into a folder per creation day.
+
+    A correction from the log of writes outranks every message of the topic. After each upsert a
+    ``mirror``, such as a search index, is handed the current rows of the ids that were written.
+    """
+
+    READ_OPTIONS = {"recursiveFileLookup": True}
 
-    def __init__(self, spark: SparkSession, path: str, base: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, base: str | None = None, mirror: Callable[[DataFrame], None] | None = None
+    ):
         super().__init__(spark, path, schemas.SERVING, ["id"], base)
+        self.mirror = mirror
+
+    def upsert(self, rows: DataFrame, key: str | None = None) -> DataFrame:
+        """As for any keyed table. Rows that lose to a stored version never reach the mirror."""
+        stored = super().upsert(rows, key)
+        if self.mirror:
+            self.mirror(self.held_for(stored))
+        if len(self.current()) > MAX_PENDING_UPSERTS:
+            self.compact(self.keys)
+        return stored
+
+    def compact(self, order: Sequence[str], **folders: Column) -> None:
+        """Merge all writes into a folder per day."""
+        super().compact(order, **{_DAY: utc_day(F.col("created_timestamp"))}, **folders)
+
+    def read_period(self, period: TimeRange) -> DataFrame:
+        """The posts created in a period. Of the compacted days outside it, only ids and versions are ever read."""
+        settled, *added = current = self.require()
+        if not settled.whole:
+            return filter_time_range(self._merged(current), period).drop(*self.VERSION)
+        days = self.spark.read.schema(schemas.struct(self.schema, **{_DAY: DateType()})).parquet(settled.folder)
+        day = F.col(_DAY)
+        if period.start:
+            days = days.where(day.isNull() | (day >= utc_day(F.lit(period.start))))
+        if period.end:
+            days = days.where(day.isNull() | (day <= utc_day(F.lit(period.end))))
+        merged = self._changed(self.read_segments([settled]), self.read_segments(added), days.drop(_DAY))
+        return filter_time_range(merged, period).drop(*self.VERSION)
 
 
 def search_documents(posts: DataFrame) -> DataFrame:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pictopic import schemas
-from pictopic.operators.relational import earliest, key_filter, latest, rows_absent
+from pictopic.operators import relational
+from pictopic.operators.relational import earliest, hashed_bytes, key_filter, latest, rows_absent
 from pictopic.sources.segments import Segment, Segments
 
 MAX_PICKED_FILES = 10_000
@@ -20,6 +22,8 @@ _FILE_NAME = "_metadata.file_name"
 class Table(Segments):
     """Rows in Parquet segments. With a declared schema, a table not yet written reads as empty."""
 
+    READ_OPTIONS: ClassVar[Mapping[str, bool]] = {}
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, base: str | None = None):
         super().__init__(spark, path, base)
         self.schema = schema
@@ -39,22 +43,26 @@ class Table(Segments):
         if not segments:
             return schemas.empty(self.spark, schema)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(segment.folder for segment in segments))
+        return reader.options(**self.READ_OPTIONS).parquet(*(segment.folder for segment in segments))
 
     def lookup(self, batch: DataFrame, keys: Sequence[str], **trimmed: Column) -> DataFrame:
         """The stored rows whose keys occur in ``batch``.
 
-        In a table of many files the key columns are searched first. The other columns, which may
-        hold pictures, are then read only from the files with a match. Columns that are ``trimmed``
-        are replaced before any shuffle.
+        The keys are first matched by themselves. The other columns, which may hold pictures, are
+        then read only from the files with a match, and filtered in the task that reads them: the
+        files form groups whose matching keys are few enough to broadcast. Columns that are
+        ``trimmed`` are replaced there too.
         """
-        stored, matching = self.read_segments(self.current()), key_filter(batch, keys)
-        if len(stored.inputFiles()) > self.spark.sparkContext.defaultParallelism:
+        stored = self.read_segments(current := self.current())
+        found = stored.withColumns(trimmed).limit(0)
+        if current:
+            matching = key_filter(batch, keys)
             matches = matching(stored.select(*keys, F.col(_FILE_NAME).alias("found_in")))
-            files = [row.found_in for row in matches.select("found_in").distinct().take(MAX_PICKED_FILES + 1)]
-            if len(files) <= MAX_PICKED_FILES:
-                stored = stored.where(F.col(_FILE_NAME).isin(files))
-        return matching(stored.withColumns(trimmed))
+            for files in _broadcast_groups(matches.groupBy("found_in").agg(hashed_bytes(keys))):
+                part = stored.where(F.col(_FILE_NAME).isin(files))
+                wanted = F.broadcast(matching(part.select(*keys)))
+                found = found.unionByName(part.withColumns(trimmed).join(wanted, list(keys), "left_semi"))
+        return found
 
     def unseen(self, batch: DataFrame, identity: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
         """One row of the batch, the first by ``order``, for each identity that the table does not hold."""
@@ -84,16 +92,18 @@ class Table(Segments):
         """Make ``rows`` the whole table in one step, at most once per key, and return them as stored."""
         return self._store(rows, True, key, partition_by)
 
-    def compact(self, order: Sequence[str]) -> None:
+    def compact(self, order: Sequence[str], **folders: Column) -> None:
         """Merge the segments into one, sorted so that lookups by ``order`` skip most files.
 
-        The result takes the number of the last segment it covers, so a stream may go on writing.
+        ``folders`` are derived columns to partition by. The result takes the number of the last
+        segment it covers, so a stream may go on writing.
         """
         current = self.current()
         if len(current) > 1:
-            rows = self._merged(current)
-            spread = rows.repartitionByRange(*order, F.xxhash64(*rows.columns)).sortWithinPartitions(*order)
-            self.write(lambda segment: spread.write.parquet(segment.folder), whole=True, number=current[-1].number)
+            rows, sorting = self._merged(current).withColumns(folders), [*folders, *order]
+            spread = rows.repartitionByRange(*sorting, F.xxhash64(*rows.columns)).sortWithinPartitions(*sorting)
+            writer = spread.write.partitionBy(*folders)
+            self.write(lambda segment: writer.parquet(segment.folder), whole=True, number=current[-1].number)
 
     def _merged(self, segments: Sequence[Segment]) -> DataFrame:
         return self.read_segments(segments)
@@ -109,6 +119,19 @@ class Table(Segments):
         return self.read_segments([self.write(save, whole, key)], schema).selectExpr(*schema.names)
 
 
+def _broadcast_groups(key_bytes_by_file: DataFrame) -> Iterator[list[str]]:
+    """Groups of files whose keys stay within the broadcast limit. One file's keys are never split."""
+    files, total = [], 0
+    for file, n_bytes in key_bytes_by_file.toLocalIterator():
+        if files and (total + n_bytes > relational.MAX_BROADCAST_BYTES or len(files) == MAX_PICKED_FILES):
+            yield files
+            files, total = [], 0
+        files.append(file)
+        total += n_bytes
+    if files:
+        yield files
+
+
 class _MergedOnRead(Table, ABC):
     """One row per key. A change writes only its own rows, so its cost does not grow with the table."""
 
@@ -131,8 +154,8 @@ class _MergedOnRead(Table, ABC):
 class KeyedTable(_MergedOnRead):
     """Each key's row is the one with the highest version, however often and in whatever order it came."""
 
-    # A version is a sequence number and a tie-breaker from the writer, then the segment's number.
-    VERSION = ("version_seq", "version_tie", "version_segment")
+    # A version is the rank of the writer's log, a sequence number and a tie-breaker, then the segment's number.
+    VERSION = ("version_log", "version_seq", "version_tie", "version_segment")
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], base: str | None = None
@@ -155,10 +178,14 @@ class KeyedTable(_MergedOnRead):
         """Write one row per key, with its ``version_seq`` and any ``version_tie``, and return the rows."""
         return self.append(rows, key)
 
+    def held_for(self, rows: DataFrame) -> DataFrame:
+        """The current row of each key that occurs in ``rows``."""
+        return latest(self.lookup(rows, self.keys), self.keys, self.VERSION)
+
     def effect_of(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that upserting these would withdraw, and those it would add. Stale ones do neither."""
         number = max((segment.number for segment in self.current()), default=0) + 1
-        held = latest(self.lookup(rows, self.keys), self.keys, self.VERSION)
+        held = self.held_for(rows)
         # Each key has at most two rows here: the held one and the incoming one.
         winner = F.max_by("version_segment", F.struct(*self.VERSION)).over(Window.partitionBy(*self.keys))
         contests = held.unionByName(self._as_stored(rows, number)).withColumn("winner", winner)
@@ -169,10 +196,12 @@ class KeyedTable(_MergedOnRead):
     def _as_stored(self, rows: DataFrame, segment_number: int) -> DataFrame:
         return super()._as_stored(rows.withColumn("version_segment", F.lit(segment_number)), segment_number)
 
-    def _changed(self, settled: DataFrame, changes: DataFrame) -> DataFrame:
+    def _changed(self, settled: DataFrame, changes: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+        """Only the ``wanted`` part of the settled rows is returned, but all of them can outrank a change."""
         rivals = settled.join(changes.select(*self.keys), self.keys, "left_semi")
         newest = latest(changes, self.keys, self.VERSION)
-        return self._unbeaten(settled, changes).unionByName(self._unbeaten(newest, rivals))
+        kept = self._unbeaten(settled if wanted is None else wanted, changes)
+        return kept.unionByName(self._unbeaten(newest, rivals))
 
     def _unbeaten(self, rows: DataFrame, rivals: DataFrame) -> DataFrame:
         """The rows without a rival of a higher version. Only the rivals' keys and versions are read."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -20,6 +19,7 @@ from pictopic.operators.messages import invalid_messages, parse_messages, valid_
 from pictopic.operators.pictures import ModelLoader, caption, read_inline_pictures
 from pictopic.operators.relational import cached, latest
 from pictopic.session import side_by_side
+from pictopic.sources.segments import listed_once
 from pictopic.sources.serving import ServingTable
 from pictopic.sources.tables import Table
 from pictopic.streaming.runner import start_batches
@@ -40,7 +40,7 @@ def classify_posts(posts: DataFrame, model: TopicModel, taxonomy: Taxonomy | Non
     """Add ``all_text``, the creation time, the predicted topic and, given a taxonomy, the implied one."""
     prepared = with_creation_time(posts).withColumn("all_text", all_text())
     implied = taxonomy.category(F.col("subreddit")) if taxonomy else F.lit(None).cast("string")
-    return model.score(prepared, F.col("all_text")).withColumn("ground_truth_category", implied)
+    return model.score_posts(prepared).withColumn("ground_truth_category", implied)
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,8 @@ class Consumer(ABC):
     def process(self, frames: DataFrame, key: str) -> None:
         """Handle one batch. A second call with the same key only finishes what the first left undone."""
         rejected_bytes = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
-        with cached(parse_messages(frames, self.FIELDS).withColumn("msg_value", rejected_bytes)) as parsed:
+        messages = parse_messages(frames, self.FIELDS).withColumn("msg_value", rejected_bytes)
+        with listed_once(self.quarantine), cached(messages) as parsed:
             side_by_side(
                 frames.sparkSession,
                 lambda: self.quarantine.append_unseen(invalid_messages(parsed), schemas.MESSAGE_POSITION, key),
@@ -72,23 +73,18 @@ class Consumer(ABC):
 
 @dataclass(frozen=True)
 class Classifier(Consumer):
-    """Keeps one classified row per post in the serving table. No message is ever too late.
-
-    A ``mirror``, such as a search index, is handed each batch's rows once they are stored.
-    """
+    """Keeps one classified row per post in the serving table. No message is ever too late."""
 
     model: TopicModel
     taxonomy: Taxonomy
     serving: ServingTable
-    mirror: Callable[[DataFrame], None] | None = None
 
     def consume(self, posts: DataFrame, key: str) -> None:
         """Only each post's last message is scored, since it replaces the others whole."""
         versioned = posts.withColumnsRenamed({"offset_no": "version_seq", "partition_no": "version_tie"})
         newest = latest(versioned, ["id"], ["version_seq", "version_tie"])
-        stored = self.serving.upsert(classify_posts(newest, self.model, self.taxonomy), key)
-        if self.mirror:
-            self.mirror(stored)
+        with listed_once(self.serving):
+            self.serving.upsert(classify_posts(newest, self.model, self.taxonomy), key)
 
 
 @dataclass(frozen=True)

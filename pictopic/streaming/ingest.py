@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from pictopic import schemas
 from pictopic.operators.feed import KEEP, image_posts, normalize_submissions, screen
@@ -16,6 +17,8 @@ from pictopic.plans.enrichment import ENRICHED, Enricher
 from pictopic.plans.publishing import publish_posts
 from pictopic.session import side_by_side
 from pictopic.sources.archive import Archive
+from pictopic.sources.filesystem import scratch_tables
+from pictopic.sources.segments import listed_once
 from pictopic.sources.tables import Table
 from pictopic.sources.topics import Topic
 from pictopic.streaming.runner import start_batches
@@ -31,7 +34,8 @@ class Ingest:
     after a crash they receive the same rows without anything being downloaded or read again.
 
     With no ``archive``, and an enricher without a store, nothing but the journal is kept. With
-    ``inline``, messages carry the picture that the enricher's ``pack_inline`` step made.
+    ``inline``, messages carry the picture that the enricher's ``pack_inline`` step made. They are then
+    published first, so that the journal need keep only the ``payload_chars``.
     """
 
     taxonomy: Taxonomy
@@ -47,14 +51,21 @@ class Ingest:
 
     def process(self, submissions: DataFrame, key: str) -> None:
         """Handle one batch. A second call with the same key only finishes what the first left undone."""
-        decided = self.journal.written(key)
-        deliveries = self.journal.read_segments([decided]) if decided else self._decide(submissions, key)
-        published = deliveries.where(F.col("outcome") == ENRICHED)
-        fields = schemas.INLINE_MESSAGE if self.inline else schemas.MESSAGE
-        writes = [partial(publish_posts, published, "feed_seq", self.topic, fields, key)]
+        with listed_once(self.journal, self.archive, self.topic, self.enricher.store):
+            decided = self.journal.written(key)
+            deliveries = self.journal.read_segments([decided]) if decided else self._decide(submissions, key)
+            writes = [partial(self._archive, deliveries, key)]
+            if not self.inline:
+                writes.append(partial(self._publish, deliveries, schemas.MESSAGE, key))
+            side_by_side(self.journal.spark, *writes)
+
+    def _publish(self, deliveries: DataFrame, fields: StructType, key: str) -> None:
+        publish_posts(deliveries.where(F.col("outcome") == ENRICHED), "feed_seq", self.topic, fields, key)
+
+    def _archive(self, deliveries: DataFrame, key: str) -> None:
         if self.archive is not None:
-            writes.append(lambda: self.archive.add(self.archive.unseen(published, ["id"], ["feed_seq"]), key))
-        side_by_side(self.journal.spark, *writes)
+            published = deliveries.where(F.col("outcome") == ENRICHED)
+            self.archive.add(self.archive.unseen(published, ["id"], ["feed_seq"]), key)
 
     def _decide(self, submissions: DataFrame, key: str) -> DataFrame:
         fresh = self.journal.unseen(normalize_submissions(submissions), ["feed_seq"])
@@ -63,11 +74,17 @@ class Ingest:
                 "feed_seq", "fetched_at", "id", F.col("verdict").alias("outcome")
             )
             entries = tried.unionByName(passed_over, allowMissingColumns=True)
-            if self.inline:
-                unpackable = (F.col("outcome") == ENRICHED) & F.col("image_base64").isNull()
-                entries = entries.withColumn("outcome", F.when(unpackable, "bad_image").otherwise(F.col("outcome")))
             # Stored, fetched and skipped deliveries come from tasks of very different sizes; even the files out.
-            return self.journal.append(entries.hint("rebalance", "feed_seq"), key)
+            entries = entries.hint("rebalance", "feed_seq")
+            return self._send_inline(entries, key) if self.inline else self.journal.append(entries, key)
+
+    def _send_inline(self, entries: DataFrame, key: str) -> DataFrame:
+        payload = F.col("image_base64")
+        outcome = F.when((F.col("outcome") == ENRICHED) & payload.isNull(), "bad_image").otherwise(F.col("outcome"))
+        with scratch_tables(self.journal.spark) as settle:
+            packed = settle(entries.withColumns({"outcome": outcome, "payload_chars": F.length(payload).cast("long")}))
+            self._publish(packed, schemas.INLINE_MESSAGE, key)
+            return self.journal.append(packed.drop("image_base64"), key)
 
 
 @dataclass(frozen=True)

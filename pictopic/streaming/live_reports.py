@@ -19,6 +19,7 @@ from pictopic.operators.terms import Analyzer, rank_terms, term_doc_counts
 from pictopic.operators.timelines import as_chart, bucket_counts
 from pictopic.plans.serving import quarantine_writes
 from pictopic.session import side_by_side
+from pictopic.sources.segments import listed_once
 from pictopic.sources.serving import ServingTable
 from pictopic.sources.tables import CounterTable, Table, sum_counts
 from pictopic.streaming.runner import start_batches
@@ -88,16 +89,21 @@ class LiveDashboard:
 
     def _apply(self, writes: DataFrame, key: str) -> None:
         """The table is written last, so a retry still finds the rows that it has to subtract."""
-        with cached(winning_writes(writes)) as winners:
+        with listed_once(self.serving), cached(winning_writes(writes)) as winners:
             withdrawn, added = self.serving.effect_of(winners)
-            for panel in self.panels:
-                counts = self.counts(panel)
-                counts.append(panel.difference(withdrawn, added), key)
-                if len(counts.current()) > MAX_PENDING_DIFFERENCES:
-                    counts.compact(panel.keys)
-                self.figures(panel).replace(panel.present(counts.read()), key)
+            with cached(withdrawn), cached(added):
+                for panel in self.panels:
+                    self._update(panel, panel.difference(withdrawn, added), key)
             self.serving.upsert(winners, key)
 
+    def _update(self, panel: Panel, difference: DataFrame, key: str) -> None:
+        counts, figures = self.counts(panel), self.figures(panel)
+        with listed_once(counts, figures):
+            counts.append(difference, key)
+            if len(counts.current()) > MAX_PENDING_DIFFERENCES:
+                counts.compact(panel.keys)
+            figures.replace(panel.present(counts.read()), key)
+
     def _table(self, name: str) -> Table:
         return Table(self.serving.spark, f"{self.folder}/{name}")
 

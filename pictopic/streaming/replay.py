@@ -1,25 +1,28 @@
 """Running stored logs through a streaming job, to reprocess history with the live code.
 
-A log that the cluster can take in one batch is streamed where it lies. A longer one is cut into
-consecutive slices in a single pass, so that batches, caches and streaming state stay bounded and
-rows reach the job in their original order however the log's files are laid out.
+Every log is cut into consecutive slices in a single pass, so that batches, caches and streaming
+state stay bounded. The cuts follow from the rows alone, not from their files or from the cluster.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from pictopic.session import batch_bytes, session_with
+from pictopic.operators.relational import MAX_SETTING_ROWS, collect_settings
+from pictopic.session import session_with
 from pictopic.sources import filesystem
 
-_MAX_FILES_PER_TASK = 4
+MIN_BATCHES = 2
+ROWS_PER_BATCH = 100_000_000
 
 
 def session_for_backlog(spark: SparkSession) -> SparkSession:
@@ -40,34 +43,27 @@ class StoredLog:
         """The log as a table."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def stream(self) -> DataFrame:
-        """The log as a stream whose first batch holds all of it."""
-        # A stream refuses the path of a single file, but takes a pattern that matches only that path.
-        parent, _, name = self.path.rpartition("/")
-        stream = self.spark.readStream.schema(self.schema).parquet(f"{parent}/{{{name}}}")
-        return filesystem.spread_out(stream, self.read())
+    def even_cuts(self, min_slices: int) -> list[int]:
+        """Where to cut for slices of about equal size, and of about ``ROWS_PER_BATCH`` rows at most.
 
-    def n_batches(self) -> int:
-        """How many batches the cluster needs for the log."""
-        return max(1, math.ceil(filesystem.total_bytes(self.spark, self.path) / batch_bytes(self.spark)))
-
-    def even_cuts(self, n_slices: int) -> list[int]:
-        """Where to cut for slices of about equal size. Times are cut at epoch seconds."""
-        if n_slices == 1:
+        The cuts are read off an exact histogram. Times are cut at epoch seconds.
+        """
+        first, last, n_rows = self.read().agg(F.min(self._place()), F.max(self._place()), F.count("*")).first()
+        n_slices = max(min_slices, math.ceil(n_rows / ROWS_PER_BATCH))
+        if first is None or n_slices == 1:
             return []
-        shares = [step / n_slices for step in range(1, n_slices)]
-        return self.read().agg(F.percentile_approx(self._place(), shares, 10 * n_slices)).first()[0] or []
+        width = (last - first) // MAX_SETTING_ROWS + 1
+        cell_start = self._place() - (self._place() - first) % width
+        starts, sizes = zip(*sorted(collect_settings(self.read().groupBy(cell_start).count())))
+        reached = list(accumulate(sizes))
+        return [starts[bisect_left(reached, step * n_rows / n_slices)] + width for step in range(1, n_slices)]
 
     def arrivals(self, cuts: Sequence[int], folder: str) -> Iterator[DataFrame]:
         """Let one more slice arrive at each step, and yield the stream. Each cut begins a slice."""
         n_cuts_passed = F.size(F.filter(F.lit(list(cuts)).cast("array<long>"), lambda cut: cut <= self._place()))
         sliced = self.read().withColumn("slice", n_cuts_passed)
-        if len(cuts) >= _MAX_FILES_PER_TASK:
-            # Gather each slice into a file per core, instead of a sliver from every task that reads the log.
-            cores = self.spark.sparkContext.defaultParallelism
-            lanes = sliced.withColumn("lane", F.pmod(F.xxhash64(self.order, F.spark_partition_id()), F.lit(cores)))
-            sliced = lanes.repartition((len(cuts) + 1) * cores, "slice", "lane").drop("lane")
-        sliced.write.partitionBy("slice").parquet(f"{folder}/waiting")
+        # Rebalancing gathers a slice into files of a good size, instead of a sliver from every task.
+        sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(f"{folder}/waiting")
         inbox = filesystem.make_folder(self.spark, f"{folder}/inbox")
         stream = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(inbox)
         for number in range(len(cuts) + 1):
@@ -79,16 +75,13 @@ class StoredLog:
         return F.col(self.order).cast("long")
 
 
-def replay(start: Callable[..., StreamingQuery], logs: Sequence[StoredLog], folder: str, min_batches: int = 1) -> None:
+def replay(
+    start: Callable[..., StreamingQuery], logs: Sequence[StoredLog], folder: str, min_batches: int = MIN_BATCHES
+) -> None:
     """Work the logs off with ``start(*streams, checkpoint)``, stopping and restarting it between batches.
 
     Several logs are cut at the same places, so their ``order`` columns must be comparable.
     """
-    n_batches = max(min_batches, *(log.n_batches() for log in logs))
-    if n_batches == 1:
-        steps = [[log.stream() for log in logs]]
-    else:
-        cuts = logs[0].even_cuts(n_batches)
-        steps = zip(*(log.arrivals(cuts, f"{folder}/log-{number}") for number, log in enumerate(logs)))
-    for streams in steps:
+    cuts = logs[0].even_cuts(min_batches)
+    for streams in zip(*(log.arrivals(cuts, f"{folder}/log-{number}") for number, log in enumerate(logs))):
         start(*streams, f"{folder}/checkpoint").awaitTermination()

@@ -47,4 +47,4 @@ def start_appending(stream: DataFrame, folder: str, checkpoint: str, interval: s
 
 def start_preview(stream: DataFrame, checkpoint: str, interval: str | None = None, n_rows: int = 20) -> StreamingQuery:
     """Print the first rows of each batch."""
-    return _writer(stream, checkpoint, interval).format("console").option("numRows", n_rows).start()
+    return start_batches(stream, lambda batch, _key: batch.show(n_rows), checkpoint, interval)

@@ -12,6 +12,8 @@ from pictopic.operators.csv_files import parse_files, typed_records
 from pictopic.plans import archive as plans
 from pictopic.plans.publishing import backfill_posts
 from pictopic.queries.dataset import TABLES
+from pictopic.session import session_with
+from pictopic.sources import csv_blocks
 from pictopic.sources.archive import Archive, read_csv, write_csv
 from pictopic.sources.files import read_files
 from pictopic.sources.tables import Table
@@ -31,12 +33,12 @@ def csv_files(spark, **contents):
 
 
 def test_any_text_survives_the_export_in_every_reader(spark, tmp_path):
-    pieces = ['"', "\\", ",", "\n", "\r", " ", "\t", "#", "a", "\0", "\ufeff", " "]
+    pieces = ['"', "\\", ",", "\n", "\r", " ", "\t", "#", "a", "\0", "\ufeff", "\uffff", " "]
     texts = ["".join(parts) for n in (1, 2, 3) for parts in itertools.product(pieces, repeat=n)] + ["NA", HEADER]
     rows = [{"id": text, "title": text, "caption_text": text, "created_utc": 1726662896.123456} for text in texts]
     posts = frame(spark, schemas.ARCHIVE, *rows, {})
-    folder = write_csv(posts, str(tmp_path))
-    assert_rows(read_csv(spark, str(tmp_path)), tuples(posts))
+    write_csv(posts, folder := str(tmp_path / "export"))
+    assert_rows(read_csv(spark, folder), tuples(posts))
     assert_rows(typed_records(parse_files(read_files(spark, folder))).drop("file_name"), tuples(posts))
     files = [file.read_bytes().decode() for file in Path(folder).glob("*.csv")]
     assert_records(posts, [post for content in files for post in by_hand.parse_csv(content)])
@@ -56,17 +58,53 @@ def test_damaged_files_are_refused_exactly_when_a_strict_csv_reader_refuses_them
     assert_records(typed_records(parsed), [post | {"file_name": name} for name in accepted for post in accepted[name]])
 
 
-def test_a_new_export_supersedes_the_last(spark, tmp_path):
+def test_a_new_export_replaces_the_last_for_any_reader_but_never_foreign_files(spark, tmp_path):
     for post_id in ("old", "new"):
-        write_csv(frame(spark, schemas.ARCHIVE, {"id": post_id}), str(tmp_path))
-    assert tuples(read_csv(spark, str(tmp_path)), "id") == [("new",)]
-
-
-@pytest.mark.parametrize("content", [HEADER + record("a", "4.0"), HEADER + "a,b\n", "key" + HEADER[2:] + record("a")])
+        write_csv(frame(spark, schemas.ARCHIVE, {"id": post_id}), f"{tmp_path}/export")
+    assert tuples(spark.read.csv(f"{tmp_path}/export", header=True, recursiveFileLookup=True), "id") == [("new",)]
+    assert tuples(read_csv(spark, f"{tmp_path}/export.v1"), "id") == [("old",)]
+    with pytest.raises(ValueError, match="other software"):
+        write_csv(frame(spark, schemas.ARCHIVE), str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    "content",
+    [
+        HEADER + record("a", "4.0"),
+        HEADER + "a,b\n",
+        "key" + HEADER[2:] + record("a"),
+        HEADER + record("a").rstrip() + '"open\n' + record("b"),
+        *(HEADER + f"a,title,goals,1,2,{number}" + "," * 8 for number in ("NaN", "1.5f")),
+    ],
+    ids=["fraction", "fields", "header", "quote", "nan", "suffix"],
+)
 def test_strict_reader_fails_on_damage(spark, tmp_path, content):
     (tmp_path / "posts.csv").write_text(content)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path / "posts.csv")).collect()
+    with pytest.raises(Exception, match="posts.csv is refused as"):
+        read_csv(spark, str(tmp_path / "posts.csv")).count()
+
+
+def test_a_large_file_is_merged_in_blocks_and_every_listed_file_is_accounted_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_blocks, "LINES_PER_CHUNK", 3)
+    titles = random.Random(0).choices(["plain", 'stray"quote', '"a\n\n""b"",\nc\n"', '"\n"', '"\n,"""'], k=400)
+    large = HEADER + "".join(record(f"p{number}").replace("title", title) for number, title in enumerate(titles))
+    contents = {"large 1%.csv": large.rstrip(), "damaged.csv": large + "a,b", "empty.csv": "", "_x.csv": large}
+    (tmp_path / "in").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "in" / name).write_text(content)
+    split = session_with(spark, {"spark.sql.files.maxPartitionBytes": 4096})
+    blocks = csv_blocks.read_csv_blocks(split, str(tmp_path / "in"))
+    assert max(len(content or "") for (content,) in tuples(blocks, "content")) < 2000
+
+    unusable = Table(split, tmp_path / "unusable")
+    assert_records(
+        plans.merge_csv_files(blocks, Archive(split, tmp_path / "archive"), unusable).select(schemas.ARCHIVE.names),
+        by_hand.parse_csv(large),
+    )
+    refused = unusable.read().orderBy("block_no").collect()
+    statuses = {("damaged.csv", "malformed"), ("empty.csv", "bad_header"), ("_x.csv", "unread")}
+    assert {(block.file_name, block.status) for block in refused} == statuses
+    assert "".join(block.content for block in refused if block.file_name == "damaged.csv") == contents["damaged.csv"]
 
 
 def test_import_quarantines_whole_files_and_can_be_strict(spark, tmp_path):
@@ -77,7 +115,7 @@ def test_import_quarantines_whole_files_and_can_be_strict(spark, tmp_path):
         plans.import_csv_files(files, target, quarantine, strict=True)
     assert not target.current()
     assert tuples(plans.import_csv_files(files, target, quarantine), "file_name", "id", "score") == [("good", "a", 1)]
-    assert tuples(quarantine.read()) == [("bad", "malformed", damaged)]
+    assert tuples(quarantine.read()) == [("bad", 0, "malformed", damaged)]
 
 
 def test_merge_starts_an_archive_and_adds_nothing_twice(spark, tmp_path):

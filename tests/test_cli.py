@@ -9,7 +9,6 @@ from pictopic.operators.relational import null_non_finite
 from pictopic.queries.dataset import Dataset
 from pictopic.sources.archive import Archive
 from pictopic.sources.images import ImageStore
-from pictopic.sources.segments import Segments
 from pictopic.sources.serving import ServingTable
 from pictopic.sources.tables import Table
 from tests import by_hand
@@ -95,7 +94,7 @@ def test_republishing(spark, site, run, archive, post_ids):
 
 
 def test_archive_and_pictures_move_to_another_site_as_loose_files(spark, site, run, model, post_ids):
-    export = Segments(spark, site / "csv").require()[-1].folder
+    export = str(site / "csv")
     run("import_csv", "--strict", folder=export, target="imported", quarantine="refused")
     run("merge_csv", folder=export, archive="merged", quarantine="refused")
     assert all(tuples(Table(spark, site / name).read(), "id") == post_ids for name in ("imported", "merged"))
@@ -104,9 +103,12 @@ def test_archive_and_pictures_move_to_another_site_as_loose_files(spark, site, r
         run("import_images", folder="loose", images="second-store")
     first, second = (ImageStore(spark, site / name).read() for name in ("images", "second-store"))
     assert tuples(second, "file_name", "content") == (stored := tuples(first, "file_name", "content"))
-    run("describe_images", images="second-store", target="described")
+    run("describe_images", images="second-store", target="described", quarantine="undescribed")
     captions = Table(spark, site / "described").read().select("file_name", "caption_text")
-    assert_rows(captions, [(name, by_hand.caption(content)) for name, content in stored])
+    rejects = Table(spark, site / "undescribed").read().selectExpr("file_name", "NULL")
+    assert_rows(captions.union(rejects), [(name, by_hand.caption(content)) for name, content in stored])
+    run("catalogue_images", folder="loose", target="catalogue")
+    assert tuples(Table(spark, site / "catalogue").read(), "file_name") == tuples(captions, "file_name")
 
 
 def test_loading_and_following_writes_give_the_same_table(spark, site, run):

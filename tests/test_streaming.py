@@ -1,6 +1,7 @@
 """Streams that fail part-way through a batch neither lose nor repeat rows when they are restarted."""
 
 import os
+from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
 from types import SimpleNamespace
@@ -16,8 +17,10 @@ from pictopic.learning.scoring import TopicModel
 from pictopic.operators.messages import parse_messages
 from pictopic.operators.pictures import caption, pack_inline, recognise_text
 from pictopic.plans.enrichment import Enricher
+from pictopic.plans.serving import apply_writes, rescore_served_posts
+from pictopic.session import session_with
+from pictopic.sources import filesystem
 from pictopic.sources.archive import Archive
-from pictopic.sources.filesystem import total_bytes
 from pictopic.sources.images import ImageStore, RecordedFetcher
 from pictopic.sources.segments import Segments
 from pictopic.sources.serving import ServingTable
@@ -153,18 +156,41 @@ def test_inline_messages_carry_the_picture_in_place_of_a_caption(spark, tmp_path
     value = job.topic.read().first().msg_value
     assert b'"image_base64":"ZgAA' in value and b"caption_text" not in value
     assert tuples(job.archive.read(), "id", "caption_text") == [("a", None)]
+    assert "image_base64" not in job.journal.read().columns
 
 
 @pytest.mark.parametrize("failing_table", ["quarantine", "serving"])
 def test_classifier_recovers_and_ignores_stale_messages(spark, tmp_path, model, failing_table):
-    mirrored, serving = [], ServingTable(spark, tmp_path / "serving")
-    job = Classifier(Table(spark, tmp_path / "quarantine"), model, TAXONOMY, serving, mirrored.append)
+    index = {}
+    serving = ServingTable(spark, tmp_path / "serving", mirror=lambda rows: index.update(tuples(rows, "id", "score")))
+    job = Classifier(Table(spark, tmp_path / "quarantine"), model, TAXONOMY, serving)
     inbox, broken = Inbox(spark, tmp_path, schemas.MESSAGE_FRAME), message(3, "x", msg_value=b"{")
     inbox.run_with_crash(job, failing_table, message(1, "a"), message(5, "b"), broken)
     inbox.run(job, message(6, "a"), message(2, "b"), broken)
     assert tuples(serving.read(), "id", "score") == [("a", 6), ("b", 5)]
     assert tuples(job.quarantine.read(), "offset_no", "reason") == [(3, "malformed")]
-    assert tuples(mirrored[0], "id", "score") == [("a", 1), ("b", 5)]
+    assert index == {"a": 6, "b": 5}
+
+
+def test_a_correction_outranks_messages_and_the_mirror_follows_every_writer(spark, tmp_path, model):
+    index, columns = {}, ("id", "predicted_category")
+    serving = ServingTable(spark, tmp_path / "serving", mirror=lambda rows: index.update(tuples(rows, *columns)))
+    job = Classifier(Table(spark, tmp_path / "quarantine"), model, TAXONOMY, serving)
+    job.process(frame(spark, schemas.MESSAGE_FRAME, message(50, "a")), "batch")
+    for correction, action in [(write(2, "a", "pol"), "replaced"), (write(1, "a", "ent"), "kept")]:
+        merged = apply_writes(frame(spark, schemas.SERVING_WRITE, correction), serving, Table(spark, tmp_path / "bad"))
+        assert tuples(merged, *columns, "merge_action") == [("a", "pol", action)] and index == {"a": "pol"}
+    rescore_served_posts(serving, model)
+    assert index == dict(tuples(serving.read(), *columns)) == {"a": "sport"}
+
+
+def test_a_batch_lists_each_of_its_folders_once(spark, tmp_path):
+    job = ingest_job(spark, tmp_path)
+    job.process(frame(spark, schemas.SUBMISSION, *FEED), "first")
+    with patch.object(filesystem, "visible_names", wraps=filesystem.visible_names) as listing:
+        job.process(frame(spark, schemas.SUBMISSION, *LATER_FEED), "second")
+    listed = Counter(os.path.basename(call.args[1]) for call in listing.call_args_list)
+    assert [listed[name] for name in ("journal", "archive", "topic", "store")] == [1] * 4
 
 
 @pytest.mark.parametrize("failing_table", ["quarantine", "log"])
@@ -219,8 +245,8 @@ def test_the_whole_chain_stops_when_one_of_its_streams_fails(spark, tmp_path, mo
         if not rows.isEmpty():
             raise OSError("index is down")
 
-    serving = ServingTable(spark, tmp_path / "serving")
-    classifier = Classifier(Table(spark, tmp_path / "quarantine"), model, TAXONOMY, serving, fail_on_first_post)
+    serving = ServingTable(spark, tmp_path / "serving", mirror=fail_on_first_post)
+    classifier = Classifier(Table(spark, tmp_path / "quarantine"), model, TAXONOMY, serving)
     feed = Inbox(spark, tmp_path, schemas.SUBMISSION).deliver(*FEED)
     with pytest.raises(StreamingQueryException, match="index is down"):
         FeedToDashboard(ingest_job(spark, tmp_path), classifier).run(feed, tmp_path / "checkpoint", "1 second")
@@ -230,8 +256,9 @@ def test_the_whole_chain_stops_when_one_of_its_streams_fails(spark, tmp_path, mo
 @pytest.mark.parametrize("n_batches", [3, 6])
 def test_a_long_log_is_replayed_whole_in_ordered_batches(spark, tmp_path, monkeypatch, n_batches):
     spark.range(1000 * n_batches).repartition(4).write.parquet(str(tmp_path / "log"))
-    log = replay.StoredLog(spark, str(tmp_path / "log"), schemas.struct(id=schemas.LONG), "id")
-    monkeypatch.setattr(replay, "batch_bytes", lambda _: total_bytes(spark, log.path) // n_batches + 1)
+    small_tasks = session_with(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
+    log = replay.StoredLog(small_tasks, str(tmp_path / "log"), schemas.struct(id=schemas.LONG), "id")
+    monkeypatch.setattr(replay, "ROWS_PER_BATCH", 1000)
     batches = []
 
     def note(rows, _key):
@@ -239,10 +266,18 @@ def test_a_long_log_is_replayed_whole_in_ordered_batches(spark, tmp_path, monkey
 
     replay.replay(lambda stream, checkpoint: start_batches(stream, note, checkpoint), [log], tmp_path / "replay")
     assert sum(batches, []) == list(range(1000 * n_batches))
-    assert [round(len(batch), -3) for batch in batches] == [1000] * n_batches
+    assert [len(batch) for batch in batches] == [1000] * n_batches
     assert len(list(tmp_path.glob("replay/log-0/inbox/1/*.parquet"))) > 1, "a slice must not pass through one task"
 
 
+def test_cuts_do_not_depend_on_how_the_log_is_stored(spark, tmp_path):
+    for n_files in (1, 7):
+        spark.range(30_000).selectExpr("id * id AS id").repartition(n_files).write.parquet(f"{tmp_path}/{n_files}")
+    logs = (replay.StoredLog(spark, f"{tmp_path}/{n}", schemas.struct(id=schemas.LONG), "id") for n in (1, 7))
+    one, other = (log.even_cuts(replay.MIN_BATCHES) for log in logs)
+    assert one == other == [pytest.approx(15_000**2, rel=0.001)]
+
+
 def test_scoring_works_directly_on_a_stream_into_the_file_sink(spark, tmp_path, model):
     inbox = Inbox(spark, tmp_path, schemas.MESSAGE_FRAME)
     for offset in (1, 2):
@@ -252,7 +287,8 @@ def test_scoring_works_directly_on_a_stream_into_the_file_sink(spark, tmp_path,
     assert tuples(logged, "offset_no", "predicted_category") == [(1, "sport"), (2, "sport")]
 
 
-def test_preview_reads_the_stream(spark, tmp_path):
-    query = start_preview(Inbox(spark, tmp_path, schemas.SUBMISSION).deliver(*FEED), tmp_path / "checkpoint")
-    query.awaitTermination()
-    assert query.lastProgress.numInputRows == len(FEED)
+def test_preview_prints_the_first_rows_of_a_batch(spark, tmp_path, capsys):
+    stream = Inbox(spark, tmp_path, schemas.SUBMISSION).deliver(*FEED)
+    start_preview(stream, tmp_path / "checkpoint", n_rows=2).awaitTermination()
+    printed = capsys.readouterr().out
+    assert "feed_seq" in printed and printed.count(".png") == 2

@@ -8,8 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pictopic import schemas
+from pictopic.operators import relational
+from pictopic.operators.serving import TimeRange
+from pictopic.session import session_with
+from pictopic.sources import serving
 from pictopic.sources.tables import CounterTable, KeyedTable, Table
-from tests.helpers import physical_plan, tuples
+from tests.helpers import frame, physical_plan, tuples, utc
 
 PAIR = schemas.struct(id=schemas.STRING, n=schemas.LONG)
 VERSIONED = schemas.struct(PAIR, version_seq=schemas.LONG)
@@ -113,3 +117,32 @@ def test_a_small_batch_never_shuffles_the_large_table(spark, tmp_path):
     plan = physical_plan(table.read())
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
     assert len(re.findall(r"-whole-.*\n(?:PushedFilters.*\n)?ReadSchema.*\bn:bigint", plan)) == 1
+
+
+def test_a_lookup_too_large_to_broadcast_still_shuffles_keys_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 15_000)
+    unaided = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    table = Table(unaided, tmp_path, schemas.struct(id=schemas.LONG, content=schemas.STRING))
+    table.append(unaided.range(1000, numPartitions=4).withColumn("content", F.col("id")))
+    found = table.lookup(unaided.range(0, 2000, 2), ["id"])
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", physical_plan(found), re.MULTILINE)
+    assert shuffled and not any("content" in columns for columns in shuffled) and "Union" in physical_plan(found)
+    assert sorted(tuples(found)) == [(number, str(number)) for number in range(0, 1000, 2)]
+
+
+def test_the_serving_table_compacts_itself_by_day_and_a_period_prunes_the_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(serving, "MAX_PENDING_UPSERTS", 2)
+    table = serving.ServingTable(spark, tmp_path)
+
+    def upsert(*posts):
+        rows = ({"id": name, "created_timestamp": utc(2024, 8, day), "version_seq": seq} for name, day, seq in posts)
+        table.upsert(frame(spark, table.schema, *rows))
+
+    upsert(("stays", 2, 5), ("leaves", 2, 5))
+    upsert(("enters", 9, 5))
+    upsert(("outside", 9, 5))
+    assert len(table.current()) == 1 and len(list(tmp_path.glob("*/created_day=*"))) == 2
+    upsert(("leaves", 9, 6), ("enters", 2, 6), ("outside", 2, 1))
+    posts = table.read_period(TimeRange(utc(2024, 8, 2), utc(2024, 8, 3)))
+    assert re.search(r"PartitionFilters: .*created_day.* >= 2024-08-02", physical_plan(posts))
+    assert tuples(posts, "id") == [("enters",), ("stays",)] and table.read().count() == 4

@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, OneVsRest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import IDF, HashingTF, Tokenizer
@@ -21,6 +21,7 @@ from pictopic.plans import training
 from pictopic.queries import archive, classifier, messages
 from pictopic.queries.dataset import Dataset
 from pictopic.sources.models import ModelStore
+from pictopic.streaming.consumers import classify_posts
 from tests import by_hand
 from tests.helpers import TAXONOMY, assert_rows, frame, records, run_sql, sample_dir, stored_rows, tuples
 
@@ -83,10 +84,18 @@ def test_predictions_and_error_equal_those_of_plain_mllib(spark, labelled, train
 def test_the_reloaded_model_predicts_the_same_from_raw_posts_in_any_case(folder, labelled, trained):
     (models, report), (_, held_out) = trained, train_test_split(labelled)
     shouted = held_out.withColumn("title", F.translate("title", "aeiost", "AEIOST"))
-    reloaded = models.load_pipeline().transform(shouted).select("row_no", F.col("prediction").cast("int"))
+    reloaded = PipelineModel.load(models.path).transform(shouted).select("row_no", F.col("prediction").cast("int"))
     assert tuples(reloaded) == tuples(report.predictions.read(), "row_no", "prediction")
 
 
+def test_the_served_model_assembles_texts_as_in_training(folder, labelled, trained):
+    (models, report), (_, held_out) = trained, train_test_split(labelled)
+    model, _ = models.load()
+    raw, filled = (classify_posts(posts, model, None) for posts in (held_out, held_out.fillna({"selftext": ""})))
+    assert tuples(raw, "row_no", "prediction") == tuples(report.predictions.read(), "row_no", "prediction")
+    assert tuples(raw, "row_no", "margin_pol") == tuples(filled, "row_no", "margin_pol")
+
+
 def test_train_classifier(spark, folder):
     rows = records(classifier.train_classifier(spark, folder))
     assert row_numbers(rows) == rows_drawn(folder, 80, 99) and lead(rows) >= 0.2
