@@ -9,7 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pictopic.operators.relational import earliest, top_k
+from pictopic.llm.frames import durable
+from pictopic.operators.relational import earliest
+
+_SPARE_CANDIDATES = 100
 
 
 @dataclass(frozen=True)
@@ -33,10 +36,19 @@ class Sampling:
         valid = labels.select("doc_id", F.col("label").cast("double")).where("label IN (0, 1)")
         known = valid.groupBy("doc_id").agg((F.max("label") == 1).alias("label"))
         present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        drawn = top_k(present, ["label"], [F.xxhash64(F.lit(self.seed), "doc_id")], self.rows_per_class, "place")
+        drawn = self._first_of_each_class(durable(present))
         texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(drawn), "doc_id")
         size = F.octet_length("text")
         before = F.sum(size).over(Window.partitionBy("label").orderBy("place")) - size
         within = earliest(texts, ["doc_id"], ["text"]).withColumn("before", before)
         sample = within.where(F.col("before") < self.bytes_per_class).toArrow().sort_by("doc_id")
         return sample["text"].combine_chunks(), sample["label"].to_numpy()
+
+    def _first_of_each_class(self, labelled: DataFrame) -> DataFrame:
+        """Draws are uniform, so a bound on them leaves about twice the rows needed, and only those are ranked."""
+        n_ones, n_rows = labelled.agg(F.count_if("label"), F.count("*")).first()
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "doc_id"), 11) / 2.0**53
+        expected_place = draw * F.when(F.col("label"), n_ones).otherwise(n_rows - n_ones)
+        candidates = labelled.where(expected_place < 2 * self.rows_per_class + _SPARE_CANDIDATES)
+        place = F.row_number().over(Window.partitionBy("label").orderBy(draw, "doc_id"))
+        return candidates.withColumn("place", place).where(F.col("place") <= self.rows_per_class)
