@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pictopic.llm.arrays import Memo, offsets_of, portions, ranges, run_offsets
 from pictopic.llm.frames import spare_name
 from pictopic.llm.transducers import Lexicon, MergeOrder, Normaliser
-from pictopic.llm.words import as_text, from_bytes, map_portions, raw_bytes
+from pictopic.llm.words import as_text, from_bytes, map_portions, raw_bytes, text_portions
 
 _TEXT_BYTES_AT_ONCE = 6 << 20
 _LATTICE_BYTES_AT_ONCE = 1 << 17
@@ -50,7 +50,7 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(partial(self.encode_batch, memo=Memo(_MEMO_BITS, bool)), batches)
+            return map(partial(self.encode_batch, memo=Memo(_MEMO_BITS, bool)), _in_portions(batches))
 
         return encode(text)
 
@@ -77,7 +77,7 @@ class Tokenizer:
         @F.arrow_udf("ids array<int>, round_trip boolean")
         def encode_and_check(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             memo = Memo(_MEMO_BITS, bool)
-            for texts in batches:
+            for texts in _in_portions(batches):
                 ids = self.encode_batch(texts, memo)
                 same = pc.equal(self.decode_batch(ids), texts).fill_null(True)
                 yield pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
@@ -172,6 +172,11 @@ class Tokenizer:
         return as_text(from_bytes(content, offsets)).take(places)
 
 
+def _in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Ids take more room than their text, so they are handed back for a part of a batch at a time."""
+    return (texts[part] for texts in batches for part in text_portions(texts, _TEXT_BYTES_AT_ONCE))
+
+
 def begins_character(content: np.ndarray) -> np.ndarray:
     """Which UTF-8 bytes are the first of their character."""
     return content & 0xC0 != 0x80
