@@ -42,16 +42,22 @@ def complete_posts(posts: DataFrame) -> DataFrame:
 def sample_posts(archive: DataFrame, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """``count`` rows drawn without replacement; the same seed always draws the same rows.
 
-    Digests are uniform, so a bound on them leaves about twice the rows needed, and only those are
-    ranked rather than ``count`` rows from every task. Should the bound leave too few, all are ranked.
+    Digests are uniform, so two bounds on them settle all rows but a narrow band around the last
+    one drawn, and only that band is ranked in one task. Should the bounds miss, all rows are.
     """
-    digest = seeded_digest(F.col("row_no"), seed)
-    share = (2 * count + SPARE_CANDIDATES) / max(1, archive.count())
-    if share < 1:
-        candidates = archive.where(digest < f"{int(share * 16**16):016x}")
-        if candidates.count() >= count:
-            archive = candidates
-    return archive.orderBy(digest, "row_no").limit(count)
+    digest, n_rows = seeded_digest(F.col("row_no"), seed), archive.count()
+    if count >= n_rows:
+        return archive
+
+    def before(rank: float) -> Column:
+        return digest < f"{int(max(rank, 0) / n_rows * 16**16):016x}" if rank < n_rows else F.lit(True)
+
+    margin = 6 * count**0.5 + SPARE_CANDIDATES
+    sure, possible = before(count - margin), before(count + margin)
+    n_sure, n_possible = archive.agg(F.count_if(sure), F.count_if(possible)).first()
+    if not n_sure <= count <= n_possible:
+        return archive.orderBy(digest, "row_no").limit(count)
+    return archive.where(sure).union(archive.where(possible & ~sure).orderBy(digest, "row_no").limit(count - n_sure))
 
 
 def first_copies(archive: DataFrame) -> DataFrame:

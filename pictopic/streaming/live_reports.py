@@ -25,16 +25,21 @@ from pictopic.sources.tables import CounterTable, Table, sum_counts
 from pictopic.streaming.runner import start_batches
 
 MAX_PENDING_DIFFERENCES = 32
+_TERM_KEYS = ["category", "term"]
 
 
 @dataclass(frozen=True)
 class Panel:
-    """A report in two parts: counts per ``keys`` that add up over posts, and figures made from them."""
+    """A report in two parts: counts per ``keys`` that add up over posts, and figures made from them.
+
+    ``needed`` picks the counts from which to make them anew, given the last difference and the figures before it.
+    """
 
     name: str
     keys: Sequence[str]
     count: Callable[[DataFrame], DataFrame]
     present: Callable[[DataFrame], DataFrame]
+    needed: Callable[[DataFrame, DataFrame, Table], DataFrame] = lambda counts, difference, figures: counts
 
     def difference(self, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
         """By how much the counts change when some posts are withdrawn and others added."""
@@ -49,7 +54,15 @@ TIMELINE = Panel("timeline", ["bucket_start"], bucket_counts, as_chart)
 
 def word_clouds(analyzer: Analyzer) -> Panel:
     """The panel of each topic's most frequent terms."""
-    return Panel("terms", ["category", "term"], lambda posts: term_doc_counts(posts, analyzer), rank_terms)
+    return Panel("terms", _TERM_KEYS, lambda posts: term_doc_counts(posts, analyzer), rank_terms, _contenders)
+
+
+def _contenders(counts: DataFrame, difference: DataFrame, figures: Table) -> DataFrame:
+    """Unless a leading term fell, only the leaders and the terms that changed can lead now."""
+    leaders = figures.read().select(*_TERM_KEYS)
+    if difference.where("n_posts < 0").join(leaders, _TERM_KEYS, "left_semi").count():
+        return counts
+    return counts.join(leaders.union(difference.select(*_TERM_KEYS)), _TERM_KEYS, "left_semi")
 
 
 @dataclass(frozen=True)
@@ -99,10 +112,10 @@ class LiveDashboard:
     def _update(self, panel: Panel, difference: DataFrame, key: str) -> None:
         counts, figures = self.counts(panel), self.figures(panel)
         with listed_once(counts, figures):
-            counts.append(difference, key)
+            stored = counts.append(difference, key)
             if len(counts.current()) > MAX_PENDING_DIFFERENCES:
                 counts.compact(panel.keys)
-            figures.replace(panel.present(counts.read()), key)
+            figures.replace(panel.present(panel.needed(counts.read(), stored, figures)), key)
 
     def _table(self, name: str) -> Table:
         return Table(self.serving.spark, f"{self.folder}/{name}")
