@@ -35,7 +35,7 @@ def read_csv_blocks(spark: SparkSession, path: str) -> DataFrame:
     content = F.when(F.bool_or("overlong"), F.left(text, F.length(text) - 1)).otherwise(text)
     blocks = placed.groupBy("path", "block_no", "header_line").agg(content.alias("content"))
     named = blocks.select(name_in_uri(F.col("path")).alias("file_name"), "block_no", "header_line", "content")
-    skipped = skipped_files(spark, path).select("file_name", F.lit(0).alias("block_no"), F.col("content").cast("string"))
+    skipped = skipped_files(spark, path).selectExpr("file_name", "0 AS block_no", "CAST(content AS STRING) AS content")
     return named.unionByName(skipped, allowMissingColumns=True)
 
 

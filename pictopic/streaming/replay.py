@@ -54,7 +54,8 @@ class StoredLog:
             return []
         width = (last - first) // MAX_SETTING_ROWS + 1
         cell_start = self._place() - (self._place() - first) % width
-        starts, sizes = zip(*sorted(collect_settings(self.read().groupBy(cell_start).count())))
+        cells = self.read().groupBy(cell_start.alias("start")).count().dropna()
+        starts, sizes = zip(*sorted(collect_settings(cells)))
         reached = list(accumulate(sizes))
         return [starts[bisect_left(reached, step * n_rows / n_slices)] + width for step in range(1, n_slices)]
 

@@ -55,7 +55,8 @@ def test_url_fetcher_records_failures_and_distrusts_links(spark, host):
 
 def test_a_body_of_any_size_is_stored(spark, host, tmp_path):
     (host / "huge.png").write_bytes(bytes(65 << 20))
-    posts, store = deliveries(spark, submission(0, "a", f"file://{host}/huge.png")), ImageStore(spark, tmp_path / "store")
+    posts = deliveries(spark, submission(0, "a", f"file://{host}/huge.png"))
+    store = ImageStore(spark, tmp_path / "store")
     fetch_assets(screen(posts, TAXONOMY), LOCAL_FILES, store, Table(spark, tmp_path / "attempts"))
     assert tuples(store.read().selectExpr("length(content)")) == [(65 << 20,)]
 
