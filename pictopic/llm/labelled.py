@@ -1,7 +1,9 @@
-"""The bounded sample of labelled texts on which a classifier is fitted."""
+"""The bounded sample of labelled texts on which a classifier is fitted, in a single task."""
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +15,7 @@ from pictopic.llm.frames import durable
 from pictopic.operators.relational import earliest
 
 _SPARE_CANDIDATES = 100
+_EXAMPLES = pa.schema({"place": pa.int32(), "label": pa.bool_(), "text": pa.string()})
 
 
 @dataclass(frozen=True)
@@ -27,8 +30,22 @@ class Sampling:
     bytes_per_class: int = 8 << 20
     seed: int = 0
 
-    def draw(self, docs: DataFrame, labels: DataFrame) -> tuple[pa.Array, np.ndarray]:
-        """Texts, and whether each has label 1, from tables of ``doc_id`` with ``text`` and with ``label``.
+    def train(self, docs: DataFrame, labels: DataFrame, learn: Callable[[pa.Array, np.ndarray], tuple]) -> tuple:
+        """The parameters that ``learn`` finds from the drawn texts and labels. Only those leave the executor."""
+
+        def learn_from(batches: Iterable[pa.RecordBatch]) -> tuple:
+            sample = pa.Table.from_batches((batch.cast(_EXAMPLES) for batch in batches), _EXAMPLES)
+            sample = sample.sort_by([("place", "ascending"), ("label", "ascending")])
+            return learn(sample["text"].combine_chunks(), sample["label"].to_numpy())
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({"parameters": [pickle.dumps(learn_from(batches))]})
+
+        found = self.draw(docs, labels).repartition(1).mapInArrow(run, "parameters binary").collect()
+        return pickle.loads(found[0].parameters) if found else learn_from([])
+
+    def draw(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
+        """The ``place`` in its class, boolean ``label`` and ``text`` of each example, joined by ``doc_id``.
 
         Labels other than 0 and 1, null included, and null ids are ignored. A repeated id counts once,
         with its first text and its highest label. A null text is empty.
@@ -41,8 +58,7 @@ class Sampling:
         size = F.octet_length("text")
         before = F.sum(size).over(Window.partitionBy("label").orderBy("place")) - size
         within = earliest(texts, ["doc_id"], ["text"]).withColumn("before", before)
-        sample = within.where(F.col("before") < self.bytes_per_class).toArrow().sort_by("doc_id")
-        return sample["text"].combine_chunks(), sample["label"].to_numpy()
+        return within.where(F.col("before") < self.bytes_per_class).select(*_EXAMPLES.names)
 
     def _first_of_each_class(self, labelled: DataFrame) -> DataFrame:
         """Draws are uniform, so a bound on them leaves about twice the rows needed, and only those are ranked."""

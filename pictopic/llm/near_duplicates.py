@@ -90,7 +90,7 @@ def _sign(method: MinHash, batches: _Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _candidates(distinct: DataFrame, texts: DataFrame, settle: Settle) -> DataFrame:
-    """The sets that are not alone in a bucket, with their text, those ``shared`` buckets and the buckets' total size."""
+    """The sets that are not alone in a bucket, with their text, those ``shared`` buckets and their total size."""
     members = distinct.select("text_hash", F.explode("buckets").alias("bucket"))
     crowded = look_up(members, members.groupBy("bucket").count().where("count > 1"), "bucket")
     company = crowded.groupBy("text_hash").agg(F.collect_list("bucket").alias("shared"), F.sum("count").alias("reach"))

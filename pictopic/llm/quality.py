@@ -31,6 +31,7 @@ _END_OF_TEXT = 0
 # All pairs of equal words are one feature, or repetition would have to be learnt for each word anew.
 _SAME_WORD_AGAIN = 1
 _MEMO_BITS = 20
+_BAG_BYTES_AT_ONCE = 1 << 16
 
 
 def _word_features(words: Words, hashes: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +56,7 @@ def _pair_features(words: Words, hashes: np.ndarray) -> np.ndarray:
 
 def bags_of_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each text's distinct buckets, and their shares of all its features."""
-    for part in text_portions(texts):
+    for part in text_portions(texts, _BAG_BYTES_AT_ONCE):
         words = Words.of(texts[part], lower=False)
         hashes, text_of_word, number = words.hashes(), owners(words.offsets), np.arange(len(words.offsets) - 1)
         buckets, of_word = _word_features(words, hashes, np.arange(len(hashes)))
@@ -90,20 +91,8 @@ class QualityModel:
         The embeddings need the higher rate because each gets only its share of a text's gradient.
         Without any labelled text, the model scores everything 0.5.
         """
-        texts, is_good = sampling.draw(docs, labels)
-        bags, rng = list(bags_of_features(texts)), np.random.default_rng(sampling.seed)
-        embeddings = np.zeros((1 << BUCKET_BITS, dimension), np.float32)
-        output = rng.normal(0, dimension**-0.5, (dimension, 2)).astype(np.float32)
-        for step, example in enumerate(np.resize(rng.permutation(len(bags)), n_steps if bags else 0)):
-            (buckets, shares), remaining = bags[example], 1 - step / n_steps
-            vectors = embeddings.take(buckets, axis=0)
-            average = shares @ vectors
-            logits = average @ output
-            error = np.exp(logits - np.logaddexp(*logits))
-            error[int(is_good[example])] -= 1
-            embeddings[buckets] = vectors - shares[:, None] @ (remaining * embedding_rate * output @ error)[None]
-            output -= remaining * output_rate * np.outer(average, error)
-        return cls(embeddings, output)
+        learn = partial(_descend, dimension, n_steps, embedding_rate, output_rate, sampling.seed)
+        return cls(*sampling.train(docs, labels, learn))
 
     def score(self, text: Column | str) -> Column:
         """The probability of label 1, from the whole text. A null text scores as an empty one.
@@ -120,6 +109,30 @@ class QualityModel:
         return quality(text)
 
 
+def _descend(
+    dimension: int,
+    n_steps: int,
+    embedding_rate: float,
+    output_rate: float,
+    seed: int,
+    texts: pa.Array,
+    good: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    bags, rng = list(bags_of_features(texts)), np.random.default_rng(seed)
+    embeddings = np.zeros((1 << BUCKET_BITS, dimension), np.float32)
+    output = rng.normal(0, dimension**-0.5, (dimension, 2)).astype(np.float32)
+    for step, example in enumerate(np.resize(rng.permutation(len(bags)), n_steps if bags else 0)):
+        (buckets, shares), remaining = bags[example], 1 - step / n_steps
+        vectors = embeddings.take(buckets, axis=0)
+        average = shares @ vectors
+        logits = average @ output
+        error = np.exp(logits - np.logaddexp(*logits))
+        error[int(good[example])] -= 1
+        embeddings[buckets] = vectors - shares[:, None] @ (remaining * embedding_rate * output @ error)[None]
+        output -= remaining * output_rate * np.outer(average, error)
+    return embeddings, output
+
+
 def _scores(log_odds: np.ndarray, memo: Memo, texts: pa.Array) -> pa.Array:
     words = Words.of(texts, lower=False)
     hashes = words.hashes()

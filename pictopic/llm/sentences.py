@@ -7,9 +7,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from pictopic.llm.arrays import chain, owners, ranges
+from pictopic.llm.arrays import chain, offsets_of, owners, ranges, run_offsets, slots
 from pictopic.llm.string_kernel import spell
-from pictopic.llm.words import Words
+from pictopic.llm.words import Words, text_portions
 
 # A longer run without a full stop counts as several sentences.
 MAX_SENTENCE_WORDS = 32
@@ -17,6 +17,7 @@ MAX_SENTENCE_WORDS = 32
 _STOPS = np.isin(np.arange(256), list(b".!?"))
 _PUNCTUATION = np.isin(np.arange(256), list(b".!?,;:-_*'\")"))
 _CUE_LETTERS = 5
+_PART_BITS = 21
 # A cue is at least this many times as frequent in marked texts as in the others.
 _MIN_LIFT = 10
 
@@ -79,31 +80,40 @@ class LabelledSentences:
     @classmethod
     def of(cls, texts: pa.Array, is_marked: np.ndarray) -> LabelledSentences:
         """Pass the texts' labels on to their sentences. The ``cues`` are listed most frequent first."""
-        sentences = Sentences.of(texts)
-        spellings, members, sentence = _spell_out(sentences)
-        in_marked_text = is_marked[sentences.text[sentence]]
+        spellings, members, offsets, text = _spell_out(texts)
+        in_marked_text = np.repeat(is_marked[text], np.diff(offsets))
         by_itself, by_part = _evidence(spellings, members, in_marked_text)
         needed = min(np.log1p(len(spellings)), by_itself.max(initial=0) / 2)
-        is_sure = in_marked_text & (by_itself > needed)[members]
-        unexplained = is_marked & ~np.isin(np.arange(len(texts)), sentences.text[sentence[is_sure]])
-        is_cue = is_sure | (unexplained[sentences.text[sentence]] & (by_part > needed)[members])
-        n_uses, offsets = np.bincount(members[is_cue]), np.searchsorted(sentence, np.arange(len(sentences.text) + 1))
-        cues = np.argsort(-n_uses, kind="stable")[: np.count_nonzero(n_uses)]
-        clean = np.flatnonzero(~is_marked[sentences.text])
-        return cls(spellings, members, offsets, sentences.text, np.unique(sentence[is_cue]), clean, cues)
 
+        def sentences_with(chosen: np.ndarray) -> np.ndarray:
+            return np.unique(np.searchsorted(offsets, np.flatnonzero(chosen), "right") - 1)
 
-def _spell_out(sentences: Sentences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct spellings, and for each occurrence of one its number and its sentence."""
-    counted = np.flatnonzero(sentences.counted)
-    distinct = pa.array(sentences.hashes[counted]).dictionary_encode()
-    word, example = distinct.indices.to_numpy(), np.zeros(len(distinct.dictionary), np.int64)
-    example[word] = counted
-    spellings, offsets = spell(sentences.words.spelled(example))
-    _, first, number = np.unique(_hashed(spellings), return_index=True, return_inverse=True)
-    n_windows = np.diff(offsets)[word]
-    sentence = np.repeat(owners(sentences.offsets)[counted], n_windows)
-    return spellings[first], number[ranges(offsets[word], n_windows)], sentence
+        is_sure = in_marked_text & (by_itself > needed)[members]
+        unexplained = is_marked[text] & ~np.isin(text, text[sentences_with(is_sure)])
+        is_cue = is_sure | (np.repeat(unexplained, np.diff(offsets)) & (by_part > needed)[members])
+        n_uses = np.bincount(members[is_cue])
+        cues = np.argsort(-n_uses, kind="stable")[: np.count_nonzero(n_uses)]
+        return cls(spellings, members, offsets, text, sentences_with(is_cue), np.flatnonzero(~is_marked[text]), cues)
+
+
+def _spell_out(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The distinct spellings, the sentences as lists of their numbers, the lists' offsets and each sentence's text."""
+    numbers: dict[int, int] = {}
+    found = []
+    for part in list(text_portions(texts)) or [slice(0, 0)]:
+        sentences = Sentences.of(texts[part])
+        counted = np.flatnonzero(sentences.counted)
+        _, first, word = np.unique(sentences.hashes[counted], return_index=True, return_inverse=True)
+        spellings, windows = spell(sentences.words.spelled(counted[first]))
+        n_known = len(numbers)
+        number = np.array([numbers.setdefault(key, len(numbers)) for key in _hashed(spellings).tolist()], np.int32)
+        distinct, row = np.unique(number, return_index=True)
+        n_windows = np.diff(windows)[word]
+        lengths = np.bincount(np.repeat(owners(sentences.offsets)[counted], n_windows), minlength=len(sentences.text))
+        members = number[ranges(windows[word], n_windows)]
+        found.append((spellings[row[distinct >= n_known]], members, lengths, sentences.text + part.start))
+    spellings, members, lengths, text = map(np.concatenate, zip(*found))
+    return spellings, members, offsets_of(lengths), text
 
 
 def _hashed(letters: np.ndarray) -> np.ndarray:
@@ -115,11 +125,13 @@ def _evidence(spellings: np.ndarray, members: np.ndarray, in_marked_text: np.nda
 
     A word counts once for each word that it follows, or many copies of one text would make cues of all its words.
     """
-    contexts = np.roll(members, 1) << 32 | members
-    in_marked, in_clean = (
-        np.bincount(pa.array(contexts[kind]).unique().to_numpy() % (1 << 32), minlength=len(spellings))
-        for kind in (in_marked_text, ~in_marked_text)
-    )
+
+    def n_contexts(chosen: np.ndarray) -> np.ndarray:
+        contexts = members[chosen].astype(np.int64) << 32 | np.roll(members, 1)[chosen]
+        contexts.sort()
+        return np.bincount(contexts[run_offsets(contexts)[:-1]] >> 32, minlength=len(spellings))
+
+    in_marked, in_clean = n_contexts(in_marked_text), n_contexts(~in_marked_text)
     expected = (in_marked.sum() + 1) / (in_marked.sum() + in_clean.sum() + 2)
 
     def ratio(n_marked: np.ndarray, n_clean: np.ndarray) -> np.ndarray:
@@ -128,11 +140,18 @@ def _evidence(spellings: np.ndarray, members: np.ndarray, in_marked_text: np.nda
         return np.where(n_marked * (1 - expected) > _MIN_LIFT * n_clean * expected, gain, 0)
 
     whole = ratio(in_marked, in_clean)
-    row, start = np.nonzero(spellings[:, _CUE_LETTERS - 1 :])
-    parts = np.lib.stride_tricks.sliding_window_view(spellings, _CUE_LETTERS, axis=1)[row, start]
-    part = pa.array(_hashed(parts)).dictionary_encode().indices.to_numpy()
-    by_part = np.zeros(len(spellings))
     # A part must owe its evidence to several words, or one frequent insult would taint all words that overlap it.
-    parts_marked = np.bincount(part, np.sqrt(in_marked[row]))
-    np.maximum.at(by_part, row, ratio(parts_marked, np.bincount(part, np.sqrt(in_clean[row])))[part])
+    of_parts, by_part = np.zeros((2, 1 << _PART_BITS)), np.zeros(len(spellings))
+    for rows, part in _parts(spellings):
+        np.add.at(of_parts[0], part, np.sqrt(in_marked[rows]))
+        np.add.at(of_parts[1], part, np.sqrt(in_clean[rows]))
+    for rows, part in _parts(spellings):
+        by_part[rows] = np.maximum(by_part[rows], ratio(*of_parts[:, part]))
     return whole, np.where(whole > 0, by_part, 0)
+
+
+def _parts(spellings: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each place in a spelling, the rows that have a whole part from there, and that part's slot."""
+    for end in range(_CUE_LETTERS, spellings.shape[1] + 1):
+        rows = np.flatnonzero(spellings[:, end - 1])
+        yield rows, slots(_hashed(spellings[rows, end - _CUE_LETTERS : end]), _PART_BITS)

@@ -25,8 +25,8 @@ from pictopic.llm.frames import spare_name
 from pictopic.llm.transducers import Lexicon, MergeOrder, Normaliser
 from pictopic.llm.words import as_text, from_bytes, map_portions, raw_bytes, text_portions
 
-_TEXT_BYTES_AT_ONCE = 6 << 20
-_LATTICE_BYTES_AT_ONCE = 1 << 17
+_TEXT_BYTES_AT_ONCE = 3 << 20
+_LATTICE_BYTES_AT_ONCE = 1 << 16
 _IDS_AT_ONCE = 1 << 19
 _MEMO_BITS = 20
 

@@ -65,29 +65,9 @@ class ToxicityModel:
         The clean sentences used are those nearest to the cues. Cues that no clean text has are also
         learnt in disguise. Without any toxic text, nothing is flagged.
         """
-        texts, is_toxic = sampling.draw(docs, labels)
-        rng, examples = np.random.default_rng(sampling.seed), LabelledSentences.of(texts, is_toxic)
-        cue_numbers = examples.cues[: n_landmarks // 2]
-        cues = Landmarks(examples.spellings[cue_numbers])
-        if not len(cue_numbers):
-            return cls(cues, cues, np.zeros(0), 0.0)
-        nearness = _nearness(examples.spellings, cues)
-        lookalikes, clean = _nearest_clean(examples, nearness)
-        landmarks = Landmarks(examples.spellings[np.union1d(cue_numbers, lookalikes[: n_landmarks // 2])])
-        kernels = partial(_sentence_kernels, examples, nearness > 0, landmarks)
-
-        disguised = _disguised(examples.spellings[np.setdiff1d(cue_numbers, lookalikes)], rng)
-        marked = rng.permutation(examples.marked)[:sentences_per_class]
-        in_disguise = np.square(landmarks.similarities(disguised[_suspects(disguised, cues)]))
-        toxic = np.vstack([kernels(marked), in_disguise])
-        harmless = kernels(clean[:sentences_per_class])
-        to_features = _inverse_root(np.square(landmarks.similarities(landmarks.spellings)))
-        signs = np.repeat([1.0, -1.0], [len(toxic), len(harmless)])
-        weights = to_features @ train_svm(np.vstack([toxic, harmless]) @ to_features, signs, cost)
-
-        shares = _shares(examples.spellings, np.flatnonzero(nearness), landmarks, weights)
-        margins = _margins(list_sums(shares[examples.members], examples.offsets), examples.text, len(texts))
-        return cls(cues, landmarks, weights, _best_cut(margins, is_toxic, in_disguise @ weights + BIAS))
+        learn = partial(_learn, n_landmarks, sentences_per_class, cost, sampling.seed)
+        cues, landmarks, weights, cut = sampling.train(docs, labels, learn)
+        return cls(Landmarks(cues), Landmarks(landmarks), weights, cut)
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, and at least ``THRESHOLD`` if any passage is toxic. A null text scores as an empty one."""
@@ -111,6 +91,34 @@ class ToxicityModel:
         return list_sums(_shares(spellings, _suspects(spellings, self.cues), self.landmarks, self.weights), offsets)
 
 
+def _learn(
+    n_landmarks: int, sentences_per_class: int, cost: float, seed: int, texts: pa.Array, is_toxic: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """The spellings of the cues and of the landmarks, the landmarks' weights, and the cut."""
+    rng, examples = np.random.default_rng(seed), LabelledSentences.of(texts, is_toxic)
+    cue_numbers = examples.cues[: n_landmarks // 2]
+    cues = Landmarks(examples.spellings[cue_numbers])
+    if not len(cue_numbers):
+        return cues.spellings, cues.spellings, np.zeros(0), 0.0
+    nearness = _nearness(examples.spellings, cues)
+    lookalikes, clean = _nearest_clean(examples, nearness)
+    landmarks = Landmarks(examples.spellings[np.union1d(cue_numbers, lookalikes[: n_landmarks // 2])])
+    kernels = partial(_sentence_kernels, examples, nearness > 0, landmarks)
+
+    disguised = _disguised(examples.spellings[np.setdiff1d(cue_numbers, lookalikes)], rng)
+    marked = rng.permutation(examples.marked)[:sentences_per_class]
+    in_disguise = np.square(landmarks.similarities(disguised[_suspects(disguised, cues)]))
+    toxic = np.vstack([kernels(marked), in_disguise])
+    harmless = kernels(clean[:sentences_per_class])
+    to_features = _inverse_root(np.square(landmarks.similarities(landmarks.spellings)))
+    signs = np.repeat([1.0, -1.0], [len(toxic), len(harmless)])
+    weights = to_features @ train_svm(np.vstack([toxic, harmless]) @ to_features, signs, cost)
+
+    shares = _shares(examples.spellings, np.flatnonzero(nearness), landmarks, weights)
+    margins = _margins(list_sums(shares[examples.members], examples.offsets), examples.text, len(texts))
+    return cues.spellings, landmarks.spellings, weights, _best_cut(margins, is_toxic, in_disguise @ weights + BIAS)
+
+
 def _suspects(spellings: np.ndarray, cues: Landmarks) -> np.ndarray:
     """The rows that are not neutral."""
     return np.flatnonzero(cues.upper_bounds(spellings) >= MIN_SIMILARITY)
@@ -196,7 +204,7 @@ def _sentence_kernels(
 def _inverse_root(kernel: np.ndarray) -> np.ndarray:
     """The Nyström map: from kernels with the landmarks to features whose inner products approximate the kernel."""
     values, vectors = np.linalg.eigh(kernel.astype(np.float64))
-    return vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
+    return (vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])).astype(np.float32)
 
 
 def train_svm(features: np.ndarray, signs: np.ndarray, cost: float, max_steps: int = 50) -> np.ndarray:

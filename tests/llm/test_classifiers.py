@@ -17,7 +17,7 @@ from pictopic.llm.quality import QualityModel, bags_of_features
 from pictopic.llm.sentences import LabelledSentences
 from pictopic.llm.string_kernel import Landmarks, spell
 from pictopic.llm.toxicity import ToxicityModel
-from tests.helpers import sample_dir, stored_rows
+from tests.helpers import sample_dir, stored_rows, tuples
 from tests.llm.helpers import ODD_TEXTS, documents, labels, made_up_words, rows_of, with_clashing_columns
 
 INSULTS = ["idiot", "stupid", "worthless", "pathetic"]
@@ -33,7 +33,8 @@ def scores_of(spark, model, texts):
 
 
 @pytest.mark.parametrize(
-    ("query", "column", "accuracy"), [(queries.quality_scores, "quality", 0.99), (queries.toxicity_scores, "toxic", 0.97)]
+    ("query", "column", "accuracy"),
+    [(queries.quality_scores, "quality", 0.99), (queries.toxicity_scores, "toxic", 0.97)],
 )
 def test_held_out_accuracy(spark, query, column, accuracy):
     folder = sample_dir("sf0.1")
@@ -46,10 +47,10 @@ def test_held_out_accuracy(spark, query, column, accuracy):
 
 
 def test_the_sample_is_bounded_per_class_and_ignores_unusable_labels(spark):
-    docs = documents(spark, [*((n, "x" * (100 if n % 2 else 1)) for n in range(100)), (0, "x"), (None, "y"), (200, "y")])
+    docs = documents(spark, [*enumerate(["x", "x" * 100] * 50), (0, "x"), (None, "y"), (200, "y")])
     known = labels(spark, [*((n, n % 2) for n in range(100)), (1, 0), (None, 1), (200, None), (200, 7), (300, 1)])
-    texts, is_one = Sampling(rows_per_class=10, bytes_per_class=250).draw(with_clashing_columns(docs), known)
-    assert Counter(zip(texts.to_pylist(), is_one)) == {("x", False): 10, ("x" * 100, True): 3}
+    sample = Sampling(rows_per_class=10, bytes_per_class=250).draw(with_clashing_columns(docs), known)
+    assert Counter(tuples(sample, "text", "label")) == {("x", False): 10, ("x" * 100, True): 3}
 
 
 def test_quality_is_the_softmax_of_the_average_vector(spark):

@@ -36,3 +36,10 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
     assert set(mixed) <= set(distinct) and max(Counter(mixed).values()) == 2
     assert Counter(row["doc_id"] for row in encoded) == Counter(mixed)
     assert all(row["round_trip"] and row["score"] == "mine" for row in encoded)
+
+
+def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
+    for name in ("documents", "labels"):
+        schema = pq.read_schema(f"{sample_dir('sf0.001')}/{name}.parquet")
+        pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
+    assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []

@@ -54,7 +54,8 @@ def test_a_unigram_model_with_a_rewriting_normaliser(tmp_path):
     model.normalizer_spec.precompiled_charsmap = ModelProto.FromString(normaliser).normalizer_spec.precompiled_charsmap
     model.normalizer_spec.remove_extra_whitespaces = True
     texts = ["  the ﬁrst\t\tcafé ", "é́́́", "", "   ", "unbelievably 😀龘 tokenized\n", "e"]
-    package, compiled = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString()), compile_model(model)
+    package = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
+    compiled = compile_model(model)
     ids = compiled.encode_batch(pa.array(texts))
     assert ids.to_pylist() == package.encode(texts)
     assert compiled.decode_batch(ids).to_pylist() == [package.decode(own) for own in ids.to_pylist()]
