@@ -16,6 +16,9 @@ from pictopic.llm.piece_model import DEFAULT_MODEL, compile_model, load_tokenize
 from tests.helpers import assert_rows, physical_plan, sample_dir, stored_rows
 from tests.llm.helpers import ODD_TEXTS, documents, with_clashing_columns
 
+if "TOKENIZER_DIR" not in os.environ:
+    pytest.skip("TOKENIZER_DIR does not name the folder of the model.", allow_module_level=True)
+
 MODEL = Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
 TEXTS = st.lists(st.text(max_size=30) | st.text("   ▁\n\r.=-theraing的é😀", max_size=80), max_size=8)
 
