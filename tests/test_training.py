@@ -189,11 +189,11 @@ def test_topics_without_training_rows_are_never_predicted(spark, labels):
 
 def test_training_refuses_a_malformed_csv_archive_and_an_empty_one(spark, tmp_path):
     outputs = ModelStore(spark, tmp_path / "model"), training.TrainingReport(spark, tmp_path / "report")
-    for record, message in [("a,b,c,4.0" + "," * 10, "FAILED_READ_FILE"), ("", "no training rows")]:
+    for record, message in [("a,b,c,4.0" + "," * 10, "refused as malformed"), ("", "no training rows")]:
         (tmp_path / "posts.csv").write_text(f"{','.join(by_hand.ARCHIVE_COLUMNS)}\n{record}")
         with pytest.raises(Exception, match=message):
             training.train_classifier(str(tmp_path / "posts.csv"), TAXONOMY, *outputs, from_csv=True)
-    assert not outputs[0].current()
+    assert not (tmp_path / "model").exists()
 
 
 def test_a_model_without_weights_ties_on_the_first_topic(spark):
