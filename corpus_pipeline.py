@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pictopic.llm import mixing, quality, toxicity
 from pictopic.llm.corpus import Corpus
+from pictopic.llm.frames import limit_arrow_batches
 from pictopic.llm.minhash import MinHash
 from pictopic.llm.near_duplicates import drop_near_duplicates
 from pictopic.llm.piece_model import load_tokenizer
@@ -20,6 +21,7 @@ from pictopic.sources.filesystem import new_workspace, spread_out
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts. A null text is judged as an empty one."""
+    limit_arrow_batches(spark)
     corpus = Corpus(spark, sf_dir)
     model = quality.QualityModel.fit(corpus.table("documents"), corpus.training_labels("quality"))
     return docs.where(model.score("text") >= quality.THRESHOLD)
@@ -27,6 +29,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without a toxic passage, which includes those without text."""
+    limit_arrow_batches(spark)
     corpus = Corpus(spark, sf_dir)
     model = toxicity.ToxicityModel.fit(corpus.table("documents"), corpus.training_labels("toxic"))
     return docs.where(model.score("text") < toxicity.THRESHOLD)
@@ -34,6 +37,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose 5-word shingles overlap by 80% or more. Texts without words are no group."""
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs, MinHash(shingle_words=5, threshold=0.8))
 
 
@@ -44,6 +48,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row of the mix with SentencePiece ids in place of its text, and whether they decode to that text."""
+    limit_arrow_batches(spark)
     return load_tokenizer().tokenize(spread_out(docs)).drop("text")
 
 

@@ -14,6 +14,7 @@ from pictopic.session import shared_folder
 Settle = Callable[[DataFrame], DataFrame]
 
 _BYTES_PER_HASHED_ROW = 48
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
@@ -23,6 +24,15 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return spare_name(rows, name) if name.lower() in taken else name
 
 
+def limit_arrow_batches(spark: SparkSession, n_bytes: int = 3_000_000) -> None:
+    """Have the session send texts to Python in smaller batches than Spark's 64 MB, unless a size was chosen.
+
+    Each batch is held several times outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, n_bytes)
+
+
 def durable(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in ``spark.checkpoint.dir``, where no lost executor takes them along."""
     spark = rows.sparkSession

@@ -70,10 +70,12 @@ def bags_of_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A vector for each bucket, and the softmax weights of the classes 0 and 1."""
+    """Each bucket's vector, taken through the output layer to the log-odds of label 1.
+
+    Averaging and that layer are both linear, so this scores as the whole network does with an eighth of its size.
+    """
 
-    embeddings: np.ndarray
-    output: np.ndarray
+    log_odds: np.ndarray
 
     @classmethod
     def fit(
@@ -91,33 +93,35 @@ class QualityModel:
         The embeddings need the higher rate because each gets only its share of a text's gradient.
         Without any labelled text, the model scores everything 0.5.
         """
-        learn = partial(_descend, dimension, n_steps, embedding_rate, output_rate, sampling.seed)
+
+        def learn(texts: pa.Array, good: np.ndarray) -> tuple[np.ndarray]:
+            rates = embedding_rate, output_rate
+            embeddings, output = train_network(texts, good, dimension, n_steps, *rates, sampling.seed)
+            return (embeddings @ (output[:, 1] - output[:, 0]),)
+
         return cls(*sampling.train(docs, labels, learn))
 
     def score(self, text: Column | str) -> Column:
-        """The probability of label 1, from the whole text. A null text scores as an empty one.
-
-        Averaging and the output layer are both linear, so tasks get one log-odds per bucket instead of a vector.
-        """
-        log_odds = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
+        """The probability of label 1, from the whole text. A null text scores as an empty one."""
 
         @F.arrow_udf("double")
         def quality(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            scores = partial(_scores, log_odds, Memo(_MEMO_BITS, (np.float32, 2)))
+            scores = partial(_scores, self.log_odds, Memo(_MEMO_BITS, (np.float32, 2)))
             return (map_portions(scores, texts) for texts in batches)
 
         return quality(text)
 
 
-def _descend(
+def train_network(
+    texts: pa.Array,
+    good: np.ndarray,
     dimension: int,
     n_steps: int,
     embedding_rate: float,
     output_rate: float,
     seed: int,
-    texts: pa.Array,
-    good: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
+    """A vector for each bucket, and the softmax weights of the classes 0 and 1."""
     bags, rng = list(bags_of_features(texts)), np.random.default_rng(seed)
     embeddings = np.zeros((1 << BUCKET_BITS, dimension), np.float32)
     output = rng.normal(0, dimension**-0.5, (dimension, 2)).astype(np.float32)

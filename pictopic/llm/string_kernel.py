@@ -83,6 +83,10 @@ class Landmarks:
         self._heaviest = np.zeros(1 << _SLOT_BITS, np.float32)
         np.maximum.at(self._heaviest, slots(self._keys[runs[:-1]], _SLOT_BITS), list_sums(self._weights, runs))
 
+    def __reduce__(self) -> tuple:
+        """Only the spellings travel with a task, which rebuilds the far larger lists."""
+        return type(self), (self.spellings,)
+
     def upper_bounds(self, spellings: np.ndarray) -> np.ndarray:
         """What no row of ``similarities`` exceeds, for one lookup per feature."""
         bounds = np.zeros(len(spellings))

@@ -5,14 +5,16 @@ They read UTF-8 bytes, in which a plain space stands for the model's word mark U
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pictopic.llm.arrays import offsets_of, ranges
+from pictopic.llm.arrays import list_sums, offsets_of, ranges, run_offsets
 from pictopic.llm.words import from_bytes, raw_bytes
 
 WORD_MARK = "▁"
@@ -22,18 +24,27 @@ class Lexicon:
     """A deterministic transducer, shaped as a tree, that reads one of its entries and writes the entry's number.
 
     States are numbered breadth first, so the arcs of a state are a bitmap and the number of the first target.
+    Those tables are sparse, and are built in the task that needs them.
     """
 
     def __init__(self, entries: Mapping[bytes, int]) -> None:
         prefixes = {entry[:length] for entry in entries for length in range(1, len(entry) + 1)}
         states = [b"", *sorted(prefixes, key=lambda prefix: (len(prefix), prefix))]
         number = {prefix: state for state, prefix in enumerate(states)}
-        arcs = np.array([number[prefix[:-1]] << 8 | prefix[-1] for prefix in states[1:]], np.uint32)
-        self._bitmaps = np.zeros(8 * len(states), np.uint32)
-        np.bitwise_or.at(self._bitmaps, arcs >> 5, np.uint32(1) << (arcs & 31))
-        self._first_target = (1 + offsets_of(np.bitwise_count(self._bitmaps))).astype(np.int32)
+        self._arcs = np.array([number[prefix[:-1]] << 8 | prefix[-1] for prefix in states[1:]], np.uint32)
         self._output = np.array([entries.get(prefix, -1) for prefix in states], np.int32)
 
+    @cached_property
+    def _bitmaps(self) -> np.ndarray:
+        bitmaps = np.zeros(8 * len(self._output), np.uint32)
+        cells = run_offsets(self._arcs >> 5)
+        bitmaps[self._arcs[cells[:-1]] >> 5] = list_sums(np.uint32(1) << (self._arcs & 31), cells)
+        return bitmaps
+
+    @cached_property
+    def _first_target(self) -> np.ndarray:
+        return (1 + offsets_of(np.bitwise_count(self._bitmaps))).astype(np.int32)
+
     def compose(self, content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """The lattice of some inputs: start, end and number of every entry that occurs in one, shorter ones first."""
         is_end = np.zeros(len(content) + 1, bool)
@@ -103,20 +114,23 @@ class MergeOrder:
     """
 
     def __init__(self, ids: Mapping[str, int], scores: Sequence[float]) -> None:
-        histories = [[(-np.inf, piece, piece)] for piece in range(len(scores))]
-        self.reachable = np.ones(len(scores), bool)
-        merges = {}
-        for text, piece in ids.items():
-            histories[piece] = _merge_history(text, ids, scores)
-            self.reachable[piece] = histories[piece][-1][1] == piece
-            halves = ((text[:cut], text[cut:]) for cut in range(1, len(text)))
-            merges |= {ids[a] << 32 | ids[b]: scores[piece] for a, b in halves if a in ids and b in ids}
-        self._first_step = offsets_of([len(history) for history in histories])
-        next_score, leftmost, rightmost = zip(*(step for history in histories for step in history))
-        self._next_score = np.array(next_score, np.float32)
-        self._leftmost, self._rightmost = np.array(leftmost, np.int32), np.array(rightmost, np.int32)
-        self._pairs = np.array([*sorted(merges), np.iinfo(np.int64).max])
-        self._pair_scores = np.array([merges.get(pair, -np.inf) for pair in self._pairs.tolist()], np.float32)
+        texts = dict(zip(ids.values(), ids))
+        steps, pairs, n_steps = array("f"), array("q"), []
+        for piece in range(len(scores)):
+            text = texts.get(piece, "")
+            history = _merge_history(text, ids, scores) if text else [(-np.inf, piece, piece)]
+            steps.extend(value for step in history for value in step)
+            n_steps.append(len(history))
+            for left, right in ((text[:cut], text[cut:]) for cut in range(1, len(text))):
+                if left in ids and right in ids:
+                    pairs.extend((ids[left] << 32 | ids[right], piece))
+        self._first_step, table = offsets_of(n_steps), np.reshape(steps, (-1, 3)).T
+        self._next_score, (self._leftmost, self._rightmost) = table[0].copy(), table[1:].astype(np.int32, order="C")
+        self.reachable = self._leftmost[self._first_step[1:] - 1] == np.arange(len(scores))
+        keys, merged = np.reshape(pairs, (-1, 2)).T
+        order = np.argsort(keys)
+        self._pairs = np.append(keys[order], np.iinfo(np.int64).max)
+        self._pair_scores = np.append(np.take(scores, merged[order]), -np.inf).astype(np.float32)
 
     def allows(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Whether each piece may follow the one before it."""

@@ -13,7 +13,7 @@ import pytest
 
 from pictopic.llm import queries, string_kernel, toxicity
 from pictopic.llm.labelled import Sampling
-from pictopic.llm.quality import QualityModel, bags_of_features
+from pictopic.llm.quality import QualityModel, bags_of_features, train_network
 from pictopic.llm.sentences import LabelledSentences
 from pictopic.llm.string_kernel import Landmarks, spell
 from pictopic.llm.toxicity import ToxicityModel
@@ -57,13 +57,14 @@ def test_quality_is_the_softmax_of_the_average_vector(spark):
     rng = random.Random(0)
     texts = [prose(rng, 5) if n % 2 else prose(rng, 5).upper().replace(" ", "!! ") for n in range(50)]
     docs, known = documents(spark, enumerate(texts[:40])), labels(spark, [(n, n % 2) for n in range(40)])
-    model = QualityModel.fit(docs, known, n_steps=2000)
+    embeddings, output = train_network(pa.array(texts[:40]), np.arange(40) % 2, 8, 2000, 60.0, 0.3, seed=0)
     unseen = [*texts[40:], *ODD_TEXTS]
-    logits = np.array([shares @ model.embeddings[own] for own, shares in bags_of_features(pa.array(unseen))])
-    odds = np.exp((logits @ model.output).astype(np.float64))
-    scores = scores_of(spark, model, unseen)
+    logits = np.array([shares @ embeddings[own] for own, shares in bags_of_features(pa.array(unseen))])
+    odds = np.exp((logits @ output).astype(np.float64))
+    scores = scores_of(spark, QualityModel(embeddings @ (output[:, 1] - output[:, 0])), unseen)
     assert scores == pytest.approx(odds[:, 1] / odds.sum(axis=1), abs=1e-4)
-    assert [round(score) for score in scores[:10]] == [0, 1] * 5
+    fitted = QualityModel.fit(docs, known, n_steps=2000)
+    assert [round(score) for score in scores_of(spark, fitted, texts[40:])] == [0, 1] * 5
 
 
 def test_without_labels_nothing_is_rejected(spark):
