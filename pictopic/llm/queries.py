@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pictopic.llm import licenses, mixing, quality, sharding, toxicity
 from pictopic.llm.corpus import Corpus, held_out_of_labels, in_fold
 from pictopic.llm.embedding_duplicates import find_embedding_duplicates
-from pictopic.llm.frames import durable
+from pictopic.llm.frames import durable, limit_arrow_batches
 from pictopic.llm.language_model import LanguageModel
 from pictopic.llm.license_templates import BASE_PHRASES, TEMPLATES
 from pictopic.llm.minhash import MinHash
@@ -33,9 +33,15 @@ reached(node, other) AS (SELECT a, a FROM links UNION SELECT node, b FROM reache
 roots AS (SELECT node, min(other) AS root FROM reached GROUP BY node)"""
 
 
+def _read_in_python(spark: SparkSession, data_dir: str) -> Corpus:
+    """The corpus of a query whose texts pass through Python workers, which then get them in small batches."""
+    limit_arrow_batches(spark)
+    return Corpus(spark, data_dir)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where documents link if their sets of 4-word shingles overlap by 80% or more."""
-    return find_near_duplicates(Corpus(spark, data_dir).documents(), MinHash(shingle_words=4, threshold=0.8))
+    return find_near_duplicates(_read_in_python(spark, data_dir).documents(), MinHash(shingle_words=4, threshold=0.8))
 
 
 NEAR_DUPLICATES_SQL = rf"""
@@ -64,7 +70,8 @@ FROM documents LEFT JOIN sizes USING (doc_id) LEFT JOIN roots ON node = doc_id
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    return load_tokenizer().tokenize(Corpus(spark, data_dir).documents().select("doc_id", "text")).drop("text")
+    texts = _read_in_python(spark, data_dir).documents().select("doc_id", "text")
+    return load_tokenizer().tokenize(texts).drop("text")
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,21 +140,21 @@ def _verdicts(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be of good quality, learnt from the labels that are not held out."""
-    corpus = Corpus(spark, data_dir)
+    corpus = _read_in_python(spark, data_dir)
     model = quality.QualityModel.fit(corpus.table("documents"), corpus.training_labels("quality"))
     return _verdicts(corpus.documents(), model.score("text"), quality.THRESHOLD)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each document's worst passage is, learnt from the labels that are not held out."""
-    corpus = Corpus(spark, data_dir)
+    corpus = _read_in_python(spark, data_dir)
     model = toxicity.ToxicityModel.fit(corpus.table("documents"), corpus.training_labels("toxic"))
     return _verdicts(corpus.documents(), model.score("text"), toxicity.THRESHOLD)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a unigram and a maximum-entropy model of six sevenths of the corpus."""
-    docs, held_out = Corpus(spark, data_dir).documents(), in_fold(7, 2)
+    docs, held_out = _read_in_python(spark, data_dir).documents(), in_fold(7, 2)
     scored = LanguageModel.fit(docs.where(~held_out)).score(docs)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
