@@ -25,6 +25,7 @@ from pictopic.queries.dataset import Dataset
 from pictopic.sources.archive import Archive
 from pictopic.sources.filesystem import new_workspace
 from pictopic.sources.images import ImageStore, RecordedFetcher
+from pictopic.sources.indexed import IndexedTable
 from pictopic.sources.serving import ServingTable
 from pictopic.sources.tables import Table
 from pictopic.sources.topics import FolderTopic
@@ -244,7 +245,7 @@ def relay_stream(spark: SparkSession, data_dir: str, min_batches: int = MIN_BATC
 def stream_first_sightings(spark: SparkSession, data_dir: str, min_batches: int = MIN_BATCHES) -> DataFrame:
     """The first delivery of each unarchived post, as picked out of the live feed."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark, "sightings")
-    job = FirstSightings(data.table("archive_posts"), Table(spark, f"{workspace}/sightings"))
+    job = FirstSightings(_own_archive(data, workspace), IndexedTable(spark, f"{workspace}/sightings"))
     _replay_feed(data, job.start, workspace, min_batches)
     return job.sightings.read().select("id", "feed_seq", "fetched_at", "title", "score")
 

@@ -10,7 +10,7 @@ from pictopic.operators.csv_files import all_or_nothing, parse_files, typed_reco
 from pictopic.operators.relational import null_non_finite
 from pictopic.sources.csv_blocks import read_csv_blocks
 from pictopic.sources.filesystem import replace_folder
-from pictopic.sources.tables import Table
+from pictopic.sources.indexed import IndexedTable
 
 # Quotes are doubled rather than escaped, so a backslash is an ordinary character.
 _CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": ""}
@@ -27,7 +27,7 @@ def number_rows(posts: DataFrame, first: int = 0) -> DataFrame:
     return posts.withColumn("row_no", index * _MAX_TASKS + F.spark_partition_id() + first)
 
 
-class Archive(Table):
+class Archive(IndexedTable):
     """Posts in the 14 archive columns, with a rising ``row_no``.
 
     A row also remembers where it came from: the ``feed_seq`` of a delivery or an imported ``source_file``.

@@ -78,10 +78,15 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"{path} could not be moved to {target}.")
 
 
+def highest_mark(spark: SparkSession, path: str, prefix: str) -> int:
+    """The highest number that follows the prefix in the name of one of a folder's files, or 0."""
+    marks = (name for name in entry_names(spark, path) if name.startswith(prefix))
+    return max((int(mark.removeprefix(prefix)) for mark in marks), default=0)
+
+
 def folder_version(spark: SparkSession, path: str) -> int:
     """How often ``replace_folder`` has filled a folder."""
-    marks = (name for name in entry_names(spark, path) if name.startswith(_VERSION_MARK))
-    return max((int(mark.removeprefix(_VERSION_MARK)) for mark in marks), default=0)
+    return highest_mark(spark, path, _VERSION_MARK)
 
 
 def replace_folder(spark: SparkSession, path: str, save: Callable[[str], None]) -> None:

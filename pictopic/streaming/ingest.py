@@ -12,12 +12,13 @@ from pyspark.sql.types import StructType
 
 from pictopic import schemas
 from pictopic.operators.feed import KEEP, image_posts, normalize_submissions, screen
-from pictopic.operators.relational import cached, rows_absent
+from pictopic.operators.relational import cached
 from pictopic.plans.enrichment import ENRICHED, Enricher
 from pictopic.plans.publishing import publish_posts
 from pictopic.session import side_by_side
 from pictopic.sources.archive import Archive
 from pictopic.sources.filesystem import scratch_tables
+from pictopic.sources.indexed import IndexedTable
 from pictopic.sources.segments import listed_once
 from pictopic.sources.tables import Table
 from pictopic.sources.topics import Topic
@@ -95,8 +96,8 @@ class FirstSightings:
     and it does not have to fit the executors.
     """
 
-    archive: DataFrame
-    sightings: Table
+    archive: Archive
+    sightings: IndexedTable
 
     def start(self, submissions: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of raw submissions that arrive in ``feed_seq`` order."""
@@ -104,6 +105,8 @@ class FirstSightings:
 
     def process(self, submissions: DataFrame, key: str) -> None:
         """Handle one batch, at most once per key."""
-        archived = self.archive.select("id")
-        seen = archived.union(self.sightings.read_segments(self.sightings.current(), archived.schema))
-        self.sightings.append(rows_absent(normalize_submissions(submissions), seen, ["id"], ["feed_seq"]), key)
+        with (
+            listed_once(self.archive, self.sightings),
+            cached(self.archive.unseen(normalize_submissions(submissions), ["id"], ["feed_seq"])) as unarchived,
+        ):
+            self.sightings.append_unseen(unarchived, ["id"], key)
