@@ -49,12 +49,14 @@ class Enricher:
     A file or link is read once however many posts share it, and the posts are joined with the
     results rather than with the bytes. Stored pictures that no post asks for are never shuffled.
     Fetched pictures are added to the store, if there is one, unless ``read_only`` is set.
+    ``set_aside`` sees each picture's results before that join, and may take bulky ones out.
     """
 
     fetcher: Fetcher
     steps: Sequence[PictureStep] = ()
     store: ImageStore | None = None
     read_only: bool = False
+    set_aside: Callable[[DataFrame], DataFrame] | None = None
 
     @contextmanager
     def enrich(self, posts: DataFrame) -> Iterator[DataFrame]:
@@ -110,7 +112,8 @@ class Enricher:
         read = read_pictures(judged, *self.steps).withColumn("error_text", F.coalesce("error_text", "picture_error"))
         read = read.drop("picture_error", "width", "height", "n_channels")
         added = [name for name in read.columns if name not in judged.columns]
-        return read.withColumns({name: F.when(F.col("outcome") == ENRICHED, F.col(name)) for name in added})
+        read = read.withColumns({name: F.when(F.col("outcome") == ENRICHED, F.col(name)) for name in added})
+        return self.set_aside(read) if self.set_aside else read
 
 
 def enrich_posts(screened: DataFrame, enricher: Enricher, target: Table) -> DataFrame:

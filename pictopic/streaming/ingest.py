@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from pictopic import schemas
 from pictopic.operators.feed import KEEP, image_posts, normalize_submissions, screen
-from pictopic.operators.relational import cached
+from pictopic.operators.relational import cached, one_copy, salted_join
 from pictopic.plans.enrichment import ENRICHED, Enricher
 from pictopic.plans.publishing import publish_posts
 from pictopic.session import side_by_side
@@ -25,6 +27,29 @@ from pictopic.sources.topics import Topic
 from pictopic.streaming.runner import start_batches
 from pictopic.taxonomy import Taxonomy
 
+_PAYLOAD = "image_base64"
+_PAYLOAD_DIGEST = "payload_digest"
+
+
+class _Payloads:
+    """Packed pictures, which wait in scratch storage while the deliveries that share one carry only its digest."""
+
+    def __init__(self, settle: Callable[[DataFrame], DataFrame]):
+        self._settle = settle
+        self._waiting: list[DataFrame] = []
+
+    def set_aside(self, pictures: DataFrame) -> DataFrame:
+        """The pictures with a digest and ``payload_chars`` in place of the payload."""
+        described = {_PAYLOAD_DIGEST: F.sha2(_PAYLOAD, 256), "payload_chars": F.length(_PAYLOAD).cast("long")}
+        settled = self._settle(pictures.withColumns(described))
+        self._waiting.append(settled.select(_PAYLOAD_DIGEST, _PAYLOAD))
+        return settled.drop(_PAYLOAD)
+
+    def attach(self, deliveries: DataFrame) -> DataFrame:
+        """The deliveries with their payload. That of a hot picture is copied once per salt, not per delivery."""
+        payloads = one_copy(reduce(DataFrame.union, self._waiting), [_PAYLOAD_DIGEST])
+        return salted_join(deliveries, payloads, _PAYLOAD_DIGEST, ["feed_seq"], "left")
+
 
 @dataclass(frozen=True)
 class Ingest:
@@ -69,23 +94,31 @@ class Ingest:
             self.archive.add(self.archive.unseen(published, ["id"], ["feed_seq"]), key)
 
     def _decide(self, submissions: DataFrame, key: str) -> DataFrame:
+        if self.inline:
+            return self._send_inline(submissions, key)
+        with self._entries(submissions, self.enricher) as entries:
+            return self.journal.append(entries, key)
+
+    @contextmanager
+    def _entries(self, submissions: DataFrame, enricher: Enricher) -> Iterator[DataFrame]:
+        """The journal's rows for the deliveries that it lacks. Write them before the block ends."""
         fresh = self.journal.unseen(normalize_submissions(submissions), ["feed_seq"])
-        with cached(screen(fresh, self.taxonomy)) as screened, self.enricher.enrich(image_posts(screened)) as tried:
+        with cached(screen(fresh, self.taxonomy)) as screened, enricher.enrich(image_posts(screened)) as tried:
             passed_over = screened.where(F.col("verdict") != KEEP).select(
                 "feed_seq", "fetched_at", "id", F.col("verdict").alias("outcome")
             )
-            entries = tried.unionByName(passed_over, allowMissingColumns=True)
             # Stored, fetched and skipped deliveries come from tasks of very different sizes; even the files out.
-            entries = entries.hint("rebalance", "feed_seq")
-            return self._send_inline(entries, key) if self.inline else self.journal.append(entries, key)
+            yield tried.unionByName(passed_over, allowMissingColumns=True).hint("rebalance", "feed_seq")
 
-    def _send_inline(self, entries: DataFrame, key: str) -> DataFrame:
-        payload = F.col("image_base64")
-        outcome = F.when((F.col("outcome") == ENRICHED) & payload.isNull(), "bad_image").otherwise(F.col("outcome"))
+    def _send_inline(self, submissions: DataFrame, key: str) -> DataFrame:
+        enriched = F.col("outcome") == ENRICHED
+        outcome = F.when(enriched & F.isnull(_PAYLOAD_DIGEST), "bad_image").otherwise(F.col("outcome"))
         with scratch_tables(self.journal.spark) as settle:
-            packed = settle(entries.withColumns({"outcome": outcome, "payload_chars": F.length(payload).cast("long")}))
-            self._publish(packed, schemas.INLINE_MESSAGE, key)
-            return self.journal.append(packed.drop("image_base64"), key)
+            payloads = _Payloads(settle)
+            with self._entries(submissions, replace(self.enricher, set_aside=payloads.set_aside)) as entries:
+                decided = settle(entries.withColumn("outcome", outcome))
+            self._publish(payloads.attach(decided.where(enriched)), schemas.INLINE_MESSAGE, key)
+            return self.journal.append(decided.drop(_PAYLOAD_DIGEST), key)
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import timedelta
 from types import SimpleNamespace
@@ -159,6 +160,24 @@ def test_inline_messages_carry_the_picture_in_place_of_a_caption(spark, tmp_path
     assert "image_base64" not in job.journal.read().columns
 
 
+def test_deliveries_share_one_payload_until_their_messages_are_written(spark, tmp_path):
+    job, n_settled = ingest_job(spark, tmp_path, inline=True), []
+
+    def counted(rows):
+        n_settled.append(rows.dropna(subset="image_base64").count() if "image_base64" in rows.columns else 0)
+        return rows
+
+    @contextmanager
+    def counting_scratch(session):
+        with filesystem.scratch_tables(session) as settle:
+            yield lambda rows: counted(settle(rows))
+
+    with patch("pictopic.streaming.ingest.scratch_tables", counting_scratch):
+        job.process(frame(spark, schemas.SUBMISSION, *(submission(n, "a", "h/first.png") for n in range(30))), "batch")
+    values = [row.msg_value for row in job.topic.read().collect()]
+    assert sum(n_settled) == 1 and len(values) == 30 and all(b'"image_base64":"ZgAA' in value for value in values)
+
+
 @pytest.mark.parametrize("failing_table", ["quarantine", "serving"])
 def test_classifier_recovers_and_ignores_stale_messages(spark, tmp_path, model, failing_table):
     index = {}
