@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
+from pictopic.llm.arrays import pack_bits, unpack_bits
 from pictopic.llm.vectors import random_rotation, unit
 
 _MAX_COMPONENTS = 64
@@ -60,11 +61,23 @@ class BinaryCoder:
         distances = np.bitwise_count(different).sum(axis=1)
         return replace(coder, radius=int(distances.max() + distances.std()))
 
+    @property
+    def n_tables(self) -> int:
+        """How many substrings a code has."""
+        return self.projection.shape[1] // self.width
+
+    def codes(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's bits, packed into a row of 64-bit words."""
+        return pack_bits((unit(vectors) - self.centre) @ self.projection[:, : self.n_tables * self.width] > 0)
+
+    def cut(self, codes: np.ndarray) -> np.ndarray:
+        """Each packed code as a row of integers, one for each table."""
+        bits = unpack_bits(codes)[:, : self.n_tables * self.width].reshape(len(codes), self.n_tables, self.width)
+        return bits @ (1 << np.arange(self.width, dtype=np.int32))
+
     def substrings(self, vectors: np.ndarray) -> np.ndarray:
         """A row of integers for each vector."""
-        n_tables = self.projection.shape[1] // self.width
-        bits = (unit(vectors) - self.centre) @ self.projection[:, : n_tables * self.width] > 0
-        return bits.reshape(len(vectors), n_tables, self.width) @ (1 << np.arange(self.width, dtype=np.int32))
+        return self.cut(self.codes(vectors))
 
 
 def _trial_pairs(points: np.ndarray, cosine: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,8 @@
 """Near-duplicate embeddings, retrieved through multi-index Hamming tables and reranked on the original vectors.
 
-Equal vectors are reduced to one. The tables are then searched with codes alone, and only vectors
-that have a candidate are fetched for the exact cosine. A task returns counts and a spanning forest
-rather than pairs, so the rows that move grow with the vectors and not with their links.
+Equal vectors are reduced to one. The tables are then searched with packed codes alone, and for the
+exact cosine a vector is sent only to the tables in which it has a candidate. A task returns counts and
+a spanning forest rather than pairs, so the rows that move grow with the vectors and not with their links.
 """
 
 from __future__ import annotations
@@ -81,47 +81,47 @@ def _findings(
     width = min(max(math.ceil(math.log2(largest / _VECTORS_PER_BUCKET)), _WIDTHS[0]), _WIDTHS[-1])
     coder = BinaryCoder.fit(sample, threshold, width, recall, seed)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("code array<long>, substrings array<int>")
     def encode(embeddings: pa.Array) -> pa.Array:
-        return to_lists(coder.substrings(to_matrix(embeddings)))
+        codes = coder.codes(to_matrix(embeddings))
+        return pa.StructArray.from_arrays([to_lists(codes), to_lists(coder.cut(codes))], ["code", "substrings"])
 
-    coded = settle(distinct.withColumn("code", encode("embedding")))
-    wanted = _search_tables(coded.drop("embedding", "n_copies"), partial(_with_candidates, coder.radius), "vec_id long")
-    fetched = settle(coded.join(wanted.distinct(), "vec_id", "left_semi"))
-    return _search_tables(fetched, partial(_rerank, coder.radius, threshold), _FINDINGS.toDDL())
+    coded = settle(distinct.withColumn("coded", encode("embedding")).select(*distinct.columns, "coded.*"))
+    bucket = F.xxhash64("scope", "table", F.col("substrings")[F.col("table")]).alias("bucket")
+    entry = ["vec_id", "scope", "code", "table", bucket]
+    everywhere = coded.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(coder.n_tables - 1)))).select(*entry)
+    wanted = compare_within_buckets(everywhere, "vec_id", partial(_with_candidates, coder), "vec_id long, table int")
+    fetched = settle(coded.join(wanted.groupBy("vec_id").agg(F.collect_set("table").alias("tables")), "vec_id"))
+    contested = fetched.withColumn("table", F.explode("tables")).select(*entry, "embedding", "n_copies")
+    return compare_within_buckets(contested, "vec_id", partial(_rerank, coder, threshold), _FINDINGS.toDDL())
 
 
-def _search_tables(coded: DataFrame, compare: Callable, schema: str) -> DataFrame:
-    entries = coded.select("*", F.posexplode("code").alias("table", "substring"))
-    bucketed = entries.withColumn("bucket", F.xxhash64("scope", "table", "substring")).drop("substring")
-    return compare_within_buckets(bucketed, "vec_id", compare, schema)
-
-
-def _candidates(radius: int, rows: pa.RecordBatch, pairs: Pairs) -> Pairs:
+def _candidates(coder: BinaryCoder, rows: pa.RecordBatch, pairs: Pairs) -> Pairs:
     """The pairs within the Hamming radius. Each counts once, in the first table that it shares."""
-    code, table = to_matrix(rows["code"]), rows["table"].to_numpy()
-    scope = rows["scope"].dictionary_encode().indices.to_numpy()
+    code, table = to_matrix(rows["code"]).view(np.uint64), rows["table"].to_numpy()
+    scope, substrings = rows["scope"].dictionary_encode().indices.to_numpy(), coder.cut(code)
     for left, right in pairs:
-        different = code[left] ^ code[right]
-        near = np.bitwise_count(different).sum(axis=1) <= radius
-        left, right, first_shared = left[near], right[near], different[near].argmin(axis=1)
+        near = sum(np.bitwise_count(word[left] ^ word[right]).astype(np.int32) for word in code.T) <= coder.radius
+        left, right = left[near], right[near]
+        first_shared = (substrings[left] == substrings[right]).argmax(axis=1)
         here = (table[left] == first_shared) & (table[right] == first_shared) & (scope[left] == scope[right])
         yield left[here], right[here]
 
 
-def _with_candidates(radius: int, rows: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
+def _with_candidates(coder: BinaryCoder, rows: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
+    """The vectors that have a candidate, and in which table."""
     wanted = np.zeros(len(rows), bool)
     undecided = ((left[new], right[new]) for left, right in pairs for new in [~(wanted[left] & wanted[right])])
-    for left, right in _candidates(radius, rows, undecided):
+    for left, right in _candidates(coder, rows, undecided):
         wanted[left] = wanted[right] = True
-    return rows.select(["vec_id"]).filter(wanted)
+    return rows.select(["vec_id", "table"]).filter(wanted)
 
 
-def _rerank(radius: int, threshold: float, rows: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
+def _rerank(coder: BinaryCoder, threshold: float, rows: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
     ids, n_copies, points = rows["vec_id"].to_numpy(), rows["n_copies"].to_numpy(), unit(to_matrix(rows["embedding"]))
     nodes, node_of_row = np.unique(ids, return_inverse=True)
     n_linked, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for left, right in _candidates(radius, rows, pairs):
+    for left, right in _candidates(coder, rows, pairs):
         linked = inner_products(points, left, points, right) >= threshold
         left, right = left[linked], right[linked]
         np.add.at(n_linked, node_of_row[left], n_copies[right])

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pictopic.llm.arrays import list_sums, owners, portions, ranges, run_offsets
-from pictopic.llm.frames import look_up
+from pictopic.llm.frames import broadcast_if_small, durable, look_up
 
 BLOCK_WEIGHT = 512
 
@@ -31,7 +31,7 @@ def compare_within_buckets(
     compare: Callable[[pa.RecordBatch, Pairs], pa.RecordBatch],
     schema: str,
     weight: Column | int = 1,
-    known: Column | bool = False,
+    known: Column | None = None,
 ) -> DataFrame:
     """Call ``compare`` with the rows of some whole tiles and their pairs, and gather what it returns.
 
@@ -39,7 +39,7 @@ def compare_within_buckets(
     that are ``known`` to belong together meet the rest of their bucket but not each other, so a
     large group with a few outsiders costs linear time.
     """
-    dealt = _deal(members, identity, F.lit(weight), F.lit(known))
+    dealt = _deal(members, identity, F.lit(weight), known)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (compare(rows, _pairs(rows)) for rows in _whole_tiles(batches))
@@ -47,19 +47,33 @@ def compare_within_buckets(
     return dealt.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "side").mapInArrow(run, schema)
 
 
-def _deal(members: DataFrame, identity: str, weight: Column, known: Column) -> DataFrame:
-    """Copy each member to its tiles. ``side`` is -1 or 1 where two blocks meet, and 0 where a block meets itself."""
+def _with_block_counts(members: DataFrame, weight: Column, known: Column | None) -> DataFrame:
+    """The members with their bucket's numbers of blocks, ``n_open`` and ``n_known``.
+
+    Where none are known, only the few buckets of several blocks need listing, which spares the members a shuffle.
+    """
 
     def n_blocks(which: Column) -> Column:
         return F.ceil(F.sum(F.when(which, weight).otherwise(0)) / BLOCK_WEIGHT)
 
+    if known is None:
+        heavy = durable(members.groupBy("bucket").agg(n_blocks(F.lit(True)).alias("n_open")).where("n_open > 1"))
+        listed = look_up(members, broadcast_if_small(heavy), "bucket", how="left")
+        return listed.fillna({"n_open": 1}).withColumn("n_known", F.lit(0))
     sizes = members.groupBy("bucket").agg(
         n_blocks(~known).alias("n_open"), n_blocks(known).alias("n_known"), F.count("*").alias("n_members")
     )
-    sized = look_up(members, sizes.where("n_members > 1 AND n_open > 0").drop("n_members"), "bucket")
+    return look_up(members, sizes.where("n_members > 1 AND n_open > 0").drop("n_members"), "bucket")
+
+
+def _deal(members: DataFrame, identity: str, weight: Column, known: Column | None) -> DataFrame:
+    """Copy each member to its tiles. ``side`` is -1 or 1 where two blocks meet, and 0 where a block meets itself."""
+    sized = _with_block_counts(members, weight, known)
     n_open, n_known, draw = F.col("n_open"), F.col("n_known"), F.xxhash64(identity)
-    block = F.when(known, n_open + F.pmod(draw, n_known)).otherwise(F.pmod(draw, n_open))
-    n_partners = F.when(known, n_open).otherwise(n_open + n_known)
+    block, n_partners = F.pmod(draw, n_open), n_open + n_known
+    if known is not None:
+        block = F.when(known, n_open + F.pmod(draw, n_known)).otherwise(block)
+        n_partners = F.when(known, n_open).otherwise(n_partners)
     met = sized.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
     tile = F.shiftleft(F.least(block, "partner"), 32) + F.greatest(block, "partner")
     side = F.signum(block - F.col("partner")).cast("byte")
