@@ -3,9 +3,9 @@
 The model multiplies the add-one unigram probability of a token by what its context adds (see
 ``maxent``), and is a proper distribution over all counted tokens and one unknown.
 
-Training is one pass over all texts, cut into rounds. In a round each task takes gradient steps
-from the same weights, and their changes are averaged (McDonald et al., 2010). The weights have a
-fixed size and travel with the tasks. The vocabulary has none: its rare part stays a table and is joined.
+The class tree is trained in one pass over all texts, cut into rounds. In a round each task takes gradient
+steps from the same weights, and their changes are averaged (McDonald et al., 2010). Those weights travel
+with the tasks. The words within the classes, and their weights, stay a table (see ``word_shards``).
 """
 
 from __future__ import annotations
@@ -17,12 +17,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pictopic.llm.arrays import Memo, list_sums
-from pictopic.llm.frames import durable, look_up
-from pictopic.llm.maxent import BRANCHING, ClassTree, Trainer
+from pictopic.llm import word_shards
+from pictopic.llm.arrays import Memo, list_sums, owners
+from pictopic.llm.frames import durable
+from pictopic.llm.maxent import ClassTree, Trainer, histories, log_gains, n_classes_for
 from pictopic.llm.vocabulary import count_tokens, frequent_tokens, tokenize
 from pictopic.llm.words import in_portions
 from pictopic.sources.filesystem import scratch_tables
@@ -34,32 +36,37 @@ FAN_IN = 64
 _N_SLICES = 64
 _MEMO_BITS = 19
 _CHANGES = "slice int, n_tokens long, change binary"
-_PARTLY_SCORED = "doc_id long, n_tokens long, n_frequent long, log_counts double, log_gain double, rare array<long>"
+_SUMMED = ("n_tokens", "n_known", "log_counts", "log_gain")
+_PARTLY_SCORED = "row long, doc_id long, n_tokens long, n_known long, log_counts double, log_gain double"
 
 _Batches = Iterable[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``counts`` of all training tokens, their classes, and the hashed feature weights."""
+    """The class tree with its hashed feature weights, the shard of each class, and the table of those ``shards``."""
 
-    counts: DataFrame
     tree: ClassTree
     weights: np.ndarray
+    shard_of: np.ndarray
+    shards: DataFrame
 
     @classmethod
     def fit(cls, docs: DataFrame, n_rounds: int = 3, hash_bits: int = 17) -> LanguageModel:
         """Learn from every whole ``text``, repeated rows included. Without rows, every token is the unknown one."""
         counts = count_tokens(docs)
-        tree = ClassTree.of(frequent_tokens(counts))
-        weights = np.zeros((1 << hash_bits, BRANCHING), np.float32)
+        tree = ClassTree.of(frequent_tokens(counts, n_classes_for(counts.count())))
+        weights = tree.new_weights(hash_bits)
         n_trainers = max(1, math.ceil(tree.frequent.n_tokens / max(n_rounds, 1) / TOKENS_PER_TRAINER))
         for number in range(n_rounds):
             share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_rounds)) == number).select("text")
             changes = share.coalesce(n_trainers).mapInArrow(partial(_train, tree, weights, number), _CHANGES)
             for row in _averaged(changes, n_trainers).toArrow().to_pylist():
                 weights.reshape(_N_SLICES, -1)[row["slice"]] += np.frombuffer(row["change"], np.float16)
-        return cls(counts, tree, weights)
+        shard_of = word_shards.shard_of_classes(tree)
+        texts = docs.select("text").where(F.lit(n_rounds > 0))
+        packs = texts.mapInArrow(partial(_packs, tree, shard_of), word_shards.PACKS)
+        return cls(tree, weights, shard_of, word_shards.fit(tree, shard_of, counts, packs))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
@@ -70,18 +77,17 @@ class LanguageModel:
         """
         texts, frequent = docs.select(F.col("doc_id").cast("long"), "text"), self.tree.frequent
         with scratch_tables(docs.sparkSession) as settle:
-            partly = texts.mapInArrow(partial(_score, self.tree, self.weights), _PARTLY_SCORED)
-            rows = settle(partly.withColumn("row", F.monotonically_increasing_id()))
-            known = look_up(rows.select("row", F.explode("rare").alias("token")), self.counts, "token")
-            rare = known.groupBy("row").agg(
-                F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare")
-            )
-            whole = rows.join(rare, "row", "left").fillna(0, ["n_rare", "log_rare"])
-            base = F.col("log_counts") + F.col("log_rare") - F.col("n_tokens") * math.log10(frequent.smoothed_total)
+            score = partial(_score, self.tree, self.weights, self.shard_of)
+            partly = settle(texts.mapInArrow(score, f"{_PARTLY_SCORED}, {word_shards.PACKS}"))
+            of_classes = partly.where("shard IS NULL").select("row", "doc_id", *_SUMMED)
+            of_words = word_shards.score(self.shards, len(self.shard_of), partly.where("shard IS NOT NULL"))
+            rows = of_classes.unionByName(of_words, allowMissingColumns=True).groupBy("row")
+            whole = rows.agg(F.max("doc_id").alias("doc_id"), *(F.sum(name).alias(name) for name in _SUMMED))
+            base = F.col("log_counts") - F.col("n_tokens") * math.log10(frequent.smoothed_total)
             scored = whole.select(
                 "doc_id",
                 "n_tokens",
-                (F.col("n_frequent") + F.col("n_rare")).alias("n_known"),
+                "n_known",
                 F.lit(frequent.n_tokens).cast("long").alias("train_tokens"),
                 base.alias("base_score"),
                 (base + F.col("log_gain")).alias("score"),
@@ -101,7 +107,7 @@ def _train(tree: ClassTree, start: np.ndarray, n_earlier_rounds: int, batches: _
     """One task's change to the weights. Later rounds count for less, so that all texts weigh about the same."""
     trainer, n_tokens = Trainer(tree, start, seed=n_earlier_rounds), 0
     for _, tokens, places, offsets in _tokenized(tree, batches):
-        trainer.learn(tree.leaves(tokens, places), offsets)
+        trainer.learn(tree.leaves(tokens, places), histories(tokens, offsets))
         n_tokens += len(tokens)
     for number, (new, old) in enumerate(zip(np.split(trainer.weights, _N_SLICES), np.split(start, _N_SLICES))):
         change = ((new - old) / math.sqrt(1 + n_earlier_rounds)).astype(np.float16).tobytes()
@@ -126,20 +132,29 @@ def _average(group: pa.Table) -> pa.Table:
     return pa.table([group["slice"][:1], [n_tokens.sum()], [mean], group["part"][:1]], group.column_names)
 
 
-def _score(tree: ClassTree, weights: np.ndarray, batches: _Batches) -> Iterator[pa.RecordBatch]:
-    """All that a task can know of each text's score, and the ``rare`` tokens whose counts are still to be looked up."""
-    log_counts = np.append(np.log10(tree.frequent.counts + 1), 0)
+def _packs(tree: ClassTree, shard_of: np.ndarray, batches: _Batches) -> Iterator[pa.RecordBatch]:
+    """Every use of a word that the class tree leads only to the class of."""
+    for _, tokens, places, offsets in _tokenized(tree, batches):
+        rare = np.flatnonzero(tree.own_leaves[places] < 0)
+        yield word_shards.pack(shard_of, tokens[rare], histories(tokens, offsets)[rare])
+
+
+def _score(tree: ClassTree, weights: np.ndarray, shard_of: np.ndarray, batches: _Batches) -> Iterator[pa.RecordBatch]:
+    """A numbered ``row`` with all that a task can know of each text's score, and the packs for the shards to score."""
+    log_counts = np.append(np.log10(tree.frequent.counts + 1), 0) * (tree.own_leaves >= 0)
+    first_row = TaskContext.get().partitionId() << 33
     for batch, tokens, places, offsets in _tokenized(tree, batches):
-        rare = np.flatnonzero(places == len(tree.frequent.tokens))
+        leaves, history = tree.leaves(tokens, places), histories(tokens, offsets)
+        rows, rare = first_row + np.arange(len(batch)), np.flatnonzero(leaves >= tree.first_class)
         rare_offsets = np.searchsorted(rare, offsets)
-        gains = tree.log_gains(weights, tree.leaves(tokens, places), offsets)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_tokens": np.diff(offsets),
-                "n_frequent": np.diff(offsets - rare_offsets),
-                "log_counts": list_sums(log_counts[places], offsets),
-                "log_gain": list_sums(gains, offsets) / math.log(10),
-                "rare": pa.ListArray.from_arrays(rare_offsets.astype(np.int32), tokens[rare]),
-            }
-        )
+        texts = {
+            "row": rows,
+            "doc_id": batch["doc_id"],
+            "n_tokens": np.diff(offsets),
+            "n_known": np.diff(offsets - rare_offsets),
+            "log_counts": list_sums(log_counts[places], offsets),
+            "log_gain": list_sums(log_gains(tree, weights, leaves, history), offsets) / math.log(10),
+        }
+        packs = word_shards.pack(shard_of, tokens[rare], history[rare], rows[owners(rare_offsets)])
+        yield from pa.concat_tables([pa.table(texts), pa.table(packs)], promote_options="default").to_batches()
+        first_row += len(batch)

@@ -1,69 +1,157 @@
 """The arithmetic of a hashed maximum-entropy model with a class-factored softmax (Goodman, 2001; Mikolov, 2011).
 
-A token is predicted in three choices among 16: its class, its subclass and its leaf. A frequent word
-has a leaf of its own, and a rarer one shares that of its ending. Each choice is a softmax over the
-children's unigram prior plus one hashed row of weights per feature, so a token touches only 12 rows.
+A token is predicted in a series of choices among 16, and no two counted words have the same series.
+The ``ClassTree`` leads to a frequent word or to a class of rarer ones, and a ``WordTree`` from there to
+the word. Each choice is a softmax over the children's unigram prior plus one hashed row of weights per feature.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from pictopic.llm.arrays import chain, ranges
-from pictopic.llm.vocabulary import N_ENDINGS, FrequentTokens
+from pictopic.llm.arrays import chain, ranges, run_offsets
+from pictopic.llm.vocabulary import END, N_ENDINGS, FrequentTokens
 
 BRANCHING = 16
-DEPTH = 3
-N_LEAVES = BRANCHING**DEPTH
+MIN_DEPTH = 3
+# The class tree gains a level whenever the vocabulary has more words than this for each leaf.
+WORDS_PER_LEAF = 128
 # How many tokens back each feature looks: a bigram, a trigram and two skips.
 CONTEXTS = ((1,), (1, 2), (2,), (3,))
+# Further features of the class tree see only a word's ending, which says something even if the word is new.
+ENDING_CONTEXTS = (1, 2)
+HISTORY = max(map(max, CONTEXTS))
 
-_UNKNOWN_LEAF = N_LEAVES - 1
-_FIRST_ENDING_LEAF = _UNKNOWN_LEAF - N_ENDINGS
+_LEAVES_PER_CLASS = 8
 _TOKENS_PER_STEP = 2048
-# A row's first steps are as small as if it had been seen this often, which keeps rare features near zero.
-_CAUTION = 4.0
+
+
+def n_classes_for(n_words: int) -> int:
+    """How many leaves of the class tree are classes, given the size of the vocabulary."""
+    depth = max(MIN_DEPTH, math.ceil(math.log(max(n_words, 1) / WORDS_PER_LEAF, BRANCHING)))
+    return BRANCHING**depth // _LEAVES_PER_CLASS
+
+
+def histories(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A row for each token with the tokens before it, nearest first. Before a text stand ends."""
+    position = ranges(0, np.diff(offsets))
+    return np.stack([np.where(position >= n, np.roll(tokens, n), END) for n in range(1, HISTORY + 1)]).T
 
 
 @dataclass(frozen=True)
 class ClassTree:
-    """The leaf of each frequent token, and for each inner node, breadth first, the log prior of its children."""
+    """The leaf of each frequent token, and for each inner node, breadth first, the log prior of its children.
+
+    The leaves are the most frequent words, then from ``first_class`` the classes of all others, then the unknown.
+    """
 
     frequent: FrequentTokens
     own_leaves: np.ndarray
     log_priors: np.ndarray
+    depth: int
+    first_class: int
+    class_masses: np.ndarray
 
     @classmethod
     def of(cls, frequent: FrequentTokens) -> ClassTree:
         """Bin the words by frequency. The priors are those of the add-one unigram model."""
-        top = np.argsort(-frequent.counts, kind="stable")[:_FIRST_ENDING_LEAF]
+        n_classes = len(frequent.n_by_class)
+        mass = np.zeros(n_classes * _LEAVES_PER_CLASS)
+        depth, first_class = round(math.log(len(mass), BRANCHING)), len(mass) - 1 - n_classes
+        top = np.argsort(-frequent.counts, kind="stable")[:first_class]
         own_leaves = np.full(len(frequent.tokens) + 1, -1, np.int32)
         own_leaves[top] = np.arange(len(top))
-        mass = np.zeros(N_LEAVES)
-        mass[: len(top)], mass[_UNKNOWN_LEAF] = frequent.counts[top] + 1, 1
-        taken = np.bincount(frequent.tokens[top] % N_ENDINGS, mass[: len(top)], N_ENDINGS)
-        mass[_FIRST_ENDING_LEAF:_UNKNOWN_LEAF] = frequent.n_by_ending + frequent.n_distinct_by_ending - taken
-        # An empty leaf keeps a negligible mass, so that every logarithm is finite.
-        mass = np.maximum(mass, 1e-12)
-        children = np.vstack([mass.reshape(BRANCHING**level, BRANCHING, -1).sum(axis=2) for level in range(DEPTH)])
-        return cls(frequent, own_leaves, np.log(children / children.sum(axis=1, keepdims=True)).astype(np.float32))
+        mass[: len(top)], mass[-1] = frequent.counts[top] + 1, 1
+        taken = np.bincount(frequent.tokens[top] % n_classes, mass[: len(top)], n_classes)
+        mass[first_class:-1] = class_masses = frequent.n_by_class + frequent.n_distinct_by_class - taken
+        children = np.vstack([mass.reshape(BRANCHING**level, BRANCHING, -1).sum(axis=2) for level in range(depth)])
+        return cls(frequent, own_leaves, _log_shares(children), depth, first_class, class_masses)
 
     def leaves(self, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The leaf of each token if it is known, given its place among the frequent ones."""
         own = self.own_leaves[places]
-        return np.where(own >= 0, own, _FIRST_ENDING_LEAF + (tokens & N_ENDINGS - 1))
+        return np.where(own >= 0, own, self.first_class + (tokens & len(self.class_masses) - 1))
+
+    def new_weights(self, hash_bits: int) -> np.ndarray:
+        """``2 ** hash_bits`` rows for the features of words, and half as many for those of endings.
+
+        The few features of endings grow large weights, which a new word must not pick up by a collision.
+        """
+        return np.zeros((3 << hash_bits - 1, BRANCHING), np.float32)
+
+    def features(self, back: np.ndarray, n_rows: int) -> tuple:
+        """For each kind of feature: its hashes, and the first and the number of the rows that they fall in."""
+        endings = [chain(back[n - 1] & N_ENDINGS - 1, n) for n in ENDING_CONTEXTS]
+        firsts, sizes = n_rows // 3 * np.repeat([[0, 2], [2, 1]], [len(CONTEXTS), len(endings)], axis=1)[:, :, None]
+        return np.stack(_word_features(back) + endings).view(np.int64), firsts, sizes
+
+    def paths(self, leaves: np.ndarray) -> Iterator[tuple]:
+        """For one level at a time: which of the leaves have a choice there, its node and the right child."""
+        node = np.zeros_like(leaves)
+        for level in reversed(range(self.depth)):
+            child = leaves // BRANCHING**level & BRANCHING - 1
+            yield slice(None), node, child
+            node = node * BRANCHING + 1 + child
+
+
+@dataclass(frozen=True)
+class WordTree:
+    """The choices within some classes, each as deep as it takes to tell all its words apart.
 
-    def log_gains(self, weights: np.ndarray, leaves: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of how much likelier its context makes each token than the unigram model does."""
-        gains = np.zeros(len(leaves))
-        for part, node, child, rows in _choices(leaves, offsets, len(weights)):
-            logits = _logits(weights, rows)
-            totals = np.einsum("ij->i", np.exp(logits + self.log_priors.take(node, axis=0)))
-            gains[part] += logits[np.arange(len(child)), child] - np.log(totals)
-        return gains
+    The leaves are the places of the sorted ``tokens``. From them upwards, each of the ``levels`` has the
+    number of its first node, and for each item below it the parent's place in the level and its own in the parent.
+    """
+
+    tokens: np.ndarray
+    levels: list[tuple[int, np.ndarray, np.ndarray]]
+    log_priors: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: np.ndarray, counts: np.ndarray, n_classes: int) -> WordTree:
+        """Bin the words of each class by frequency. The priors are those of the add-one unigram model."""
+        classes, mass = tokens % n_classes, counts + 1.0
+        levels, log_priors = [], np.zeros((0, BRANCHING), np.float32)
+        order = np.lexsort((-counts, classes))
+        while (rank := ranges(0, np.diff(run_offsets(classes[order])))).any():
+            parent, child, begins = np.empty_like(rank), np.empty_like(rank), rank % BRANCHING == 0
+            parent[order], child[order] = np.cumsum(begins) - 1, rank % BRANCHING
+            children = np.zeros((begins.sum(), BRANCHING))
+            children[parent, child] = mass
+            levels.append((len(log_priors), parent, child))
+            log_priors = np.vstack([log_priors, _log_shares(children)])
+            classes, mass, order = classes[order][begins], children.sum(axis=1), np.arange(len(children))
+        return cls(tokens, levels, log_priors)
+
+    def leaves(self, tokens: np.ndarray) -> np.ndarray:
+        """The leaf of each token, or -1 if it was never counted."""
+        place = self.tokens.searchsorted(tokens)
+        return np.where((place < len(self.tokens)) & (np.append(self.tokens, END)[place] == tokens), place, -1)
+
+    def features(self, back: np.ndarray, n_rows: int) -> tuple:
+        """As ``ClassTree.features``, of whole words only."""
+        return np.stack(_word_features(back)).view(np.int64), 0, n_rows
+
+    def paths(self, leaves: np.ndarray) -> Iterator[tuple]:
+        """As ``ClassTree.paths``. An only child is no choice."""
+        items = leaves
+        for first, parent, child in self.levels:
+            items, place = parent[items], child[items]
+            which = np.flatnonzero(self.log_priors[first + items, place] < 0)
+            yield which, first + items[which], place[which]
+
+
+def log_gains(tree: ClassTree | WordTree, weights: np.ndarray, leaves: np.ndarray, history: np.ndarray) -> np.ndarray:
+    """The natural logarithm of how much likelier its history makes each leaf than the unigram model does."""
+    gains = np.zeros(len(leaves))
+    for part, which, node, child, rows in _choices(tree, leaves, history, len(weights)):
+        logits = _logits(weights, rows)
+        totals = np.einsum("ij->i", np.exp(logits + tree.log_priors.take(node, axis=0)))
+        gains[part][which] += logits[np.arange(len(child)), child] - np.log(totals)
+    return gains
 
 
 class Trainer:
@@ -71,43 +159,52 @@ class Trainer:
 
     A choice's gradient is +1 at the right child minus the model's probabilities. Drawing one child
     from those probabilities estimates that without bias, and changes two weights of a row instead of all.
+    A row's first steps are as small as if it had been seen ``caution`` times, which keeps rare features near zero.
     """
 
-    def __init__(self, tree: ClassTree, weights: np.ndarray, seed: int) -> None:
+    def __init__(self, tree: ClassTree | WordTree, weights: np.ndarray, seed: int, caution: float = 4.0) -> None:
         # An unpickled array has a dtype object of its own, with which ``np.add.at`` is twenty times slower.
         self.weights = weights.copy().view(np.float32)
         self._tree = tree
+        self._caution = caution
         self._n_seen = np.zeros(len(weights), np.int64)
         self._rng = np.random.default_rng(seed)
 
-    def learn(self, leaves: np.ndarray, offsets: np.ndarray) -> None:
+    def learn(self, leaves: np.ndarray, history: np.ndarray) -> None:
         """A row's rate falls with how often it was seen, and with how often within the step, as those moves add up."""
         weights, accumulate = self.weights, np.triu(np.ones((BRANCHING, BRANCHING), np.float32))
-        for _, node, child, rows in _choices(leaves, offsets, len(weights)):
+        for _, _, node, child, rows in _choices(self._tree, leaves, history, len(weights)):
             mass = np.exp(_logits(weights, rows) + self._tree.log_priors.take(node, axis=0)) @ accumulate
             drawn = (mass < (mass[:, -1] * self._rng.random(len(mass), np.float32))[:, None]).argmin(axis=1)
             before = self._n_seen[rows]
             np.add.at(self._n_seen, rows.ravel(), 1)
-            rates = 1 / (_CAUTION + np.sqrt(before) + (self._n_seen[rows] - before) / 2).astype(np.float32).ravel()
+            rates = 1 / (self._caution + np.sqrt(before) + (self._n_seen[rows] - before) / 2).astype(np.float32).ravel()
             np.add.at(weights.ravel(), (rows * BRANCHING + child).ravel(), rates)
             np.subtract.at(weights.ravel(), (rows * BRANCHING + drawn).ravel(), rates)
 
 
+def _log_shares(children: np.ndarray) -> np.ndarray:
+    """An empty child keeps a negligible mass, so that every logarithm is finite."""
+    children = np.maximum(children, 1e-12)
+    return np.log(children / children.sum(axis=1, keepdims=True)).astype(np.float32)
+
+
+def _word_features(back: np.ndarray) -> list[np.ndarray]:
+    return [chain(*(back[n - 1] for n in context), kind) for kind, context in enumerate(CONTEXTS)]
+
+
 def _logits(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return weights.take(rows, axis=0).sum(axis=0)
 
 
-def _choices(leaves: np.ndarray, offsets: np.ndarray, n_rows: int) -> Iterator[tuple]:
-    """For some tokens and one level at a time: their slice, nodes, right children and feature rows."""
-    position = ranges(0, np.diff(offsets))
-    distances = {distance for context in CONTEXTS for distance in context}
-    back = {n: np.where(position >= n, np.roll(leaves, n), N_LEAVES).view(np.uint64) for n in distances}
+def _choices(tree: ClassTree | WordTree, leaves: np.ndarray, history: np.ndarray, n_rows: int) -> Iterator[tuple]:
+    """For some tokens and one level at a time: their slice, which of them choose, nodes, right children and rows."""
     for start in range(0, len(leaves), _TOKENS_PER_STEP):
         part = slice(start, start + _TOKENS_PER_STEP)
-        hashes = [chain(*(back[n][part] for n in context), kind) for kind, context in enumerate(CONTEXTS)]
-        features, leaf = np.stack(hashes).view(np.int64), leaves[part]
-        node = np.zeros_like(leaf)
-        for level in reversed(range(DEPTH)):
-            child = leaf // BRANCHING**level & BRANCHING - 1
-            yield part, node, child, (features + node) & (n_rows - 1)
-            node = node * BRANCHING + 1 + child
+        back = history[part].T.astype(np.uint64, order="C")
+        features, firsts, sizes = tree.features(back, n_rows)
+        for which, node, child in tree.paths(leaves[part]):
+            rows = np.ascontiguousarray(features[:, which]) + node
+            rows &= sizes - 1
+            rows += firsts
+            yield part, which, node, child, rows

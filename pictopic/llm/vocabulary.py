@@ -38,22 +38,22 @@ def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class FrequentTokens:
-    """At most ``MAX_FREQUENT`` sorted tokens with their counts, and totals over all tokens, frequent or not."""
+    """At most ``MAX_FREQUENT`` sorted tokens with their counts, and each class's totals over all its tokens."""
 
     tokens: np.ndarray
     counts: np.ndarray
-    n_by_ending: np.ndarray
-    n_distinct_by_ending: np.ndarray
+    n_by_class: np.ndarray
+    n_distinct_by_class: np.ndarray
 
     @property
     def n_tokens(self) -> int:
         """How many tokens were counted."""
-        return int(self.n_by_ending.sum())
+        return int(self.n_by_class.sum())
 
     @property
     def smoothed_total(self) -> int:
         """The sum of all counts once one is added to each, and one for the unknown token."""
-        return self.n_tokens + int(self.n_distinct_by_ending.sum()) + 1
+        return self.n_tokens + int(self.n_distinct_by_class.sum()) + 1
 
     def places(self, tokens: np.ndarray) -> np.ndarray:
         """Where each token is listed, or the length of the list if it is not."""
@@ -75,14 +75,17 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"token": tokens[runs[:-1]], "count": np.diff(runs)})
 
 
-def frequent_tokens(counts: DataFrame) -> FrequentTokens:
-    """Summarise the counts. A histogram of a few hundred rows says how frequent a token must be, without a sort."""
+def frequent_tokens(counts: DataFrame, n_classes: int) -> FrequentTokens:
+    """Summarise the counts. A histogram of a few hundred rows says how frequent a token must be, without a sort.
+
+    A token's class is its lowest bits: its ending and, if there are more classes than endings, some of its hash.
+    """
     level = F.floor(F.log2("count") * 8)
     histogram = counts.groupBy(level.alias("level")).agg(F.count("*").alias("n"), F.min("count").alias("least"))
     from_top = histogram.withColumn("n", F.sum("n").over(Window.orderBy(F.desc("level"))))
     least = from_top.where(F.col("n") <= MAX_FREQUENT).agg(F.min("least")).first()[0]
     frequent = counts.where(F.col("count") >= F.lit(least)).toArrow().sort_by("token")
-    totals = np.zeros((2, N_ENDINGS), np.int64)
-    for ending, *sums in counts.groupBy(F.pmod("token", F.lit(N_ENDINGS))).agg(F.sum("count"), F.count("*")).collect():
-        totals[:, ending] = sums
+    totals = np.zeros((2, n_classes), np.int64)
+    for number, *sums in counts.groupBy(F.pmod("token", F.lit(n_classes))).agg(F.sum("count"), F.count("*")).collect():
+        totals[:, number] = sums
     return FrequentTokens(frequent["token"].to_numpy(), frequent["count"].to_numpy(), *totals)

@@ -5,10 +5,11 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from pictopic.llm import language_model, queries, vocabulary
+from pictopic.llm import language_model, maxent, queries, vocabulary, word_shards
 from pictopic.llm.language_model import LanguageModel
 from tests.helpers import assert_rows, sample_dir, stored_rows
 from tests.llm.helpers import ODD_TEXTS, documents, made_up_words, rows_of, with_clashing_columns, words_of
@@ -58,12 +59,45 @@ def total_probability(model, training, context):
     """The sum, over the end and all known words, of their probability after the context."""
     counts = Counter(word for _, text in training for word in [*words_of(text), ""])
     tokens, offsets = vocabulary.tokenize(pa.array([f"{context} {word}" for word in counts]))
+    last = offsets[:-1] + len(context.split())
+    tokens, history = tokens[last], maxent.histories(tokens, offsets)[last]
     leaves = model.tree.leaves(tokens, model.tree.frequent.places(tokens))
-    gains = model.tree.log_gains(model.weights, leaves, offsets)[offsets[:-1] + len(context.split())]
+    gains = maxent.log_gains(model.tree, model.weights, leaves, history)
+    packs = pa.table(word_shards.pack(model.shard_of, tokens, history, np.arange(len(tokens))))
+    packs = model.shards.sparkSession.createDataFrame(packs)
+    for row in rows_of(word_shards.score(model.shards, len(model.shard_of), packs)):
+        gains[row["row"]] += row["log_gain"] * math.log(10)
     total = sum((count + 1) * math.exp(gain) for count, gain in zip(counts.values(), gains))
     return total / model.tree.frequent.smoothed_total
 
 
+def test_rare_words_with_one_ending_are_told_apart_as_context_and_as_prediction(spark, monkeypatch):
+    monkeypatch.setattr(vocabulary, "MAX_FREQUENT", 4001)
+    monkeypatch.setattr(word_shards, "TOKENS_PER_SHARD", 20_000)
+    # The words are made up for the test: 4,000 common ones, and rarer ones that all end alike.
+    rng = random.Random(3)
+    common = [" ".join(f"w{n}" for n in rng.sample(range(4000), 4000)) for _ in range(100)]
+    training = [*enumerate([*common, *["leftxy westxy", "rightxy eastxy"] * 60, *(f"n{n}xy" for n in range(300))])]
+    model = LanguageModel.fit(documents(spark, training))
+
+    rows = [*enumerate(["leftxy westxy", "leftxy eastxy", "rightxy eastxy", "rightxy westxy"])]
+    scored = sorted(rows_of(model.score(documents(spark, rows))), key=lambda row: row["doc_id"])
+    assert_rows([[row[name] for name in BASE_COLUMNS] for row in scored], base_by_hand(training, rows))
+    assert scored[0]["score"] > scored[1]["score"] + 0.5 and scored[2]["score"] > scored[3]["score"] + 0.5
+    assert total_probability(model, training, context="leftxy") == pytest.approx(1, abs=1e-3)
+
+
+def test_every_word_of_a_class_has_its_own_path_and_the_class_keeps_its_mass():
+    rng = np.random.default_rng(0)
+    tokens = np.sort(np.concatenate([np.arange(size) * 512 + n for n, size in enumerate([1, 16, 17, 5000])]))
+    counts = rng.integers(1, 50, len(tokens))
+    tree, weights = maxent.WordTree.of(tokens, counts, 512), rng.normal(size=(1 << 12, maxent.BRANCHING))
+    gains = maxent.log_gains(tree, weights, tree.leaves(tokens), np.ones((len(tokens), maxent.HISTORY), np.uint32))
+    assert len(set(gains)) == len(tokens)
+    masses = np.bincount(tokens % 512, (counts + 1) * np.exp(gains))
+    assert masses == pytest.approx(np.bincount(tokens % 512, counts + 1), rel=1e-5)
+
+
 def test_empty_tables(spark):
     model = LanguageModel.fit(documents(spark, []), n_rounds=1, hash_bits=10)
     assert_rows(model.score(documents(spark, [(1, "a b")])).select(*BASE_COLUMNS), [(1, 3, 0, 0, 0.0)])
