@@ -30,6 +30,7 @@ from pictopic.llm.words import in_portions
 from pictopic.sources.filesystem import scratch_tables
 
 TOKENS_PER_TRAINER = 3_500_000
+MIN_HASH_BITS = 17
 # Changes to the weights are averaged in slices, and no task averages more than this many.
 FAN_IN = 64
 
@@ -52,12 +53,18 @@ class LanguageModel:
     shards: DataFrame
 
     @classmethod
-    def fit(cls, docs: DataFrame, n_rounds: int = 3, hash_bits: int = 17) -> LanguageModel:
-        """Learn from every whole ``text``, repeated rows included. Without rows, every token is the unknown one."""
+    def fit(cls, docs: DataFrame, n_rounds: int = 3, hash_bits: int | None = None) -> LanguageModel:
+        """Learn from every whole ``text``, repeated rows included. Without rows, every token is the unknown one.
+
+        Unless ``hash_bits`` is given, the weights are sized from the counted tokens.
+        """
         counts = count_tokens(docs)
         tree = ClassTree.of(frequent_tokens(counts, n_classes_for(counts.count())))
+        hash_bits = hash_bits or hash_bits_for(tree.frequent.n_tokens)
         weights = tree.new_weights(hash_bits)
-        n_trainers = max(1, math.ceil(tree.frequent.n_tokens / max(n_rounds, 1) / TOKENS_PER_TRAINER))
+        # Each task sends back a whole table, so it takes more tokens if the table is larger.
+        tokens_per_trainer = TOKENS_PER_TRAINER << max(0, hash_bits - MIN_HASH_BITS - 2)
+        n_trainers = max(1, math.ceil(tree.frequent.n_tokens / max(n_rounds, 1) / tokens_per_trainer))
         for number in range(n_rounds):
             share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_rounds)) == number).select("text")
             changes = share.coalesce(n_trainers).mapInArrow(partial(_train, tree, weights, number), _CHANGES)
@@ -95,6 +102,11 @@ class LanguageModel:
             return durable(scored)
 
 
+def hash_bits_for(n_tokens: int) -> int:
+    """The class tree's table doubles with every eightfold of tokens. It grows slowly because it travels with tasks."""
+    return max(MIN_HASH_BITS, 11 + math.ceil(n_tokens.bit_length() / 3))
+
+
 def _tokenized(tree: ClassTree, batches: _Batches) -> Iterator[tuple]:
     """Portions of rows with their tokens, the tokens' places among the frequent ones, and the texts' offsets."""
     memo = Memo(_MEMO_BITS, np.int32)
@@ -142,7 +154,7 @@ def _packs(tree: ClassTree, shard_of: np.ndarray, batches: _Batches) -> Iterator
 def _score(tree: ClassTree, weights: np.ndarray, shard_of: np.ndarray, batches: _Batches) -> Iterator[pa.RecordBatch]:
     """A numbered ``row`` with all that a task can know of each text's score, and the packs for the shards to score."""
     log_counts = np.append(np.log10(tree.frequent.counts + 1), 0) * (tree.own_leaves >= 0)
-    first_row = TaskContext.get().partitionId() << 33
+    weights, first_row = weights.astype(np.float32), TaskContext.get().partitionId() << 33
     for batch, tokens, places, offsets in _tokenized(tree, batches):
         leaves, history = tree.leaves(tokens, places), histories(tokens, offsets)
         rows, rare = first_row + np.arange(len(batch)), np.flatnonzero(leaves >= tree.first_class)

@@ -81,7 +81,7 @@ class ClassTree:
 
         The few features of endings grow large weights, which a new word must not pick up by a collision.
         """
-        return np.zeros((3 << hash_bits - 1, BRANCHING), np.float32)
+        return np.zeros((3 << hash_bits - 1, BRANCHING), np.float16)
 
     def features(self, back: np.ndarray, n_rows: int) -> tuple:
         """For each kind of feature: its hashes, and the first and the number of the rows that they fall in."""
@@ -164,7 +164,7 @@ class Trainer:
 
     def __init__(self, tree: ClassTree | WordTree, weights: np.ndarray, seed: int, caution: float = 4.0) -> None:
         # An unpickled array has a dtype object of its own, with which ``np.add.at`` is twenty times slower.
-        self.weights = weights.copy().view(np.float32)
+        self.weights = weights.astype(np.float32).view(np.float32)
         self._tree = tree
         self._caution = caution
         self._n_seen = np.zeros(len(weights), np.int64)
@@ -194,7 +194,7 @@ def _word_features(back: np.ndarray) -> list[np.ndarray]:
 
 
 def _logits(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    return weights.take(rows, axis=0).sum(axis=0)
+    return weights.take(rows, axis=0).sum(axis=0, dtype=np.promote_types(weights.dtype, np.float32))
 
 
 def _choices(tree: ClassTree | WordTree, leaves: np.ndarray, history: np.ndarray, n_rows: int) -> Iterator[tuple]:

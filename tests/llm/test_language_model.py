@@ -98,6 +98,16 @@ def test_every_word_of_a_class_has_its_own_path_and_the_class_keeps_its_mass():
     assert masses == pytest.approx(np.bincount(tokens % 512, counts + 1), rel=1e-5)
 
 
+def test_the_weights_grow_with_the_counted_tokens(spark):
+    def sizes(n_texts):
+        text = " ".join(f"w{n}" for n in range(10_000))
+        model = LanguageModel.fit(documents(spark, enumerate([text] * n_texts)), n_rounds=0)
+        return len(model.weights), sum(len(shard["weights"]) for shard in rows_of(model.shards))
+
+    small, large = sizes(1), sizes(80)
+    assert large[0] > small[0] and large[1] > 10 * small[1]
+
+
 def test_empty_tables(spark):
     model = LanguageModel.fit(documents(spark, []), n_rounds=1, hash_bits=10)
     assert_rows(model.score(documents(spark, [(1, "a b")])).select(*BASE_COLUMNS), [(1, 3, 0, 0, 0.0)])
