@@ -3,7 +3,8 @@
 The kernel of two sentences is the sum, over their pairs of words, of the squared normalised
 subsequence kernel. It is approximated through landmark words (Williams and Seeger, 2001): the cues
 of toxic sentences, and the clean words most easily mistaken for them. A sentence's margin is then a
-sum over its words, so a task evaluates the kernel once per distinct word.
+sum over its words, so a task evaluates the kernel once per distinct word. Two neighbours that together
+begin, end and are about as long as a cue are also read as one word.
 
 A text is as toxic as its worst passage, so neither does length dilute an insult nor do stray words add up.
 """
@@ -16,14 +17,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pictopic.llm.arrays import Memo, list_sums, offsets_of, portions, ranges, sigmoid
+from pictopic.llm.arrays import Memo, list_sums, offsets_of, portions, ranges, sigmoid, slots
 from pictopic.llm.labelled import Sampling
 from pictopic.llm.sentences import LabelledSentences, Sentences
-from pictopic.llm.string_kernel import Landmarks, spell
+from pictopic.llm.string_kernel import MAX_GAPS, Landmarks, spell
 from pictopic.llm.words import map_portions
 
 # The score from which a text counts as toxic.
@@ -31,14 +33,18 @@ THRESHOLD = 0.7
 PASSAGE_SENTENCES = 16
 # A word that cannot be this similar to any cue is neutral: its kernel with everything is zero.
 MIN_SIMILARITY = 0.5
+# Neighbours often resemble a cue loosely by chance, so they count as one word only from this kernel with one.
+MIN_JOINED_KERNEL = 0.5
 # The margin of a sentence of neutral words, which is just where a clean sentence should lie.
 BIAS = -1.0
 
 _LOG_ODDS_PER_MARGIN = 4
 _DISGUISES_PER_CUE = 24
 _MEMO_BITS = 21
+_OUTLINE_BITS = 20
 _PORTION_BYTES = 2 << 20
 _WORDS_AT_ONCE = 10_000
+_WORD = np.dtype([("share", np.float32), ("outline", np.uint32)])
 
 
 @dataclass(frozen=True)
@@ -62,6 +68,7 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Train on the ``LabelledSentences`` of a bounded sample, whose rows may be documents or single sentences.
 
+        Every cue is a landmark, and so are up to ``n_landmarks // 2`` clean words that look like one.
         The clean sentences used are those nearest to the cues. Cues that no clean text has are also
         learnt in disguise. Without any toxic text, nothing is flagged.
         """
@@ -74,21 +81,53 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            scores = partial(self._scores, Memo(_MEMO_BITS, np.float32))
+            scores = partial(self._scores, Memo(_MEMO_BITS, np.uint64))
             return (map_portions(scores, texts, _PORTION_BYTES) for texts in batches)
 
         return toxicity(text)
 
     def _scores(self, memo: Memo, texts: pa.Array) -> pa.Array:
         sentences = Sentences.of(texts)
-        shares = memo.get(sentences.hashes, lambda chosen: self._shares_of_words(sentences.words.spelled(chosen)))
-        sums = list_sums(shares * sentences.counted, sentences.offsets)
+        words = memo.get(sentences.hashes, lambda chosen: self._read(sentences.words.spelled(chosen)).view(np.uint64))
+        shares = words.view(_WORD)["share"] * sentences.counted
+        first = _split_cues(words.view(_WORD)["outline"], sentences.offsets, self.cues)
+        joined = pc.binary_join_element_wise(sentences.words.spelled(first), sentences.words.spelled(first + 1), "")
+        as_one, apart = self._read(joined)["share"], np.maximum(shares[first], 0) + np.maximum(shares[first + 1], 0)
+        spellings, windows = spell(joined)
+        n_near = list_sums((_nearness(spellings, self.cues) >= MIN_JOINED_KERNEL).astype(np.int64), windows)
+        shares[first] += np.maximum(as_one - apart, 0) * (n_near > 0)
+        sums = list_sums(shares, sentences.offsets)
         excess = _margins(sums, sentences.text, len(texts)) - self.cut
         return pa.array(sigmoid(np.log(THRESHOLD / (1 - THRESHOLD)) + _LOG_ODDS_PER_MARGIN * excess))
 
-    def _shares_of_words(self, words: pa.Array) -> np.ndarray:
+    def _read(self, words: pa.Array) -> np.ndarray:
+        """Each word's ``share`` of the margin and, if it fits one window, its ``outline``."""
         spellings, offsets = spell(words)
-        return list_sums(_shares(spellings, _suspects(spellings, self.cues), self.landmarks, self.weights), offsets)
+        shares = _shares(spellings, _suspects(spellings, self.cues), self.landmarks, self.weights)
+        read, short = np.zeros(len(words), _WORD), np.diff(offsets) == 1
+        read["share"] = list_sums(shares, offsets)
+        read["outline"][short] = _outlines(spellings[offsets[:-1][short]])
+        return read
+
+
+def _outlines(spellings: np.ndarray) -> np.ndarray:
+    """Six bits of each of the first two and last two letters, and eight for the length. A missing letter is zero."""
+    rows, length = np.arange(len(spellings)), np.count_nonzero(spellings, axis=1) - 2
+    first, second, before_last, last = (spellings[rows, place] & 63 for place in (1, 2, length - 1, length))
+    return (first << 26 | (second << 20 | before_last << 14) * (length > 1) | last << 8 | length).astype(np.uint32)
+
+
+def _split_cues(outlines: np.ndarray, offsets: np.ndarray, cues: Landmarks) -> np.ndarray:
+    """The words that, joined to the next of their sentence, outline a cue with up to ``MAX_GAPS`` extra letters."""
+    wanted = np.zeros(1 << _OUTLINE_BITS, bool)
+    wanted[slots(_outlines(cues.spellings)[:, None] + np.arange(MAX_GAPS + 1, dtype=np.uint64), _OUTLINE_BITS)] = True
+    left, right, length = outlines[:-1], outlines[1:], outlines & 255
+    head = left & 0xFFF00000 | (right >> 26 << 20) * (length[:-1] == 1)
+    tail = right & 0x000FFF00 | (left >> 8 & 63) * (length[1:] == 1) << 14
+    is_split = np.append(wanted[slots(head | tail | length[:-1] + length[1:], _OUTLINE_BITS)], False)
+    is_split[:-1] &= (length[:-1] > 0) & (length[1:] > 0)
+    is_split[offsets[1:] - 1] = False
+    return np.flatnonzero(is_split)
 
 
 def _learn(
@@ -96,7 +135,7 @@ def _learn(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
     """The spellings of the cues and of the landmarks, the landmarks' weights, and the cut."""
     rng, examples = np.random.default_rng(seed), LabelledSentences.of(texts, is_toxic)
-    cue_numbers = examples.cues[: n_landmarks // 2]
+    cue_numbers = examples.cues
     cues = Landmarks(examples.spellings[cue_numbers])
     if not len(cue_numbers):
         return cues.spellings, cues.spellings, np.zeros(0), 0.0
@@ -164,7 +203,7 @@ def _nearness(spellings: np.ndarray, cues: Landmarks) -> np.ndarray:
     """Each spelling's kernel with the nearest cue."""
     nearness = np.zeros(len(spellings))
     for rows, kernels in _word_kernels(spellings, _suspects(spellings, cues), cues):
-        nearness[rows] = kernels.max(axis=1)
+        nearness[rows] = kernels.max(axis=1, initial=0)
     return nearness
 
 

@@ -4,6 +4,7 @@ The junk and the insults in this file are made up for the tests.
 """
 
 import random
+import string
 from collections import Counter
 from itertools import combinations
 
@@ -85,6 +86,28 @@ def test_insults_are_caught_in_disguise_and_at_the_end_of_long_texts(spark):
     assert flagged == [True] * len(toxic) + [False] * len(clean)
 
 
+def test_every_insult_is_learnt_however_many_there_are(spark):
+    rng = random.Random(3)
+    insults = ["".join(rng.choices(string.ascii_lowercase, k=8)) for _ in range(300)]
+    toxic = [f"{prose(rng, 1)[:-1]} {insult}." for insult in insults * 6]
+    texts = [*toxic, *(f"{text.rpartition(' ')[0]}." for text in toxic)]
+    known = labels(spark, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    model = ToxicityModel.fit(documents(spark, enumerate(texts)), known)
+    assert min(scores_of(spark, model, [f"You {insult}." for insult in insults])) >= toxicity.THRESHOLD
+    assert max(scores_of(spark, model, [prose(rng, 50)])) < toxicity.THRESHOLD
+
+
+def test_an_insult_split_by_a_space_is_caught(spark):
+    rng = random.Random(1)
+    texts = [f"{prose(rng, 1)[:-1]} {rng.choice(INSULTS) if n % 2 else ''} {prose(rng, 2)}" for n in range(400)]
+    model = ToxicityModel.fit(documents(spark, enumerate(texts)), labels(spark, [(n, n % 2) for n in range(400)]))
+    # These broken spellings are made up for the test.
+    toxic = ["so stu pid", "S tupid!", "an idio t", "worth less", "stuu pid"]
+    clean = ["Ask Stu. Pid is here.", "ask stu", "pid one", "It is worth a lesson."]
+    flagged = [score >= toxicity.THRESHOLD for score in scores_of(spark, model, toxic + clean)]
+    assert flagged == [True] * len(toxic) + [False] * len(clean)
+
+
 def test_copies_of_a_toxic_text_do_not_make_cues_of_its_other_words():
     rng = random.Random(2)
     toxic = [f"{prose(rng, 1)} Idiot. {prose(rng, 1)}" for _ in range(100)]
