@@ -16,6 +16,10 @@ IMAGE_SIGNATURES = {
 SIGNATURE_BYTES = 12
 # How a complete PNG, JPEG or GIF file ends, by how it begins.
 _TRAILERS = {"89504E47": "49454E44AE426082", "FFD8FF": "FFD9", "47494638": "003B"}
+# The header of an 8-bit grey, RGB or RGBA PNG without interlacing, and the formats that the JVM has codecs for.
+_PLAIN_PNG = f"{IMAGE_SIGNATURES['png']}.{{32}}080[026].{{4}}00"
+_PNG_HEADER_BYTES = 29
+_JVM_FORMATS = "|".join(["47494638", *(IMAGE_SIGNATURES[name] for name in ("png", "jpeg", "tiff", "bmp"))])
 
 # The path of a URL by RFC 3986, appendix B. Spark's parse_url refuses links that contain spaces.
 _URL_PATH = r"\A(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)"
@@ -51,6 +55,11 @@ def is_cut_off(content: Column) -> Column:
     return ~F.coalesce(*ends_well, F.lit(True))
 
 
+def needs_jvm_codec(content: Column) -> Column:
+    """Whether a file begins as a picture that the JVM can decode, and Python only with Pillow."""
+    return F.hex(F.substring(content, 1, _PNG_HEADER_BYTES)).rlike(rf"\A(?!{_PLAIN_PNG})(?:{_JVM_FORMATS})")
+
+
 def _on_one_line(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\r")), F.lit("\n"))
 

@@ -331,7 +331,7 @@ def import_images(spark: SparkSession, folder: str, images: str) -> None:
 
 
 def catalogue_images(spark: SparkSession, folder: str, target: str) -> None:
-    """List the size and a pixel digest of each complete PNG, JPEG, GIF or BMP file in a folder."""
+    """Store the size, origin, pixels and pixel digest of each complete PNG, JPEG, GIF or BMP file in a folder."""
     catalogue_folder(folder, Table(spark, target))
 
 

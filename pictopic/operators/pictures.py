@@ -248,8 +248,8 @@ def decoded_images(files: DataFrame, *steps: PictureStep, decoder: Decoder | Non
     return decoded.withColumn("pixel_mode", (F.col("n_channels") - 1) * 8)
 
 
-def to_image_schema(files: DataFrame) -> DataFrame:
-    """``file_name`` and an ``image`` in Spark's image schema, for each file that decodes.
+def to_image_schema(files: DataFrame, origin: str = "file_name") -> DataFrame:
+    """``file_name`` and an ``image`` in Spark's image schema, for each file that decodes. ``origin`` names a column.
 
     Unlike Spark's image source, which accepts some cut-off files, this takes complete ones only.
     """
@@ -258,8 +258,9 @@ def to_image_schema(files: DataFrame) -> DataFrame:
         return (picture.pixels[:, :, _IMAGE_CHANNEL_ORDER[picture.n_channels]].tobytes(),)
 
     decoded = decoded_images(files, PictureStep(schemas.struct(data=schemas.BINARY), for_each_picture(blue_first)))
-    parts = decoded.withColumnsRenamed({"file_name": "origin", "n_channels": "nChannels", "pixel_mode": "mode"})
-    return parts.select(F.col("origin").alias("file_name"), F.struct(*ImageSchema.imageFields).alias("image"))
+    parts = decoded.withColumnsRenamed({"n_channels": "nChannels", "pixel_mode": "mode"})
+    image = F.struct(*ImageSchema.imageFields).alias("image")
+    return parts.withColumn("origin", F.col(origin)).select("file_name", image)
 
 
 def image_sizes(images: DataFrame, *more: Column) -> DataFrame:

@@ -10,20 +10,31 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pictopic.functions.files import SIGNATURE_BYTES, image_format, is_cut_off
+from pictopic.functions.files import SIGNATURE_BYTES, image_format, is_cut_off, needs_jvm_codec
 from pictopic.operators.assets import missing_assets
 from pictopic.operators.feed import KEEP, image_posts, mark_archived
-from pictopic.operators.pictures import PictureStep, image_sizes, read_pictures, validate_images
+from pictopic.operators.pictures import PictureStep, image_sizes, read_pictures, to_image_schema, validate_images
 from pictopic.operators.relational import cached, earliest, hot_keys, salted_join
+from pictopic.session import session_with
 from pictopic.sources.files import read_files, read_images, session_for_small_files
 from pictopic.sources.filesystem import scratch_tables
 from pictopic.sources.images import NO_RESPONSE, Fetcher, ImageStore
+from pictopic.sources.large_folders import BEYOND_FILE_SOURCES, LargeFolder
 from pictopic.sources.tables import Table
 
 ENRICHED = "enriched"
 FETCH_FAILED = "fetch_failed"
 NOT_IMAGE = "not_image"
 
+# A row may hold many megabytes. By default Parquet buffers 100 rows or more before it looks at their size.
+_PIXEL_STORAGE = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": 8 << 20,
+    "spark.sql.parquet.columnarReaderBatchSize": 16,
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+}
+
 
 def _judged(files: DataFrame) -> DataFrame:
     """Add the ``outcome`` that the first bytes decide, and keep ``content`` only where it is a picture."""
@@ -153,14 +164,32 @@ def describe_pictures(files: DataFrame, steps: Sequence[PictureStep], target: Ta
 
 
 def catalogue_folder(folder: str, target: Table) -> DataFrame:
-    """Write the dimensions and a digest of the pixels of each picture in a folder, decoding in the JVM.
+    """Write each picture of a folder with its dimensions, ``origin``, ``pixels`` (blue first) and their digest.
 
     Other files are dropped, and so are cut-off ones, of which Spark's image source would accept some.
     """
-    spark = session_for_small_files(target.spark)
-    described = image_sizes(read_images(spark, folder), F.md5("image.data").alias("pixel_md5"))
-    cut_off = read_files(spark, folder).where(is_cut_off(F.col("content")))
-    return target.replace(described.join(cut_off.select("file_name"), "file_name", "left_anti"))
+    spark = session_with(session_for_small_files(target.spark), _PIXEL_STORAGE)
+    with scratch_tables(spark) as settle:
+        if large := LargeFolder.at(spark, folder):
+            images = _images_in(large, settle)
+        else:
+            cut_off = read_files(spark, folder).where(is_cut_off(F.col("content")))
+            images = read_images(spark, folder).join(cut_off.select("file_name"), "file_name", "left_anti")
+        pixels, mode = F.col("image.data"), F.col("image.mode").alias("pixel_mode")
+        more = F.md5(pixels).alias("pixel_md5"), F.col("image.origin"), mode, pixels.alias("pixels")
+        return target.replace(image_sizes(images, *more))
+
+
+def _images_in(folder: LargeFolder, settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Plain PNGs are decoded in the tasks that read them, other formats by Spark's image source, a group at a time."""
+    entries, content = folder.dealt_out(settle(folder.entries())), F.col("content")
+    for_jvm = needs_jvm_codec(content) & ~is_cut_off(content) & ~F.col("entry").rlike(BEYOND_FILE_SOURCES)
+    # Settled, so that the folder is read in one pass and no task needs two Python workers, to read and to decode.
+    files = settle(folder.read(entries).withColumn("for_jvm", for_jvm))
+    images = to_image_schema(files.where("NOT for_jvm").select("file_name", "origin", "content"), "origin")
+    for paths in folder.path_groups(files.where("for_jvm").select("entry")):
+        images = images.unionByName(settle(read_images(folder.spark, paths)))
+    return images
 
 
 def quarantine_non_images(files: DataFrame, target: Table) -> DataFrame:

@@ -90,10 +90,11 @@ def _as_named_images(images: DataFrame) -> DataFrame:
     return images.select(name_in_uri(F.col("image.origin")).alias("file_name"), "image")
 
 
-def read_images(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's pictures in Spark's image schema, decoded in the JVM; other files are dropped.
+def read_images(spark: SparkSession, folder: str | list[str]) -> DataFrame:
+    """The pictures of a folder, or of some paths, in Spark's image schema, decoded in the JVM; other files are dropped.
 
     This reads JPEG, GIF and BMP too without any Python codec. Its pixels are in BGR order.
+    The driver holds an entry for each file; see ``large_folders`` for more files than it can hold.
     """
     return _as_named_images(spark.read.format("image").option("dropInvalid", True).load(folder))
 
@@ -104,14 +105,19 @@ def stream_images(spark: SparkSession, folder: str) -> DataFrame:
     return _as_named_images(reader.load(folder))
 
 
+def arrow_location(path: str) -> str:
+    """A path with Hadoop's scheme, as Arrow's file systems take it."""
+    scheme, _, rest = path.partition(":")
+    return rest if scheme == "file" else f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+
+
 def write_files(files: DataFrame, folder: str) -> int:
     """Have the executors write each row as a file of that name, and return the number of rows.
 
     A file that is already there stays as it is. A new one takes its name only once it is complete,
     so a stream on the folder never sees a part of one, and a retried task only fills the gaps.
     """
-    scheme, _, rest = filesystem.make_folder(files.sparkSession, folder).partition(":")
-    location = rest if scheme == "file" else f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+    location = arrow_location(filesystem.make_folder(files.sparkSession, folder))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = pyarrow.fs.FileSystem.from_uri(location)

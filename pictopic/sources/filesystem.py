@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """Where an existing file or folder lies behind any mount points, with the file system's scheme."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.resolvePath(location).toString()
+
+
 def _names(spark: SparkSession, statuses) -> list[str]:
     """The names in a listing, fetched from the JVM in one call however many there are."""
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
