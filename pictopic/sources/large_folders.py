@@ -62,6 +62,15 @@ class LargeFolder:
         """The ``entry`` of every file, hidden or not. Of subfolders, only partitions such as ``day=1`` are listed."""
         return self._listed(self.spark.range(1, numPartitions=1))
 
+    def new_entries(self) -> DataFrame:
+        """A stream that has each of the ``entries`` once, as they arrive.
+
+        Every trigger lists the folder anew. The entries already seen are the state of the stream,
+        so they are spread over the executors and kept in its checkpoint.
+        """
+        triggers = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        return self._listed(triggers).dropDuplicates(["entry"])
+
     def dealt_out(self, entries: DataFrame) -> DataFrame:
         """Stored entries in a part for each core, or in more if they are many."""
         n_parts = max(self.spark.sparkContext.defaultParallelism, entries.count() // FILES_PER_GROUP)

@@ -13,6 +13,7 @@ from pictopic.functions.times import to_event_time
 from pictopic.operators.messages import parse_messages, valid_posts
 from pictopic.operators.pictures import ModelLoader, caption_images, to_image_schema
 from pictopic.sources.files import session_for_small_files, stream_files
+from pictopic.sources.large_folders import LargeFolder
 
 _PAIRING_FIELDS = schemas.struct(id=schemas.STRING, img_filename=schemas.STRING)
 PAIRED = schemas.struct(
@@ -22,6 +23,8 @@ PAIRED = schemas.struct(
 
 def watch_image_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of ``file_name`` and ``image`` for the pictures that arrive; other files are dropped."""
+    if large := LargeFolder.at(spark, folder):
+        return to_image_schema(large.read(large.new_entries()).select("file_name", "content"))
     return to_image_schema(stream_files(session_for_small_files(spark), folder))
 
 

@@ -14,6 +14,8 @@ from pictopic.plans.enrichment import catalogue_folder
 from pictopic.sources import large_folders
 from pictopic.sources.large_folders import LargeFolder
 from pictopic.sources.tables import Table
+from pictopic.streaming.pictures import watch_image_folder
+from pictopic.streaming.runner import start_appending
 from tests.helpers import assert_rows, png, tuples
 
 PNG = png(np.array([[[1, 2, 3]]]))
@@ -67,3 +69,27 @@ def test_a_store_that_is_not_mounted_lists_the_same_entries(tmp_path):
     land(tmp_path / "files", dict.fromkeys(["a", "_b", "day=1/c", "sub/d", "e._COPYING_"], b""))
     store = pyarrow.fs.SubTreeFileSystem(str(tmp_path), pyarrow.fs.LocalFileSystem())
     assert sorted(large_folders._entries(store, "files")) == ["_b", "a", "day=1/c"]
+
+
+def watch_once(spark, folder, site):
+    names = watch_image_folder(spark, folder).select("file_name")
+    query = start_appending(names, site / "seen", site / "checkpoint")
+    query.awaitTermination()
+    return query.lastProgress, [name for (name,) in tuples(spark.read.parquet(str(site / "seen")))]
+
+
+def test_a_watched_folder_keeps_its_seen_files_in_the_executors_state(spark, tmp_path):
+    waves = [({"a": PNG, "junk": b"x"}, 2, ["a"]), ({}, 2, ["a"]), ({"_b": PNG, "c._COPYING_": PNG}, 3, ["_b", "a"])]
+    for arrivals, n_seen, expected in waves:
+        progress, names = watch_once(spark, land(tmp_path / "files", arrivals), tmp_path)
+        assert [state.numRowsTotal for state in progress.stateOperators] == [n_seen]
+        assert names == expected
+
+
+def test_a_file_that_arrives_before_an_uncommitted_batch_is_repeated_is_taken_once(spark, tmp_path):
+    watch_once(spark, land(tmp_path / "files", {"a": PNG}), tmp_path)
+    watch_once(spark, land(tmp_path / "files", {"b": PNG}), tmp_path)
+    for name in ("1", ".1.crc", "1.crc", ".1.crc.crc"):
+        (tmp_path / "checkpoint" / "commits" / name).unlink(missing_ok=name != "1")
+    _, names = watch_once(spark, land(tmp_path / "files", {"c": PNG}), tmp_path)
+    assert names == ["a", "b", "c"]
