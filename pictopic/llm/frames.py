@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pictopic.operators import relational
@@ -15,6 +16,10 @@ Settle = Callable[[DataFrame], DataFrame]
 
 _BYTES_PER_HASHED_ROW = 48
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SPARING_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
@@ -33,6 +38,23 @@ def limit_arrow_batches(spark: SparkSession, n_bytes: int = 3_000_000) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, n_bytes)
 
 
+@contextmanager
+def sparing_disk(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops each action's shuffle files as it ends, and compresses tables harder.
+
+    Otherwise the shuffles of a job with many steps add up until the driver happens to collect its
+    garbage. A setting that was chosen for the session stays as it is.
+    """
+    unset = [name for name in _SPARING_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _SPARING_DISK[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def durable(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in ``spark.checkpoint.dir``, where no lost executor takes them along."""
     spark = rows.sparkSession

@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from pictopic.llm import word_shards
 from pictopic.llm.arrays import Memo, list_sums, owners
-from pictopic.llm.frames import durable
-from pictopic.llm.maxent import ClassTree, Trainer, histories, log_gains, n_classes_for
+from pictopic.llm.frames import durable, sparing_disk
+from pictopic.llm.maxent import ClassTree, Trainer, histories, log_gains, n_classes_for, working_copy
 from pictopic.llm.vocabulary import count_tokens, frequent_tokens, tokenize
 from pictopic.llm.words import in_portions
+from pictopic.session import lent_to_tasks
 from pictopic.sources.filesystem import scratch_tables
 
 TOKENS_PER_TRAINER = 3_500_000
@@ -58,22 +59,15 @@ class LanguageModel:
 
         Unless ``hash_bits`` is given, the weights are sized from the counted tokens.
         """
-        counts = count_tokens(docs)
-        tree = ClassTree.of(frequent_tokens(counts, n_classes_for(counts.count())))
-        hash_bits = hash_bits or hash_bits_for(tree.frequent.n_tokens)
-        weights = tree.new_weights(hash_bits)
-        # Each task sends back a whole table, so it takes more tokens if the table is larger.
-        tokens_per_trainer = TOKENS_PER_TRAINER << max(0, hash_bits - MIN_HASH_BITS - 2)
-        n_trainers = max(1, math.ceil(tree.frequent.n_tokens / max(n_rounds, 1) / tokens_per_trainer))
-        for number in range(n_rounds):
-            share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_rounds)) == number).select("text")
-            changes = share.coalesce(n_trainers).mapInArrow(partial(_train, tree, weights, number), _CHANGES)
-            for row in _averaged(changes, n_trainers).toArrow().to_pylist():
-                weights.reshape(_N_SLICES, -1)[row["slice"]] += np.frombuffer(row["change"], np.float16)
-        shard_of = word_shards.shard_of_classes(tree)
-        texts = docs.select("text").where(F.lit(n_rounds > 0))
-        packs = texts.mapInArrow(partial(_packs, tree, shard_of), word_shards.PACKS)
-        return cls(tree, weights, shard_of, word_shards.fit(tree, shard_of, counts, packs))
+        spark = docs.sparkSession
+        with sparing_disk(spark), scratch_tables(spark) as settle:
+            counts = count_tokens(docs, settle)
+            tree = ClassTree.of(frequent_tokens(counts, n_classes_for(counts.count())))
+            weights = _class_weights(docs, tree, n_rounds, hash_bits or hash_bits_for(tree.frequent.n_tokens))
+            shard_of = word_shards.shard_of_classes(tree)
+            with lent_to_tasks(spark, partial(_packs, tree, shard_of)) as pack:
+                packs = docs.select("text").where(F.lit(n_rounds > 0)).mapInArrow(pack, word_shards.PACKS)
+                return cls(tree, weights, shard_of, word_shards.fit(tree, shard_of, counts, packs))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
@@ -83,9 +77,10 @@ class LanguageModel:
         are each scored by themselves. Other columns are ignored, and an empty table gives an empty result.
         """
         texts, frequent = docs.select(F.col("doc_id").cast("long"), "text"), self.tree.frequent
-        with scratch_tables(docs.sparkSession) as settle:
-            score = partial(_score, self.tree, self.weights, self.shard_of)
-            partly = settle(texts.mapInArrow(score, f"{_PARTLY_SCORED}, {word_shards.PACKS}"))
+        spark = docs.sparkSession
+        with sparing_disk(spark), scratch_tables(spark) as settle:
+            with lent_to_tasks(spark, partial(_score, self.tree, self.weights, self.shard_of)) as score:
+                partly = settle(texts.mapInArrow(score, f"{_PARTLY_SCORED}, {word_shards.PACKS}"))
             of_classes = partly.where("shard IS NULL").select("row", "doc_id", *_SUMMED)
             of_words = word_shards.score(self.shards, len(self.shard_of), partly.where("shard IS NOT NULL"))
             rows = of_classes.unionByName(of_words, allowMissingColumns=True).groupBy("row")
@@ -107,6 +102,21 @@ def hash_bits_for(n_tokens: int) -> int:
     return max(MIN_HASH_BITS, 11 + math.ceil(n_tokens.bit_length() / 3))
 
 
+def _class_weights(docs: DataFrame, tree: ClassTree, n_rounds: int, hash_bits: int) -> np.ndarray:
+    """The class tree's trained weights. The cluster holds one version of them at a time."""
+    weights = tree.new_weights(hash_bits)
+    # Each task sends back a whole table, so it takes more tokens if the table is larger.
+    tokens_per_trainer = TOKENS_PER_TRAINER << max(0, hash_bits - MIN_HASH_BITS - 2)
+    n_trainers = max(1, math.ceil(tree.frequent.n_tokens / max(n_rounds, 1) / tokens_per_trainer))
+    for number in range(n_rounds):
+        share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_rounds)) == number).select("text")
+        with lent_to_tasks(docs.sparkSession, partial(_train, tree, weights, number)) as train:
+            changes = _averaged(share.coalesce(n_trainers).mapInArrow(train, _CHANGES), n_trainers).toArrow()
+        for place, change in zip(changes["slice"].to_pylist(), changes["change"]):
+            weights.reshape(_N_SLICES, -1)[place] += np.frombuffer(change.as_buffer(), np.float16)
+    return weights
+
+
 def _tokenized(tree: ClassTree, batches: _Batches) -> Iterator[tuple]:
     """Portions of rows with their tokens, the tokens' places among the frequent ones, and the texts' offsets."""
     memo = Memo(_MEMO_BITS, np.int32)
@@ -154,7 +164,7 @@ def _packs(tree: ClassTree, shard_of: np.ndarray, batches: _Batches) -> Iterator
 def _score(tree: ClassTree, weights: np.ndarray, shard_of: np.ndarray, batches: _Batches) -> Iterator[pa.RecordBatch]:
     """A numbered ``row`` with all that a task can know of each text's score, and the packs for the shards to score."""
     log_counts = np.append(np.log10(tree.frequent.counts + 1), 0) * (tree.own_leaves >= 0)
-    weights, first_row = weights.astype(np.float32), TaskContext.get().partitionId() << 33
+    weights, first_row = working_copy(weights), TaskContext.get().partitionId() << 33
     for batch, tokens, places, offsets in _tokenized(tree, batches):
         leaves, history = tree.leaves(tokens, places), histories(tokens, offsets)
         rows, rare = first_row + np.arange(len(batch)), np.flatnonzero(leaves >= tree.first_class)

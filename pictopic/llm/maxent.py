@@ -28,6 +28,7 @@ HISTORY = max(map(max, CONTEXTS))
 
 _LEAVES_PER_CLASS = 8
 _TOKENS_PER_STEP = 2048
+_CACHE_LINE = 64
 
 
 def n_classes_for(n_words: int) -> int:
@@ -144,13 +145,21 @@ class WordTree:
             yield which, first + items[which], place[which]
 
 
+def working_copy(weights: np.ndarray) -> np.ndarray:
+    """The weights in single precision, placed so that each row is one cache line rather than parts of two."""
+    memory = np.empty(4 * weights.size + _CACHE_LINE, np.uint8)
+    copy = np.ndarray(weights.shape, np.float32, memory, -memory.ctypes.data % _CACHE_LINE)
+    copy[:] = weights
+    return copy
+
+
 def log_gains(tree: ClassTree | WordTree, weights: np.ndarray, leaves: np.ndarray, history: np.ndarray) -> np.ndarray:
     """The natural logarithm of how much likelier its history makes each leaf than the unigram model does."""
     gains = np.zeros(len(leaves))
     for part, which, node, child, rows in _choices(tree, leaves, history, len(weights)):
         logits = _logits(weights, rows)
         totals = np.einsum("ij->i", np.exp(logits + tree.log_priors.take(node, axis=0)))
-        gains[part][which] += logits[np.arange(len(child)), child] - np.log(totals)
+        gains[part][which] += logits.take(np.arange(0, logits.size, BRANCHING) + child) - np.log(totals)
     return gains
 
 
@@ -163,11 +172,10 @@ class Trainer:
     """
 
     def __init__(self, tree: ClassTree | WordTree, weights: np.ndarray, seed: int, caution: float = 4.0) -> None:
-        # An unpickled array has a dtype object of its own, with which ``np.add.at`` is twenty times slower.
-        self.weights = weights.astype(np.float32).view(np.float32)
+        self.weights = working_copy(weights)
         self._tree = tree
         self._caution = caution
-        self._n_seen = np.zeros(len(weights), np.int64)
+        self._n_seen = np.zeros(len(weights), np.uint32)
         self._rng = np.random.default_rng(seed)
 
     def learn(self, leaves: np.ndarray, history: np.ndarray) -> None:
@@ -176,11 +184,12 @@ class Trainer:
         for _, _, node, child, rows in _choices(self._tree, leaves, history, len(weights)):
             mass = np.exp(_logits(weights, rows) + self._tree.log_priors.take(node, axis=0)) @ accumulate
             drawn = (mass < (mass[:, -1] * self._rng.random(len(mass), np.float32))[:, None]).argmin(axis=1)
-            before = self._n_seen[rows]
-            np.add.at(self._n_seen, rows.ravel(), 1)
-            rates = 1 / (self._caution + np.sqrt(before) + (self._n_seen[rows] - before) / 2).astype(np.float32).ravel()
-            np.add.at(weights.ravel(), (rows * BRANCHING + child).ravel(), rates)
-            np.subtract.at(weights.ravel(), (rows * BRANCHING + drawn).ravel(), rates)
+            before = self._n_seen.take(rows)
+            np.add.at(self._n_seen, rows.ravel(), np.uint32(1))
+            slowing = self._caution + np.sqrt(before) + (self._n_seen.take(rows) - before) * 0.5
+            rates, firsts = 1 / slowing.astype(np.float32).ravel(), rows * BRANCHING
+            np.add.at(weights.ravel(), (firsts + child).ravel(), rates)
+            np.subtract.at(weights.ravel(), (firsts + drawn).ravel(), rates)
 
 
 def _log_shares(children: np.ndarray) -> np.ndarray:
@@ -194,7 +203,11 @@ def _word_features(back: np.ndarray) -> list[np.ndarray]:
 
 
 def _logits(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    return weights.take(rows, axis=0).sum(axis=0, dtype=np.promote_types(weights.dtype, np.float32))
+    """Added up a feature at a time, so that the rows stay in the processor's cache for the update that follows."""
+    logits = weights.take(rows[0], axis=0).astype(np.promote_types(weights.dtype, np.float32), copy=False)
+    for of_feature in rows[1:]:
+        logits += weights.take(of_feature, axis=0)
+    return logits
 
 
 def _choices(tree: ClassTree | WordTree, leaves: np.ndarray, history: np.ndarray, n_rows: int) -> Iterator[tuple]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pictopic.llm.arrays import run_offsets, slots
-from pictopic.llm.frames import durable
+from pictopic.llm.frames import Settle, durable
 from pictopic.llm.words import Words, in_portions
 
 ENDING_BITS = 9
@@ -61,10 +61,10 @@ class FrequentTokens:
         return np.where(np.append(self.tokens, END)[place] == tokens, place, len(self.tokens))
 
 
-def count_tokens(docs: DataFrame) -> DataFrame:
+def count_tokens(docs: DataFrame, settle: Settle = durable) -> DataFrame:
     """Every ``token`` with its ``count``. Tasks count for themselves first, so a frequent word is no hot key."""
     partial_counts = docs.select("text").mapInArrow(_count, "token long, count long")
-    return durable(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
+    return settle(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,6 +30,9 @@ _MIN_HASH_BITS = 12
 _CAUTION = 16.0
 _USE = np.dtype([("token", np.int64), ("history", np.uint32, HISTORY), ("row", np.int64)])
 _SHARDS = "shard int, tokens binary, counts binary, weights binary"
+_ROWS_PER_BLOCK = 1024
+_SUM = np.dtype([("place", np.uint16), ("n_known", np.uint32), ("log_counts", np.float64), ("log_gain", np.float64)])
+_SUMS = "block long, sums binary"
 _SCORED = "row long, n_known long, log_counts double, log_gain double"
 
 
@@ -57,14 +60,18 @@ def fit(tree: ClassTree, shard_of: np.ndarray, counts: DataFrame, packs: DataFra
 
 
 def score(shards: DataFrame, n_classes: int, packs: DataFrame) -> DataFrame:
-    """What each shard adds to the figures of a ``row``. One with many uses is copied, so no word is a hot key."""
+    """What the shards add to the figures of a ``row``. One with many uses is copied, so no word is a hot key.
+
+    A text meets more shards the more there are, so a shard packs its sums for a block of rows into one value.
+    """
     sizes = packs.groupBy("shard").agg(F.ceil(F.sum("n_uses") / (2 * TOKENS_PER_SHARD)).alias("n_copies"))
     numbers = F.sequence(F.lit(0).cast("long"), F.col("n_copies") - 1)
     copies = shards.join(F.broadcast(sizes), "shard").withColumn("copy", F.explode(numbers)).drop("n_copies")
     copy = F.pmod(F.xxhash64("uses"), "n_copies").alias("copy")
     dealt = packs.join(F.broadcast(sizes), "shard").select(F.col("shard").alias("shard"), copy, "uses")
     both = copies.groupBy("shard", "copy").cogroup(dealt.groupBy("shard", "copy"))
-    return both.applyInArrow(lambda shard, used: _score(n_classes, shard, used), _SCORED)
+    sums = both.applyInArrow(lambda shard, used: _score(n_classes, shard, used), _SUMS)
+    return sums.groupBy("block").applyInArrow(_added_up, _SCORED)
 
 
 def _words_in_classes(
@@ -102,11 +109,20 @@ def _score(n_classes: int, shard: pa.Table, packs: pa.Table) -> pa.Table:
     leaves = tree.leaves(uses["token"])
     uses, leaves = uses.compress(leaves >= 0), leaves[leaves >= 0]
     runs = run_offsets(uses["row"])
-    return pa.table(
-        {
-            "row": uses["row"][runs[:-1]],
-            "n_known": np.diff(runs),
-            "log_counts": list_sums(np.log10(counts + 1)[leaves], runs),
-            "log_gain": list_sums(log_gains(tree, weights, leaves, uses["history"]), runs) / math.log(10),
-        }
-    )
+    sums, (blocks, places) = np.empty(len(runs) - 1, _SUM), np.divmod(uses["row"][runs[:-1]], _ROWS_PER_BLOCK)
+    sums["place"], sums["n_known"] = places, np.diff(runs)
+    sums["log_counts"] = list_sums(np.log10(counts + 1)[leaves], runs)
+    sums["log_gain"] = list_sums(log_gains(tree, weights, leaves, uses["history"]), runs) / math.log(10)
+    order = np.argsort(blocks, kind="stable")
+    runs = run_offsets(blocks[order])
+    packed = from_bytes(sums.take(order).view(np.uint8), runs * _SUM.itemsize).cast(pa.binary())
+    return pa.table({"block": blocks[order[runs[:-1]]], "sums": packed})
+
+
+def _added_up(block: pa.Table) -> pa.Table:
+    sums = np.frombuffer(b"".join(sorted(block["sums"].to_pylist())), _SUM)
+    places = sums["place"].astype(np.int64)
+    used = np.flatnonzero(np.bincount(places))
+    n_known, log_counts, log_gain = (np.bincount(places, sums[name])[used] for name in _SUM.names[1:])
+    rows = block["block"][0].as_py() * _ROWS_PER_BLOCK + used
+    return pa.table({"row": rows, "n_known": n_known.astype(np.int64), "log_counts": log_counts, "log_gain": log_gain})

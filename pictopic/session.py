@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -93,3 +94,16 @@ def shared_folder(spark: SparkSession) -> str:
 def send_code_with_tasks() -> None:
     """Serialise this package's task functions by value, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(pictopic)
+
+
+@contextmanager
+def lent_to_tasks(spark: SparkSession, function: Callable) -> Iterator[Callable]:
+    """Give a stand-in for a task function that holds large arrays, for actions that end within the block.
+
+    Spark keeps a copy of such a function on the disk of the driver and of every executor. These go with the block.
+    """
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(function))
+    try:
+        yield lambda rows: cloudpickle.loads(shared.value)(rows)
+    finally:
+        shared.destroy()

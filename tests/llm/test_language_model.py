@@ -2,8 +2,10 @@
 
 import math
 import random
+import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -112,3 +114,32 @@ def test_empty_tables(spark):
     model = LanguageModel.fit(documents(spark, []), n_rounds=1, hash_bits=10)
     assert_rows(model.score(documents(spark, [(1, "a b")])).select(*BASE_COLUMNS), [(1, 3, 0, 0, 0.0)])
     assert model.score(documents(spark, [])).count() == 0
+
+
+def test_neither_weights_nor_shuffles_stay_on_disk(spark):
+    roots = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def on_disk():
+        sent = {file for file in Path(spark.sparkContext._temp_dir).iterdir() if file.stat().st_size > 5 << 20}
+        return sent | {file for root in roots for file in Path(root).glob("*/shuffle_*.data")}
+
+    docs, earlier, settings = documents(spark, enumerate(["a b c"] * 30)), on_disk(), spark.conf.getAll
+    scored = LanguageModel.fit(docs).score(docs)
+    deadline = time.monotonic() + 10
+    while on_disk() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not on_disk() - earlier
+    assert spark.conf.getAll == settings and len(rows_of(scored)) == 30
+
+
+def test_a_text_gets_one_row_of_sums_however_many_shards_it_meets(spark, monkeypatch):
+    monkeypatch.setattr(vocabulary, "MAX_FREQUENT", 1)
+    monkeypatch.setattr(word_shards, "TOKENS_PER_SHARD", 50)
+    text = " ".join(f"w{n}" for n in range(200))
+    model = LanguageModel.fit(documents(spark, [(1, text)]), n_rounds=1, hash_bits=10)
+    numbers = np.array([0, 1023, 1024, 1 << 33])
+    tokens, offsets = vocabulary.tokenize(pa.array([text] * len(numbers)))
+    packs = word_shards.pack(model.shard_of, tokens, maxent.histories(tokens, offsets), numbers.repeat(201))
+    sums = word_shards.score(model.shards, len(model.shard_of), spark.createDataFrame(pa.table(packs)))
+    assert len(packs) > 5
+    assert_rows(sums.select("row", "n_known", "log_counts"), [(n, 201, 201 * math.log10(2)) for n in numbers.tolist()])
