@@ -104,6 +104,28 @@ def unpack_bits(words: np.ndarray) -> np.ndarray:
     return np.unpackbits(np.ascontiguousarray(words).view(np.uint8), axis=1, bitorder="little")
 
 
+class HashIndex:
+    """Finds signed 64-bit hashes in a sorted list. They are spread evenly, so their top bits say where to look."""
+
+    def __init__(self, listed: np.ndarray) -> None:
+        self._bits = len(listed).bit_length() + 1
+        self._listed = np.append(listed, np.iinfo(np.int64).max)
+        self._firsts = offsets_of(np.bincount(self._top_bits(listed), minlength=1 << self._bits)).astype(np.uint32)
+
+    def places(self, hashes: np.ndarray, missing: int) -> np.ndarray:
+        """Where each hash is listed, or ``missing``. The few that two looks do not settle get a binary search."""
+        places = self._firsts.take(self._top_bits(hashes)).astype(np.int64)
+        places += self._listed.take(places) < hashes
+        found = self._listed.take(places)
+        later = np.flatnonzero(found < hashes)
+        places[later] = self._listed.searchsorted(hashes[later])
+        found[later] = self._listed[places[later]]
+        return np.where((found == hashes) & (places < len(self._listed) - 1), places, missing)
+
+    def _top_bits(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> 64 - self._bits) + (1 << self._bits - 1)
+
+
 class Memo:
     """Remembers a pure function of 64-bit keys in a table of fixed size; a newer key evicts an older one."""
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pictopic.llm import word_shards
-from pictopic.llm.arrays import Memo, list_sums, owners
+from pictopic.llm.arrays import list_sums, owners
 from pictopic.llm.frames import durable, sparing_disk
 from pictopic.llm.maxent import ClassTree, Trainer, histories, log_gains, n_classes_for, working_copy
 from pictopic.llm.vocabulary import count_tokens, frequent_tokens, tokenize
@@ -36,7 +36,6 @@ MIN_HASH_BITS = 17
 FAN_IN = 64
 
 _N_SLICES = 64
-_MEMO_BITS = 19
 _CHANGES = "slice int, n_tokens long, change binary"
 _SUMMED = ("n_tokens", "n_known", "log_counts", "log_gain")
 _PARTLY_SCORED = "row long, doc_id long, n_tokens long, n_known long, log_counts double, log_gain double"
@@ -119,10 +118,9 @@ def _class_weights(docs: DataFrame, tree: ClassTree, n_rounds: int, hash_bits: i
 
 def _tokenized(tree: ClassTree, batches: _Batches) -> Iterator[tuple]:
     """Portions of rows with their tokens, the tokens' places among the frequent ones, and the texts' offsets."""
-    memo = Memo(_MEMO_BITS, np.int32)
     for batch in in_portions(batches):
         tokens, offsets = tokenize(batch["text"])
-        yield batch, tokens, memo.get(tokens, lambda new, tokens=tokens: tree.frequent.places(tokens[new])), offsets
+        yield batch, tokens, tree.frequent.places(tokens), offsets
 
 
 def _train(tree: ClassTree, start: np.ndarray, n_earlier_rounds: int, batches: _Batches) -> Iterator[pa.RecordBatch]:

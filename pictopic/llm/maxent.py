@@ -10,10 +10,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
-from pictopic.llm.arrays import chain, ranges, run_offsets
+from pictopic.llm.arrays import GOLDEN, HashIndex, chain, ranges, run_offsets, scramble
 from pictopic.llm.vocabulary import END, N_ENDINGS, FrequentTokens
 
 BRANCHING = 16
@@ -28,7 +29,13 @@ HISTORY = max(map(max, CONTEXTS))
 
 _LEAVES_PER_CLASS = 8
 _TOKENS_PER_STEP = 2048
+# Work that does not wait for a step's update is done for several steps at once.
+_TOKENS_PER_BLOCK = 8 * _TOKENS_PER_STEP
+_ROWS_PER_LOOKUP = 2048
 _CACHE_LINE = 64
+_CHILD_BITS = BRANCHING.bit_length() - 1
+_ALL_HALVES = np.arange(1 << 16, dtype=np.uint16).view(np.float16).astype(np.float32)
+_ENDING_HASHES = {n: chain(np.arange(N_ENDINGS, dtype=np.uint64), n).view(np.int64) for n in ENDING_CONTEXTS}
 
 
 def n_classes_for(n_words: int) -> int:
@@ -39,8 +46,12 @@ def n_classes_for(n_words: int) -> int:
 
 def histories(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A row for each token with the tokens before it, nearest first. Before a text stand ends."""
-    position = ranges(0, np.diff(offsets))
-    return np.stack([np.where(position >= n, np.roll(tokens, n), END) for n in range(1, HISTORY + 1)]).T
+    back = np.empty((HISTORY, len(tokens)), tokens.dtype)
+    starts = offsets[offsets < len(tokens)]
+    for nearer, farther in zip([tokens, *back], back):
+        farther[1:] = nearer[:-1]
+        farther[starts] = END
+    return back.T
 
 
 @dataclass(frozen=True)
@@ -84,19 +95,26 @@ class ClassTree:
         """
         return np.zeros((3 << hash_bits - 1, BRANCHING), np.float16)
 
-    def features(self, back: np.ndarray, n_rows: int) -> tuple:
-        """For each kind of feature: its hashes, and the first and the number of the rows that they fall in."""
-        endings = [chain(back[n - 1] & N_ENDINGS - 1, n) for n in ENDING_CONTEXTS]
-        firsts, sizes = n_rows // 3 * np.repeat([[0, 2], [2, 1]], [len(CONTEXTS), len(endings)], axis=1)[:, :, None]
-        return np.stack(_word_features(back) + endings).view(np.int64), firsts, sizes
+    def features(self, back: np.ndarray) -> np.ndarray:
+        """A row of hashes for each kind of feature: those of words, then those of endings."""
+        endings = [hashes.take(back[n - 1].view(np.int64) & N_ENDINGS - 1) for n, hashes in _ENDING_HASHES.items()]
+        return np.vstack([_word_features(back), *endings])
+
+    def rows(self, features: np.ndarray, which: slice, node: np.ndarray, n_rows: int) -> np.ndarray:
+        """For each kind of feature, the row of the weights that each choice reads."""
+        rows, third = features[:, which] + node, n_rows // 3
+        of_words, of_endings = rows[: len(CONTEXTS)], rows[len(CONTEXTS) :]
+        of_words &= 2 * third - 1
+        of_endings &= third - 1
+        of_endings += 2 * third
+        return rows
 
     def paths(self, leaves: np.ndarray) -> Iterator[tuple]:
         """For one level at a time: which of the leaves have a choice there, its node and the right child."""
-        node = np.zeros_like(leaves)
-        for level in reversed(range(self.depth)):
-            child = leaves // BRANCHING**level & BRANCHING - 1
+        bits_below, first_nodes = _levels(self.depth)
+        places = leaves >> bits_below
+        for node, child in zip(places[:-1] + first_nodes, places[1:] & BRANCHING - 1):
             yield slice(None), node, child
-            node = node * BRANCHING + 1 + child
 
 
 @dataclass(frozen=True)
@@ -129,37 +147,51 @@ class WordTree:
 
     def leaves(self, tokens: np.ndarray) -> np.ndarray:
         """The leaf of each token, or -1 if it was never counted."""
-        place = self.tokens.searchsorted(tokens)
-        return np.where((place < len(self.tokens)) & (np.append(self.tokens, END)[place] == tokens), place, -1)
+        return HashIndex(self.tokens).places(tokens, missing=-1)
 
-    def features(self, back: np.ndarray, n_rows: int) -> tuple:
+    def features(self, back: np.ndarray) -> np.ndarray:
         """As ``ClassTree.features``, of whole words only."""
-        return np.stack(_word_features(back)).view(np.int64), 0, n_rows
+        return _word_features(back)
+
+    def rows(self, features: np.ndarray, which: np.ndarray, node: np.ndarray, n_rows: int) -> np.ndarray:
+        """As ``ClassTree.rows``."""
+        rows = features.take(which, axis=1)
+        rows += node
+        rows &= n_rows - 1
+        return rows
 
     def paths(self, leaves: np.ndarray) -> Iterator[tuple]:
         """As ``ClassTree.paths``. An only child is no choice."""
         items = leaves
         for first, parent, child in self.levels:
             items, place = parent[items], child[items]
-            which = np.flatnonzero(self.log_priors[first + items, place] < 0)
-            yield which, first + items[which], place[which]
+            node = first + items
+            which = np.flatnonzero(self.log_priors.take((node << _CHILD_BITS) + place) < 0)
+            yield which, node[which], place[which]
 
 
 def working_copy(weights: np.ndarray) -> np.ndarray:
-    """The weights in single precision, placed so that each row is one cache line rather than parts of two."""
-    memory = np.empty(4 * weights.size + _CACHE_LINE, np.uint8)
-    copy = np.ndarray(weights.shape, np.float32, memory, -memory.ctypes.data % _CACHE_LINE)
-    copy[:] = weights
+    """The weights in single precision. Looking up half-precision values is faster than NumPy's cast of them."""
+    copy = _aligned(len(weights), np.float32)
+    if weights.dtype == np.float16:
+        for start in range(0, len(weights), _ROWS_PER_LOOKUP):
+            part = slice(start, start + _ROWS_PER_LOOKUP)
+            _ALL_HALVES.take(weights[part].view(np.uint16), out=copy[part], mode="wrap")
+    else:
+        copy[:] = weights
     return copy
 
 
 def log_gains(tree: ClassTree | WordTree, weights: np.ndarray, leaves: np.ndarray, history: np.ndarray) -> np.ndarray:
     """The natural logarithm of how much likelier its history makes each leaf than the unigram model does."""
-    gains = np.zeros(len(leaves))
-    for part, which, node, child, rows in _choices(tree, leaves, history, len(weights)):
-        logits = _logits(weights, rows)
-        totals = np.einsum("ij->i", np.exp(logits + tree.log_priors.take(node, axis=0)))
-        gains[part][which] += logits.take(np.arange(0, logits.size, BRANCHING) + child) - np.log(totals)
+    dtype = np.promote_types(weights.dtype, np.float32)
+    weights, log_priors = np.ascontiguousarray(weights, dtype), np.asarray(tree.log_priors, dtype)
+    gains, firsts = np.zeros(len(leaves)), np.arange(_TOKENS_PER_BLOCK) << _CHILD_BITS
+    room = _aligned(2 * _TOKENS_PER_BLOCK, dtype)
+    for part, which, node, child, rows in _choices(tree, leaves, history, len(weights), _TOKENS_PER_BLOCK):
+        logits, spare = _logits(weights, rows, rows << _CHILD_BITS, room)
+        right = logits.take(firsts[: len(child)] + child)
+        gains[part][which] += right - np.log(np.einsum("ij->i", _masses(logits, log_priors, node, spare)))
     return gains
 
 
@@ -180,16 +212,26 @@ class Trainer:
 
     def learn(self, leaves: np.ndarray, history: np.ndarray) -> None:
         """A row's rate falls with how often it was seen, and with how often within the step, as those moves add up."""
-        weights, accumulate = self.weights, np.triu(np.ones((BRANCHING, BRANCHING), np.float32))
-        for _, _, node, child, rows in _choices(self._tree, leaves, history, len(weights)):
-            mass = np.exp(_logits(weights, rows) + self._tree.log_priors.take(node, axis=0)) @ accumulate
+        cells, accumulate = self.weights.ravel(), np.triu(np.ones((BRANCHING, BRANCHING), np.float32))
+        room = _aligned(2 * _TOKENS_PER_STEP, np.float32)
+        for _, _, node, child, rows in _choices(self._tree, leaves, history, len(self.weights), _TOKENS_PER_STEP):
+            rates, firsts = self._rates(rows.ravel()), rows << _CHILD_BITS
+            logits, spare = _logits(self.weights, rows, firsts, room)
+            mass = np.matmul(_masses(logits, self._tree.log_priors, node, spare), accumulate, out=spare)
             drawn = (mass < (mass[:, -1] * self._rng.random(len(mass), np.float32))[:, None]).argmin(axis=1)
-            before = self._n_seen.take(rows)
-            np.add.at(self._n_seen, rows.ravel(), np.uint32(1))
-            slowing = self._caution + np.sqrt(before) + (self._n_seen.take(rows) - before) * 0.5
-            rates, firsts = 1 / slowing.astype(np.float32).ravel(), rows * BRANCHING
-            np.add.at(weights.ravel(), (firsts + child).ravel(), rates)
-            np.subtract.at(weights.ravel(), (firsts + drawn).ravel(), rates)
+            np.add.at(cells, np.add(firsts, child, out=rows).ravel(), rates)
+            np.subtract.at(cells, np.add(firsts, drawn, out=rows).ravel(), rates)
+
+    def _rates(self, rows: np.ndarray) -> np.ndarray:
+        """Count the rows of a step as seen, and give the rate of each."""
+        before = self._n_seen.take(rows, mode="wrap")
+        np.add.at(self._n_seen, rows, np.uint32(1))
+        within = self._n_seen.take(rows, mode="wrap")
+        within -= before
+        slowing = np.sqrt(before)
+        slowing += self._caution
+        slowing += within * 0.5
+        return 1 / slowing.astype(np.float32)
 
 
 def _log_shares(children: np.ndarray) -> np.ndarray:
@@ -198,26 +240,60 @@ def _log_shares(children: np.ndarray) -> np.ndarray:
     return np.log(children / children.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def _word_features(back: np.ndarray) -> list[np.ndarray]:
-    return [chain(*(back[n - 1] for n in context), kind) for kind, context in enumerate(CONTEXTS)]
+def _word_features(back: np.ndarray) -> np.ndarray:
+    """The ``chain`` of each context's words and its number, with all kinds scrambled in one go."""
+    joined = np.empty((len(CONTEXTS), back.shape[1]), np.uint64)
+    for kind, (context, row) in enumerate(zip(CONTEXTS, joined)):
+        np.multiply(back[context[0] - 1], GOLDEN, out=row)
+        for n in context[1:]:
+            row += back[n - 1]
+            row *= GOLDEN
+        row += kind
+    return scramble(joined).view(np.int64)
+
 
+def _aligned(n_rows: int, dtype: np.typing.DTypeLike) -> np.ndarray:
+    """Unset rows, placed so that each is one cache line in single precision rather than parts of two."""
+    memory = np.empty(n_rows * BRANCHING * np.dtype(dtype).itemsize + _CACHE_LINE, np.uint8)
+    return np.ndarray((n_rows, BRANCHING), dtype, memory, -memory.ctypes.data % _CACHE_LINE)
 
-def _logits(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Added up a feature at a time, so that the rows stay in the processor's cache for the update that follows."""
-    logits = weights.take(rows[0], axis=0).astype(np.promote_types(weights.dtype, np.float32), copy=False)
-    for of_feature in rows[1:]:
-        logits += weights.take(of_feature, axis=0)
-    return logits
 
+@cache
+def _levels(depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of a full tree, as columns: how many bits of a leaf lie below each level, and each inner level's first node."""
+    levels = np.arange(depth + 1)[:, None]
+    return _CHILD_BITS * (depth - levels), (BRANCHING ** levels[:-1] - 1) // (BRANCHING - 1)
 
-def _choices(tree: ClassTree | WordTree, leaves: np.ndarray, history: np.ndarray, n_rows: int) -> Iterator[tuple]:
-    """For some tokens and one level at a time: their slice, which of them choose, nodes, right children and rows."""
-    for start in range(0, len(leaves), _TOKENS_PER_STEP):
-        part = slice(start, start + _TOKENS_PER_STEP)
-        back = history[part].T.astype(np.uint64, order="C")
-        features, firsts, sizes = tree.features(back, n_rows)
-        for which, node, child in tree.paths(leaves[part]):
-            rows = np.ascontiguousarray(features[:, which]) + node
-            rows &= sizes - 1
-            rows += firsts
-            yield part, which, node, child, rows
+
+def _logits(weights: np.ndarray, rows: np.ndarray, firsts: np.ndarray, room: np.ndarray) -> tuple:
+    """The sum of each choice's rows and as much spare space, both within ``room``. ``firsts`` are their first cells.
+
+    Most rows are not in the processor's cache. Taking one cell of each has it fetch many at the same time,
+    where copying whole rows waits for a few at a time. No index wraps; that mode only spares ``take`` a buffer.
+    """
+    n_choices = rows.shape[1]
+    logits, spare = room[:n_choices], room[n_choices : 2 * n_choices]
+    for kind in range(len(rows)):
+        weights.take(firsts[kind], mode="wrap")
+        weights.take(rows[kind], axis=0, out=spare if kind else logits, mode="wrap")
+        if kind:
+            logits += spare
+    return logits, spare
+
+
+def _masses(logits: np.ndarray, log_priors: np.ndarray, node: np.ndarray, spare: np.ndarray) -> np.ndarray:
+    """Turn the logits, in place, into the children's probabilities times a factor for each choice."""
+    logits += log_priors.take(node, axis=0, out=spare, mode="wrap")
+    return np.exp(logits, out=logits)
+
+
+def _choices(
+    tree: ClassTree | WordTree, leaves: np.ndarray, history: np.ndarray, n_rows: int, n_tokens: int
+) -> Iterator[tuple]:
+    """For ``n_tokens`` and one level at a time: their slice, which of them choose, nodes, right children and rows."""
+    for first in range(0, len(leaves), _TOKENS_PER_BLOCK):
+        features = tree.features(history[first : first + _TOKENS_PER_BLOCK].T.astype(np.uint64, order="C"))
+        for start in range(0, features.shape[1], n_tokens):
+            part, of_part = slice(first + start, first + start + n_tokens), features[:, start : start + n_tokens]
+            for which, node, child in tree.paths(leaves[part]):
+                yield part, which, node, child, tree.rows(of_part, which, node, n_rows)

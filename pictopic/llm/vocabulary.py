@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pictopic.llm.arrays import run_offsets, slots
+from pictopic.llm.arrays import HashIndex, run_offsets, slots
 from pictopic.llm.frames import Settle, durable
 from pictopic.llm.words import Words, in_portions
 
@@ -57,8 +58,11 @@ class FrequentTokens:
 
     def places(self, tokens: np.ndarray) -> np.ndarray:
         """Where each token is listed, or the length of the list if it is not."""
-        place = self.tokens.searchsorted(tokens)
-        return np.where(np.append(self.tokens, END)[place] == tokens, place, len(self.tokens))
+        return self._index.places(tokens, missing=len(self.tokens))
+
+    @cached_property
+    def _index(self) -> HashIndex:
+        return HashIndex(self.tokens)
 
 
 def count_tokens(docs: DataFrame, settle: Settle = durable) -> DataFrame:

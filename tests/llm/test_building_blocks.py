@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pictopic.llm import tiles
-from pictopic.llm.arrays import Memo
+from pictopic.llm.arrays import HashIndex, Memo
 from pictopic.llm.components import connected_components, spanning_stars
 from pictopic.llm.words import Words
 from pictopic.session import session_with
@@ -18,6 +18,8 @@ from pictopic.sources.filesystem import scratch_tables
 from tests.helpers import assert_rows
 from tests.llm.helpers import ODD_TEXTS, smallest_reachable, words_of
 
+HASHES = st.integers(-(1 << 63), (1 << 63) - 1) | st.integers(-5, 5) | st.sampled_from([-(1 << 63), (1 << 63) - 1])
+
 
 @settings(deadline=None)
 @given(st.lists(st.none() | st.text("aAbZ@[É\0 \t\n\x0b\x0e\x1c 😀", max_size=40), max_size=6))
@@ -40,6 +42,14 @@ def test_a_crowded_memo_still_answers_right():
         assert (memo.get(keys, lambda places, keys=keys: keys[places] * 3 + 1) == keys * 3 + 1).all()
 
 
+@settings(deadline=None)
+@given(st.sets(HASHES), st.lists(HASHES))
+def test_the_hash_index_finds_what_is_listed_even_if_crowded_or_empty(listed, others):
+    listed = sorted(listed)
+    places = HashIndex(np.array(listed, np.int64)).places(np.array(others + listed, np.int64), missing=-1)
+    assert places.tolist() == [listed.index(value) if value in listed else -1 for value in others + listed]
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(-9, 20), st.integers(-9, 20))))
 def test_stars_point_to_the_smallest_reachable_node(links):

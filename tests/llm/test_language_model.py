@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from pictopic.llm import language_model, maxent, queries, vocabulary, word_shards
+from pictopic.llm.arrays import chain
 from pictopic.llm.language_model import LanguageModel
 from tests.helpers import assert_rows, sample_dir, stored_rows
 from tests.llm.helpers import ODD_TEXTS, documents, made_up_words, rows_of, with_clashing_columns, words_of
@@ -100,6 +101,72 @@ def test_every_word_of_a_class_has_its_own_path_and_the_class_keeps_its_mass():
     assert masses == pytest.approx(np.bincount(tokens % 512, counts + 1), rel=1e-5)
 
 
+@pytest.fixture(params=["classes", "words"])
+def walk(request):
+    """A tree, random weights for it, and the leaves and histories of tokens that fill several steps."""
+    rng = np.random.default_rng(1)
+    words = np.sort(rng.integers(-(1 << 63), 1 << 63, 9000))
+    places = np.concatenate([np.arange(len(words)), rng.zipf(1.3, 11_000) % len(words)])
+    tokens, counts = words[rng.permutation(places)], np.bincount(places)
+    if request.param == "classes":
+        totals = np.bincount(tokens % 512), np.bincount(words % 512)
+        tree = maxent.ClassTree.of(vocabulary.FrequentTokens(words, counts, *totals))
+        leaves, n_rows = tree.leaves(tokens, tree.frequent.places(tokens)), len(tree.new_weights(10))
+    else:
+        tree = maxent.WordTree.of(words, counts, 512)
+        leaves, n_rows = tree.leaves(tokens), 1 << 10
+    weights = rng.normal(0, 0.1, (n_rows, maxent.BRANCHING)).astype(np.float16)
+    return tree, weights, leaves, maxent.histories(tokens, np.array([0, 1, 3, 500, len(tokens)]))
+
+
+def choices_by_hand(tree, leaves, history):
+    for start in range(0, len(leaves), 2048):
+        part = np.arange(start, min(start + 2048, len(leaves)))
+        back = history[part].T.astype(np.uint64)
+        words = [chain(*(back[n - 1] for n in context), kind) for kind, context in enumerate(maxent.CONTEXTS)]
+        endings = [chain(back[n - 1] % 512, n) for n in maxent.ENDING_CONTEXTS if isinstance(tree, maxent.ClassTree)]
+        for which, node, child in tree.paths(leaves[part]):
+            rows = [(hashes.view(np.int64)[which] + node) % 1024 for hashes in words]
+            rows += [1024 + (hashes.view(np.int64)[which] + node) % 512 for hashes in endings]
+            yield part[which], node, child, np.stack(rows)
+
+
+def test_training_and_scoring_follow_the_plain_formulas(walk):
+    tree, start, leaves, history = walk
+    weights, n_seen, rng = start.astype(np.float32), np.zeros(len(start)), np.random.default_rng(7)
+    for _, node, child, rows in choices_by_hand(tree, leaves, history):
+        mass = np.exp(weights[rows].sum(axis=0) + tree.log_priors[node]) @ np.triu(np.ones((16, 16), np.float32))
+        drawn = (mass >= mass[:, -1:] * rng.random((len(mass), 1), np.float32)).argmax(axis=1)
+        within = np.bincount(rows.ravel(), minlength=len(weights))
+        rates = 1 / np.float32(4 + np.sqrt(n_seen[rows]) + within[rows] / 2)
+        n_seen += within
+        np.add.at(weights, (rows, child), rates)
+        np.subtract.at(weights, (rows, drawn), rates)
+    trainer = maxent.Trainer(tree, start, seed=7)
+    trainer.learn(leaves, history)
+    assert np.array_equal(trainer.weights, weights)
+
+    gains = np.zeros(len(leaves))
+    for tokens, node, child, rows in choices_by_hand(tree, leaves, history):
+        logits = weights[rows].sum(axis=0, dtype=np.float64)
+        gains[tokens] += logits[range(len(child)), child] - np.logaddexp.reduce(logits + tree.log_priors[node], axis=1)
+    assert maxent.log_gains(tree, weights, leaves, history) == pytest.approx(gains, abs=1e-5)
+
+
+def test_contexts_are_hashed_once_and_for_many_steps_at_a_time(walk, monkeypatch):
+    tree, weights, leaves, history = walk
+    features, sizes = type(tree).features, []
+
+    def counted(self, back, *others):
+        sizes.append(back.shape[1])
+        return features(self, back, *others)
+
+    monkeypatch.setattr(type(tree), "features", counted)
+    maxent.Trainer(tree, weights, seed=0).learn(leaves, history)
+    maxent.log_gains(tree, weights, leaves, history)
+    assert sum(sizes) == 2 * len(leaves) and len(sizes) <= 4
+
+
 def test_the_weights_grow_with_the_counted_tokens(spark):
     def sizes(n_texts):
         text = " ".join(f"w{n}" for n in range(10_000))
